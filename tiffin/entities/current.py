@@ -25,6 +25,8 @@ from tiffin.warehouse.table import Table
 
 CLOSED = "CLOSED"
 
+_TRACKING = {"arrival": "min(seq)", "changed": "max(landed_ts)"}
+
 
 def only_closed(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == CLOSED)
@@ -37,22 +39,22 @@ def with_known_parties(orders: DataFrame, restaurants: DataFrame, users: DataFra
 
 
 class Current(ABC):
-    """One typed row per object, sound or not, with its `fault`, its `arrival` and a marker of when it `changed`.
+    """One typed row per object, sound or not, with its `fault`.
 
     Loads and reports are written against this class, so each of them runs on either origin.
     """
 
     @abstractmethod
-    def documents(self, collection: Collection) -> DataFrame:
-        """The current version of each object."""
+    def documents(self, collection: Collection, *also: str) -> DataFrame:
+        """The current version of each object. `also` may ask for its `arrival` and a marker of when it `changed`."""
 
     @abstractmethod
     def records(self, feed: Feed, *also: str) -> DataFrame:
-        """The current record of each key; `also` is as in `Feed.typed`."""
+        """The current record of each key; `also` may ask for the same, and for what `Feed.typed` offers."""
 
     @abstractmethod
     def events(self) -> DataFrame:
-        """All outbox events, possibly repeated."""
+        """The outbox events, possibly repeated, with the marker `changed`."""
 
     @abstractmethod
     def change_cursor(self, workflow: str) -> Cursor:
@@ -60,10 +62,10 @@ class Current(ABC):
 
     @abstractmethod
     def changed_after(self, position: Position) -> Current:
-        """Only the objects and records that changed after a position of `change_cursor`."""
+        """Only the objects, records and events that changed after a position of `change_cursor`."""
 
-    def known_restaurants(self) -> DataFrame:
-        return sound(self.documents(RESTAURANTS))
+    def known_restaurants(self, *also: str) -> DataFrame:
+        return sound(self.documents(RESTAURANTS, *also))
 
     def known_users(self) -> DataFrame:
         return sound(self.documents(USERS))
@@ -103,15 +105,18 @@ class Landed(Current):
     sources: Sources
     after: datetime = datetime.min
 
-    def documents(self, collection: Collection) -> DataFrame:
+    def documents(self, collection: Collection, *also: str) -> DataFrame:
         typed = collection.typed(versions(self.sources.table(collection.source)), "landed_ts")
-        return self._latest(typed, collection.key, VERSION_ORDER)
+        return self._latest(typed, collection.key, VERSION_ORDER, also)
 
     def records(self, feed: Feed, *also: str) -> DataFrame:
-        return self._latest(feed.records(self.sources.spread(feed.source), "landed_ts", *also), feed.key, ["seq"])
+        parsed = (name for name in also if name not in _TRACKING)
+        typed = feed.records(self.sources.spread(feed.source), "landed_ts", *parsed)
+        return self._latest(typed, feed.key, ["seq"], also)
 
     def events(self) -> DataFrame:
-        return outbox_events(self.sources.table("bonus_outbox"))
+        events = outbox_events(self.sources.table("bonus_outbox"))
+        return self._recent(events.selectExpr("*", "landed_ts AS changed"))
 
     def change_cursor(self, workflow: str) -> Cursor:
         return landing_cursor(workflow)
@@ -119,9 +124,13 @@ class Landed(Current):
     def changed_after(self, position: datetime) -> Landed:
         return replace(self, after=position)
 
-    def _latest(self, typed: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-        latest = keep_last(typed, [key], order, arrival=F.min("seq"), changed=F.max("landed_ts")).drop("landed_ts")
-        return latest if self.after == datetime.min else latest.where(F.col("changed") > local_time(self.after))
+    def _latest(self, typed: DataFrame, key: str, order: Sequence[str], also: Sequence[str]) -> DataFrame:
+        wanted = [*also, "changed"] if self.after > datetime.min else also
+        tracking = {name: F.expr(aggregate) for name, aggregate in _TRACKING.items() if name in wanted}
+        return self._recent(keep_last(typed, [key], order, **tracking).drop("landed_ts"))
+
+    def _recent(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("changed") > local_time(self.after)) if self.after > datetime.min else rows
 
 
 @dataclass(frozen=True)
@@ -131,16 +140,16 @@ class Staged(Current):
     snapshot: Snapshot
     after: int = 0
 
-    def documents(self, collection: Collection) -> DataFrame:
+    def documents(self, collection: Collection, *also: str) -> DataFrame:
         documents = collection.from_json(self._read(collection.staged), collection.typed_fields)
-        return collection.typed(documents, "arrival", "changed")
+        return collection.typed(documents, *also)
 
     def records(self, feed: Feed, *also: str) -> DataFrame:
         responses = self._read(feed.staged).withColumnRenamed("object_value", "payload")
-        return feed.typed(responses, "arrival", "changed", *also)
+        return feed.typed(responses, *also)
 
     def events(self) -> DataFrame:
-        return self.snapshot.read(STG_EVENTS).select(*STG_EVENTS.columns)
+        return self._read(STG_EVENTS).select(*STG_EVENTS.columns, "changed")
 
     def change_cursor(self, workflow: str) -> Cursor:
         return Cursor(workflow, "last_revision", 0)

@@ -1,118 +1,73 @@
 """Couriers and deliveries: the JSON responses of the courier service."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tiffin.entities.faults import any_of, first_fault
-from tiffin.functions import json_values
-from tiffin.functions.json_values import Reader, object_type, read_object
+from tiffin.functions.json_values import PRECISE_TIME, TEXT, Field, decimal, integer
 from tiffin.functions.payouts import COURIER_MONEY
-from tiffin.operators.json_objects import evaluate_once, with_json_object
+from tiffin.operators.json_objects import JsonColumn
 from tiffin.warehouse import catalog
 from tiffin.warehouse.table import Table
 
 
-@dataclass(frozen=True)
-class Field:
-    """A JSON key's column in the warehouse and its reader. An absent or null `optional` value means 0."""
-
-    column: str
-    read: Reader
-    optional: bool = False
-
-
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """A kind of response: where it lands and is staged, the JSON key that identifies it, and its fields."""
+    """A kind of response. `keys` maps each JSON key, the identifying one first, to its column and its type."""
 
     name: str
     source: str
     staged: Table
-    id_key: str
-    fields: Mapping[str, Field]
-    out_of_range: Callable[[Column], Column] = lambda values: F.lit(False)
+    keys: Mapping[str, tuple[str, Field]]
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return {key: column for key, (column, _) in self.keys.items()}
 
     @property
     def key(self) -> str:
-        return self.fields[self.id_key].column
+        return next(iter(self.columns.values()))
+
+    @property
+    def payload(self) -> JsonColumn:
+        return JsonColumn("payload", {key: field for key, (_, field) in self.keys.items()})
 
     @property
-    def required_keys(self) -> list[str]:
-        return [key for key, field in self.fields.items() if not field.optional]
+    def key_only(self) -> "Feed":
+        """The feed as staging sees it: only the key is read, as `object_id`."""
+        return Feed(self.name, self.source, self.staged, {next(iter(self.keys)): ("object_id", TEXT)})
 
     def typed(self, responses: DataFrame, *also: str) -> DataFrame:
-        """Every response with its typed fields, `seq` and `fault`; unreadable values are null.
+        """Every response with its typed columns, `seq` and `fault`; unreadable values are null.
 
-        `also` names further columns to keep. It may include `bad_keys`, the comma-joined keys whose value is present
-        but unreadable, and `content`, the payload of faulty rows.
+        `also` names further columns to keep. They may be among those that `JsonColumn.parse` adds.
         """
-        parsed = with_json_object(responses, "payload", "_raw", object_type(self.fields))
-        columns = [field.column for field in self.fields.values()]
-        read = evaluate_once(parsed, "_read", self._reader).withColumns(self._columns)
-        return read.select(*columns, "seq", "fault", *also)
+        columns = (f"value.`{key}` AS {column}" for key, column in self.columns.items())
+        return self.payload.parse(responses, *also).selectExpr(*columns, "seq", "fault", *also)
 
     def records(self, responses: DataFrame, *also: str) -> DataFrame:
         """`typed`, for the responses that have a key."""
-        return self.typed(responses, *also).where(F.col(self.key).isNotNull())
-
-    @cached_property
-    def key_only(self) -> "Feed":
-        """The feed as staging sees it: only the key is read, as `object_id`."""
-        return Feed(self.name, self.source, self.staged, self.id_key, {self.id_key: Field("object_id", json_values.text)})
-
-    @cached_property
-    def _reader(self) -> Column:
-        raw = F.col("_raw")
-        return F.when(raw.isNotNull(), read_object(raw, {key: field.read for key, field in self.fields.items()}))
-
-    @cached_property
-    def _columns(self) -> dict[str, Column]:
-        value, absent = F.col("_read.value"), F.col("_read.absent")
-        unreadable = {key: value[key].isNull() & ~absent[key] for key in sorted(self.fields)}
-        fault = first_fault(
-            bad_json=F.col("_read").isNull(),
-            missing_field=any_of(absent[key] for key in self.required_keys),
-            bad_value=any_of(unreadable.values()),
-            out_of_range=self.out_of_range(value),
-        )
-        typed = {
-            field.column: F.when(absent[key], 0).otherwise(value[key]) if field.optional else value[key]
-            for key, field in self.fields.items()
-        }
-        return typed | {
-            "fault": fault,
-            "bad_keys": F.concat_ws(",", *(F.when(failed, key) for key, failed in unreadable.items())),
-            "content": F.when(fault.isNotNull(), F.col("payload")),
-        }
+        return self.typed(responses, *also).where(f"{self.key} IS NOT NULL")
 
 
 COURIERS = Feed(
-    "couriers",
-    "courier_feed",
-    catalog.STG_COURIERS,
-    "_id",
-    {"_id": Field("courier_key", json_values.text), "name": Field("courier_name", json_values.text)},
+    "couriers", "courier_feed", catalog.STG_COURIERS, {"_id": ("courier_key", TEXT), "name": ("courier_name", TEXT)}
 )
 DELIVERIES = Feed(
     "deliveries",
     "delivery_feed",
     catalog.STG_DELIVERIES,
-    "delivery_id",
     {
-        "delivery_id": Field("delivery_key", json_values.text),
-        "order_id": Field("order_key", json_values.text),
-        "courier_id": Field("courier_key", json_values.text),
-        "address": Field("address", json_values.text),
-        "order_ts": Field("order_ts", json_values.time(fraction=True)),
-        "delivery_ts": Field("delivery_ts", json_values.time(fraction=True)),
-        "rate": Field("rate", json_values.integer("int")),
-        "sum": Field("delivery_sum", json_values.decimal(COURIER_MONEY)),
-        "tip_sum": Field("tip_sum", json_values.decimal(COURIER_MONEY), optional=True),
+        "delivery_id": ("delivery_key", TEXT),
+        "order_id": ("order_key", TEXT),
+        "courier_id": ("courier_key", TEXT),
+        "address": ("address", TEXT),
+        "order_ts": ("order_ts", PRECISE_TIME),
+        "delivery_ts": ("delivery_ts", PRECISE_TIME),
+        "rate": ("rate", integer("int")),
+        "sum": ("delivery_sum", decimal(COURIER_MONEY, non_negative=True)),
+        "tip_sum": ("tip_sum", decimal(COURIER_MONEY, optional=True)),
     },
-    out_of_range=lambda values: values["sum"] < 0,
 )
 FEEDS = (COURIERS, DELIVERIES)

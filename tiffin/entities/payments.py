@@ -1,35 +1,35 @@
 """Payments: the outbox events that say what was sold in an order."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.entities.faults import any_of, first_fault, sound
-from tiffin.functions import json_values
-from tiffin.functions.json_values import object_type, read_object
+from tiffin.entities.faults import sound
+from tiffin.functions.json_values import TEXT, TIME, Field, decimal, integer
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.dedup import keep_last
-from tiffin.operators.json_objects import evaluate_once, with_json_object
+from tiffin.operators.json_objects import JsonColumn
 from tiffin.operators.lookup import flag_found
 
 # The bonus system's name for a payment, and the JSON keys of a payment and of its lines.
 PAYMENT_TYPE = "bonus_transaction"
 LINE_NUMBERS = {
-    "quantity": json_values.integer("int"),
-    "price": json_values.decimal(MONEY),
-    "product_cost": json_values.decimal(MONEY),
-    "bonus_payment": json_values.decimal(MONEY),
-    "bonus_grant": json_values.decimal(MONEY),
-}
-LINE_FIELDS = {"product_id": json_values.text, "product_name": json_values.text, **LINE_NUMBERS}
-PAYMENT_FIELDS = {
-    "user_id": json_values.integer("bigint"),
-    "order_id": json_values.text,
-    "order_date": json_values.time(),
-    "product_payments": json_values.array_of(LINE_FIELDS),
+    "quantity": integer("int", non_negative=True),
+    "price": decimal(MONEY, non_negative=True),
+    "product_cost": decimal(MONEY, non_negative=True),
+    "bonus_payment": decimal(MONEY, non_negative=True),
+    "bonus_grant": decimal(MONEY, non_negative=True),
 }
+PAYMENT_JSON = JsonColumn(
+    "event_value",
+    {
+        "user_id": integer("bigint"),
+        "order_id": TEXT,
+        "order_date": TIME,
+        "product_payments": Field(lines={"product_id": TEXT, "product_name": TEXT, **LINE_NUMBERS}),
+    },
+)
 
 SALE_MEASURES = ("quantity", "price", "total_sum", "bonus_payment", "bonus_grant")
 # Of several lines for one order and product, the last in this order replaces the others.
@@ -58,16 +58,14 @@ def payments(events: DataFrame, *also: str) -> DataFrame:
 def typed_payments(events: DataFrame, *also: str) -> DataFrame:
     """Read every row as a payment, with its `lines` and its `fault`. A faulty line makes the payment faulty.
 
-    `also` names further columns to keep. It may include `content`, the JSON text of faulty rows.
+    `also` names further columns to keep. They may be among those that `JsonColumn.parse` adds.
     """
-    parsed = with_json_object(events, "event_value", "_raw", object_type(PAYMENT_FIELDS))
-    judged = evaluate_once(evaluate_once(parsed, "_read", _reader()), "fault", _fault())
-    return judged.withColumn("content", F.when(F.col("fault").isNotNull(), F.col("event_value"))).selectExpr(
+    return PAYMENT_JSON.parse(events, *also).selectExpr(
         "event_id",
-        "_read.value.user_id AS bonus_user_id",
-        "_read.value.order_id AS order_key",
-        "_read.value.order_date AS order_ts",
-        "_read.value.product_payments.value AS lines",
+        "value.user_id AS bonus_user_id",
+        "value.order_id AS order_key",
+        "value.order_date AS order_ts",
+        "value.product_payments AS lines",
         "fault",
         *also,
     )
@@ -108,26 +106,3 @@ def winning_lines(events: DataFrame, products: DataFrame, columns: Sequence[str]
     lines = match_products(payment_lines(sound(payments(events))), products).where("unknown_lines = 0")
     keys = ("order_key", "product_key")
     return keep_last(lines.select(*keys, *LINE_ORDER, *columns), keys, LINE_ORDER)
-
-
-@cache
-def _reader() -> Column:
-    raw = F.col("_raw")
-    return F.when(raw.isNotNull(), read_object(raw, PAYMENT_FIELDS))
-
-
-@cache
-def _fault() -> Column:
-    def lacks_key(read: Column, keys) -> Column:
-        return any_of(read["absent"][key] for key in keys)
-
-    def lacks_value(read: Column, keys) -> Column:
-        return any_of(read["value"][key].isNull() for key in keys)
-
-    payment, lines = F.col("_read"), F.col("_read.value.product_payments")
-    return first_fault(
-        bad_json=payment.isNull(),
-        missing_field=lacks_key(payment, PAYMENT_FIELDS) | F.exists(lines, lambda line: lacks_key(line, LINE_FIELDS)),
-        bad_value=lacks_value(payment, PAYMENT_FIELDS) | F.exists(lines, lambda line: lacks_value(line, LINE_FIELDS)),
-        out_of_range=F.exists(lines, lambda line: any_of(line["value"][key] < 0 for key in LINE_NUMBERS)),
-    )

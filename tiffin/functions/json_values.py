@@ -1,71 +1,137 @@
-"""Strict readers for the values of a JSON object.
+"""Read JSON text into declared types, strictly, and say what is wrong with text that does not fit.
 
-`from_json` is too forgiving for money: it reads "12,5" as 125 and sends numbers that are asked for as text through a
-double. Values are therefore parsed into variants, which keep every digit and the JSON type, and each is read by its
-text. A reader gives null for a value that does not have its type.
+A scalar is read by its text, so a number may be quoted, and no number passes through a double. `from_json` alone cannot
+do this: it reads "12,5" as 125, refuses a quoted integer, and cannot tell a missing value from a bad one. It is about
+twice as fast as looking at each value, though. So it reads the texts about which there is no doubt, nearly all of them,
+and only the rest are inspected value by value.
+
+Building expressions of this size from `Column` calls takes seconds, so they are put together as SQL. For the same
+reason, the argument `text` is a SQL expression, usually a column name.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import parse_time
+from tiffin.functions.times import FRACTION_PATTERN, TIME_PATTERN
 
-Reader = Callable[[Column], Column]
+# Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the head of an
+# array whose second element has to carry this key.
+_END_MARK = "end_of_the_parsed_text"
 
-_INTEGER = r"-?\d+"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
+# How a string begins that `from_json` may have made from an array, an object or a number that it respelled.
+_MAYBE_NO_STRING = r'\A(?:[\[{"]|-?\d++\.|0\z)'
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def _number_text(value: Column, pattern: str) -> Column:
-    return F.regexp_extract(F.to_json(value), rf'\A"?({pattern})"?\z', 1)
+@dataclass(frozen=True)
+class Field:
+    """A scalar whose text matches `pattern` and fits `sql_type`, or else an array of objects with the fields `lines`.
 
+    An absent or null value is a fault unless the field is `optional`, in which case it means 0.
+    """
 
-def text(value: Column) -> Column:
-    """Any scalar, with escapes decoded. Only the types of arrays and objects end in an angle bracket."""
-    return F.when(~F.schema_of_variant(value).endswith(">"), value.cast("string"))
+    sql_type: str = "string"
+    pattern: str | None = None
+    lines: Mapping[str, Field] | None = None
+    optional: bool = False
+    non_negative: bool = False
 
 
-def integer(sql_type: str) -> Reader:
-    """Digits with an optional minus, quoted or not, that fit `sql_type`; `4.0` is not an integer."""
-    return lambda value: F.when(
-        F.schema_of_variant(value).isin("BIGINT", "STRING"), _number_text(value, _INTEGER).try_cast(sql_type)
-    )
+Fields = Mapping[str, Field]
 
+TEXT = Field()
+TIME = Field("timestamp_ntz", TIME_PATTERN)
+PRECISE_TIME = Field("timestamp_ntz", TIME_PATTERN + FRACTION_PATTERN)
 
-def decimal(sql_type: str) -> Reader:
-    """A JSON number, quoted or not, rounded half away from zero to the scale of `sql_type`."""
-    return lambda value: _number_text(value, _NUMBER).try_cast(sql_type)
 
+def integer(sql_type: str, **rules: bool) -> Field:
+    """Digits with an optional minus; `4.0` is not an integer."""
+    return Field(sql_type, r"-?\d+", **rules)
 
-def time(fraction: bool = False) -> Reader:
-    return lambda value: parse_time(value.cast("string"), fraction)
 
+def decimal(sql_type: str, **rules: bool) -> Field:
+    """A JSON number, rounded half away from zero to the scale of `sql_type`.
 
-def array_of(fields: Mapping[str, Reader]) -> Reader:
-    """An array of objects, each read by `read_object`. An element that is no object lacks every key."""
-    return lambda value: F.transform(
-        value.try_cast(f"array<{object_type(fields)}>"), lambda element: read_object(element, fields)
-    )
+    An exponent of five digits or more is refused, because rounding such a number can keep a task busy for hours.
+    """
+    return Field(sql_type, r"(?!.*[eE][+-]?0*[1-9]\d{4})" + _NUMBER, **rules)
 
 
-def object_type(keys: Iterable[str]) -> str:
-    """The struct type that picks `keys` out of a JSON object and leaves their values unread."""
-    return "struct<" + ", ".join(f"`{key}` variant" for key in keys) + ">"
+def read_json(text: str, fields: Fields) -> Column:
+    """A struct that describes `text`.
 
+    value        The typed fields, null where absent or unreadable. Null as a whole unless `text` is one JSON object.
+    fault        The first of bad_json, missing_field, bad_value and out_of_range that applies, to a line as well.
+    absent_keys  The required top-level keys that are absent or null.
+    """
+    return F.coalesce(read_plain_json(text, fields), inspect_json(text, fields))
 
-def is_absent(value: Column) -> Column:
-    """Whether the key is missing or its value is JSON null."""
-    return value.isNull() | F.is_variant_null(value)
 
+def read_plain_json(text: str, fields: Fields) -> Column:
+    """`read_json` for a faultless text whose values all plainly have their natural JSON type; null for any other."""
+
+    def parsed_as(field: Field) -> str:
+        return "variant" if field.sql_type.startswith("decimal") else field.sql_type.replace("timestamp_ntz", "string")
+
+    def read(raw: str, field: Field) -> str:
+        if parsed_as(field) == "variant":
+            value = f"IF(schema_of_variant({raw}) = 'DOUBLE', NULL, try_cast(to_json({raw}) AS {field.sql_type}))"
+        elif parsed_as(field) == "string":
+            value = _convert(raw, field) if field.pattern else f"IF({raw} RLIKE r'{_MAYBE_NO_STRING}', NULL, {raw})"
+        else:
+            value = raw
+        return f"IF({raw} IS NULL, CAST(0 AS {field.sql_type}), {value})" if field.optional else value
+
+    def is_flawed(value: str, field: Field) -> str:
+        return f"coalesce({value} < 0, true)" if field.non_negative else f"{value} IS NULL"
+
+    wrapped = f"""concat('{{"pair":', {_followed_by_mark(text)}, '}}')"""
+    schema = f"pair array<{_object_type({**fields, _END_MARK: integer('int')}, parsed_as)}>, misfit string"
+    parsed = f"array(from_json({wrapped}, '{schema}', {_OPTIONS}))"
+    fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND get(parsed.pair, 1).{_END_MARK} = 0)"
+    typed = f"transform({fitting}, parsed -> {_result(_read_object('parsed.pair[0]', fields, read), 'NULL', 'array()')})"
+    return F.expr(f"get(filter({typed}, typed -> NOT ({_anywhere('typed.value', fields, is_flawed)})), 0)")
 
-def read_object(raw: Column, fields: Mapping[str, Reader]) -> Column:
-    """Read a struct of `object_type` into two structs with one field per key: `value` and `absent`."""
-    return F.struct(
-        F.struct(*(read(raw[key]).alias(key) for key, read in fields.items())).alias("value"),
-        F.struct(*(is_absent(raw[key]).alias(key) for key in fields)).alias("absent"),
-    )
+
+def inspect_json(text: str, fields: Fields) -> Column:
+    """`read_json` for any text. Numbers are put in quotes before parsing, which preserves them as written."""
+
+    def read(raw: str, field: Field) -> str:
+        if not field.pattern:
+            return f"IF(schema_of_variant({raw}) IN ('STRING', 'BOOLEAN'), string({raw}), NULL)"
+        return _convert(f"coalesce({raw}, '0')" if field.optional else raw, field)
+
+    def absent_keys(variant: str, path: str, of: Fields) -> str:
+        required = ", ".join(f"'{key}'" for key, field in of.items() if not field.optional)
+        return f"filter(array({required}), key -> try_variant_get({variant}, '{path}.' || key, 'string') IS NULL)"
+
+    absent = absent_keys("pair", "$[0]", fields)
+    missing = [f"size({absent}) > 0"]
+    for key, field in fields.items():
+        if field.lines:
+            lines = f"try_variant_get(pair, '$[0].{key}', 'array<variant>')"
+            missing.append(f"exists({lines}, line -> size({absent_keys('line', '$', field.lines)}) > 0)")
+    unreadable = _anywhere("value", fields, lambda value, _: f"{value} IS NULL")
+    negative = _anywhere("value", fields, lambda value, field: f"{value} < 0" if field.non_negative else "")
+    fault = f"""CASE WHEN value IS NULL THEN 'bad_json' WHEN {" OR ".join(missing)} THEN 'missing_field'
+                     WHEN {unreadable} THEN 'bad_value' WHEN {negative} THEN 'out_of_range' END"""
+
+    raw = _head(_object_type(fields, lambda field: "string" if field.pattern else "variant"))
+    value = _let("raw", raw, f"IF(raw IS NULL, NULL, {_read_object('raw', fields, read)})")
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+    return F.expr(_let("pair", _parse(quoted), _let("value", value, _result("value", fault, absent))))
+
+
+def json_entries(text: str) -> Column:
+    """The top-level keys of `text` with their values as variants; null unless it is exactly one JSON object."""
+    return F.expr(_let("pair", _parse(text), _head("map<string, variant>")))
 
 
 def json_type(variant_schema: Column) -> Column:
@@ -77,3 +143,55 @@ def json_type(variant_schema: Column) -> Column:
         .when(variant_schema.startswith("OBJECT"), "object")
         .otherwise("number")
     )
+
+
+def _followed_by_mark(text: str) -> str:
+    return f"""concat('[', {text}, ',{{"{_END_MARK}":0}}]')"""
+
+
+def _parse(text: str) -> str:
+    return f"try_parse_json({_followed_by_mark(text)})"
+
+
+def _head(sql_type: str) -> str:
+    """The text's own value within the variant `pair` that `_parse` gave."""
+    return f"IF(try_variant_get(pair, '$[1].{_END_MARK}') IS NULL, NULL, try_variant_get(pair, '$[0]', '{sql_type}'))"
+
+
+def _object_type(fields: Fields, scalar_type: Callable[[Field], str]) -> str:
+    def type_of(field: Field) -> str:
+        return f"array<{_object_type(field.lines, scalar_type)}>" if field.lines else scalar_type(field)
+
+    return "struct<" + ", ".join(f"`{key}` {type_of(field)}" for key, field in fields.items()) + ">"
+
+
+def _read_object(raw: str, fields: Fields, read_scalar: Callable[[str, Field], str]) -> str:
+    def read(value: str, field: Field) -> str:
+        if field.lines:
+            return f"transform({value}, line -> {_read_object('line', field.lines, read_scalar)})"
+        return read_scalar(value, field)
+
+    entries = (f"'{key}', " + read(f"{raw}.`{key}`", field) for key, field in fields.items())
+    return f"named_struct({', '.join(entries)})"
+
+
+def _convert(text: str, field: Field) -> str:
+    return rf"try_cast(regexp_extract({text}, r'\A{field.pattern}\z', 0) AS {field.sql_type})"
+
+
+def _anywhere(value: str, fields: Fields, test: Callable[[str, Field], str]) -> str:
+    """Whether `test` holds for a field of the object or of one of its lines. An empty test skips its field."""
+    tests = [test(f"{value}.`{key}`", field) for key, field in fields.items()]
+    for key, field in fields.items():
+        if field.lines:
+            tests.append(f"exists({value}.`{key}`, line -> {_anywhere('line', field.lines, test)})")
+    return " OR ".join(filter(None, tests)) or "false"
+
+
+def _result(value: str, fault: str, absent_keys: str) -> str:
+    return f"named_struct('value', {value}, 'fault', string({fault}), 'absent_keys', {absent_keys}::array<string>)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once under `name`, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

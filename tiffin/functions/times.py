@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 PRECISE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+FRACTION_PATTERN = r"(?:\.\d{1,6})?"
 
 # The end of a validity period that is still open.
 OPEN_END = datetime(2099, 12, 31)
@@ -21,10 +23,9 @@ def local_time(moment: date | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def parse_time(text: Column, fraction: bool = False) -> Column:
-    """A real time written exactly as `TIME_FORMAT`, optionally with 1 to 6 fraction digits; otherwise null."""
-    pattern = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d" + (r"(?:\.\d{1,6})?" if fraction else "")
-    return F.regexp_extract(text, rf"\A{pattern}\z", 0).try_cast("timestamp_ntz")
+def parse_time(text: Column) -> Column:
+    """A real time written exactly as `TIME_FORMAT`; otherwise null."""
+    return F.regexp_extract(text, rf"\A{TIME_PATTERN}\z", 0).try_cast("timestamp_ntz")
 
 
 def whole_seconds(moment: Column) -> Column:

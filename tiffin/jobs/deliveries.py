@@ -27,7 +27,8 @@ def load_deliveries(tx: Transaction, current: Current, orders: DataFrame | None
     `orders` lists the distinct `order_key` values that count, by default those in the order dimension.
     """
     cursor, changed = changes_for(tx, current, "deliveries_to_dds")
-    loaded, position = match_deliveries(tx, changed.records(DELIVERIES, "content"), orders, evict_by=["delivery_key"])
+    records = changed.records(DELIVERIES, "changed", "content")
+    loaded, position = match_deliveries(tx, records, orders, evict_by=["delivery_key"])
     cursor.save(tx, position)
     return loaded
 

@@ -25,7 +25,7 @@ MENU_ARRIVAL_CURSOR = Cursor("menus_to_dds", "last_loaded_id")
 def load_restaurants(tx: Transaction, current: Current) -> int:
     """Add the known restaurants that the dimension lacks, with open validity."""
     cursor, changed = changes_for(tx, current, "restaurants_to_dds")
-    restaurants = _with_open_validity(changed.documents(RESTAURANTS).drop("menu"))
+    restaurants = _with_open_validity(changed.documents(RESTAURANTS, "changed").drop("menu"))
     return _add_new(tx, "restaurants", cursor, restaurants, DM_RESTAURANTS)
 
 
@@ -41,19 +41,19 @@ def reload_restaurants(tx: Transaction, current: Current) -> int:
 def load_users(tx: Transaction, current: Current) -> int:
     """Add the known users that the dimension lacks; the name and login loaded first stay."""
     cursor, changed = changes_for(tx, current, "users_to_dds")
-    return _add_new(tx, "users", cursor, changed.documents(USERS), DM_USERS)
+    return _add_new(tx, "users", cursor, changed.documents(USERS, "changed"), DM_USERS)
 
 
 def load_couriers(tx: Transaction, current: Current) -> int:
     """Add the known couriers that the dimension lacks; the name loaded first stays."""
     cursor, changed = changes_for(tx, current, "couriers_to_dds")
-    return _add_new(tx, "couriers", cursor, changed.records(COURIERS, "content"), DM_COURIERS)
+    return _add_new(tx, "couriers", cursor, changed.records(COURIERS, "changed", "content"), DM_COURIERS)
 
 
 def load_calendar(tx: Transaction, current: Current) -> int:
     """Add each second in which a sound order was placed, split into its calendar parts."""
     cursor, changed = changes_for(tx, current, "timestamps_to_dds")
-    orders = changed.documents(ORDERS)
+    orders = changed.documents(ORDERS, "changed")
     batch = take_batch(tx, orders.select(whole_seconds(F.col("order_date")).alias("ts"), "fault", "changed"))
     if not batch.count:
         return 0
@@ -76,7 +76,7 @@ def load_products(tx: Transaction, current: Current) -> int:
     return _load_menus(
         tx,
         cursor,
-        changed.known_restaurants(),
+        changed.known_restaurants("arrival", "changed"),
         "changed",
         lambda entries: insert_new(tx, DM_PRODUCTS, entries, first_by=["arrival", "menu_position"]),
     )
@@ -92,7 +92,7 @@ def append_menu_products(tx: Transaction, current: Current) -> int:
         stored = read_matching(tx, DM_PRODUCTS, entries).select("product_key").distinct()
         return append(tx, DM_PRODUCTS, lookup(entries, stored, "product_key", "left_anti"))
 
-    arrived = MENU_ARRIVAL_CURSOR.next_rows(tx, current.known_restaurants(), "arrival")
+    arrived = MENU_ARRIVAL_CURSOR.next_rows(tx, current.known_restaurants("arrival"), "arrival")
     return _load_menus(tx, MENU_ARRIVAL_CURSOR, arrived, "arrival", append_unseen)
 
 

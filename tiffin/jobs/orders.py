@@ -27,7 +27,7 @@ def load_orders(tx: Transaction, current: Current, known_only: bool = False) ->
     loaded, position = upsert_or_wait(
         tx,
         "orders",
-        changed.documents(ORDERS).drop("cost"),
+        changed.documents(ORDERS, "arrival", "changed").drop("cost"),
         lambda orders: _resolve(tx, orders, current if known_only else None),
         DM_ORDERS,
         WAITING_ORDERS,
@@ -43,7 +43,7 @@ def load_orders_until_gap(tx: Transaction, current: Current) -> int:
 
     Each order is read once, so its later changes never show; `load_orders` picks them up.
     """
-    arrived = ARRIVAL_CURSOR.next_rows(tx, current.documents(ORDERS).drop("cost"), "arrival")
+    arrived = ARRIVAL_CURSOR.next_rows(tx, current.documents(ORDERS, "arrival").drop("cost"), "arrival")
     batch, ready = take_until_gap(tx, _resolve(tx, arrived), "arrival")
     loaded = write_batch(tx, "orders", batch, lambda: upsert(tx, DM_ORDERS, ready.rows))
     ARRIVAL_CURSOR.save(tx, ready.position)
@@ -52,7 +52,7 @@ def load_orders_until_gap(tx: Transaction, current: Current) -> int:
 
 def assign_order_ids(tx: Transaction, current: Current) -> int:
     """Give every order without an id, sound or not, the next consecutive id in arrival order."""
-    return insert_new(tx, ORDER_KEYS, current.documents(ORDERS).select("order_key", "arrival"), id_order=["arrival"])
+    return insert_new(tx, ORDER_KEYS, current.documents(ORDERS, "arrival").select("order_key", "arrival"), id_order=["arrival"])
 
 
 def _resolve(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:

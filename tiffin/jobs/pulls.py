@@ -1,40 +1,62 @@
 """Stage straight from the live systems. Each pull is read once, then goes through the same job as landed rows."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.entities.documents import SOURCE_KEYS, Collection
-from tiffin.entities.feeds import Feed
+from tiffin.entities.documents import COLLECTIONS, SOURCE_KEYS, Collection
+from tiffin.entities.feeds import COURIERS, DELIVERIES, Feed
 from tiffin.functions.times import local_time
 from tiffin.jobs import staging
 from tiffin.operators.numbering import number_rows
+from tiffin.session import concurrently
 from tiffin.sources.live import Connector, PagedService
 from tiffin.warehouse.cursors import Cursor
-from tiffin.warehouse.store import Transaction
+from tiffin.warehouse.store import Transaction, Warehouse
 
 _ALL_IDS = -(2**63)
 
 
-def pull_ranks(tx: Transaction, database: Connector, name: str = "ranks") -> int:
-    return staging.ingest_ranks(tx, database.read_after(tx.spark, name, staging.RANKS_CURSOR.read(tx)))
+def pull_all(
+    warehouse: Warehouse,
+    pulled_at: datetime,
+    database: Connector | None = None,
+    store: Connector | None = None,
+    service: PagedService | None = None,
+    **delivery_filters: object,
+) -> dict[str, int]:
+    """Pull everything that the given systems offer, side by side, and return the number of rows read from each."""
+    jobs = {}
+    if database:
+        jobs["ranks"] = partial(warehouse.transact, pull_ranks, database)
+        jobs["bonus_users"] = partial(warehouse.transact, pull_bonus_users, database)
+        jobs["outbox"] = partial(warehouse.transact, pull_outbox, database, pulled_at)
+    if store:
+        jobs |= {each.name: partial(warehouse.transact, pull_documents, store, each, pulled_at) for each in COLLECTIONS}
+    if service:
+        jobs["couriers"] = partial(warehouse.transact, pull_feed, service, COURIERS, pulled_at)
+        jobs["deliveries"] = partial(warehouse.transact, pull_feed, service, DELIVERIES, pulled_at, **delivery_filters)
+    return dict(zip(jobs, concurrently(warehouse.spark, *jobs.values())))
 
 
-def pull_bonus_users(tx: Transaction, database: Connector, name: str = "users") -> int:
-    return staging.ingest_bonus_users(tx, database.read_after(tx.spark, name, _ALL_IDS))
+def pull_ranks(tx: Transaction, database: Connector) -> int:
+    return staging.ingest_ranks(tx, database.read_after(tx.spark, "ranks", staging.RANKS_CURSOR.read(tx)))
 
 
-def pull_outbox(tx: Transaction, database: Connector, pulled_at: datetime, name: str = "outbox") -> int:
-    events = tx.materialize(database.read_after(tx.spark, name, staging.OUTBOX_CURSOR.read(tx))).rows
+def pull_bonus_users(tx: Transaction, database: Connector) -> int:
+    return staging.ingest_bonus_users(tx, database.read_after(tx.spark, "users", _ALL_IDS))
+
+
+def pull_outbox(tx: Transaction, database: Connector, pulled_at: datetime) -> int:
+    events = tx.materialize(database.read_after(tx.spark, "outbox", staging.OUTBOX_CURSOR.read(tx))).rows
     return staging.ingest_outbox(tx, events.withColumn("landed_ts", local_time(pulled_at)))
 
 
-def pull_documents(
-    tx: Transaction, store: Connector, collection: Collection, pulled_at: datetime, name: str | None = None
-) -> int:
+def pull_documents(tx: Transaction, store: Connector, collection: Collection, pulled_at: datetime) -> int:
     """Pull the documents updated after the cursor. Times that carry a zone are read in the session's time zone."""
-    documents = store.read(tx.spark, name or collection.name)
+    documents = store.read(tx.spark, collection.name)
     # The bound takes the column's own type, because a filter on a cast column is not pushed down.
     after = local_time(staging.document_cursor(collection).read(tx)).cast(documents.schema["update_ts"].dataType)
     changed = documents.where(F.col("update_ts") > after).withColumnsRenamed({v: k for k, v in SOURCE_KEYS.items()})
@@ -42,7 +64,8 @@ def pull_documents(
     if not pulled.count:
         return 0
     numbered = number_rows(pulled.rows, ["update_ts", "object_id"], "position", start=0)
-    return staging.ingest_documents(tx, collection, numbered.withColumns(_landing(tx, collection.name, pulled.count, pulled_at)))
+    landed = numbered.withColumns(_landing(tx, collection.name, pulled.count, pulled_at))
+    return staging.ingest_documents(tx, collection, landed)
 
 
 def pull_feed(tx: Transaction, service: PagedService, feed: Feed, pulled_at: datetime, **filters: object) -> int:

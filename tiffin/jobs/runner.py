@@ -19,14 +19,16 @@ from tiffin.warehouse.store import Transaction, Warehouse
 class Run:
     """What a run reads and how.
 
-    With a `job_date`, the courier fact has that date's window replaced; without one, it follows the delivery
-    dimension over all dates. `follow` is the cursor column of the document ingests. Unless `staged`, the detail layer
-    reads the landed tables directly. `known_only` is passed to the order load.
+    job_date        Replace only this date's window of the courier fact, instead of following all changed deliveries.
+    source_cursors  Follow the sources' own ids and update times, as a live pull has to, and so miss late rows.
+                    By default the jobs follow what landed, and skipped payments are retried.
+    staged          Whether the detail layer reads staging or, if false, the landed tables directly.
+    known_only      Let an order wait while its restaurant or user is unsound, even if that is in its dimension.
     """
 
     sources: Sources
     job_date: date | None = None
-    follow: str = "landed_ts"
+    source_cursors: bool = False
     staged: bool = True
     known_only: bool = False
 
@@ -49,12 +51,28 @@ def _on_warehouse(job: Callable[[Transaction], int]) -> Job:
     return lambda tx, run: job(tx)
 
 
-def _ingest_documents(collection: Collection) -> Job:
-    return lambda tx, run: staging.ingest_documents(tx, collection, run.sources.table(collection.source), run.follow)
+def _ingest_outbox(tx: Transaction, run: Run) -> int:
+    outbox = run.sources.table("bonus_outbox")
+    if run.source_cursors:
+        return staging.ingest_outbox(tx, outbox)
+    return staging.ingest_landed(tx, "outbox", outbox, partial(staging.stage_events, tx))
 
 
-def _ingest_feed(feed: Feed) -> Job:
-    return lambda tx, run: staging.ingest_new_responses(tx, feed, run.sources.spread(feed.source))
+def _ingest_documents(collection: Collection, tx: Transaction, run: Run) -> int:
+    documents = run.sources.table(collection.source)
+    if run.source_cursors:
+        return staging.ingest_documents(tx, collection, documents)
+    return staging.ingest_landed(tx, collection.name, documents, partial(staging.stage_documents, tx, collection))
+
+
+def _ingest_feed(feed: Feed, tx: Transaction, run: Run) -> int:
+    return staging.ingest_landed(tx, feed.name, run.sources.spread(feed.source), partial(staging.ingest_feed, tx, feed))
+
+
+def _load_sales(tx: Transaction, run: Run) -> int:
+    if run.source_cursors:
+        return sales.load_sales(tx, run.current(tx).events())
+    return sales.follow_payments(tx, run.current(tx))
 
 
 def _load_courier_fact(tx: Transaction, run: Run) -> int:
@@ -66,12 +84,12 @@ def _load_courier_fact(tx: Transaction, run: Run) -> int:
 _STAGING: dict[str, Job] = {
     "ingest_ranks": _on_table(staging.ingest_ranks, "bonus_ranks"),
     "ingest_bonus_users": _on_table(staging.ingest_bonus_users, "bonus_users"),
-    "ingest_outbox": _on_table(staging.ingest_outbox, "bonus_outbox"),
-    "ingest_orders": _ingest_documents(ORDERS),
-    "ingest_restaurants": _ingest_documents(RESTAURANTS),
-    "ingest_users": _ingest_documents(USERS),
-    "ingest_couriers": _ingest_feed(COURIERS),
-    "ingest_deliveries": _ingest_feed(DELIVERIES),
+    "ingest_outbox": _ingest_outbox,
+    "ingest_orders": partial(_ingest_documents, ORDERS),
+    "ingest_restaurants": partial(_ingest_documents, RESTAURANTS),
+    "ingest_users": partial(_ingest_documents, USERS),
+    "ingest_couriers": partial(_ingest_feed, COURIERS),
+    "ingest_deliveries": partial(_ingest_feed, DELIVERIES),
 }
 
 # A job reads only what earlier stages write, so the jobs of one stage run side by side.
@@ -94,7 +112,7 @@ STAGES: tuple[dict[str, Job], ...] = (
         "orders_until_gap": _on_current(orders.load_orders_until_gap),
     },
     {
-        "sales": lambda tx, run: sales.load_sales(tx, run.current(tx).events()),
+        "sales": _load_sales,
         "deliveries": _on_current(deliveries.load_deliveries),
     },
     {
@@ -112,9 +130,11 @@ STAGES: tuple[dict[str, Job], ...] = (
 )
 
 JOB_NAMES = tuple(name for stage in STAGES for name in stage)
+_ORDER_DIMENSIONS = ("restaurants", "users", "calendar", "products", "orders")
 GROUPS = {
     "staging": tuple(_STAGING),
-    "core": ("restaurants", "users", "calendar", "products", "orders", "sales"),
+    "dimensions": _ORDER_DIMENSIONS,
+    "core": (*_ORDER_DIMENSIONS, "sales"),
     "courier_layer": ("couriers", "deliveries", "courier_fact"),
     "marts": ("settlement", "ledger"),
 }

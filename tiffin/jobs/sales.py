@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tiffin.entities.current import Current
 from tiffin.entities.faults import sound
 from tiffin.entities.payments import LINE_ORDER, match_products, once_per_id, payment_lines, payments
-from tiffin.jobs.common import write_batch
+from tiffin.jobs.common import changes_for, write_batch
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.operators.scratch import Materialized
+from tiffin.operators.unions import union_all
 from tiffin.warehouse.catalog import DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_EVENTS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import read_matching, synchronize, upsert
@@ -27,6 +28,17 @@ def load_sales(tx: Transaction, events: DataFrame) -> int:
     return written
 
 
+def follow_payments(tx: Transaction, current: Current) -> int:
+    """Load every payment that arrived since the last run, whatever its id, and retry the dead letters with them."""
+    cursor, changed = changes_for(tx, current, PAYMENT_CURSOR.workflow)
+    backlog = cursor.backlog(tx, changed.events(), "changed")
+    if not backlog.count:
+        return replay_dead_letters(tx)
+    written, _ = apply_payments(tx, union_all(map(STG_EVENTS.conform, (backlog.rows, tx.read(DEAD_LETTERS)))))
+    cursor.save(tx, backlog.position)
+    return written
+
+
 def replay_dead_letters(tx: Transaction, known: Current | None = None) -> int:
     """Try the skipped payments again. With `known`, an order or product must also still be known there."""
     if not tx.state(DEAD_LETTERS).parts:

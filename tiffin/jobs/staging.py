@@ -1,5 +1,6 @@
-"""Copy the three source systems into the staging layer. These jobs return the number of rows they read."""
+"""Copy the three source systems into the staging layer. The `ingest_` jobs return the number of rows they read."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,10 +31,8 @@ RANKS_CURSOR = Cursor("ranks_to_stg", "last_loaded_id")
 BONUS_USERS_CURSOR = Cursor("bonus_users_to_stg", "last_loaded_id")
 
 
-def document_cursor(collection: Collection, follow: str = "update_ts") -> Cursor:
-    workflow = f"{collection.name}_to_stg"
-    cursors = {"update_ts": Cursor(workflow, "last_loaded_ts", LOADING_STARTS), "landed_ts": landing_cursor(workflow)}
-    return cursors[follow]
+def document_cursor(collection: Collection) -> Cursor:
+    return Cursor(f"{collection.name}_to_stg", "last_loaded_ts", LOADING_STARTS)
 
 
 def ingest_ranks(tx: Transaction, ranks: DataFrame, limit: int | None = None) -> int:
@@ -63,36 +62,30 @@ def ingest_bonus_users(tx: Transaction, users: DataFrame) -> int:
     return batch.count
 
 
-def stage_events(tx: Transaction, outbox: DataFrame) -> int:
-    """Insert the events that are not staged yet and return their number."""
-    return insert_new(tx, STG_EVENTS, once_per_id(outbox_events(outbox)))
+def stage_events(tx: Transaction, outbox: DataFrame) -> None:
+    """Insert the events that are not staged yet."""
+    insert_new(tx, STG_EVENTS, once_per_id(outbox_events(outbox)))
 
 
 def ingest_outbox(tx: Transaction, outbox: DataFrame) -> int:
     """Stage the events above the id cursor. An event that lands after the cursor has passed its id is not read."""
-    backlog = OUTBOX_CURSOR.backlog(tx, outbox, "id")
-    if backlog.count:
-        stage_events(tx, backlog.rows)
-        OUTBOX_CURSOR.save(tx, backlog.position)
-    return backlog.count
+    return OUTBOX_CURSOR.consume(tx, outbox, "id", partial(stage_events, tx))
 
 
-def ingest_documents(
-    tx: Transaction, collection: Collection, documents: DataFrame, follow: str = "update_ts", limit: int | None = None
-) -> int:
-    """Stage the latest version of each changed document as canonical JSON text, sound or not.
+def stage_documents(tx: Transaction, collection: Collection, documents: DataFrame) -> None:
+    """Upsert the latest version of each document, sound or not, as canonical JSON text."""
+    latest = keep_last(versions(documents), ["object_id"], VERSION_ORDER, arrival=F.min("seq"))
+    staged = latest.withColumn("object_value", collection.to_json())
+    upsert(tx, collection.staged, staged, newer_by=VERSION_ORDER, keep=["arrival"])
 
-    Following `update_ts` is all that a live document store allows, but it misses rows that land after the cursor has
-    passed their update time. Following `landed_ts` misses nothing. `limit` bounds the rows read, ties aside.
+
+def ingest_documents(tx: Transaction, collection: Collection, documents: DataFrame, limit: int | None = None) -> int:
+    """Stage the documents updated after the time cursor: all of them, or `limit` rows and their ties.
+
+    A row that lands after the cursor has passed its update time is not read.
     """
-    cursor = document_cursor(collection, follow)
-    backlog = cursor.backlog(tx, versions(documents), follow, limit)
-    if backlog.count:
-        latest = keep_last(backlog.rows, ["object_id"], VERSION_ORDER, arrival=F.min("seq"))
-        staged = latest.withColumn("object_value", collection.to_json())
-        upsert(tx, collection.staged, staged, newer_by=VERSION_ORDER, keep=["arrival"])
-        cursor.save(tx, backlog.position)
-    return backlog.count
+    stage = partial(stage_documents, tx, collection)
+    return document_cursor(collection).consume(tx, documents, "update_ts", stage, limit)
 
 
 def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
@@ -104,14 +97,9 @@ def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
     return batch.count
 
 
-def ingest_new_responses(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
-    """`ingest_feed` for a landed table that keeps its history: only rows landed since the last run are parsed."""
-    cursor = landing_cursor(f"{feed.name}_to_stg")
-    backlog = cursor.backlog(tx, responses, "landed_ts")
-    if backlog.count:
-        ingest_feed(tx, feed, backlog.rows)
-        cursor.save(tx, backlog.position)
-    return backlog.count
+def ingest_landed(tx: Transaction, name: str, rows: DataFrame, stage: Callable[[DataFrame], object]) -> int:
+    """Hand `stage` whatever landed since the last run. Unlike a cursor on ids or update times, this misses nothing."""
+    return landing_cursor(f"{name}_to_stg").consume(tx, rows, "landed_ts", stage)
 
 
 def drain_documents(tx: Transaction, sources: Sources, limit: int = DOCUMENT_BATCH_ROWS) -> DataFrame:

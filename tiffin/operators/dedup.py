@@ -1,10 +1,6 @@
-"""One row per key.
+"""One row per key, however many copies a key has."""
 
-These are aggregations, so every input partition reduces a key to a single row before the shuffle, however many
-copies the key has. They carry every column they are given: project first.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +8,12 @@ from pyspark.sql import functions as F
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's greatest row by `order`, with `aggregates` over all of the key's rows."""
-    return _keep(F.max_by, rows, keys, order, aggregates)
+    return _keep(rows, keys, order, aggregates, last=True)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's least row by `order`, with `aggregates` over all of the key's rows."""
-    return _keep(F.min_by, rows, keys, order, aggregates)
+    return _keep(rows, keys, order, aggregates, last=False)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,13 +22,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _keep(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    aggregates: dict[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: dict[str, Column], last: bool
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    """Both forms reduce a key to one row in every input partition before the shuffle, so no task gathers a hot key.
+
+    The first does it as a partial `WindowGroupLimit`, and lets Catalyst prune the columns that nobody reads. The
+    second is a partial aggregation, which carries every column it is given.
+    """
+    if not aggregates:
+        sorting = ", ".join(f"{name} {'DESC' if last else 'ASC'}" for name in order)
+        ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {sorting}) AS _rank")
+        return ranked.where("_rank = 1").drop("_rank")
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    kept = F.expr(f"{'max' if last else 'min'}(struct({', '.join([*order, *others])})) AS _kept")
     extras = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return rows.groupBy(*keys).agg(pick(values, rank).alias("_kept"), *extras).select(*keys, "_kept.*", *aggregates)
+    return rows.groupBy(*keys).agg(kept, *extras).selectExpr(*keys, "_kept.*", *aggregates)

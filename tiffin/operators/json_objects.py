@@ -1,23 +1,40 @@
 """Parse a column of JSON text exactly once per row."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.json_values import Field, read_json
 from tiffin.session import configure
 
-_END_MARK = '"end of the parsed text"'
 
+@dataclass(frozen=True, eq=False)
+class JsonColumn:
+    """A column of JSON text and the fields that its objects should have."""
 
-def with_json_object(rows: DataFrame, text: str, name: str, sql_type: str) -> DataFrame:
-    """Add column `name`: `text` as a struct or map of variants, or null unless it is exactly one JSON object.
+    name: str
+    fields: Mapping[str, Field]
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the head of
-    an array whose next element has to be a known mark.
-    """
-    configure(rows.sparkSession)
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
-    values = rows.withColumn(name, F.try_parse_json(wrapped).cast("array<variant>"))
-    return values.withColumn(name, F.when(F.to_json(F.get(name, 1)) == _END_MARK, F.get(name, 0).try_cast(sql_type)))
+    @property
+    def required_keys(self) -> list[str]:
+        return [key for key, field in self.fields.items() if not field.optional]
+
+    def parse(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Add the fields of `read_json` as columns, and those of the following that `also` names.
+
+        content   The text of a faulty row and null for others, so that only the few carry it through shuffles.
+        bad_keys  The keys whose value is present but unreadable, sorted and joined by commas.
+        """
+        configure(rows.sparkSession)
+        unset = ", ".join(f"IF(_json.value.`{key}` IS NULL, '{key}', NULL)" for key in sorted(self.fields))
+        extras = {
+            "content": f"IF(_json.fault IS NULL, NULL, {self.name})",
+            "bad_keys": f"array_join(array_except(array({unset}), _json.absent_keys), ',')",
+        }
+        parsed = evaluate_once(rows, "_json", read_json(self.name, self.fields))
+        return parsed.selectExpr("*", "_json.*", *(f"{extras[name]} AS {name}" for name in also if name in extras))
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -38,7 +38,7 @@ def build_core_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact after two runs from an id cursor; payments skipped below the cursor are not retried."""
-    facts = views.sales(jobs_twice(spark, source_dir, "core", known_only=True).snapshot())
+    facts = views.sales(jobs_twice(spark, source_dir, "core", source_cursors=True, known_only=True).snapshot())
     return facts.selectExpr("order_key", "product_key", "event_id", *SALE_MEASURES, "last_run AS load_run")
 
 
@@ -57,7 +57,7 @@ def replay_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
     run_jobs(warehouse.for_run(1), Run(sources.as_of(CUTOFF), staged=False), ["core"])
     later = warehouse.for_run(2)
-    run_jobs(later, Run(sources, staged=False), ["restaurants", "users", "calendar", "products", "orders"])
+    run_jobs(later, Run(sources, staged=False), ["dimensions"])
     later.transact(sales.replay_dead_letters, Landed(sources))
     return views.sales(warehouse.snapshot()).selectExpr(
         "order_key",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.jobs import courier_fact, marts
 from tiffin.jobs.runner import Run, run_jobs
-from tiffin.plans.replay import CUTOFF, landed
+from tiffin.plans.replay import CUTOFF, landed, two_runs
 from tiffin.reports import ledger, settlement
 from tiffin.reports.ledger import LEDGER_COLUMNS
 from tiffin.sources.landed import Sources
@@ -48,6 +48,16 @@ def settlement_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement.corrections(paid, warehouse.read(SETTLEMENT_REPORT), CUTOFF)
 
 
+def incremental_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The settlement mart after two production runs, the second of which moved only the days that its changes touch.
+
+    `last_run` shows which those were. An order or a payment that loaded once stays, even if its source turns unsound.
+    """
+    jobs = ["ingest_orders", "ingest_restaurants", "ingest_users", "ingest_outbox", "core", "settlement"]
+    warehouse = two_runs(spark, source_dir, lambda warehouse, sources: run_jobs(warehouse, Run(sources), jobs))
+    return warehouse.read(SETTLEMENT_REPORT).select(*SETTLEMENT_REPORT.columns, "last_run")
+
+
 def restaurant_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's trading days, orders, customers and reward per month, and the reward to date."""
     return settlement.monthly_statement(landed(spark, source_dir))

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tiffin.functions.payouts import MONEY
 from tiffin.jobs import sales, staging
 from tiffin.jobs.runner import Run, create_tables, run_jobs
 from tiffin.operators.unions import labelled_union
+from tiffin.plans.replay import two_runs
 from tiffin.session import concurrently
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, constraints, views
@@ -48,15 +50,21 @@ def init_warehouse_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.transact(staging.stage_events, sources.table("bonus_outbox"))
     created = warehouse.transact(create_tables)
     snapshot = warehouse.snapshot()
-    tables = {name: (state.definition, snapshot.read(catalog.TABLES[name])) for name, state in snapshot.tables.items()}
-    tables[catalog.WORKFLOW_STATE.name] = (catalog.WORKFLOW_STATE.definition, state_table(snapshot))
-    described = {
-        name: rows.agg(
-            F.lit(definition).alias("definition"), F.lit(name in created).alias("created"), F.count("*").alias("row_count")
-        )
-        for name, (definition, rows) in tables.items()
-    }
-    return labelled_union("table_name", described)
+    described = [
+        {"table_name": name, "definition": state.definition, "created": name in created}
+        for name, state in snapshot.tables.items()
+    ]
+    counts = views.table_summary(snapshot, [catalog.TABLES[name] for name in snapshot.tables]).drop("payout_sum")
+    state = state_table(snapshot).agg(
+        F.lit(catalog.WORKFLOW_STATE.name), F.lit(catalog.WORKFLOW_STATE.definition), F.lit(False), F.count("*")
+    )
+    return spark.createDataFrame(pa.Table.from_pylist(described)).join(counts, "table_name").union(state)
+
+
+def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse in two incremental runs, then count the stored rows that break each declared constraint."""
+    warehouse = two_runs(spark, source_dir, lambda warehouse, sources: run_jobs(warehouse, Run(sources)))
+    return constraints.violations(warehouse.snapshot(), catalog.LAYERS)
 
 
 def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, saved, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark), Warehouse.scratch(spark)
     saved.transact(import_state, sources.table("workflow_state"))
     first_batch_ends = sales.PAYMENT_CURSOR.read(saved.snapshot())
-    run_jobs(warehouse, Run(sources, staged=False), ["restaurants", "users", "calendar", "products", "orders"])
+    run_jobs(warehouse, Run(sources, staged=False), ["dimensions"])
     events = Landed(sources).events()
 
     stages = {}

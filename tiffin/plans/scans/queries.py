@@ -132,7 +132,7 @@ def explode_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivery's current record in the warehouse's types, with the keys whose values could not be read."""
     records = landed(spark, source_dir).records(DELIVERIES, "bad_keys")
-    return records.select(*(field.column for field in DELIVERIES.fields.values()), "bad_keys")
+    return records.select(*DELIVERIES.columns.values(), "bad_keys")
 
 
 def _saved_state(sources: Sources) -> Snapshot:

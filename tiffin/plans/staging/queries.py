@@ -46,14 +46,14 @@ def ingest_bonus_system(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage outbox events in two runs from an id cursor; an event landing late below the cursor stays out."""
-    staged = jobs_twice(spark, source_dir, "ingest_outbox").read(catalog.STG_EVENTS)
+    staged = jobs_twice(spark, source_dir, "ingest_outbox", source_cursors=True).read(catalog.STG_EVENTS)
     return staged.selectExpr("event_id AS id", "event_ts", "event_type", "event_value", "first_run AS load_run")
 
 
 def ingest_order_system(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the latest version of each document as JSON text, in two runs from cursors on the update time."""
     jobs = (f"ingest_{collection.name}" for collection in COLLECTIONS)
-    snapshot = jobs_twice(spark, source_dir, *jobs, follow="update_ts").snapshot()
+    snapshot = jobs_twice(spark, source_dir, *jobs, source_cursors=True).snapshot()
     staged = labelled_union("collection", {each.name: snapshot.read(each.staged) for each in COLLECTIONS})
     return staged.selectExpr("collection", "object_id", "id", "seq AS source_seq", "update_ts", "object_value")
 

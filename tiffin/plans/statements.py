@@ -22,18 +22,25 @@ def has_statement(query: Query) -> bool:
 
 def is_complete(query: Query) -> bool:
     """Whether a statement gives every column. One that leaves out an open surrogate id says so in its first line."""
-    return has_statement(query) and not _path(query).read_text().startswith(_WITHOUT_ID)
+    return has_statement(query) and not body(query).startswith(_WITHOUT_ID)
+
+
+def body(query: Query) -> str:
+    return _path(query).read_text()
 
 
 def statement(query: Query) -> str:
-    """The SQL of a query, preceded by the terms that it needs."""
-    body = _path(query).read_text()
-    needed, text = [], body
+    return with_terms(body(query))
+
+
+def with_terms(sql: str) -> str:
+    """`sql` preceded by the definitions that it needs, directly or through others."""
+    needed, text = [], sql
     for name, definition in reversed(_definitions().items()):
         if re.search(rf"\b{name}\b", text):
             needed.insert(0, definition)
-            text += definition
-    return "WITH\n" + ",\n".join(needed) + f"\nSELECT * FROM (\n{body})" if needed else body
+            text += "\n" + definition
+    return "WITH\n" + ",\n".join(needed) + f"\nSELECT * FROM (\n{sql})" if needed else sql
 
 
 def _path(query: Query) -> Path:
@@ -43,6 +50,7 @@ def _path(query: Query) -> Path:
 def _definitions() -> dict[str, str]:
     """Each paragraph of the terms file defines one name, from names defined above it."""
     template = Template(_TERMS.read_text())
-    variants = (template.safe_substitute(p="", landed="true"), template.safe_substitute(p="early_", landed=f"landed_ts < '{CUTOFF}'"))
+    scopes = {"": "true", "early_": f"landed_ts < '{CUTOFF}'"}
+    variants = (template.safe_substitute(p=prefix, landed=landed) for prefix, landed in scopes.items())
     paragraphs = (paragraph.strip() for variant in variants for paragraph in variant.split("\n\n"))
     return {re.search(r"^(\w+) AS ", paragraph, re.MULTILINE)[1]: paragraph for paragraph in paragraphs}

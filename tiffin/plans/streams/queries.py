@@ -60,7 +60,7 @@ def stream_delivery_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact kept current from the payment stream; the greatest event id wins whenever it arrives."""
     warehouse, run = Warehouse.scratch(spark), Run(Sources(spark, source_dir), staged=False)
-    run_jobs(warehouse, run, ["restaurants", "users", "calendar", "products", "orders"])
+    run_jobs(warehouse, run, ["dimensions"])
     facts = views.sales(_replay(warehouse, source_dir, loads.product_sales()))
     return facts.select("order_key", "product_key", "event_id", *SALE_MEASURES)
 

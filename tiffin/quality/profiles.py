@@ -7,9 +7,8 @@ from tiffin.entities.documents import COLLECTIONS, LOADING_STARTS, versions
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES, FEEDS
 from tiffin.entities.payments import once_per_id, outbox_events
-from tiffin.functions.json_values import json_type
+from tiffin.functions.json_values import json_entries, json_type
 from tiffin.functions.times import local_time, seconds_between
-from tiffin.operators.json_objects import with_json_object
 from tiffin.operators.lookup import lookup
 from tiffin.operators.timeline import Timeline
 from tiffin.operators.unions import labelled_union
@@ -23,12 +22,9 @@ def key_drift(sources: Sources) -> DataFrame:
     feeds = labelled_union("source", {feed.name: sources.spread(feed.source).drop("seq") for feed in FEEDS})
     events = once_per_id(outbox_events(sources.table("bonus_outbox")))
     texts = feeds.unionByName(events.selectExpr("'outbox:' || event_type AS source", "landed_ts", "event_value AS payload"))
-    objects = with_json_object(texts, "payload", "object", "map<string, variant>")
-    # A plain explode would make Catalyst add a filter for non-empty objects that parses every text again.
-    entries = objects.select("source", "landed_ts", F.explode_outer("object").alias("json_key", "value"))
+    entries = texts.select("source", "landed_ts", F.explode(json_entries("payload")).alias("json_key", "value"))
     return (
-        entries.where("json_key IS NOT NULL")
-        .withColumn("schema", F.schema_of_variant("value"))
+        entries.withColumn("schema", F.schema_of_variant("value"))
         .groupBy("source", "json_key", json_type(F.col("schema")).alias("json_type"))
         .agg(
             F.count("*").alias("payloads"),

@@ -1,6 +1,6 @@
 """Test the raw sources against the warehouse's required fields, ranges, unique keys and foreign keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,9 @@ from tiffin.entities.current import Current
 from tiffin.entities.documents import COLLECTIONS, ORDER_YEARS, ORDERS, menu_entries
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES, FEEDS
-from tiffin.entities.payments import LINE_NUMBERS, PAYMENT_FIELDS, is_payment, payment_lines, payments
-from tiffin.functions import json_values
+from tiffin.entities.payments import LINE_NUMBERS, PAYMENT_JSON, is_payment, payment_lines, payments
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.dedup import repeated_keys
-from tiffin.operators.json_objects import evaluate_once, with_json_object
 from tiffin.operators.unions import labelled_union, union_all
 from tiffin.sources.landed import Sources
 
@@ -23,23 +21,20 @@ def missing_values(sources: Sources) -> DataFrame:
     results = {}
     for collection in COLLECTIONS:
         missing = {name: F.col(name).isNull() for name in ("update_ts", *collection.required)}
-        results[collection.source] = _count_missing(sources.table(collection.source), missing, "seq", F.lit(True))
+        results[collection.source] = _count_missing(sources.table(collection.source), missing, "seq")
 
-    texts = [(feed.source, sources.spread(feed.source), "payload", feed.required_keys, "seq") for feed in FEEDS]
-    texts.append(("bonus_outbox", _raw_payments(sources), "event_value", list(PAYMENT_FIELDS), "id"))
-    for source, rows, text, keys, row_id in texts:
-        missing = {key: json_values.is_absent(F.col("object")[key]) for key in keys}
-        results[source] = _count_missing(_objects(rows, text, keys), missing, row_id, F.col("object").isNotNull())
+    texts = [(feed.source, sources.spread(feed.source), feed.payload, "seq") for feed in FEEDS]
+    for source, rows, text, row_id in [*texts, ("bonus_outbox", _raw_payments(sources), PAYMENT_JSON, "id")]:
+        missing = {key: F.array_contains("absent_keys", key) for key in text.required_keys}
+        results[source] = _count_missing(text.parse(rows).where("value IS NOT NULL"), missing, row_id)
     return labelled_union("source", results)
 
 
 def range_violations(sources: Sources) -> DataFrame:
     """Per declared range, how many readable raw values there are, how many break it, and their extremes."""
     menu = sources.table("restaurant_docs").select(F.explode("menu.price").alias("price"))
-    paid = _objects(_raw_payments(sources), "event_value", ["product_payments"])
-    lines = paid.select(F.inline(json_values.array_of(LINE_NUMBERS)(F.col("object.product_payments"))["value"]))
-    responses = _objects(sources.spread(DELIVERIES.source), "payload", ["sum"])
-    sums = evaluate_once(responses, "sum", DELIVERIES.fields["sum"].read(F.col("object.sum"))).select("sum")
+    lines = PAYMENT_JSON.parse(_raw_payments(sources)).select(F.inline("value.product_payments")).select(*LINE_NUMBERS)
+    sums = DELIVERIES.payload.parse(sources.spread(DELIVERIES.source)).select("value.sum")
     ranks = sources.table("bonus_ranks").select("bonus_percent", "min_payment_threshold")
     years = sources.table(ORDERS.source).select(F.year("order_date").alias("year"))
     not_negative = {"menu": menu, "line": lines, "delivery": sums, "rank": ranks}
@@ -100,18 +95,13 @@ def _raw_payments(sources: Sources) -> DataFrame:
     return sources.spread("bonus_outbox").where(is_payment())
 
 
-def _objects(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    parsed = with_json_object(rows, text, "_raw", json_values.object_type(keys))
-    return evaluate_once(parsed, "object", F.col("_raw"))
-
-
-def _count_missing(rows: DataFrame, missing: Mapping[str, Column], row_id: str, checked: Column) -> DataFrame:
+def _count_missing(rows: DataFrame, missing: Mapping[str, Column], row_id: str) -> DataFrame:
     fields = (
         F.struct(
             F.lit(field).alias("field"),
-            F.count_if(checked).alias("rows_checked"),
-            F.count_if(checked & is_missing).alias("violations"),
-            F.min(F.when(checked & is_missing, F.col(row_id))).alias("first_row"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(is_missing).alias("violations"),
+            F.min(F.when(is_missing, F.col(row_id))).alias("first_row"),
         )
         for field, is_missing in missing.items()
     )

@@ -54,7 +54,7 @@ def stale_statuses(order_documents: DataFrame) -> DataFrame:
 def delivery_corrections(responses: DataFrame) -> DataFrame:
     """The sound records whose typed values differ from the delivery's sound record before. Resends give no row."""
     records = materialize(sound(DELIVERIES.typed(responses)).drop("fault")).rows
-    columns = {key: DELIVERIES.fields[key].column for key in sorted(DELIVERIES.fields) if key != DELIVERIES.id_key}
+    columns = {key: column for key, column in sorted(DELIVERIES.columns.items()) if column != DELIVERIES.key}
     paired = Timeline.of(records, ["delivery_key"], ["seq"]).previous("before", F.struct("seq", *columns.values())).rows
     changed = (F.when(F.col(column) != F.col(f"before.{column}"), key) for key, column in columns.items())
     return paired.select(

@@ -28,8 +28,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One run generates several hundred classes, and the next run or micro-batch needs the same ones again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    return configure(SparkSession.builder.appName("tiffin").config(map={**defaults, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName("tiffin").config(map={**defaults, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import local_time
 from tiffin.session import configure
+from tiffin.sources.files import LandingFolder
 
 _LANDING = "seq bigint, landed_ts timestamp_ntz"
 _DOCUMENT = f"{_LANDING}, object_id string, update_ts timestamp_ntz"
@@ -32,12 +33,16 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder holding `<table>.parquet`, a file or a folder of files, for the tables in `SCHEMAS`."""
+    """A folder holding `<table>.parquet`, a file or a folder of files, for the tables in `SCHEMAS`.
+
+    Each table's files are listed once, so all jobs that share an instance see the same rows.
+    """
 
     spark: SparkSession
     folder: str
     landed_before: date | None = None
     landed_since: date | None = None
+    _listed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         configure(self.spark)
@@ -51,15 +56,23 @@ class Sources:
         return replace(self, landed_since=day)
 
     def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        if self.landed_before and "landed_ts" in rows.columns:
-            rows = rows.where(F.col("landed_ts") < local_time(self.landed_before))
-        if self.landed_since and "landed_ts" in rows.columns:
-            rows = rows.where(F.col("landed_ts") >= local_time(self.landed_since))
-        return rows
+        if name not in self._listed:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            if self.landed_before and "landed_ts" in rows.columns:
+                rows = rows.where(F.col("landed_ts") < local_time(self.landed_before))
+            if self.landed_since and "landed_ts" in rows.columns:
+                rows = rows.where(F.col("landed_ts") >= local_time(self.landed_since))
+            self._listed.setdefault(name, rows)
+        return self._listed[name]
 
     def spread(self, name: str) -> DataFrame:
         """`table` for costly per-row work: shuffled only if it has too few splits to keep half the cores busy."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
         return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
+
+    def watch(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of its present and future files, whatever their landing time."""
+        # Written as a pattern, the path may name a single file, which a stream would otherwise refuse.
+        folder = LandingFolder(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], "parquet")
+        return folder.watch(files_per_batch)

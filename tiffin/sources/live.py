@@ -25,22 +25,26 @@ _SEPARATOR = re.compile(r"\s*,?\s*")
 class Connector:
     """A Spark data source with its options, such as a document store's. `name_option` selects a table in it.
 
-    Filters on the result reach the system as far as its connector supports pushdown.
+    `names` holds the system's own names for tables that it does not call as the warehouse does. Filters on the result
+    reach the system as far as its connector supports pushdown.
     """
 
     source_format: str
     name_option: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, name: str, **more: object) -> DataFrame:
-        return spark.read.format(self.source_format).options(**{**self.options, self.name_option: name, **more}).load()
+        options = {**self.options, self.name_option: self.names.get(name, name), **more}
+        return spark.read.format(self.source_format).options(**options).load()
 
     def read_after(self, spark: SparkSession, name: str, last_id: int, connections: int = 16) -> DataFrame:
         """The rows whose `id` is above `last_id`. A JDBC table is read in ranges of ids, one per connection."""
         rows = self.read(spark, name).where(F.col("id") > last_id)
         if self.source_format != "jdbc":
             return rows
-        bounds = f"(SELECT MIN(id) AS first_id, MAX(id) AS last_id FROM {name} WHERE id > {int(last_id)}) bounds"
+        table = self.names.get(name, name)
+        bounds = f"(SELECT MIN(id) AS first_id, MAX(id) AS last_id FROM {table} WHERE id > {int(last_id)}) bounds"
         first, last = self.read(spark, bounds).first()
         if first is None:
             return rows.limit(0)
@@ -48,9 +52,10 @@ class Connector:
         return self.read(spark, name, **ranges).where(F.col("id").between(first, last))
 
 
-def jdbc(url: str, **options: str) -> Connector:
+def jdbc(url: str, names: Mapping[str, str] | None = None, **options: str) -> Connector:
     """A relational database. Without a fetch size, some JDBC clients hold a whole range in memory."""
-    return Connector("jdbc", "dbtable", {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **options})
+    defaults = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+    return Connector("jdbc", "dbtable", defaults | options, names or {})
 
 
 def http_transport(base_url: str, headers: Mapping[str, str] | None = None, timeout: float = 60) -> Transport:

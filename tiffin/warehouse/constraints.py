@@ -1,11 +1,13 @@
 """Verify the declared constraints, which Parquet cannot enforce."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.unions import labelled_union, union_all
+from tiffin.operators.dedup import repeated_keys
+from tiffin.operators.unions import union_all
 from tiffin.warehouse.store import Snapshot
 from tiffin.warehouse.table import Table
 
@@ -14,33 +16,77 @@ class ConstraintViolation(ValueError):
     """Stored rows break a declared constraint."""
 
 
-def violations(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
-    """One row per `table_name` and `rule`, with the number of `violations`, which is 0 where the rule holds."""
-    return labelled_union("table_name", {table.name: _table_violations(snapshot, table) for table in tables})
+def violations(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """One row per `table_name` and `rule`, with the number of `violations`, which is 0 where the rule holds.
+
+    The keys of all tables share one shuffle, and so do all foreign keys, rather than taking one each.
+    """
+    parents = (parent for table in tables for parent, _ in table.foreign_keys.values())
+    rows = {table: snapshot.read(table) for table in {*tables, *parents}}
+    keys = union_all(_labelled(rows[table], table, {_unique_rule(table): _key_text(table)}) for table in tables)
+    declared = [
+        {"table_name": table.name, "rule": rule, "violations": 0}
+        for table in tables
+        for rule in (*_row_rules(table), _unique_rule(table), *map(_link_rule, table.foreign_keys))
+    ]
+    findings = [
+        snapshot.spark.createDataFrame(pa.Table.from_pylist(declared)),
+        *(_broken_rows(rows[table], table) for table in tables),
+        repeated_keys(keys, keys.columns).selectExpr("table_name", "rule", "occurrences - 1 AS violations"),
+    ]
+    if children := [table for table in tables if table.foreign_keys]:
+        findings.append(_orphans(rows, children))
+    return union_all(findings).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
 
 
-def validate(snapshot: Snapshot, tables: Iterable[Table]) -> None:
+def validate(snapshot: Snapshot, tables: Sequence[Table]) -> None:
     broken = violations(snapshot, tables).where("violations > 0").collect()
     if broken:
         raise ConstraintViolation("; ".join(f"{table}: {count} rows break {rule}" for table, rule, count in broken))
 
 
-def _table_violations(snapshot: Snapshot, table: Table) -> DataFrame:
-    rows = snapshot.read(table)
-    row_rules = {f"NOT NULL ({name})": f"`{name}` IS NULL" for name in table.columns if name not in table.optional}
-    row_rules |= {f"CHECK ({condition})": f"NOT ({condition})" for condition in table.checks}
-    results = [
-        _tally(rows, {rule: f"count_if({broken})" for rule, broken in row_rules.items()}),
-        _tally(rows.groupBy(*table.key).count(), {f"UNIQUE ({', '.join(table.key)})": "sum(count - 1)"}),
-    ]
-    for name, (parent, column) in table.foreign_keys.items():
-        # Counting per value first leaves a join in which no key is hot.
-        used = rows.where(F.col(name).isNotNull()).groupBy(name).count()
-        orphans = used.join(snapshot.read(parent).select(F.col(column).alias(name)), name, "left_anti")
-        results.append(_tally(orphans, {f"FOREIGN KEY ({name})": "sum(count)"}))
-    return union_all(results)
+def _broken_rows(rows: DataFrame, table: Table) -> DataFrame:
+    rules = _row_rules(table)
+    outcomes = _labelled(rows.where(" OR ".join(rules.values())), table, rules)
+    return outcomes.selectExpr("table_name", "rule", "bigint(value) AS violations")
+
+
+def _orphans(rows: dict[Table, DataFrame], children: Sequence[Table]) -> DataFrame:
+    """Uses are counted per value before they are looked up, which leaves a join in which no key is hot."""
+
+    def address(parent: Table, column: str, value: str) -> str:
+        return f"concat('{parent.name}.{column}=', {value})"
+
+    def uses(table: Table) -> DataFrame:
+        links = {_link_rule(name): address(*target, name) for name, target in table.foreign_keys.items()}
+        return _labelled(rows[table], table, links)
+
+    targets = dict.fromkeys(target for table in children for target in table.foreign_keys.values())
+    present = union_all(rows[parent].selectExpr(f"{address(parent, key, key)} AS value") for parent, key in targets)
+    used = union_all(map(uses, children)).where("value IS NOT NULL").groupBy("value", "table_name", "rule").count()
+    return used.join(present, "value", "left_anti").selectExpr("table_name", "rule", "count AS violations")
+
+
+def _labelled(rows: DataFrame, table: Table, values: dict[str, str]) -> DataFrame:
+    """Each row once per rule, with the `value` that the rule looks at."""
+    pairs = ", ".join(f"'{rule}', {value}" for rule, value in values.items())
+    return rows.selectExpr(f"'{table.name}' AS table_name", f"stack({len(values)}, {pairs}) AS (rule, value)")
+
+
+def _row_rules(table: Table) -> dict[str, str]:
+    """The condition under which a row breaks each rule that can be judged row by row."""
+    required = {f"NOT NULL ({name})": f"`{name}` IS NULL" for name in table.columns if name not in table.optional}
+    return required | {f"CHECK ({condition})": f"NOT ({condition})" for condition in table.checks}
+
+
+def _unique_rule(table: Table) -> str:
+    return f"UNIQUE ({', '.join(table.key)})"
+
+
+def _link_rule(column: str) -> str:
+    return f"FOREIGN KEY ({column})"
 
 
-def _tally(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
-    pairs = ", ".join(f"'{rule}', zeroifnull({count})" for rule, count in counts.items())
-    return rows.selectExpr(f"map({pairs}) AS counts").selectExpr("explode(counts) AS (rule, violations)")
+def _key_text(table: Table) -> str:
+    """The key as one text. Each part is led by its length, so different keys never give the same text."""
+    return "concat(" + ", ".join(f"length(string({name})), ':', string({name})" for name in table.key) + ")"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -67,6 +68,16 @@ class Cursor:
         closed = self.next_rows(snapshot, rows, column).where(F.col(column) <= _literal(position))
         return Backlog(closed, count, position)
 
+    def consume(
+        self, tx: Transaction, rows: DataFrame, column: str, load: Callable[[DataFrame], object], limit: int | None = None
+    ) -> int:
+        """Give the backlog to `load`, unless it is empty, and move past it. Returns its number of rows."""
+        backlog = self.backlog(tx, rows, column, limit)
+        if backlog.count:
+            load(backlog.rows)
+            self.save(tx, backlog.position)
+        return backlog.count
+
     def parse(self, value: Any) -> Position | None:
         """Read a value by its text: digits that fit a bigint, or a real time with a space or `T` before the hour."""
         text = str(value)

@@ -1,8 +1,9 @@
 """The detail layer read through its dimensions, with source keys beside the surrogate ids."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.lookup import lookup
@@ -46,11 +47,16 @@ def deliveries(snapshot: Snapshot, after_revision: int = 0) -> DataFrame:
     return follow(snapshot, rows, "courier_id", catalog.DM_COURIERS, "courier_key", "courier_name")
 
 
-def table_summary(snapshot: Snapshot, tables: Iterable[Table]) -> DataFrame:
+def table_summary(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """Each table's number of rows and, for a mart, the sum of the payouts in it."""
 
     def figures(table: Table) -> DataFrame:
-        payout = f"zeroifnull(sum({_PAYOUTS[table]}))" if table in _PAYOUTS else "NULL"
-        return snapshot.read(table).selectExpr("count(*) AS row_count", f"CAST({payout} AS {MONEY}) AS payout_sum")
-
-    return labelled_union("table_name", {table.name: figures(table) for table in tables})
+        return snapshot.read(table).selectExpr("1 AS one", f"CAST({_PAYOUTS.get(table, 'NULL')} AS {MONEY}) AS payout")
+
+    zeros = ", ".join(f"('{table.name}', 0, {0 if table in _PAYOUTS else 'NULL'})" for table in tables)
+    rows = labelled_union("table_name", {table.name: figures(table) for table in tables})
+    return (
+        rows.union(snapshot.spark.sql(f"VALUES {zeros}"))
+        .groupBy("table_name")
+        .agg(F.sum("one").alias("row_count"), F.sum("payout").cast(MONEY).alias("payout_sum"))
+    )

@@ -8,7 +8,7 @@ from tests.tangled import tangled_tables
 from tiffin.operators.timeline import HOT_KEY_ROWS_SETTING
 from tiffin.session import build_session, configure
 from tiffin.sources.landed import Sources
-from tiffin.warehouse.policies import LARGE_TABLE_ROWS_SETTING
+from tiffin.warehouse.probes import LARGE_TABLE_ROWS_SETTING
 from tiffin.warehouse.store import Warehouse
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, VERSION_ORDER, Collection, menu_entries, versions
+from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, VERSION_ORDER, Collection, menu_entries
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import COURIERS, DELIVERIES, Feed
 from tiffin.entities.payments import SALE_MEASURES, outbox_events, winning_lines
@@ -106,7 +106,7 @@ class Landed(Current):
     after: datetime = datetime.min
 
     def documents(self, collection: Collection, *also: str) -> DataFrame:
-        typed = collection.typed(versions(self.sources.table(collection.source)), "landed_ts")
+        typed = collection.typed_versions(self.sources.table(collection.source), "landed_ts")
         return self._latest(typed, collection.key, VERSION_ORDER, also)
 
     def records(self, feed: Feed, *also: str) -> DataFrame:

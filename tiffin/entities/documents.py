@@ -1,7 +1,9 @@
 """Orders, restaurants and users: the documents of the order system."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -51,8 +53,12 @@ class Collection:
 
     @property
     def typed_fields(self) -> list[str]:
-        """The top-level fields behind `columns`."""
-        return [path.split(".")[0] for path in self.columns.values()]
+        """The top-level fields that `typed` looks at."""
+        return list(dict.fromkeys(path.split(".")[0] for path in (*self.columns.values(), *self.required)))
+
+    def only(self, *columns: str) -> Collection:
+        """The collection with just its key and `columns`, so that nothing else is parsed or shuffled."""
+        return replace(self, columns={name: self.columns[name] for name in (self.key, *columns)})
 
     def typed(self, documents: DataFrame, *also: str) -> DataFrame:
         """Every document's typed columns, `update_ts`, `seq` and `fault`, and the columns named in `also`."""
@@ -62,6 +68,10 @@ class Collection:
         columns = (f"{path} AS {name}" for name, path in self.columns.items())
         return documents.withColumn("fault", fault).selectExpr(*columns, *VERSION_ORDER, "fault", *also)
 
+    def typed_versions(self, documents: DataFrame, *also: str) -> DataFrame:
+        """`typed`, for the landed rows that are versions."""
+        return self.typed(versions(documents), *also)
+
     @cached_property
     def schema(self) -> StructType:
         """The document's fields under their landed names."""
@@ -154,7 +164,7 @@ def menu_entries(restaurants: DataFrame) -> DataFrame:
 
 def restaurant_timeline(documents: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each restaurant's sound versions; of those sharing an update time, the last to arrive."""
-    kept = sound(RESTAURANTS.typed(versions(documents))).select("restaurant_key", *VERSION_ORDER, *columns)
+    kept = sound(RESTAURANTS.typed_versions(documents)).select("restaurant_key", *VERSION_ORDER, *columns)
     return keep_last(kept, ["restaurant_key", "update_ts"], ["seq"])
 
 

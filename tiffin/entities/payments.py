@@ -50,6 +50,11 @@ def is_payment() -> Column:
     return F.col("event_type") == PAYMENT_TYPE
 
 
+def payment_events(outbox: DataFrame) -> DataFrame:
+    """The `outbox_events` of the payment type, still as text."""
+    return outbox_events(outbox).where(is_payment())
+
+
 def payments(events: DataFrame, *also: str) -> DataFrame:
     """The typed payments among `events`, each once."""
     return typed_payments(once_per_id(events.where(is_payment())), *also)

@@ -2,13 +2,21 @@
 
 import os
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(spark: SparkSession):
+    """PySpark has no file API of its own. Finding a JVM class searches the whole class path, so it is done once."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,10 +33,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a complete file appear in one step, unless its name is taken. Returns whether it appeared."""
-    filesystem, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    filesystem, target = _locate(spark, path)
+    draft = target.suffix(f".draft-{uuid.uuid4().hex}")
     try:
         stream = filesystem.create(draft, False)
         try:

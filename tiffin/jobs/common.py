@@ -67,7 +67,9 @@ def quarantine(tx: Transaction, load: str, rows: DataFrame, row_id: str = "seq")
     return insert_new(tx, table, table.conform(rejected.withColumnRenamed(row_id, "row_id")))
 
 
-def write_batch(tx: Transaction, load: str, batch: Materialized, *writes: Callable[[], int], row_id: str = "seq") -> int:
+def write_batch(
+    tx: Transaction, load: str, batch: Materialized, *writes: Callable[[], int], row_id: str = "seq"
+) -> int:
     """Run a batch's `writes` and its quarantine side by side, and return the first write's count."""
     if not batch.count:
         return 0

@@ -1,6 +1,9 @@
-"""Four ways to keep the courier fact: a daily window, a backfill of such windows, a high-water mark and an upsert.
+"""The courier fact, which the ledger is built from.
 
-Each takes `deliveries` with their `courier_name`, from the delivery dimension or from `Current.known_deliveries`.
+A regular run follows the changes of the delivery dimension. The other ways to keep the fact are a daily window, a
+backfill of such windows, a high-water mark and a full upsert.
+
+They take `deliveries` with their `courier_name`, from the delivery dimension or from `Current.known_deliveries`.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -18,7 +21,8 @@ from tiffin.operators.scratch import materialize
 from tiffin.warehouse import views
 from tiffin.warehouse.catalog import DELIVERIES_HELD_TWICE, DM_DELIVERIES, FCT_COURIER_DELIVERIES
 from tiffin.warehouse.cursors import Cursor
-from tiffin.warehouse.policies import read_matching, replace_where, synchronize, upsert
+from tiffin.warehouse.policies import replace_where, synchronize, upsert
+from tiffin.warehouse.probes import only_keys
 from tiffin.warehouse.store import Snapshot, Transaction, Warehouse
 
 DIMENSION_CURSOR = Cursor("courier_fact", "last_revision", 0)
@@ -38,9 +42,8 @@ def follow_dimension(tx: Transaction) -> int:
     seen, latest = DIMENSION_CURSOR.read(tx), tx.state(DM_DELIVERIES).revision
     if seen == latest:
         return 0
-    changed = tx.changes(DM_DELIVERIES, seen).select("delivery_key")
-    stored = read_matching(tx, FCT_COURIER_DELIVERIES, changed, ["delivery_key"])
-    scope = stored.join(changed, "delivery_key", "left_semi")
+    changed = tx.changes(DM_DELIVERIES, seen).select("delivery_key").distinct()
+    scope = tx.read(FCT_COURIER_DELIVERIES, only_keys(tx, FCT_COURIER_DELIVERIES, changed))
     written = synchronize(tx, FCT_COURIER_DELIVERIES, _fact_rows(views.deliveries(tx, seen)), scope)
     DIMENSION_CURSOR.save(tx, latest)
     return written
@@ -56,12 +59,11 @@ def high_water(snapshot: Snapshot) -> datetime | None:
     return snapshot.read(FCT_COURIER_DELIVERIES).agg(F.max("order_ts")).first()[0]
 
 
-def extend_from_high_water(tx: Transaction, deliveries: DataFrame, run_time: datetime) -> datetime | None:
-    """Upsert the deliveries ordered after the fact's high-water mark and up to `run_time`. Returns the mark."""
+def extend_from_high_water(tx: Transaction, deliveries: DataFrame, run_time: datetime) -> int:
+    """Upsert the deliveries ordered after the fact's high-water mark and up to `run_time`."""
     mark = high_water(tx)
     due = deliveries.where(F.col("order_ts") <= local_time(run_time))
-    upsert_deliveries(tx, due if mark is None else due.where(F.col("order_ts") > local_time(mark)))
-    return mark
+    return upsert_deliveries(tx, due if mark is None else due.where(F.col("order_ts") > local_time(mark)))
 
 
 def report_held_twice(tx: Transaction) -> int:
@@ -120,7 +122,7 @@ def _records_by_day(responses: DataFrame) -> DataFrame:
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumns({"delivery_price": F.col("delivery_sum"), "order_day": F.col("order_ts").cast("date")})
+    return deliveries.selectExpr("*", "delivery_sum AS delivery_price", "date(order_ts) AS order_day")
 
 
 def _windows(first: date, last: date) -> Column:

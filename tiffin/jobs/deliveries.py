@@ -15,7 +15,8 @@ from tiffin.session import concurrently
 from tiffin.warehouse import catalog
 from tiffin.warehouse.catalog import DM_DELIVERIES, STRICT_BATCHES, STRICT_DELIVERIES
 from tiffin.warehouse.cursors import landing_cursor
-from tiffin.warehouse.policies import append, read_matching, synchronize, upsert
+from tiffin.warehouse.policies import append, synchronize, upsert
+from tiffin.warehouse.probes import read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 STRICT_CURSOR = landing_cursor("strict_deliveries")
@@ -39,6 +40,7 @@ def match_deliveries(
     """Apply typed records and retry the unmatched ones; see `upsert_or_wait`. A stored row yields to a greater seq."""
 
     def resolve(rows: DataFrame) -> DataFrame:
+        rows = ready_to_probe(tx, rows, catalog.DM_COURIERS, catalog.DM_ORDERS)
         couriers = read_matching(tx, catalog.DM_COURIERS, rows).selectExpr("courier_key", "id AS courier_id")
         order_keys = (read_matching(tx, catalog.DM_ORDERS, rows) if orders is None else orders).select("order_key")
         matched = flag_found(lookup(rows, couriers, "courier_key", "left"), order_keys, "order_key", "resolved")
@@ -76,7 +78,7 @@ def load_strict_batches(tx: Transaction, responses: DataFrame) -> int:
     def log_batches() -> int:
         rows_before = tx.read(STRICT_BATCHES).agg(F.max("table_rows")).first()[0] or 0
         first_batches = applied.groupBy("delivery_key").agg(F.min("landed_ts").alias("landed_ts"))
-        new_keys = first_batches.join(tx.base.read(STRICT_DELIVERIES), "delivery_key", "left_anti")
+        new_keys = first_batches.join(read_matching(tx.base, STRICT_DELIVERIES, applied), "delivery_key", "left_anti")
         growth = batches.join(new_keys.groupBy("landed_ts").count(), "landed_ts", "left")
         log = Timeline.of(growth, [], ["landed_ts"]).running_total("added", F.zeroifnull("count")).rows
         return append(tx, STRICT_BATCHES, log.withColumn("table_rows", F.col("added") + rows_before))

@@ -13,11 +13,12 @@ from tiffin.functions.times import OPEN_END, local_time, time_of_day, whole_seco
 from tiffin.jobs.common import changes_for, quarantine, take_batch, take_until_gap, write_batch
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.session import concurrently
-from tiffin.warehouse.catalog import DM_COURIERS, DM_PRODUCTS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_USERS
+from tiffin.warehouse.catalog import DM_COURIERS, DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_USERS
 from tiffin.warehouse.cursors import Cursor
-from tiffin.warehouse.policies import append, insert_new, read_matching, reload
+from tiffin.warehouse.policies import append, insert_new, reload
+from tiffin.warehouse.probes import read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
-from tiffin.warehouse.table import Table
+from tiffin.warehouse.table import ConstraintViolation, Table
 
 MENU_ARRIVAL_CURSOR = Cursor("menus_to_dds", "last_loaded_id")
 
@@ -25,15 +26,17 @@ MENU_ARRIVAL_CURSOR = Cursor("menus_to_dds", "last_loaded_id")
 def load_restaurants(tx: Transaction, current: Current) -> int:
     """Add the known restaurants that the dimension lacks, with open validity."""
     cursor, changed = changes_for(tx, current, "restaurants_to_dds")
-    restaurants = _with_open_validity(changed.documents(RESTAURANTS, "changed").drop("menu"))
+    restaurants = _with_open_validity(changed.documents(RESTAURANTS.only("restaurant_name"), "changed"))
     return _add_new(tx, "restaurants", cursor, restaurants, DM_RESTAURANTS)
 
 
 def reload_restaurants(tx: Transaction, current: Current) -> int:
     """Replace the whole dimension by the known restaurants under their current names, numbered by key.
 
-    Every restaurant gets a new id, so products and orders that hold the old ids have to be loaded afresh.
+    Every restaurant gets a new id, so this is refused while products or orders hold the old ones.
     """
+    if holders := [table.name for table in (DM_PRODUCTS, DM_ORDERS) if tx.state(table).parts]:
+        raise ConstraintViolation(f"reloading {DM_RESTAURANTS.name} would orphan the rows of {holders}")
     restaurants = _with_open_validity(current.known_restaurants()).withColumn("active_from", F.col("update_ts"))
     return reload(tx, DM_RESTAURANTS, DM_RESTAURANTS.conform(restaurants), id_order=["restaurant_key"])
 
@@ -53,7 +56,7 @@ def load_couriers(tx: Transaction, current: Current) -> int:
 def load_calendar(tx: Transaction, current: Current) -> int:
     """Add each second in which a sound order was placed, split into its calendar parts."""
     cursor, changed = changes_for(tx, current, "timestamps_to_dds")
-    orders = changed.documents(ORDERS, "changed")
+    orders = changed.documents(ORDERS.only("order_date"), "changed")
     batch = take_batch(tx, orders.select(whole_seconds(F.col("order_date")).alias("ts"), "fault", "changed"))
     if not batch.count:
         return 0
@@ -107,7 +110,8 @@ def _load_menus(
     tx: Transaction, cursor: Cursor, restaurants: DataFrame, position: str, store: Callable[[DataFrame], int]
 ) -> int:
     """The cursor stays before a restaurant that was staged after the restaurant load ran, so its menu is not lost."""
-    ids = tx.read(DM_RESTAURANTS).selectExpr("restaurant_key", "id AS restaurant_id")
+    restaurants = ready_to_probe(tx, restaurants, DM_RESTAURANTS)
+    ids = read_matching(tx, DM_RESTAURANTS, restaurants).selectExpr("restaurant_key", "id AS restaurant_id")
     _, ready = take_until_gap(tx, flag_found(restaurants, ids, "restaurant_key", "resolved"), position)
     if not ready.count:
         return 0

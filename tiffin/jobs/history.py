@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.documents import menu_offers, restaurant_timeline
 from tiffin.functions.times import OPEN_END, local_time
-from tiffin.operators.lookup import lookup
 from tiffin.operators.timeline import Timeline
 from tiffin.warehouse.catalog import PRODUCT_HISTORY, RESTAURANT_HISTORY, RESTAURANT_NAMES
 from tiffin.warehouse.cursors import landing_cursor
 from tiffin.warehouse.policies import synchronize, upsert
+from tiffin.warehouse.probes import only_keys
 from tiffin.warehouse.store import Transaction
 
 NAMES_CURSOR = landing_cursor("restaurant_history")
@@ -21,19 +21,15 @@ def update_restaurant_history(tx: Transaction, documents: DataFrame) -> int:
     A late version can split a period or join two, which the periods alone cannot tell. So the name of every version
     is kept, and the periods of each touched restaurant are derived anew from those.
     """
-    backlog = NAMES_CURSOR.backlog(tx, documents, "landed_ts")
+    backlog = NAMES_CURSOR.backlog(tx, documents, "landed_ts", row_id="seq")
     NAMES_CURSOR.save(tx, backlog.position)
     seen = tx.state(RESTAURANT_NAMES).revision
     names = restaurant_timeline(backlog.rows, "restaurant_name")
     if not backlog.count or not upsert(tx, RESTAURANT_NAMES, names, newer_by=["seq"]):
         return 0
     touched = tx.changes(RESTAURANT_NAMES, seen).select("restaurant_key").distinct()
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, "restaurant_key", "left_semi")
-
-    periods = name_periods(RESTAURANT_NAMES.conform(tx.read(RESTAURANT_NAMES, of_touched)))
-    return synchronize(tx, RESTAURANT_HISTORY, periods, scope=tx.read(RESTAURANT_HISTORY, of_touched))
+    names, stored = (tx.read(table, only_keys(tx, table, touched)) for table in (RESTAURANT_NAMES, RESTAURANT_HISTORY))
+    return synchronize(tx, RESTAURANT_HISTORY, name_periods(RESTAURANT_NAMES.conform(names)), scope=stored)
 
 
 def update_product_history(tx: Transaction, documents: DataFrame) -> int:

@@ -61,7 +61,8 @@ def _settlement_totals(snapshot: Snapshot, read: TableReader) -> DataFrame:
     orders = settlement.order_totals(read(catalog.FCT_PRODUCT_SALES), closed, "order_id")
     dated = views.follow(snapshot, orders, "timestamp_id", catalog.DM_TIMESTAMPS, "ts_date AS order_date")
     totals = settlement.daily_totals(dated, "restaurant_id")
-    return views.follow(snapshot, totals, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key").drop("restaurant_id")
+    keyed = views.follow(snapshot, totals, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")
+    return keyed.drop("restaurant_id")
 
 
 def _paid_deliveries(read: TableReader) -> DataFrame:

@@ -11,11 +11,14 @@ from tiffin.jobs.common import changes_for, take_until_gap, upsert_or_wait, writ
 from tiffin.operators.lookup import lookup
 from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
 from tiffin.warehouse.cursors import Cursor
-from tiffin.warehouse.policies import insert_new, read_matching, upsert
+from tiffin.warehouse.policies import insert_new, upsert
+from tiffin.warehouse.probes import read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 ARRIVAL_CURSOR = Cursor("orders_to_dds", "last_loaded_id")
 
+_ORDER_HEADS = ORDERS.only("order_status", "restaurant_key", "user_key", "order_date")
+
 
 def load_orders(tx: Transaction, current: Current, known_only: bool = False) -> int:
     """Upsert changed orders. One that lacks a dimension row waits for the next run and stops nothing.
@@ -27,7 +30,7 @@ def load_orders(tx: Transaction, current: Current, known_only: bool = False) ->
     loaded, position = upsert_or_wait(
         tx,
         "orders",
-        changed.documents(ORDERS, "arrival", "changed").drop("cost"),
+        changed.documents(_ORDER_HEADS, "arrival", "changed"),
         lambda orders: _resolve(tx, orders, current if known_only else None),
         DM_ORDERS,
         WAITING_ORDERS,
@@ -43,7 +46,7 @@ def load_orders_until_gap(tx: Transaction, current: Current) -> int:
 
     Each order is read once, so its later changes never show; `load_orders` picks them up.
     """
-    arrived = ARRIVAL_CURSOR.next_rows(tx, current.documents(ORDERS, "arrival").drop("cost"), "arrival")
+    arrived = ARRIVAL_CURSOR.next_rows(tx, current.documents(_ORDER_HEADS, "arrival"), "arrival")
     batch, ready = take_until_gap(tx, _resolve(tx, arrived), "arrival")
     loaded = write_batch(tx, "orders", batch, lambda: upsert(tx, DM_ORDERS, ready.rows))
     ARRIVAL_CURSOR.save(tx, ready.position)
@@ -52,11 +55,14 @@ def load_orders_until_gap(tx: Transaction, current: Current) -> int:
 
 def assign_order_ids(tx: Transaction, current: Current) -> int:
     """Give every order without an id, sound or not, the next consecutive id in arrival order."""
-    return insert_new(tx, ORDER_KEYS, current.documents(ORDERS, "arrival").select("order_key", "arrival"), id_order=["arrival"])
+    arrivals = current.documents(ORDERS.only(), "arrival").select("order_key", "arrival")
+    return insert_new(tx, ORDER_KEYS, arrivals, id_order=["arrival"])
 
 
 def _resolve(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:
+    """Add the three surrogate ids, and say whether the order is `resolved`, that is, has all of them."""
     timed = orders.withColumn("ts", whole_seconds(F.col("order_date")))
+    timed = ready_to_probe(tx, timed, DM_RESTAURANTS, DM_USERS, DM_TIMESTAMPS)
     restaurants = read_matching(tx, DM_RESTAURANTS, timed).selectExpr("restaurant_key", "id AS restaurant_id")
     users = read_matching(tx, DM_USERS, timed).selectExpr("user_key", "id AS user_id")
     seconds = read_matching(tx, DM_TIMESTAMPS, timed).selectExpr("ts", "id AS timestamp_id")

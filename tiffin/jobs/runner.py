@@ -1,143 +1,16 @@
-"""The named jobs of a warehouse run and the order in which they depend on each other."""
+"""Run named jobs against a warehouse."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from datetime import date
+import logging
+import time
+from collections.abc import Iterable
 from functools import partial
 
-from tiffin.entities.current import Current, Landed, Staged
-from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, Collection
-from tiffin.entities.feeds import COURIERS, DELIVERIES, Feed
-from tiffin.jobs import courier_fact, deliveries, dimensions, history, marts, orders, sales, staging
+from tiffin.jobs.registry import GROUPS, JOBS, STAGES, Job, Run
 from tiffin.session import concurrently
-from tiffin.sources.landed import Sources
-from tiffin.warehouse import catalog, views
+from tiffin.warehouse import catalog
 from tiffin.warehouse.store import Transaction, Warehouse
 
-
-@dataclass(frozen=True)
-class Run:
-    """What a run reads and how.
-
-    job_date        Replace only this date's window of the courier fact, instead of following all changed deliveries.
-    source_cursors  Follow the sources' own ids and update times, as a live pull has to, and so miss late rows.
-                    By default the jobs follow what landed, and skipped payments are retried.
-    staged          Whether the detail layer reads staging or, if false, the landed tables directly.
-    known_only      Let an order wait while its restaurant or user is unsound, even if that is in its dimension.
-    """
-
-    sources: Sources
-    job_date: date | None = None
-    source_cursors: bool = False
-    staged: bool = True
-    known_only: bool = False
-
-    def current(self, tx: Transaction) -> Current:
-        return Staged(tx) if self.staged else Landed(self.sources)
-
-
-Job = Callable[[Transaction, Run], int]
-
-
-def _on_table(job: Callable[..., int], source: str) -> Job:
-    return lambda tx, run: job(tx, run.sources.table(source))
-
-
-def _on_current(job: Callable[[Transaction, Current], int]) -> Job:
-    return lambda tx, run: job(tx, run.current(tx))
-
-
-def _on_warehouse(job: Callable[[Transaction], int]) -> Job:
-    return lambda tx, run: job(tx)
-
-
-def _ingest_outbox(tx: Transaction, run: Run) -> int:
-    outbox = run.sources.table("bonus_outbox")
-    if run.source_cursors:
-        return staging.ingest_outbox(tx, outbox)
-    return staging.ingest_landed(tx, "outbox", outbox, partial(staging.stage_events, tx))
-
-
-def _ingest_documents(collection: Collection, tx: Transaction, run: Run) -> int:
-    documents = run.sources.table(collection.source)
-    if run.source_cursors:
-        return staging.ingest_documents(tx, collection, documents)
-    return staging.ingest_landed(tx, collection.name, documents, partial(staging.stage_documents, tx, collection))
-
-
-def _ingest_feed(feed: Feed, tx: Transaction, run: Run) -> int:
-    return staging.ingest_landed(tx, feed.name, run.sources.spread(feed.source), partial(staging.ingest_feed, tx, feed))
-
-
-def _load_sales(tx: Transaction, run: Run) -> int:
-    if run.source_cursors:
-        return sales.load_sales(tx, run.current(tx).events())
-    return sales.follow_payments(tx, run.current(tx))
-
-
-def _load_courier_fact(tx: Transaction, run: Run) -> int:
-    if run.job_date:
-        return courier_fact.replace_window(tx, views.deliveries(tx), run.job_date)
-    return courier_fact.follow_dimension(tx)
-
-
-_STAGING: dict[str, Job] = {
-    "ingest_ranks": _on_table(staging.ingest_ranks, "bonus_ranks"),
-    "ingest_bonus_users": _on_table(staging.ingest_bonus_users, "bonus_users"),
-    "ingest_outbox": _ingest_outbox,
-    "ingest_orders": partial(_ingest_documents, ORDERS),
-    "ingest_restaurants": partial(_ingest_documents, RESTAURANTS),
-    "ingest_users": partial(_ingest_documents, USERS),
-    "ingest_couriers": partial(_ingest_feed, COURIERS),
-    "ingest_deliveries": partial(_ingest_feed, DELIVERIES),
-}
-
-# A job reads only what earlier stages write, so the jobs of one stage run side by side.
-STAGES: tuple[dict[str, Job], ...] = (
-    _STAGING,
-    {
-        "restaurants": _on_current(dimensions.load_restaurants),
-        "users": _on_current(dimensions.load_users),
-        "calendar": _on_current(dimensions.load_calendar),
-        "couriers": _on_current(dimensions.load_couriers),
-        "order_ids": _on_current(orders.assign_order_ids),
-        "restaurant_history": _on_table(history.update_restaurant_history, "restaurant_docs"),
-        "product_history": _on_table(history.update_product_history, "restaurant_docs"),
-        "strict_deliveries": lambda tx, run: deliveries.load_strict_batches(tx, run.sources.spread("delivery_feed")),
-    },
-    {
-        "products": _on_current(dimensions.load_products),
-        "menu_products": _on_current(dimensions.append_menu_products),
-        "orders": lambda tx, run: orders.load_orders(tx, run.current(tx), run.known_only),
-        "orders_until_gap": _on_current(orders.load_orders_until_gap),
-    },
-    {
-        "sales": _load_sales,
-        "deliveries": _on_current(deliveries.load_deliveries),
-    },
-    {
-        "dead_letters": _on_warehouse(sales.replay_dead_letters),
-        "courier_fact": _load_courier_fact,
-        "orders_delivered_twice": _on_warehouse(deliveries.report_orders_delivered_twice),
-    },
-    {
-        "settlement": _on_warehouse(marts.update_settlement),
-        "settlement_upsert": _on_warehouse(marts.build_settlement),
-        "ledger": _on_warehouse(marts.update_ledger),
-        "ledger_upsert": _on_warehouse(marts.build_ledger),
-        "deliveries_held_twice": _on_warehouse(courier_fact.report_held_twice),
-    },
-)
-
-JOB_NAMES = tuple(name for stage in STAGES for name in stage)
-_ORDER_DIMENSIONS = ("restaurants", "users", "calendar", "products", "orders")
-GROUPS = {
-    "staging": tuple(_STAGING),
-    "dimensions": _ORDER_DIMENSIONS,
-    "core": (*_ORDER_DIMENSIONS, "sales"),
-    "courier_layer": ("couriers", "deliveries", "courier_fact"),
-    "marts": ("settlement", "ledger"),
-}
+logger = logging.getLogger(__name__)
 
 
 def create_tables(tx: Transaction) -> list[str]:
@@ -151,12 +24,23 @@ def run_jobs(warehouse: Warehouse, run: Run, names: Iterable[str] = tuple(GROUPS
     Every job commits by itself. After a failure, running again picks up from the saved cursors.
     """
     wanted = {job for name in names for job in GROUPS.get(name, [name])}
-    if unknown := wanted.difference(JOB_NAMES):
+    if unknown := wanted.difference(JOBS):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     warehouse = warehouse.for_run(warehouse.run or warehouse.snapshot().version + 1)
     warehouse.transact(create_tables)
     counts = {}
     for stage in STAGES:
-        due = {name: partial(warehouse.transact, job, run) for name, job in stage.items() if name in wanted}
+        due = {job.name: partial(_run_job, warehouse, run, job) for job in stage if job.name in wanted}
         counts.update(zip(due, concurrently(warehouse.spark, *due.values())))
     return counts
+
+
+def _run_job(warehouse: Warehouse, run: Run, job: Job) -> int:
+    started = time.monotonic()
+    try:
+        rows = warehouse.transact(job.load, run)
+    except Exception as error:
+        error.add_note(f"in the job {job.name} of run {warehouse.run}")
+        raise
+    logger.info("run %d, %s: %d rows in %.1f s", warehouse.run, job.name, rows, time.monotonic() - started)
+    return rows

@@ -12,7 +12,8 @@ from tiffin.operators.scratch import Materialized
 from tiffin.operators.unions import union_all
 from tiffin.warehouse.catalog import DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_EVENTS
 from tiffin.warehouse.cursors import Cursor
-from tiffin.warehouse.policies import read_matching, synchronize, upsert
+from tiffin.warehouse.policies import synchronize, upsert
+from tiffin.warehouse.probes import read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 PAYMENT_CURSOR = Cursor("payments_to_dds", "last_loaded_event_id")
@@ -52,7 +53,7 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
     A stored line yields only to a later event, so batches may come in any order and any number of times. Returns the
     number of fact rows written and the greatest id of a payment that loaded, with or without lines.
     """
-    typed = payments(events, "content")
+    typed = ready_to_probe(tx, payments(events, "content"), DM_ORDERS, DM_PRODUCTS)
     orders = read_matching(tx, DM_ORDERS, typed).selectExpr("order_key", "id AS order_id")
     products = read_matching(tx, DM_PRODUCTS, payment_lines(typed))
     products = products.groupBy("product_key").agg(F.max("id").alias("product_id"))

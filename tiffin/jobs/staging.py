@@ -69,7 +69,7 @@ def stage_events(tx: Transaction, outbox: DataFrame) -> None:
 
 def ingest_outbox(tx: Transaction, outbox: DataFrame) -> int:
     """Stage the events above the id cursor. An event that lands after the cursor has passed its id is not read."""
-    return OUTBOX_CURSOR.consume(tx, outbox, "id", partial(stage_events, tx))
+    return OUTBOX_CURSOR.consume(tx, OUTBOX_CURSOR.backlog(tx, outbox, "id"), partial(stage_events, tx))
 
 
 def stage_documents(tx: Transaction, collection: Collection, documents: DataFrame) -> None:
@@ -84,8 +84,9 @@ def ingest_documents(tx: Transaction, collection: Collection, documents: DataFra
 
     A row that lands after the cursor has passed its update time is not read.
     """
-    stage = partial(stage_documents, tx, collection)
-    return document_cursor(collection).consume(tx, documents, "update_ts", stage, limit)
+    cursor = document_cursor(collection)
+    backlog = cursor.backlog(tx, documents, "update_ts", limit, row_id="seq")
+    return cursor.consume(tx, backlog, partial(stage_documents, tx, collection))
 
 
 def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
@@ -97,9 +98,13 @@ def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
     return batch.count
 
 
-def ingest_landed(tx: Transaction, name: str, rows: DataFrame, stage: Callable[[DataFrame], object]) -> int:
+def ingest_landed(
+    tx: Transaction, name: str, sources: Sources, table: str, stage: Callable[[DataFrame], object]
+) -> int:
     """Hand `stage` whatever landed since the last run. Unlike a cursor on ids or update times, this misses nothing."""
-    return landing_cursor(f"{name}_to_stg").consume(tx, rows, "landed_ts", stage)
+    cursor = landing_cursor(f"{name}_to_stg")
+    recent = sources.since(cursor.read(tx)).table(table)
+    return cursor.consume(tx, cursor.backlog(tx, recent, "landed_ts", row_id=recent.columns[0]), stage)
 
 
 def drain_documents(tx: Transaction, sources: Sources, limit: int = DOCUMENT_BATCH_ROWS) -> DataFrame:

@@ -10,6 +10,8 @@ from tiffin.operators.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row's index in it below them.
 _INDEX_BITS = 33
+# Spark serves a limit and offset by gathering all rows up to the page's end in one task; this is the most it may.
+_MAX_GATHERED_ROWS = 10_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
@@ -35,7 +37,11 @@ def _listing_order(sort_field: str, direction: str, id_field: str) -> list[Colum
 
 def page(rows: DataFrame, id_field: str, sort_field: str, direction: str, limit: int, offset: int = 0) -> DataFrame:
     """One page of a listing. Ties are broken by the unique `id_field`, so pages never overlap."""
-    return rows.orderBy(*_listing_order(sort_field, direction, id_field)).offset(offset).limit(limit)
+    order = _listing_order(sort_field, direction, id_field)
+    if offset + limit <= _MAX_GATHERED_ROWS:
+        return rows.orderBy(*order).offset(offset).limit(limit)
+    numbered = number_rows(rows, order, "_index", start=0)
+    return numbered.where(F.col("_index").between(offset, offset + limit - 1)).orderBy("_index").drop("_index")
 
 
 def paginate(rows: DataFrame, id_field: str, sort_field: str, direction: str, limit: int, offset: int = 0) -> DataFrame:

@@ -48,7 +48,8 @@ def write_observed(rows: DataFrame, folder: str, **metrics: Column) -> dict[str,
     """Write a new Parquet folder and return `metrics`, plus the number of `rows`, without a second pass."""
     observation = Observation()
     aggregates = (metric.alias(name) for name, metric in metrics.items())
-    rows.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates).write.parquet(folder)
+    observed = rows.observe(observation, F.expr("count(*) AS rows"), *aggregates)
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return observation.get
 
 

@@ -100,7 +100,8 @@ class Timeline:
             within_slice = aggregate(value).over(frame(pieces, self.order, frame_end))
             # Only one key can cross each border between slices, so `carried` has fewer rows than there are slices.
             joined = sliced.join(F.broadcast(carried), pieces, "left")
-            sliced = materialize(joined.withColumn(name, combine(within_slice, F.col("_carried"))).drop("_carried")).rows
+            corrected = joined.withColumn(name, combine(within_slice, F.col("_carried")))
+            sliced = materialize(corrected.drop("_carried")).rows
         return replace(self, ordinary=ordinary, sliced=sliced)
 
 

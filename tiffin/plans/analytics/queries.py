@@ -1,5 +1,7 @@
 """Analyses of sales, bonuses, orders and deliveries: exact reports, estimates and predictions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.entities.current import only_closed
@@ -15,78 +17,111 @@ from tiffin.warehouse.policies import reload
 from tiffin.warehouse.store import Warehouse
 
 
-def top_products_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each restaurant's five best-selling products per month."""
-    return sales.top_products(landed(spark, source_dir))
+def top_products_by_restaurant(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
+    """Each restaurant's best-selling products per month, by the revenue of closed orders; ties go to the least id."""
+    return sales.top_products(landed(spark, source_dir), top)
 
 
 def sales_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The price charged on each sale line against the menu price in force when the order was placed."""
+    """The price charged on each sale line against the menu price in force when the order was placed.
+
+    `overcharge` is the difference times the quantity. It is null where that menu did not offer the product.
+    """
     current = landed(spark, source_dir)
     return sales.prices_charged(current, current.sources.table(RESTAURANTS.source))
 
 
 def reconcile_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each closed order's cost agrees with its sale lines and with its delivery."""
+    """Whether the order, bonus and courier systems agree on what each closed order cost.
+
+    One row per order, with all three amounts and a `verdict` that names the first disagreement.
+    """
     return sales.reconcile_orders(landed(spark, source_dir))
 
 
 def user_bonus_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The bonus rank that each user's spending has earned."""
+    """The bonus rank that each user's spending has earned.
+
+    Spending is what the user paid in money, not in bonuses, for closed orders, over all of their accounts.
+    """
     current = landed(spark, source_dir)
     return bonuses.earned_ranks(current, current.sources.table("bonus_users"), current.sources.table("bonus_ranks"))
 
 
 def bonus_balance_running(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each bonus account's granted and spent bonuses per day, with its running balance."""
+    """Each bonus account's bonuses granted and spent on closed orders per day, with its running balance."""
     return bonuses.running_balances(landed(spark, source_dir))
 
 
-def courier_rolling_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each courier's mean rating over the last 30 days, per working day, and the pay tier it would earn."""
-    return ledger.rolling_rating(landed(spark, source_dir).known_deliveries())
+def courier_rolling_rating(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Per courier and working day, the mean rating of the last `days` calendar days and the pay tier it would earn."""
+    return ledger.rolling_rating(landed(spark, source_dir).known_deliveries(), days)
 
 
 def order_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per restaurant, how long orders stay in one status before moving to the next."""
+    """Per restaurant, how long orders stay in one status before moving to the next.
+
+    One row per pair of statuses, with the number of such moves and their mean and longest wait.
+    """
     return changes.status_durations(Sources(spark, source_dir).table(ORDERS.source))
 
 
 def stale_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per restaurant, the orders that would keep an outdated status if each were loaded only once."""
+    """Per restaurant, the orders that would keep an outdated status if each were loaded only once.
+
+    `effect` says whether the restaurant would then be underpaid or overpaid, since only closed orders are settled.
+    """
     return changes.stale_statuses(Sources(spark, source_dir).table(ORDERS.source))
 
 
 def delivery_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The real corrections in the delivery feed, as opposed to resends, with the keys that changed."""
+    """The real corrections in the delivery feed, as opposed to resends, with the keys that changed.
+
+    Records are compared by their typed values, so another spelling of the same content is no correction.
+    """
     return changes.delivery_corrections(Sources(spark, source_dir).spread(DELIVERIES.source))
 
 
 def approx_restaurant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct customers per restaurant, by month and over all time, estimated from stored daily sketches."""
+    """Distinct customers per restaurant, by month and over all time, estimated from stored daily sketches.
+
+    The standard error is about 1.2%. Order counts are exact.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(reload, DAILY_CUSTOMERS, estimates.daily_customers(_closed_orders(spark, source_dir)))
     return estimates.customers_per_period(warehouse.read(DAILY_CUSTOMERS))
 
 
 def approx_delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of delivery minutes per courier and month."""
+    """The estimated median, 90th and 99th percentile of delivery minutes per courier and month.
+
+    An estimate's rank is off by at most a thousandth of the group. Deliveries dated before their order are left out.
+    """
     return estimates.delivery_time_percentiles(sound(landed(spark, source_dir).records(DELIVERIES)))
 
 
-def predict_delivery_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The predicted and actual minutes to the door of deliveries from the cut-off on, learned from earlier ones."""
-    return deliveries.predict_minutes(landed(spark, source_dir).known_deliveries(), CUTOFF)
+def predict_delivery_minutes(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The predicted and actual minutes to the door of deliveries ordered from `cutoff` on.
+
+    The model learns from earlier deliveries and uses only what is known when an order is placed.
+    """
+    return deliveries.predict_minutes(landed(spark, source_dir).known_deliveries(), cutoff)
+
+
+def predict_low_rating(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The risk of a rating below 4, which leads to the lowest pay tier, for deliveries ordered from `cutoff` on.
 
+    The model learns from earlier deliveries and uses only what is known at the door, before the customer rates.
+    """
+    return deliveries.predict_low_rating(landed(spark, source_dir).known_deliveries(), cutoff)
 
-def predict_low_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The risk of a rating below 4 for deliveries from the cut-off on, learned from earlier ones."""
-    return deliveries.predict_low_rating(landed(spark, source_dir).known_deliveries(), CUTOFF)
 
+def forecast_restaurant_orders(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Each restaurant's predicted and actual closed orders per day for the four weeks from `cutoff`.
 
-def forecast_restaurant_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each restaurant's predicted and actual closed orders per day for the four weeks from the cut-off."""
-    return demand.forecast_orders(_closed_orders(spark, source_dir), CUTOFF)
+    The forecast learns from earlier days only. It serves to plan payouts and couriers.
+    """
+    return demand.forecast_orders(_closed_orders(spark, source_dir), cutoff)
 
 
 def _closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Load each dimension over two runs and show it with the run that wrote each row."""
+"""Load each dimension and show it. Most load in two runs, split at `cutoff`, and name the run that added each row."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,75 +17,111 @@ _LOAD_RUN = "first_run AS load_run"
 _VALIDITY = ("active_from", "active_to")
 
 
-def load_dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Restaurants as first loaded: a later rename or a document that turns unsound changes nothing."""
-    restaurants = jobs_twice(spark, source_dir, "restaurants").read(catalog.DM_RESTAURANTS)
+def load_dim_restaurants(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The restaurant dimension: one row per restaurant, as it was first loaded and with open validity.
+
+    A later rename, or a document that turns unsound, changes nothing.
+    """
+    restaurants = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants"]).read(catalog.DM_RESTAURANTS)
     return restaurants.selectExpr("restaurant_key", "id", "restaurant_name", *_VALIDITY, _LOAD_RUN)
 
 
-def reload_dim_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Empty an existing restaurant dimension and refill it in one commit, so that it shows current names."""
+def reload_dim_restaurants(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Empty an existing restaurant dimension and refill it in one commit, so that it shows current names.
+
+    The new ids rise with the restaurant's key. A restaurant that has lost its name drops out.
+    """
     warehouse = Warehouse.scratch(spark)
-    warehouse.transact(dimensions.load_restaurants, landed(spark, source_dir, CUTOFF))
+    warehouse.transact(dimensions.load_restaurants, landed(spark, source_dir, cutoff))
     warehouse.transact(dimensions.reload_restaurants, landed(spark, source_dir))
     return warehouse.read(catalog.DM_RESTAURANTS).select("restaurant_key", "id", "restaurant_name", *_VALIDITY)
 
 
-def load_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users with the name and login that were loaded first."""
-    users = jobs_twice(spark, source_dir, "users").read(catalog.DM_USERS)
+def load_dim_users(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The user dimension: one row per user, with the name and login that were loaded first.
+
+    A user without a name or a login is quarantined, and added by the first run that finds both.
+    """
+    users = jobs_twice(Sources(spark, source_dir), cutoff, ["users"]).read(catalog.DM_USERS)
     return users.selectExpr("user_key", "id", "user_name", "user_login", _LOAD_RUN)
 
 
-def load_dim_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Couriers with the name that was loaded first."""
-    couriers = jobs_twice(spark, source_dir, "couriers").read(catalog.DM_COURIERS)
+def load_dim_couriers(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The courier dimension: one row per courier, with the name that was loaded first.
+
+    A courier without a name is quarantined, and added by the first run that finds one.
+    """
+    couriers = jobs_twice(Sources(spark, source_dir), cutoff, ["couriers"]).read(catalog.DM_COURIERS)
     return couriers.selectExpr("courier_key", "id", "courier_name", _LOAD_RUN)
 
 
-def load_dim_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every second in which a sound order was placed, split into year, month, day, time and date."""
-    calendar = jobs_twice(spark, source_dir, "calendar").read(catalog.DM_TIMESTAMPS)
+def load_dim_timestamps(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The calendar: every second in which a sound order was placed, split into year, month, day, time and date.
+
+    A second stays when its order is redated.
+    """
+    calendar = jobs_twice(Sources(spark, source_dir), cutoff, ["calendar"]).read(catalog.DM_TIMESTAMPS)
     return calendar.selectExpr("ts", "id", *catalog.DM_TIMESTAMPS.values, _LOAD_RUN)
 
 
-def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product once, from the first menu entry that offered it, including dishes added to a menu later."""
-    return _products(jobs_twice(spark, source_dir, "restaurants", "products")).selectExpr(
+def load_dim_products(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The product dimension: each product once, including dishes that were added to a menu later.
+
+    Where several entries offer a new product, the restaurant that arrived first wins, and then its first entry.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants", "products"])
+    return views.products(warehouse.snapshot()).selectExpr(
         "product_key", "id", "restaurant_key", "product_name", "product_price", *_VALIDITY, _LOAD_RUN
     )
 
 
-def append_menu_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The menu entries of newly arrived restaurants, unless their product was stored before the run began."""
-    return _products(jobs_twice(spark, source_dir, "restaurants", "menu_products")).selectExpr(
+def append_menu_products(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The product dimension filled by appending the menus of newly arrived restaurants.
+
+    Only products stored before a run began are left out, so one that is offered twice within a run gets two rows.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants", "menu_products"])
+    return views.products(warehouse.snapshot()).selectExpr(
         "restaurant_key", "menu_position", "product_key", "product_name", "product_price", *_VALIDITY, _LOAD_RUN
     )
 
 
-def load_dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders in their latest loadable state; those whose restaurant or user has not arrived wait."""
-    warehouse = jobs_twice(spark, source_dir, "restaurants", "users", "calendar", "orders")
+def load_dim_orders(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The order dimension: each order in its latest loadable state, read through its surrogate keys.
+
+    An order whose restaurant or user has not arrived waits for the next run and holds up no other.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants", "users", "calendar", "orders"])
     return views.orders(warehouse.snapshot()).select(
         "order_key", "id", "order_status", "user_key", "restaurant_key", "order_ts", "first_run"
     )
 
 
-def load_orders_until_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders loaded once each in arrival order, every run stopping at the first with a missing restaurant or user."""
-    warehouse = jobs_twice(spark, source_dir, "restaurants", "users", "calendar", "orders_until_gap")
-    return views.orders(warehouse.snapshot()).selectExpr(
+def load_orders_until_gap(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The order dimension loaded strictly in arrival order, each order once.
+
+    A run stops before the first order whose restaurant or user is missing, and the next run resumes there.
+    """
+    jobs = ["restaurants", "users", "calendar", "orders_until_gap"]
+    return views.orders(jobs_twice(Sources(spark, source_dir), cutoff, jobs).snapshot()).selectExpr(
         "order_key", "arrival AS arrival_seq", "order_status", "user_key", "restaurant_key", "order_ts", _LOAD_RUN
     )
 
 
-def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids from 1 without gaps for all orders, in arrival order; the second run continues from the greatest."""
-    return jobs_twice(spark, source_dir, "order_ids").read(catalog.ORDER_KEYS).selectExpr("order_key", "id", _LOAD_RUN)
+def assign_surrogate_keys(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Ids from 1 without gaps for all orders, sound or not, in the order of their arrival.
+
+    The second run continues from the greatest stored id, and no id ever changes.
+    """
+    keys = jobs_twice(Sources(spark, source_dir), cutoff, ["order_ids"]).read(catalog.ORDER_KEYS)
+    return keys.selectExpr("order_key", "id", _LOAD_RUN)
 
 
-def load_dim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliveries whose order and courier were known in either run; unmatched ones are retried by the second."""
+def load_dim_deliveries(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The delivery dimension: each delivery's latest record that was sound and matched an order and a courier.
+
+    Unmatched deliveries wait for the second run. Orders with several deliveries are reported, and keep them all.
+    """
 
     def load(warehouse: Warehouse, sources: Sources) -> None:
         current = Landed(sources)
@@ -94,7 +132,7 @@ def load_dim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         warehouse.transact(deliveries.load_deliveries, current, warehouse.read(catalog.ORDER_KEYS))
 
-    warehouse = two_runs(spark, source_dir, load)
+    warehouse = two_runs(Sources(spark, source_dir), cutoff, load)
     warehouse.transact(deliveries.report_orders_delivered_twice)
     return views.deliveries(warehouse.snapshot()).select(
         "delivery_key", "id", "order_key", "courier_key", *catalog.DELIVERY_VALUES, "first_run"
@@ -102,26 +140,29 @@ def load_dim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def strict_load_rollback(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load deliveries strictly, one pull per batch, and report which batches a faulty row kept out of the table."""
+    """Load deliveries strictly, one pull per batch, and report which batches a faulty row kept out of the table.
+
+    One row per pull: its rows, its first faulty one, whether it was committed, and the table's size afterwards.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(deliveries.load_strict_batches, Sources(spark, source_dir).spread("delivery_feed"))
     return warehouse.read(catalog.STRICT_BATCHES).select(*catalog.STRICT_BATCHES.columns)
 
 
-def restaurant_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The periods for which each restaurant bore each name, with late versions merged in by the second run."""
-    periods = jobs_twice(spark, source_dir, "restaurant_history").read(catalog.RESTAURANT_HISTORY)
+def restaurant_history(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The periods for which each restaurant bore each name.
+
+    A period ends where the next begins. The second run merges late versions in, which can split or join periods.
+    """
+    periods = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurant_history"]).read(catalog.RESTAURANT_HISTORY)
     return periods.select(*catalog.RESTAURANT_HISTORY.columns)
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The periods for which each restaurant offered each product under one name and price."""
+    """The periods for which each restaurant offered each product under one name and price.
+
+    A period ends with the first menu that changes or drops the dish; if the dish returns, a new one starts.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(history.update_product_history, Sources(spark, source_dir).table("restaurant_docs"))
     return warehouse.read(catalog.PRODUCT_HISTORY).select(*catalog.PRODUCT_HISTORY.columns)
-
-
-def _products(warehouse: Warehouse) -> DataFrame:
-    snapshot = warehouse.snapshot()
-    products = snapshot.read(catalog.DM_PRODUCTS)
-    return views.follow(snapshot, products, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")

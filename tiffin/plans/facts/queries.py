@@ -9,23 +9,25 @@ from tiffin.entities.current import Landed
 from tiffin.entities.payments import SALE_MEASURES
 from tiffin.functions.times import local_time
 from tiffin.jobs import courier_fact, deliveries, sales
-from tiffin.jobs.runner import Run, run_jobs
+from tiffin.jobs.registry import Run
+from tiffin.jobs.runner import run_jobs
 from tiffin.operators.lookup import flag_found
+from tiffin.operators.scratch import materialize
 from tiffin.plans.replay import CUTOFF, jobs_twice, landed, two_runs
+from tiffin.session import concurrently
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, views
 from tiffin.warehouse.catalog import FCT_COURIER_DELIVERIES
 from tiffin.warehouse.store import Warehouse
 
 _COURIER_FACT = [name for name in FCT_COURIER_DELIVERIES.columns if name != "order_day"]
-_FIRST_JOB_DATE, _LAST_JOB_DATE = date(2023, 12, 2), date(2024, 4, 1)
-_RUN_TIME = datetime(2024, 4, 1)
 
 
 def build_core_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage documents and events, build the five dimensions and the sales fact, and show the fact through them.
 
-    Orders load in arrival order up to the first gap.
+    One row per order and product. Orders load in arrival order up to the first that lacks its restaurant or user;
+    the payments of later orders become dead letters.
     """
     warehouse = Warehouse.scratch(spark)
     ingests = ["ingest_orders", "ingest_restaurants", "ingest_users", "ingest_outbox"]
@@ -36,14 +38,21 @@ def build_core_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact after two runs from an id cursor; payments skipped below the cursor are not retried."""
-    facts = views.sales(jobs_twice(spark, source_dir, "core", source_cursors=True, known_only=True).snapshot())
+def load_product_sales(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The sales fact after two runs from an id cursor: the latest line for each order and product.
+
+    A payment with an unknown order or product is skipped whole, and not read again once the cursor has passed it.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["core"], source_cursors=True, known_only=True)
+    facts = views.sales(warehouse.snapshot())
     return facts.selectExpr("order_key", "product_key", "event_id", *SALE_MEASURES, "last_run AS load_run")
 
 
 def payment_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sound payments that the sales load skips, why, and whether its cursor has passed them for good."""
+    """The sound payments that the sales load skips, with the reason and the revenue that is missing.
+
+    `passed_by_cursor` marks those behind a payment that loaded: only a replay can still recover them.
+    """
     warehouse = Warehouse.scratch(spark)
     cursor = warehouse.transact(sales.record_dead_letters, landed(spark, source_dir))
     passed = F.lit(False) if cursor is None else F.col("event_id") < cursor
@@ -52,10 +61,13 @@ def payment_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def replay_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact after the first run's skipped payments were retried against what is known later."""
+def replay_dead_letters(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The sales fact as of `cutoff`, after its skipped payments were retried against today's orders and products.
+
+    A recovered line never overwrites one from a later payment.
+    """
     warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
-    run_jobs(warehouse.for_run(1), Run(sources.as_of(CUTOFF), staged=False), ["core"])
+    run_jobs(warehouse.for_run(1), Run(sources.as_of(cutoff), staged=False), ["core"])
     later = warehouse.for_run(2)
     run_jobs(later, Run(sources, staged=False), ["dimensions"])
     later.transact(sales.replay_dead_letters, Landed(sources))
@@ -72,10 +84,16 @@ def replay_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_courier_layer(spark: SparkSession, source_dir: str, job_date: date = CUTOFF) -> DataFrame:
-    """Stage both feeds, load couriers and deliveries, and replace `job_date`'s window of the courier fact."""
+    """Stage both feeds, load couriers and deliveries, and replace `job_date`'s window of the courier fact.
+
+    One row per delivery in the dimension, saying whether the window brought it into the fact.
+    """
     warehouse, run = Warehouse.scratch(spark), Run(Sources(spark, source_dir), job_date)
-    run_jobs(warehouse, run, ["ingest_couriers", "ingest_deliveries", "couriers"])
-    orders = Landed(run.sources).known_orders()
+    orders, _ = concurrently(
+        spark,
+        lambda: materialize(Landed(run.sources).known_orders().select("order_key")).rows,
+        lambda: run_jobs(warehouse, run, ["ingest_couriers", "ingest_deliveries", "couriers"]),
+    )
     warehouse.transact(lambda tx: deliveries.load_deliveries(tx, run.current(tx), orders))
     run_jobs(warehouse, run, ["courier_fact", "orders_delivered_twice"])
     snapshot = warehouse.snapshot()
@@ -86,44 +104,58 @@ def build_courier_layer(spark: SparkSession, source_dir: str, job_date: date = C
 
 
 def replace_courier_fact_window(spark: SparkSession, source_dir: str, job_date: date = CUTOFF) -> DataFrame:
-    """An existing courier fact after one day's window was deleted and reinserted; other rows stay as they were."""
-    warehouse = _starting_fact(spark, source_dir)
+    """The courier fact as of `job_date`, after the day before it was deleted and reinserted from today's data.
+
+    Rows outside the window stay as they were, so a delivery that was redated into it is held twice, and reported.
+    """
+    warehouse = _starting_fact(spark, source_dir, job_date)
     warehouse.transact(courier_fact.replace_window, landed(spark, source_dir).known_deliveries(), job_date)
     warehouse.transact(courier_fact.report_held_twice)
     return warehouse.read(FCT_COURIER_DELIVERIES).selectExpr(*_COURIER_FACT, "last_run = 2 AS reloaded")
 
 
-def extend_courier_fact_from_high_water(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An existing courier fact extended by the deliveries ordered after the latest order time it held."""
-    warehouse = _starting_fact(spark, source_dir)
-    known = landed(spark, source_dir).known_deliveries()
-    mark = warehouse.transact(courier_fact.extend_from_high_water, known, _RUN_TIME)
+def extend_courier_fact_from_high_water(
+    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF, run_time: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """The courier fact as of `cutoff`, extended by the deliveries ordered after the latest order time it held.
+
+    This is the cheapest way to keep the fact, and it misses whatever arrives or is corrected behind that mark.
+    """
+    warehouse = _starting_fact(spark, source_dir, cutoff)
+    mark = courier_fact.high_water(warehouse.snapshot())
+    warehouse.transact(courier_fact.extend_from_high_water, landed(spark, source_dir).known_deliveries(), run_time)
     fact = warehouse.read(FCT_COURIER_DELIVERIES).selectExpr(*_COURIER_FACT, "last_run AS load_run")
     return fact.withColumn("high_water", local_time(mark))
 
 
-def upsert_courier_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The courier fact after two full upserts, with the first and the last run that wrote each row."""
+def upsert_courier_fact(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The courier fact after two full upserts, with the first and the last run that wrote each row.
+
+    Corrections of any age arrive. Nothing is deleted, so a delivery that changed courier or order has two rows.
+    """
 
     def load(warehouse: Warehouse, sources: Sources) -> None:
         warehouse.transact(courier_fact.upsert_deliveries, Landed(sources).known_deliveries(), touch=True)
 
-    fact = two_runs(spark, source_dir, load).read(FCT_COURIER_DELIVERIES)
+    fact = two_runs(Sources(spark, source_dir), cutoff, load).read(FCT_COURIER_DELIVERIES)
     return fact.select(*_COURIER_FACT, "first_run", "last_run")
 
 
 def backfill_courier_fact(
-    spark: SparkSession, source_dir: str, first: date = _FIRST_JOB_DATE, last: date = _LAST_JOB_DATE
+    spark: SparkSession, source_dir: str, first: date = date(2023, 12, 2), last: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """The courier fact as the daily window job would have left it over a range of job dates."""
+    """The courier fact as the daily window job would have left it, had it run on each date from `first` to `last`.
+
+    Each day's job sees the delivery feed as it had landed by the end of that day.
+    """
     warehouse, current = Warehouse.scratch(spark), landed(spark, source_dir)
     courier_fact.backfill(warehouse, current.sources.spread("delivery_feed"), current, first, last)
     job_date = courier_fact.settling_date(last).alias("job_date")
     return warehouse.read(FCT_COURIER_DELIVERIES).select(*_COURIER_FACT, job_date)
 
 
-def _starting_fact(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A warehouse, ready for run 2, whose run 1 wrote the deliveries known at the cut-off."""
+def _starting_fact(spark: SparkSession, source_dir: str, as_of: date) -> Warehouse:
+    """A warehouse, ready for run 2, whose run 1 wrote the deliveries known at the start of a day."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.for_run(1).transact(courier_fact.upsert_deliveries, landed(spark, source_dir, CUTOFF).known_deliveries())
+    warehouse.for_run(1).transact(courier_fact.upsert_deliveries, landed(spark, source_dir, as_of).known_deliveries())
     return warehouse.for_run(2)

@@ -1,11 +1,17 @@
-"""The restaurant settlement, the courier ledger, their variants and their corrections."""
+"""The restaurant settlement, the courier ledger, their variants and their corrections.
+
+The commercial terms behind all of them are in `tiffin.functions.payouts`.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.jobs import courier_fact, marts
-from tiffin.jobs.runner import Run, run_jobs
-from tiffin.plans.replay import CUTOFF, landed, two_runs
+from tiffin.jobs.registry import Run
+from tiffin.jobs.runner import run_jobs
+from tiffin.plans.replay import CUTOFF, jobs_twice, landed
 from tiffin.reports import ledger, settlement
 from tiffin.reports.ledger import LEDGER_COLUMNS
 from tiffin.sources.landed import Sources
@@ -15,20 +21,26 @@ from tiffin.warehouse.store import Warehouse
 
 
 def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per restaurant and day: closed orders, revenue, bonuses, the company's 25% fee and the amount owed."""
+    """Per restaurant and day: closed orders, revenue, bonuses, the company's 25% fee and the amount owed.
+
+    The restaurant is owed its revenue less the fee and less what customers paid with bonuses. The sales fact and its
+    dimensions are loaded first, and the mart is built from them.
+    """
     warehouse = Warehouse.scratch(spark)
     run_jobs(warehouse, Run(Sources(spark, source_dir), staged=False), ["core", "settlement_upsert"])
     return warehouse.read(SETTLEMENT_REPORT).select(*SETTLEMENT_REPORT.columns)
 
 
-def upsert_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A settlement mart refreshed by upsert, saying of each row whether it is new, changed, unchanged or left over."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.for_run(1).transact(marts.upsert_settlement, settlement.daily_settlement(landed(spark, source_dir, CUTOFF)))
+def upsert_settlement_report(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The settlement mart as of `cutoff`, refreshed by upserting a full recomputation.
+
+    Names stay as first written and no day is deleted. `outcome` says whether the refresh inserted or updated a row,
+    found it unchanged, or left it stale because the day no longer has any sales.
+    """
+    warehouse = _settled_as_of(spark, source_dir, cutoff)
     measures = F.struct(*(name for name in SETTLEMENT_REPORT.values if name != "restaurant_name"))
     before = warehouse.read(SETTLEMENT_REPORT).select("id", measures.alias("before"))
-    recomputed = settlement.daily_settlement(landed(spark, source_dir))
-    warehouse.for_run(2).transact(marts.upsert_settlement, recomputed, touch=True)
+    warehouse.transact(marts.upsert_settlement, settlement.daily_settlement(landed(spark, source_dir)), touch=True)
     outcome = (
         F.when(F.col("first_run") == 2, "inserted")
         .when(F.col("last_run") == 1, "stale")
@@ -39,32 +51,42 @@ def upsert_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.select(*SETTLEMENT_REPORT.columns, outcome.alias("outcome"))
 
 
-def settlement_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bring a paid settlement mart up to date, rewriting only the days that differ, and list the paid days affected."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.transact(marts.upsert_settlement, settlement.daily_settlement(landed(spark, source_dir, CUTOFF)))
+def settlement_corrections(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Bring a settlement that was paid on `cutoff` up to date, and list the paid days that changed.
+
+    Late payments, cancellations and redated orders add, alter or remove days; only those days are rewritten.
+    `reward_delta` is what the restaurant is still owed, or owes back if it is negative.
+    """
+    warehouse = _settled_as_of(spark, source_dir, cutoff)
     paid = warehouse.read(SETTLEMENT_REPORT)
     warehouse.transact(synchronize, SETTLEMENT_REPORT, settlement.daily_settlement(landed(spark, source_dir)))
-    return settlement.corrections(paid, warehouse.read(SETTLEMENT_REPORT), CUTOFF)
+    return settlement.corrections(paid, warehouse.read(SETTLEMENT_REPORT), cutoff)
 
 
-def incremental_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_settlement_report(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The settlement mart after two production runs, the second of which moved only the days that its changes touch.
 
     `last_run` shows which those were. An order or a payment that loaded once stays, even if its source turns unsound.
     """
     jobs = ["ingest_orders", "ingest_restaurants", "ingest_users", "ingest_outbox", "core", "settlement"]
-    warehouse = two_runs(spark, source_dir, lambda warehouse, sources: run_jobs(warehouse, Run(sources), jobs))
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, jobs, staged=True)
     return warehouse.read(SETTLEMENT_REPORT).select(*SETTLEMENT_REPORT.columns, "last_run")
 
 
 def restaurant_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each restaurant's trading days, orders, customers and reward per month, and the reward to date."""
+    """Each restaurant's trading days, orders, customers and reward per month, and the reward to date.
+
+    The reward is rounded once per month, so it can differ in the last digit from the sum of the daily settlements.
+    """
     return settlement.monthly_statement(landed(spark, source_dir))
 
 
 def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per courier and month: deliveries, mean rating, tiered pay with its minimum, tips and the total reward."""
+    """Per courier and month: deliveries, mean rating, tiered pay with its minimum, tips and the total reward.
+
+    The month's mean rating sets the courier's share of the order total, from 5% to 10%, and 95% of the tips come on
+    top. The courier fact is loaded first, and the mart is built from it.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(courier_fact.upsert_deliveries, landed(spark, source_dir).known_deliveries())
     warehouse.transact(marts.build_ledger)
@@ -72,32 +94,50 @@ def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def courier_ledger_by_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ledger with one row, and so one guaranteed minimum, per courier and exact order time."""
+    """The ledger with one row per courier and exact order time.
+
+    Each such row earns its own tier and its own guaranteed minimum.
+    """
     rows = ledger.ledger_by_order_time(landed(spark, source_dir).known_deliveries())
     return rows.select(LEDGER_COLUMNS[0], "order_ts", *LEDGER_COLUMNS[1:])
 
 
 def courier_ledger_per_order_floor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly ledger with the minimum pay guaranteed for every delivery."""
+    """The monthly ledger with the minimum pay guaranteed for every delivery.
+
+    The month's mean rating still picks the tier, so no courier earns less than in `courier_ledger`.
+    """
     return ledger.ledger_with_order_floor(landed(spark, source_dir).known_deliveries()).select(*LEDGER_COLUMNS)
 
 
 def courier_ledger_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A ledger keyed by courier alone, holding each courier's most recent month."""
+    """A ledger keyed by courier alone, holding the last month in which each courier worked."""
     warehouse, months = Warehouse.scratch(spark), ledger.monthly_ledger(landed(spark, source_dir).known_deliveries())
     warehouse.transact(upsert, LATEST_COURIER_LEDGER, months, last_by=ledger.MONTH)
     return warehouse.read(LATEST_COURIER_LEDGER).select(*LEDGER_COLUMNS)
 
 
 def courier_pay_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month and pay tier: how many couriers fall in it and what their minimum pay costs."""
+    """Per month and pay tier: the couriers in it, their pay, and what topping them up to the minimum costs."""
     return ledger.tier_summary(landed(spark, source_dir).known_deliveries())
 
 
-def ledger_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The closed courier months whose payout changed after the cut-off, and the amount still owed."""
-    paid, recomputed = (ledger.monthly_ledger(landed(spark, source_dir, day).known_deliveries()) for day in (CUTOFF, None))
-    return ledger.restatement(paid, recomputed, CUTOFF)
+def ledger_restatement(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The courier months that were paid on `cutoff` and have changed since, with the amount still owed.
+
+    Late deliveries and corrected tips, ratings or couriers all show. A mere rename does not.
+    """
+    paid = ledger.monthly_ledger(landed(spark, source_dir, cutoff).known_deliveries())
+    recomputed = ledger.monthly_ledger(landed(spark, source_dir).known_deliveries())
+    return ledger.restatement(paid, recomputed, cutoff)
+
+
+def unpaid_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries that the ledger leaves out, each with its reason, to answer a courier who misses pay.
+
+    The reason is the fault of the delivery's current record, or else that its courier or its order is not known.
+    """
+    return ledger.left_out(landed(spark, source_dir))
 
 
 def platform_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,3 +145,10 @@ def platform_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     current = landed(spark, source_dir)
     courier_side = ledger.monthly_ledger(current.known_deliveries())
     return settlement.platform_margin(settlement.daily_settlement(current), courier_side)
+
+
+def _settled_as_of(spark: SparkSession, source_dir: str, day: date) -> Warehouse:
+    """A warehouse, ready for run 2, whose run 1 wrote the settlement as it stood at the start of `day`."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.for_run(1).transact(marts.upsert_settlement, settlement.daily_settlement(landed(spark, source_dir, day)))
+    return warehouse.for_run(2)

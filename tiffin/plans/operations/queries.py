@@ -1,19 +1,20 @@
 """Run, set up, recover and check the warehouse as a whole."""
 
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.entities.current import Landed
 from tiffin.functions.payouts import MONEY
 from tiffin.jobs import sales, staging
-from tiffin.jobs.runner import Run, create_tables, run_jobs
+from tiffin.jobs.registry import GROUPS, Run
+from tiffin.jobs.runner import create_tables, run_jobs
 from tiffin.operators.unions import labelled_union
-from tiffin.plans.replay import two_runs
-from tiffin.session import concurrently
+from tiffin.plans.replay import CUTOFF, jobs_twice
+from tiffin.session import concurrently, local_rows
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, constraints, views
 from tiffin.warehouse.cursors import import_state, state_table
@@ -21,7 +22,10 @@ from tiffin.warehouse.store import Snapshot, Transaction, Warehouse
 
 
 def run_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run every job from the raw sources to both marts, verify the constraints, and count each table's rows."""
+    """Run every job from the raw sources to both marts, verify the constraints, and count each table's rows.
+
+    A mart's row also holds the sum of its payouts. `python -m tiffin run` does the same on a lasting warehouse.
+    """
     warehouse = Warehouse.scratch(spark)
     run_jobs(warehouse, Run(Sources(spark, source_dir)))
     constraints.validate(warehouse.snapshot(), catalog.LAYERS)
@@ -58,12 +62,16 @@ def init_warehouse_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     state = state_table(snapshot).agg(
         F.lit(catalog.WORKFLOW_STATE.name), F.lit(catalog.WORKFLOW_STATE.definition), F.lit(False), F.count("*")
     )
-    return spark.createDataFrame(pa.Table.from_pylist(described)).join(counts, "table_name").union(state)
+    tables = local_rows(spark, described, "table_name string, definition string, created boolean")
+    return tables.join(counts, "table_name").union(state)
 
 
-def check_warehouse_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse in two incremental runs, then count the stored rows that break each declared constraint."""
-    warehouse = two_runs(spark, source_dir, lambda warehouse, sources: run_jobs(warehouse, Run(sources)))
+def check_warehouse_constraints(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Build the warehouse in two incremental runs, then count the stored rows that break each declared constraint.
+
+    One row per table and rule. However dirty the sources are, every count should be 0.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, GROUPS, staged=True)
     return constraints.violations(warehouse.snapshot(), catalog.LAYERS)
 
 

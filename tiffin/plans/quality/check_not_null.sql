@@ -4,7 +4,8 @@ WITH required AS (
         ('restaurant_docs', ['update_ts', 'name']),
         ('user_docs', ['update_ts', 'name', 'login']),
         ('courier_feed', ['_id', 'name']),
-        ('delivery_feed', ['delivery_id', 'order_id', 'courier_id', 'order_ts', 'delivery_ts', 'address', 'rate', 'sum']),
+        ('delivery_feed', ['delivery_id', 'order_id', 'courier_id', 'order_ts', 'delivery_ts', 'address',
+            'rate', 'sum']),
         ('bonus_outbox', ['user_id', 'order_id', 'order_date', 'product_payments'])) AS listed(source, fields)),
 checked AS (
     SELECT 'order_docs' AS source, seq AS row_id, to_json(order_docs) AS doc FROM order_docs

@@ -11,6 +11,7 @@ checked AS (
     UNION ALL SELECT 'rank.min_payment_threshold', list(min_payment_threshold) FROM bonus_ranks
     UNION ALL SELECT 'order.year', list(year(order_date)::INTEGER) FROM order_docs)
 SELECT rule, count(value) AS values_checked,
-       count(*) FILTER (CASE rule WHEN 'order.year' THEN value NOT BETWEEN 2020 AND 2499 ELSE value < 0 END) AS violations,
+       count(*) FILTER (CASE rule WHEN 'order.year' THEN value NOT BETWEEN 2020 AND 2499
+           ELSE value < 0 END) AS violations,
        min(value)::DECIMAL(19, 5) AS min_value, max(value)::DECIMAL(19, 5) AS max_value
 FROM (SELECT rule, unnest(coalesce(found, [NULL])) AS value FROM checked) GROUP BY rule

@@ -10,41 +10,66 @@ from tiffin.sources.landed import Sources
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many raw rows lack each field that the warehouse requires."""
+    """How many raw rows lack each field that the warehouse requires.
+
+    One row per source and field, also where none does, with the first offending row to look at.
+    """
     return rules.missing_values(Sources(spark, source_dir))
 
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many raw values break each declared range, and the extremes seen."""
+    """How many raw values break each declared range, and the extremes seen.
+
+    Prices, quantities, sums and bonus terms must not be negative, and an order's year must fit the calendar.
+    """
     return rules.range_violations(Sources(spark, source_dir))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The values that would collide under the warehouse's unique keys."""
+    """The values that would collide under the warehouse's unique keys, so that none is dropped unnoticed.
+
+    These are orders delivered twice, products on two menu entries, users with two accounts, and an order's product
+    paid for twice.
+    """
     current = landed(spark, source_dir)
     return rules.key_collisions(current, current.sources.table("bonus_users"))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The restaurants, users, orders, products and couriers that are named but not known."""
+    """The restaurants, users, orders, products and couriers that are named but not known.
+
+    One row per relation and missing id, with the number of sound rows that wait for it.
+    """
     return rules.missing_parents(landed(spark, source_dir))
 
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split every source into accepted and quarantined rows, and list the quarantined ones with their faults."""
+    """Split every source into accepted and quarantined rows, and list the quarantined ones with their faults.
+
+    Unlike the loads, this examines superseded versions and records too. The faults are in `tiffin.entities.faults`.
+    """
     return screen_sources(Sources(spark, source_dir), scratch_folder(spark, "screened").path).drop("content")
 
 
 def payload_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keys and value types found in the JSON payloads, with when each was first and last seen."""
+    """The keys and value types found in the JSON payloads, with when each was first and last seen.
+
+    A new row here is the first sign that a source has added a key or changed a type.
+    """
     return profiles.key_drift(Sources(spark, source_dir))
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per source and day: how much landed, how much of it late, and the high-water mark reached."""
+    """Per source and day: how much landed, how much of it late, and the high-water mark reached.
+
+    A row is late if it landed more than one loading interval after its own time.
+    """
     return profiles.freshness(Sources(spark, source_dir))
 
 
 def cursor_missed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The document changes that a cursor on the update time never sees, because they land behind it."""
+    """The document changes that a cursor on the update time never sees, because they land behind it.
+
+    `is_current` marks those that would leave their order, restaurant or user out of date for good.
+    """
     return profiles.missed_updates(Sources(spark, source_dir))

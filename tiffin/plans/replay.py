@@ -1,34 +1,39 @@
 """Replay landed history as two runs, so that a query shows how a job treats both a first load and an increment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tiffin.entities.current import Landed
-from tiffin.jobs.runner import Run, run_jobs
+from tiffin.jobs.registry import Run
+from tiffin.jobs.runner import run_jobs
 from tiffin.sources.landed import Sources
 from tiffin.warehouse.store import Warehouse
 
-# The first run sees what landed before this day, the second everything. It is also the day on which the books are
-# taken as closed and from which models have to predict.
+# The default for the queries' argument `cutoff`. The first run sees what landed before that day, the second everything.
+# It is also the day on which the books are taken as closed and from which models have to predict.
 CUTOFF = date(2024, 3, 1)
 
 
 def landed(spark: SparkSession, source_dir: str, as_of: date | None = None) -> Landed:
+    """The current objects in a folder of landed tables, today or as of the start of an earlier day."""
     return Landed(Sources(spark, source_dir, as_of))
 
 
-def two_runs(spark: SparkSession, source_dir: str, load: Callable[[Warehouse, Sources], object]) -> Warehouse:
+def two_runs(sources: Sources, cutoff: date, load: Callable[[Warehouse, Sources], object]) -> Warehouse:
     """Call `load` as runs 1 and 2 on a warehouse that starts empty."""
-    warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
-    load(warehouse.for_run(1), sources.as_of(CUTOFF))
+    warehouse = Warehouse.scratch(sources.spark)
+    load(warehouse.for_run(1), sources.as_of(cutoff))
     load(warehouse.for_run(2), sources)
     return warehouse
 
 
-def jobs_twice(spark: SparkSession, source_dir: str, *jobs: str, **options) -> Warehouse:
-    """`two_runs` of named jobs that read the landed tables directly. `options` are those of `Run`."""
-    return two_runs(
-        spark, source_dir, lambda warehouse, sources: run_jobs(warehouse, Run(sources, staged=False, **options), jobs)
-    )
+def jobs_twice(sources: Sources, cutoff: date, jobs: Iterable[str], staged: bool = False, **options) -> Warehouse:
+    """`two_runs` of named jobs, which by default read the landed tables directly. The options are those of `Run`."""
+    names = list(jobs)
+
+    def load(warehouse: Warehouse, visible: Sources) -> None:
+        run_jobs(warehouse, Run(visible, staged=staged, **options), names)
+
+    return two_runs(sources, cutoff, load)

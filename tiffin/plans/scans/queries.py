@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.entities.documents import COLLECTIONS, ORDERS, RESTAURANTS, VERSION_ORDER, Collection, menu_entries, versions
+from tiffin.entities import documents
+from tiffin.entities.documents import COLLECTIONS, ORDERS, RESTAURANTS, VERSION_ORDER, Collection
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.entities.payments import is_payment, once_per_id, payment_lines, payments
+from tiffin.entities.payments import once_per_id, payment_events, payment_lines, payments
 from tiffin.functions.times import whole_seconds
 from tiffin.jobs.sales import PAYMENT_CURSOR
 from tiffin.jobs.staging import DOCUMENT_BATCH_ROWS, document_cursor
@@ -24,50 +25,71 @@ from tiffin.sources.landed import Sources
 from tiffin.warehouse.cursors import import_state
 from tiffin.warehouse.store import Snapshot, Warehouse
 
-_PAGE_SIZE = 50
-
 
 def scan_payments_since_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The payments after the saved id cursor, numbered in the order in which they would be loaded."""
-    current = landed(spark, source_dir)
-    waiting = PAYMENT_CURSOR.next_rows(_saved_state(current.sources), current.events().where(is_payment()), "event_id")
+    """The payments after the saved id cursor, numbered in the order in which they would be loaded.
+
+    This only looks at the queue: the JSON is not parsed and the cursor does not move.
+    """
+    sources = Sources(spark, source_dir)
+    waiting = PAYMENT_CURSOR.next_rows(_saved_state(sources), payment_events(sources.table("bonus_outbox")), "event_id")
     queue = number_rows(once_per_id(waiting).select("event_id", "event_ts", "event_value"), ["event_id"], "position")
     return queue.selectExpr("event_id AS id", "position AS queue_position", "event_ts", "event_value")
 
 
-def scan_document_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each collection's next 10,000 rows after its saved cursor, extended over ties of the last update time."""
+def scan_document_batch(spark: SparkSession, source_dir: str, batch_rows: int = DOCUMENT_BATCH_ROWS) -> DataFrame:
+    """Each collection's next bounded batch after its saved cursor, numbered by update time.
+
+    The batch is stretched over the rows that share its last update time, because the cursor would skip them otherwise.
+    """
     sources = Sources(spark, source_dir)
     state = _saved_state(sources)
 
     def next_batch(collection: Collection) -> DataFrame:
         rows = sources.table(collection.source).select("seq", "object_id", "update_ts")
-        batch = document_cursor(collection).next_rows(state, rows, "update_ts", DOCUMENT_BATCH_ROWS)
+        batch = document_cursor(collection).next_rows(state, rows, "update_ts", batch_rows)
         return number_rows(batch, VERSION_ORDER, "batch_position")
 
     batches = concurrently(spark, *(partial(next_batch, collection) for collection in COLLECTIONS))
     return labelled_union("collection", {each.name: batch for each, batch in zip(COLLECTIONS, batches)})
 
 
-def page_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All pages of the couriers by ascending id and of the restaurants by descending name."""
+def page_listings(spark: SparkSession, source_dir: str, limit: int = 50, offset: int = 0) -> DataFrame:
+    """All pages of the couriers by ascending id and of the restaurants by descending name.
+
+    One row per entry, with the offset of its page and its place on it. `tiffin.operators.numbering.paginate` and
+    `page` take any other sort field and direction.
+    """
     current = landed(spark, source_dir)
     couriers, restaurants = concurrently(
         spark,
-        lambda: paginate(listings.couriers(current), "object_id", "object_id", "asc", _PAGE_SIZE),
-        lambda: paginate(listings.restaurants(current), "object_id", "name", "desc", _PAGE_SIZE),
+        lambda: paginate(listings.couriers(current), "object_id", "object_id", "asc", limit, offset),
+        lambda: paginate(listings.restaurants(current), "object_id", "name", "desc", limit, offset),
     )
     return labelled_union("listing", {"couriers": couriers, "restaurants": restaurants})
 
 
-def list_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The busiest restaurant's deliveries of January and February 2024, numbered by id."""
+def list_deliveries(
+    spark: SparkSession,
+    source_dir: str,
+    restaurant: str | None = None,
+    start: date | None = date(2024, 1, 1),
+    end: date | None = CUTOFF,
+) -> DataFrame:
+    """One restaurant's deliveries, by default the busiest one's, made from `start` until just before `end`.
+
+    One row per sound delivery, numbered by its id. `tiffin.reports.listings.deliveries` also lists all restaurants'.
+    """
     current = landed(spark, source_dir)
-    return listings.deliveries(current, listings.busiest_restaurant(current), date(2024, 1, 1), CUTOFF)
+    chosen = listings.busiest_restaurant(current) if restaurant is None else restaurant
+    return listings.deliveries(current, chosen, start, end)
 
 
 def canonical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document row as canonical JSON text: sorted keys, no spacing, whole seconds and shortest numbers."""
+    """Every document row as canonical JSON text, so that equal documents compare equal as text.
+
+    Keys are sorted, nulls kept, times cut to whole seconds and numbers written in their shortest plain form.
+    """
     sources = Sources(spark, source_dir)
     texts = {
         collection.name: sources.spread(collection.source).select("seq", collection.to_json().alias("object_value"))
@@ -79,11 +101,12 @@ def canonical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each current order as a line of JSON, and read typed columns back from the text alone.
 
-    A line that does not fit the declared schema or holds a time in another format fails the query.
+    Only fractions of seconds are lost on the way. A line that does not fit the declared schema or holds a time in
+    another format fails the query.
     """
-    documents = keep_last(versions(Sources(spark, source_dir).table(ORDERS.source)), ["object_id"], VERSION_ORDER)
+    versions = documents.versions(Sources(spark, source_dir).table(ORDERS.source))
     folder = scratch_folder(spark, "staged-orders").path
-    documents.select(ORDERS.to_json()).write.text(folder)
+    keep_last(versions, ["object_id"], VERSION_ORDER).select(ORDERS.to_json()).write.text(folder)
     return ORDERS.read_json_files(spark, folder).selectExpr(
         "object_id AS order_key",
         "final_status AS order_status",
@@ -98,8 +121,11 @@ def parse_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explode_menus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per entry on each restaurant's current menu, saying whether the entry is fit to load."""
-    return menu_entries(landed(spark, source_dir).documents(RESTAURANTS)).select(
+    """One row per entry on each restaurant's current menu, saying whether the entry is fit to load.
+
+    An entry is sound if it has an id, a name and a price that is not negative.
+    """
+    return documents.menu_entries(landed(spark, source_dir).documents(RESTAURANTS)).select(
         "restaurant_key",
         "menu_position",
         "product_key",
@@ -112,7 +138,10 @@ def explode_menus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explode_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One typed row per line of every sound payment."""
+    """One typed row per line of every sound payment.
+
+    Nothing is looked up or merged yet, so the lines of unknown orders and those that were corrected later all show.
+    """
     return payment_lines(sound(payments(landed(spark, source_dir).events()))).select(
         "event_id",
         "line_position",
@@ -130,7 +159,10 @@ def explode_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each delivery's current record in the warehouse's types, with the keys whose values could not be read."""
+    """Each delivery's current record in the warehouse's types, with the keys whose values could not be read.
+
+    An unreadable value, such as a rating of 4.7 or a decimal comma, becomes null. A missing tip is 0.
+    """
     records = landed(spark, source_dir).records(DELIVERIES, "bad_keys")
     return records.select(*DELIVERIES.columns.values(), "bad_keys")
 

@@ -1,21 +1,21 @@
 """Copy the sources into staging and show what was staged."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.entities.documents import COLLECTIONS, ORDERS, VERSION_ORDER, versions
 from tiffin.entities.feeds import FEEDS
 from tiffin.functions.payouts import MONEY
 from tiffin.jobs import staging
-from tiffin.jobs.runner import Run, run_jobs
+from tiffin.jobs.registry import Run
+from tiffin.jobs.runner import run_jobs
 from tiffin.operators.dedup import keep_last
 from tiffin.operators.unions import labelled_union
 from tiffin.plans.replay import CUTOFF, jobs_twice
-from tiffin.session import concurrently
+from tiffin.session import concurrently, local_rows
 from tiffin.sources.files import LandingFolder
 from tiffin.sources.landed import SCHEMAS, Sources
 from tiffin.warehouse import catalog, policies
@@ -32,7 +32,10 @@ _ORDER_STATES = Table(
 
 
 def ingest_bonus_system(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the bonus ranks, replaced by id, and the bonus users, each with their first account."""
+    """Stage the bonus ranks, replaced by id, and the bonus users, each with their first account.
+
+    One row per staged rank or user. Ranks with negative terms and accounts without a user go to quarantine.
+    """
     warehouse = Warehouse.scratch(spark)
     run_jobs(warehouse, Run(Sources(spark, source_dir)), ["ingest_ranks", "ingest_bonus_users"])
     ranks = warehouse.read(catalog.STG_RANKS).selectExpr(
@@ -44,38 +47,60 @@ def ingest_bonus_system(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranks.unionByName(users, allowMissingColumns=True)
 
 
-def ingest_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage outbox events in two runs from an id cursor; an event landing late below the cursor stays out."""
-    staged = jobs_twice(spark, source_dir, "ingest_outbox", source_cursors=True).read(catalog.STG_EVENTS)
+def ingest_outbox(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Stage outbox events in two runs from an id cursor.
+
+    One row per staged event, unparsed, with the run that staged it. An event that lands after the cursor has passed
+    its id stays out, which is the price of asking the source only for greater ids.
+    """
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["ingest_outbox"], source_cursors=True)
+    staged = warehouse.read(catalog.STG_EVENTS)
     return staged.selectExpr("event_id AS id", "event_ts", "event_type", "event_value", "first_run AS load_run")
 
 
-def ingest_order_system(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the latest version of each document as JSON text, in two runs from cursors on the update time."""
+def ingest_order_system(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Stage the latest version of each document as JSON text, in two runs from cursors on the update time.
+
+    One row per collection and document, sound or not. A document keeps its id when a newer version replaces it.
+    """
     jobs = (f"ingest_{collection.name}" for collection in COLLECTIONS)
-    snapshot = jobs_twice(spark, source_dir, *jobs, source_cursors=True).snapshot()
+    snapshot = jobs_twice(Sources(spark, source_dir), cutoff, jobs, source_cursors=True).snapshot()
     staged = labelled_union("collection", {each.name: snapshot.read(each.staged) for each in COLLECTIONS})
     return staged.selectExpr("collection", "object_id", "id", "seq AS source_seq", "update_ts", "object_value")
 
 
 def ingest_courier_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land both courier feeds as JSON files and stage the last response per key, couriers first."""
+    """Land both courier feeds as JSON files and stage the last response per key, couriers first.
+
+    One row per feed and key, with the response as it was received. Responses without a key go to quarantine.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    for feed in FEEDS:
-        folder = LandingFolder(spark, f"{warehouse.root}/landing/{feed.source}", SCHEMAS[feed.source])
-        folder.land(sources.spread(feed.source))
+    folders = {
+        feed: LandingFolder(spark, f"{warehouse.root}/landing/{feed.source}", SCHEMAS[feed.source]) for feed in FEEDS
+    }
+    concurrently(spark, *(partial(folder.land, sources.spread(feed.source)) for feed, folder in folders.items()))
+    for feed, folder in folders.items():
         warehouse.transact(staging.ingest_feed, feed, folder.read())
     staged = labelled_union("feed", {feed.name: warehouse.read(feed.staged) for feed in FEEDS})
     return staged.selectExpr("feed", "object_id", "id", "seq AS source_seq", "object_value")
 
 
-def drain_document_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the whole document backlog and log the batches of 10,000 rows, ties included, that it falls into."""
-    return Warehouse.scratch(spark).transact(staging.drain_documents, Sources(spark, source_dir))
+def drain_document_backlog(
+    spark: SparkSession, source_dir: str, batch_rows: int = staging.DOCUMENT_BATCH_ROWS
+) -> DataFrame:
+    """Stage the whole document backlog and log the bounded batches that it falls into.
+
+    One row per collection and batch: the cursor before and after it, its rows, and its documents, all and new. A batch
+    is stretched over the rows that share its last update time, because the cursor would skip them otherwise.
+    """
+    return Warehouse.scratch(spark).transact(staging.drain_documents, Sources(spark, source_dir), batch_rows)
 
 
 def advance_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each ingest workflow: its saved cursor, the number of source rows above it, and the cursor saved next."""
+    """For each ingest workflow: its saved cursor, the number of source rows above it, and the cursor saved next.
+
+    A workflow without a readable cursor starts from the beginning, and no cursor ever moves back.
+    """
     sources = Sources(spark, source_dir)
     followed = [(staging.OUTBOX_CURSOR, "bonus_outbox", "id"), (staging.RANKS_CURSOR, "bonus_ranks", "id")]
     followed += [(staging.document_cursor(each), each.source, "update_ts") for each in COLLECTIONS]
@@ -90,19 +115,19 @@ def advance_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(import_state, sources.table("workflow_state"))
     report = concurrently(spark, *(partial(warehouse.transact, advance, *workflow) for workflow in followed))
-    ids, times = pa.int64(), pa.timestamp("us")
-    columns = dict(workflow_key=pa.string(), new_rows=ids, old_id=ids, new_id=ids, old_ts=times, new_ts=times)
     schema = "workflow_key string, new_rows long, old_id long, new_id long, old_ts timestamp_ntz, new_ts timestamp_ntz"
-    return spark.createDataFrame(pa.Table.from_pylist(report, pa.schema(columns)), schema)
+    return local_rows(spark, report, schema)
 
 
-def apply_write_policies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the later order versions into the same stored table under the replace, keep-first and append policies."""
+def apply_write_policies(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Merge one batch of order versions into three copies of a table, under the three conflict policies.
+
+    The table holds the orders as of `cutoff` and the batch all later versions. With `replace` the last row of the
+    batch wins, with `keep_first` whatever came first, and `append` keeps every row.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    earlier, batch = (
-        _ORDER_STATES.conform(versions(part.table(ORDERS.source)))
-        for part in (sources.as_of(CUTOFF), sources.since(CUTOFF))
-    )
+    earlier = _ORDER_STATES.conform(versions(sources.as_of(cutoff).table(ORDERS.source)))
+    batch = _ORDER_STATES.conform(versions(sources.since(cutoff).table(ORDERS.source)))
     merges = {
         "replace": partial(policies.upsert, last_by=["seq"]),
         "keep_first": partial(policies.insert_new, first_by=["seq"]),

@@ -91,7 +91,8 @@ all_entries AS (
           FROM restaurant_docs))
 
 ${p}known_entries AS (
-    SELECT restaurant_key, arrival, all_entries.* FROM ${p}known_restaurants JOIN all_entries USING (seq) WHERE is_sound)
+    SELECT restaurant_key, arrival, all_entries.* FROM ${p}known_restaurants JOIN all_entries USING (seq)
+        WHERE is_sound)
 
 restaurant_states AS (
     SELECT *, row_number() OVER history AS state_no, lead(update_ts) OVER history AS next_ts
@@ -119,7 +120,8 @@ ${p}known_couriers AS (
     QUALIFY row_number() OVER (PARTITION BY courier_key ORDER BY seq DESC) = 1 AND fault IS NULL)
 
 delivery_objects AS (
-    SELECT seq, landed_ts, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload::JSON END AS doc FROM delivery_feed)
+    SELECT seq, landed_ts, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload::JSON END AS doc
+        FROM delivery_feed)
 
 delivery_values AS (
     SELECT *, json_value(doc, '$.delivery_id') ->> '$' AS delivery_key,
@@ -234,7 +236,8 @@ ${p}settlement AS (
 
 -- The pay tiers: the mean ratings they cover, the courier's share and the guaranteed minimum.
 pay_tiers AS (
-    FROM (VALUES (1, NULL, 4.0, 0.05, 100), (2, 4.0, 4.5, 0.07, 150), (3, 4.5, 4.9, 0.08, 175), (4, 4.9, NULL, 0.10, 200))
+    FROM (VALUES (1, NULL, 4.0, 0.05, 100), (2, 4.0, 4.5, 0.07, 150), (3, 4.5, 4.9, 0.08, 175),
+        (4, 4.9, NULL, 0.10, 200))
         AS terms(tier, from_rating, below_rating, share, minimum))
 
 ${p}courier_months AS (
@@ -270,7 +273,8 @@ table_counts AS (
     SELECT table_name, row_count, payout::DECIMAL(19, 5) AS payout_sum FROM (
         SELECT 'cdm.dm_settlement_report' AS table_name, count(*) AS row_count,
                coalesce(sum(restaurant_reward_sum), 0) AS payout FROM settlement
-        UNION ALL SELECT 'cdm.dm_courier_ledger', count(*), coalesce(sum(courier_reward_sum), 0)::DECIMAL(38, 5) FROM ledger
+        UNION ALL SELECT 'cdm.dm_courier_ledger', count(*), coalesce(sum(courier_reward_sum), 0)::DECIMAL(38, 5)
+            FROM ledger
         UNION ALL SELECT 'stg.bonussystem_ranks', count(*), NULL FROM bonus_ranks
                   WHERE id > -1 AND bonus_percent >= 0 AND min_payment_threshold >= 0
         UNION ALL SELECT 'stg.bonussystem_users', count(DISTINCT order_user_id), NULL FROM bonus_users

@@ -21,7 +21,8 @@ def key_drift(sources: Sources) -> DataFrame:
     """Every top-level JSON key and type seen per feed and event type, how often, and when first and last."""
     feeds = labelled_union("source", {feed.name: sources.spread(feed.source).drop("seq") for feed in FEEDS})
     events = once_per_id(outbox_events(sources.table("bonus_outbox")))
-    texts = feeds.unionByName(events.selectExpr("'outbox:' || event_type AS source", "landed_ts", "event_value AS payload"))
+    by_type = events.selectExpr("'outbox:' || event_type AS source", "landed_ts", "event_value AS payload")
+    texts = feeds.unionByName(by_type)
     entries = texts.select("source", "landed_ts", F.explode(json_entries("payload")).alias("json_key", "value"))
     return (
         entries.withColumn("schema", F.schema_of_variant("value"))
@@ -40,7 +41,7 @@ def freshness(sources: Sources) -> DataFrame:
         collection.source: versions(sources.table(collection.source)).selectExpr("landed_ts", "update_ts AS source_ts")
         for collection in COLLECTIONS
     }
-    events = once_per_id(outbox_events(sources.table("bonus_outbox")))
+    events = once_per_id(outbox_events(sources.table("bonus_outbox")).select("event_id", "landed_ts", "event_ts"))
     items["bonus_outbox"] = events.selectExpr("landed_ts", "event_ts AS source_ts")
     records = sound(DELIVERIES.typed(sources.spread(DELIVERIES.source), "landed_ts"))
     items[DELIVERIES.source] = records.selectExpr("landed_ts", "delivery_ts AS source_ts")
@@ -78,5 +79,5 @@ def missed_updates(sources: Sources) -> DataFrame:
     newest = versions(rows).groupBy(*document).agg(F.max("update_ts").alias("current_ts"))
     unseen = lookup(missed, first_landings, state, "left").where("update_ts IS NULL OR landed_ts = first_landed")
     return lookup(unseen, newest, document, "left").selectExpr(
-        "collection", "seq", "object_id", "update_ts", "cursor_ts", "coalesce(update_ts = current_ts, false) AS is_current"
+        "collection", "seq", "object_id", "update_ts", "cursor_ts", "(update_ts = current_ts) IS TRUE AS is_current"
     )

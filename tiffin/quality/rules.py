@@ -80,13 +80,13 @@ def missing_parents(current: Current) -> DataFrame:
         "product": current.known_products(),
         "courier": current.known_couriers(),
     }
-    known = labelled_union("parent", {kind: rows.selectExpr(f"{kind}_key AS missing_key") for kind, rows in parents.items()})
+    known = {kind: rows.selectExpr(f"{kind}_key AS missing_key") for kind, rows in parents.items()}
     return (
         union_all(named)
         .groupBy("relation", "missing_key")
         .agg(F.count("*").alias("orphans"))
         .withColumn("parent", F.substring_index("relation", "_", -1))
-        .join(known, ["missing_key", "parent"], "left_anti")
+        .join(labelled_union("parent", known), ["missing_key", "parent"], "left_anti")
         .select("relation", "missing_key", "orphans")
     )
 

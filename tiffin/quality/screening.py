@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.entities.documents import COLLECTIONS, versions
+from tiffin.entities.documents import COLLECTIONS
 from tiffin.entities.faults import faulty
 from tiffin.entities.feeds import FEEDS
 from tiffin.entities.payments import outbox_events, payments
@@ -23,12 +23,10 @@ def screen_sources(sources: Sources, folder: str) -> DataFrame:
     their content as text. None of these folders may exist yet.
     """
     spark = sources.spark
-    whole = {name: sources.spread(name).withColumn("row", F.struct("*")) for name in (feed.source for feed in FEEDS)}
-    judged = {feed.source: feed.typed(whole[feed.source], "row") for feed in FEEDS}
+    judged = {feed.source: feed.typed(_with_row(sources.spread(feed.source)), "row") for feed in FEEDS}
     for collection in COLLECTIONS:
-        documents = versions(sources.table(collection.source)).withColumn("row", F.struct("*"))
-        judged[collection.source] = collection.typed(documents, "row")
-    judged["bonus_outbox"] = payments(outbox_events(sources.table("bonus_outbox").withColumn("row", F.struct("*"))), "row")
+        judged[collection.source] = collection.typed_versions(_with_row(sources.table(collection.source)), "row")
+    judged["bonus_outbox"] = payments(outbox_events(_with_row(sources.table("bonus_outbox"))), "row")
 
     def split(source: str) -> DataFrame:
         rows = judged[source].selectExpr("row.*", "fault", "IF(fault IS NULL, 'accepted', 'rejected') AS verdict")
@@ -43,6 +41,11 @@ def screen_sources(sources: Sources, folder: str) -> DataFrame:
     return spark.read.schema(quarantine.schema).parquet(f"{folder}/quarantine")
 
 
+def _with_row(landed: DataFrame) -> DataFrame:
+    """Keep a copy of the whole row beside the columns that judging it will rename and drop."""
+    return landed.withColumn("row", F.struct("*"))
+
+
 def _content(columns: list[str]) -> Column:
     texts = [name for name in ("payload", "event_value") if name in columns]
     return F.col(texts[0]) if texts else lossless_json(*columns)

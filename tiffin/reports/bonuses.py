@@ -9,6 +9,9 @@ from tiffin.operators.dedup import keep_first
 from tiffin.operators.lookup import lookup
 from tiffin.operators.timeline import as_of_join
 
+# A ladder of up to this many ranks becomes one expression; a longer one is joined.
+_MAX_INLINED_RANKS = 100
+
 
 def earned_ranks(current: Current, accounts: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each user's spending in money over all their accounts, and the highest rank whose threshold it reaches."""
@@ -20,11 +23,22 @@ def earned_ranks(current: Current, accounts: DataFrame, ranks: DataFrame) -> Dat
         .groupBy(F.col("order_user_id").alias("user_key"))
         .agg(F.count("*").alias("accounts"), F.zeroifnull(F.sum("paid")).cast(MONEY).alias("paid_sum"))
     )
-    ladder = keep_first(ranks, ["min_payment_threshold"], ["id"])
-    ranked = as_of_join(users, ladder, [], at="paid_sum", since="min_payment_threshold")
+    ranked = with_rank(users, ranks)
     return ranked.selectExpr("user_key", "accounts", "paid_sum", "id AS rank_id", "name AS rank_name", "bonus_percent")
 
 
+def with_rank(users: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the rank with the greatest threshold not above `paid_sum`, of equal ones the least id; nulls if none."""
+    steps = ranks.select("min_payment_threshold", "id").take(_MAX_INLINED_RANKS + 1)
+    if len(steps) > _MAX_INLINED_RANKS:
+        ladder = keep_first(ranks, ["min_payment_threshold"], ["id"])
+        return as_of_join(users, ladder, [], at="paid_sum", since="min_payment_threshold")
+    best_first = sorted(steps, key=lambda step: (-step.min_payment_threshold, step.id))
+    reached = (F.when(F.col("paid_sum") >= threshold, rank_id) for threshold, rank_id in best_first)
+    earned = F.coalesce(*reached, F.lit(None)).cast("bigint")
+    return users.withColumn("id", earned).join(F.broadcast(ranks), "id", "left")
+
+
 def running_balances(current: Current) -> DataFrame:
     """Each account's granted and spent bonuses per day, and its balance. The window holds one row per day."""
     lines = _closed_lines(current, "bonus_grant", "bonus_payment")

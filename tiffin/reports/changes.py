@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.entities.current import CLOSED
-from tiffin.entities.documents import ORDERS, VERSION_ORDER, versions
+from tiffin.entities.documents import ORDERS, VERSION_ORDER
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
 from tiffin.functions.payouts import COURIER_MONEY, MONEY
@@ -68,5 +68,5 @@ def delivery_corrections(responses: DataFrame) -> DataFrame:
 
 
 def _sound_versions(order_documents: DataFrame, *also: str) -> DataFrame:
-    orders = sound(ORDERS.typed(versions(order_documents)))
+    orders = sound(ORDERS.typed_versions(order_documents))
     return orders.select("order_key", *VERSION_ORDER, "order_status", "restaurant_key", *also)

@@ -10,8 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.entities.current import Current
+from tiffin.entities.feeds import DELIVERIES
 from tiffin.functions import payouts
 from tiffin.functions.payouts import COURIER_MONEY, PAY_TIERS, courier_pay, pay_tier
+from tiffin.operators.lookup import flag_found
 from tiffin.warehouse.catalog import COURIER_LEDGER
 
 MONTH = ("settlement_year", "settlement_month")
@@ -124,5 +127,14 @@ def restatement(paid: DataFrame, recomputed: DataFrame, before: date) -> DataFra
     )
 
 
+def left_out(current: Current) -> DataFrame:
+    """The current deliveries that earn nothing, with the first `reason` that applies. Unreadable values are null."""
+    records = flag_found(current.records(DELIVERIES), current.known_couriers(), "courier_key", "has_courier")
+    records = flag_found(records, current.known_orders().select("order_key"), "order_key", "has_order")
+    unknown = F.when(~F.col("has_courier"), "unknown_courier").when(~F.col("has_order"), "unknown_order")
+    shown = ("delivery_key", "courier_key", "order_key", "order_ts", "delivery_sum", "tip_sum")
+    return records.select(*shown, F.coalesce("fault", unknown).alias("reason")).where("reason IS NOT NULL")
+
+
 def _tier() -> Column:
     return pay_tier(F.col("rate_sum"), F.col("orders_count"))

@@ -18,14 +18,17 @@ def top_products(current: Current, top: int = 5) -> DataFrame:
     Spark applies a limit on a row number inside every partition before the shuffle, so a huge menu costs little.
     """
     lines = lookup(current.paid_lines(["total_sum", "quantity"]), current.closed_orders(), "order_key")
-    products = lines.groupBy("restaurant_key", month_start(F.col("order_date")).alias("month_start"), "product_key").agg(
+    month = month_start(F.col("order_date")).alias("month_start")
+    products = lines.groupBy("restaurant_key", month, "product_key").agg(
         F.sum("total_sum").cast(MONEY).alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count("*").alias("orders_count"),
     )
     by_revenue = Window.partitionBy("restaurant_key", "month_start").orderBy(F.desc("revenue"), "product_key")
     ranked = products.withColumn("sales_rank", F.row_number().over(by_revenue)).where(F.col("sales_rank") <= top)
-    return ranked.select("restaurant_key", "month_start", "sales_rank", "product_key", "revenue", "units", "orders_count")
+    return ranked.select(
+        "restaurant_key", "month_start", "sales_rank", "product_key", "revenue", "units", "orders_count"
+    )
 
 
 def prices_charged(current: Current, restaurant_documents: DataFrame) -> DataFrame:
@@ -58,7 +61,9 @@ def reconcile_orders(current: Current) -> DataFrame:
         current.closed_orders()
         .join(paid, "order_key", "left")
         .join(delivered, "order_key", "left")
-        .selectExpr("order_key", "cost AS order_cost", "lines_sum", "zeroifnull(deliveries) AS deliveries", "delivery_sum")
+        .selectExpr(
+            "order_key", "cost AS order_cost", "lines_sum", "zeroifnull(deliveries) AS deliveries", "delivery_sum"
+        )
     )
     verdict = """CASE
         WHEN order_cost IS NULL THEN 'no_cost'

@@ -4,13 +4,18 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 REQUIRED_SETTINGS = {
     # A key repeated in a JSON object takes its last value instead of spoiling the whole object.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split across tasks even where that costs the next step a shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -35,6 +40,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+def local_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A DataFrame of a few report rows; absent keys are null. Going through Arrow starts no Python worker."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

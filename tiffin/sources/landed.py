@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import date
+from operator import ge, le, lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tiffin.functions.times import local_time
 from tiffin.session import configure
 from tiffin.sources.files import LandingFolder
 
+LANDING_DAY = "landed_on"
+
 _LANDING = "seq bigint, landed_ts timestamp_ntz"
 _DOCUMENT = f"{_LANDING}, object_id string, update_ts timestamp_ntz"
 
@@ -35,44 +38,51 @@ SCHEMAS = {
 class Sources:
     """A folder holding `<table>.parquet`, a file or a folder of files, for the tables in `SCHEMAS`.
 
-    Each table's files are listed once, so all jobs that share an instance see the same rows.
+    A large table should be partitioned into `landed_on=<day of landed_ts>` folders; then a run reads only the days
+    that it needs. Each table's files are listed once, so all jobs that share an instance see the same rows.
     """
 
     spark: SparkSession
     folder: str
     landed_before: date | None = None
     landed_since: date | None = None
-    _listed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
         configure(self.spark)
 
-    def as_of(self, day: date | None) -> Sources:
-        """The sources as a run at the start of `day` saw them."""
-        return replace(self, landed_before=day)
+    def as_of(self, moment: date | None) -> Sources:
+        """The sources as a run saw them at `moment`; a bare date means its midnight."""
+        return replace(self, landed_before=moment)
 
-    def since(self, day: date) -> Sources:
-        """Only what landed on or after `day`."""
-        return replace(self, landed_since=day)
+    def since(self, moment: date) -> Sources:
+        """Only what landed at or after `moment`."""
+        return replace(self, landed_since=moment)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._listed:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-            if self.landed_before and "landed_ts" in rows.columns:
-                rows = rows.where(F.col("landed_ts") < local_time(self.landed_before))
-            if self.landed_since and "landed_ts" in rows.columns:
-                rows = rows.where(F.col("landed_ts") >= local_time(self.landed_since))
-            self._listed.setdefault(name, rows)
-        return self._listed[name]
+            path = f"{self.folder}/{name}.parquet"
+            self._listed.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(path))
+        rows = self._listed[name]
+        for moment, keeps, day_keeps in ((self.landed_before, lt, le), (self.landed_since, ge, ge)):
+            if moment and "landed_ts" in rows.columns:
+                rows = rows.where(keeps(F.col("landed_ts"), local_time(moment)))
+            if moment and LANDING_DAY in rows.columns:
+                rows = rows.where(day_keeps(F.col(LANDING_DAY), local_time(moment).cast("date")))
+        return rows.drop(LANDING_DAY)
 
     def spread(self, name: str) -> DataFrame:
-        """`table` for costly per-row work: shuffled only if it has too few splits to keep half the cores busy."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])
+        """`table`, ready for costly per-row work."""
+        return spread(self.table(name))
 
     def watch(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files, whatever their landing time."""
         # Written as a pattern, the path may name a single file, which a stream would otherwise refuse.
         folder = LandingFolder(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], "parquet")
-        return folder.watch(files_per_batch)
+        return folder.watch(files_per_batch).drop(LANDING_DAY)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Shuffle a landed table by its row id, but only if it has too few splits to keep half the cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, rows.columns[0])

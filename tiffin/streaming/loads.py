@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from tiffin.entities.documents import ORDERS, USERS, VERSION_ORDER, versions
+from tiffin.entities.documents import ORDERS, USERS, VERSION_ORDER
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.entities.payments import outbox_events
+from tiffin.entities.payments import payment_events
 from tiffin.jobs.common import take_batch, write_batch
 from tiffin.jobs.deliveries import match_deliveries
 from tiffin.jobs.sales import apply_payments
 from tiffin.jobs.staging import stage_events
 from tiffin.operators.dedup import keep_first
-from tiffin.streaming.runner import Stream
+from tiffin.streaming.runner import Stream, as_landed
 from tiffin.warehouse.catalog import DM_USERS, LIVE_ORDERS
 from tiffin.warehouse.policies import upsert
 from tiffin.warehouse.store import Transaction
@@ -19,27 +19,27 @@ from tiffin.warehouse.store import Transaction
 
 def outbox_staging() -> Stream:
     """Stage each event once, however late or often it arrives."""
-    return Stream("outbox_staging", ("bonus_outbox",), stage_events)
+    return Stream("outbox_staging", {"bonus_outbox": as_landed}, stage_events)
 
 
 def latest_orders() -> Stream:
     """Keep the current version of every order, sound or not."""
-    return Stream("latest_orders", (ORDERS.source,), apply_order_versions)
+    return Stream("latest_orders", {ORDERS.source: ORDERS.typed_versions}, apply_order_versions)
 
 
-def apply_order_versions(tx: Transaction, documents: DataFrame) -> int:
-    return upsert(tx, LIVE_ORDERS, ORDERS.typed(versions(documents)), last_by=VERSION_ORDER, newer_by=VERSION_ORDER)
+def apply_order_versions(tx: Transaction, orders: DataFrame) -> int:
+    return upsert(tx, LIVE_ORDERS, orders, last_by=VERSION_ORDER, newer_by=VERSION_ORDER)
 
 
 def user_dimension() -> Stream:
     """Keep each user's sound version with the least seq, under an id that never changes."""
 
-    def apply(tx: Transaction, documents: DataFrame) -> int:
-        batch = take_batch(tx, USERS.typed(versions(documents)), "seq")
+    def apply(tx: Transaction, users: DataFrame) -> int:
+        batch = take_batch(tx, users, "seq")
         first = keep_first(sound(batch.rows), DM_USERS.key, ["seq"])
         return write_batch(tx, "users", batch, lambda: upsert(tx, DM_USERS, first, older_by=["seq"]))
 
-    return Stream("user_dimension", (USERS.source,), apply)
+    return Stream("user_dimension", {USERS.source: USERS.typed_versions}, apply)
 
 
 def delivery_dimension(orders: DataFrame | None = None) -> Stream:
@@ -48,13 +48,15 @@ def delivery_dimension(orders: DataFrame | None = None) -> Stream:
     By default the orders are those of the order dimension. Every unmatched record is kept and retried.
     """
 
-    def apply(tx: Transaction, responses: DataFrame) -> int:
-        records = DELIVERIES.typed(responses.withColumnRenamed("landed_ts", "changed"), "changed", "content")
+    def parse(responses: DataFrame) -> DataFrame:
+        return DELIVERIES.typed(responses.withColumnRenamed("landed_ts", "changed"), "changed", "content")
+
+    def apply(tx: Transaction, records: DataFrame) -> int:
         return match_deliveries(tx, records, orders, evict_by=["seq"], last_by=["seq"])[0]
 
-    return Stream("delivery_dimension", (DELIVERIES.source,), apply)
+    return Stream("delivery_dimension", {DELIVERIES.source: parse}, apply)
 
 
 def product_sales() -> Stream:
-    """Keep the sales fact current against the order and product dimensions."""
-    return Stream("product_sales", ("bonus_outbox",), lambda tx, outbox: apply_payments(tx, outbox_events(outbox)))
+    """Keep the sales fact current against the order and product dimensions; the job `dead_letters` retries the rest."""
+    return Stream("product_sales", {"bonus_outbox": payment_events}, apply_payments)

@@ -1,4 +1,8 @@
-"""Streams that keep the payout marts current, taking back what a cancellation or a correction undoes."""
+"""Streams that keep the payout marts current, taking back what a cancellation or a correction undoes.
+
+The static sides are read once, when a stream is set up. If they differ from those of its last run, the first
+micro-batch recomputes the mart from the stored rows, so that what has become known since then starts to count.
+"""
 
 from functools import partial
 
@@ -7,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current, only_closed, with_known_parties
 from tiffin.entities.documents import ORDERS
+from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.entities.payments import LINE_ORDER, outbox_events, winning_lines
-from tiffin.operators.dedup import keep_last
-from tiffin.operators.lookup import flag_found, lookup
+from tiffin.entities.payments import LINE_ORDER, payment_events, winning_lines
+from tiffin.operators.lookup import lookup
 from tiffin.operators.scratch import materialize
 from tiffin.reports import ledger, settlement
 from tiffin.session import concurrently
@@ -26,8 +30,9 @@ def settlement_mart(static: Current) -> Stream:
     """Follow payments and order documents; restaurants, users and products are those known in `static` now.
 
     Lines are stored whether or not their order has arrived, and start to count in the batch that brings it.
+    A payment that names a product unknown at its arrival is skipped for good.
     """
-    restaurants, users, products = _frozen(
+    (restaurants, users, products), fingerprint = _frozen(
         static.known_restaurants().select("restaurant_key", "restaurant_name"),
         static.known_users().select("user_key"),
         static.known_products(),
@@ -37,17 +42,18 @@ def settlement_mart(static: Current) -> Stream:
         orders = with_known_parties(only_closed(read(LIVE_ORDERS)), restaurants, users)
         return settlement.daily_totals(settlement.order_totals(read(LIVE_SALE_LINES), orders))
 
-    def apply(tx: Transaction, outbox: DataFrame, documents: DataFrame) -> int:
-        lines = winning_lines(outbox_events(outbox), products, settlement.LINE_AMOUNTS)
+    def apply(tx: Transaction, events: DataFrame, orders: DataFrame) -> int:
+        lines = winning_lines(events, products, settlement.LINE_AMOUNTS)
         concurrently(
             tx.spark,
             lambda: upsert(tx, LIVE_SALE_LINES, lines, newer_by=LINE_ORDER),
-            lambda: apply_order_versions(tx, documents),
+            lambda: apply_order_versions(tx, orders),
         )
         inputs = {LIVE_ORDERS: "order_key", LIVE_SALE_LINES: "order_key"}
-        return refresh_totals(tx, SETTLEMENT_REPORT, inputs, totals, lambda rows: settlement.with_payout(rows, restaurants))
+        with_payout = partial(settlement.with_payout, restaurants=restaurants)
+        return refresh_totals(tx, SETTLEMENT_REPORT, inputs, totals, with_payout, fingerprint=fingerprint)
 
-    return Stream("settlement_mart", ("bonus_outbox", ORDERS.source), apply)
+    return Stream("settlement_mart", {"bonus_outbox": payment_events, ORDERS.source: ORDERS.typed_versions}, apply)
 
 
 def ledger_mart(static: Current) -> Stream:
@@ -55,25 +61,23 @@ def ledger_mart(static: Current) -> Stream:
 
     Each delivery's current record is stored even if it is unsound or unmatched, because it still ousts older ones.
     """
-    orders, couriers = _frozen(static.known_orders().select("order_key"), static.known_couriers())
-
-    def apply(tx: Transaction, responses: DataFrame) -> int:
-        records = keep_last(DELIVERIES.records(responses).drop("address"), ["delivery_key"], ["seq"])
-        matched = flag_found(flag_found(records, orders, "order_key", "has_order"), couriers, "courier_key", "has_courier")
-        judged = matched.withColumn("is_known", F.expr("fault IS NULL AND has_order AND has_courier"))
-        upsert(tx, LIVE_DELIVERIES, judged, newer_by=["seq"])
-        return refresh_totals(
-            tx,
-            COURIER_LEDGER,
-            {LIVE_DELIVERIES: "id"},
-            lambda read: ledger.monthly_totals(read(LIVE_DELIVERIES).where("is_known")),
-            lambda totals: ledger.with_pay(lookup(totals, couriers, "courier_key")),
-        )
+    (orders, couriers), fingerprint = _frozen(static.known_orders().select("order_key"), static.known_couriers())
+
+    def totals(read: TableReader) -> DataFrame:
+        return ledger.monthly_totals(lookup(sound(read(LIVE_DELIVERIES)), orders, "order_key", "left_semi"))
+
+    def with_pay(months: DataFrame) -> DataFrame:
+        return ledger.with_pay(lookup(months, couriers, "courier_key"))
+
+    def apply(tx: Transaction, records: DataFrame) -> int:
+        upsert(tx, LIVE_DELIVERIES, records, last_by=["seq"], newer_by=["seq"])
+        return refresh_totals(tx, COURIER_LEDGER, {LIVE_DELIVERIES: "id"}, totals, with_pay, fingerprint=fingerprint)
 
-    return Stream("ledger_mart", (DELIVERIES.source,), apply)
+    return Stream("ledger_mart", {DELIVERIES.source: DELIVERIES.records}, apply)
 
 
-def _frozen(*tables: DataFrame) -> list[DataFrame]:
-    """Static sides are computed once, not again for every micro-batch."""
-    written = concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
-    return [table.rows for table in written]
+def _frozen(*tables: DataFrame) -> tuple[list[DataFrame], str]:
+    """Compute static sides once, not again for every micro-batch, and return them with a checksum of their rows."""
+    writes = (partial(materialize, rows, checksum=F.bit_xor(F.xxhash64(*rows.columns))) for rows in tables)
+    written = concurrently(tables[0].sparkSession, *writes)
+    return [table.rows for table in written], " ".join(str(table.metrics["checksum"]) for table in written)

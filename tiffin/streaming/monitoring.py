@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.entities.payments import is_payment, once_per_id, outbox_events, payments, typed_payments
+from tiffin.entities.payments import is_payment, once_per_id, outbox_events, payment_events, payments, typed_payments
 from tiffin.functions.payouts import MONEY
 from tiffin.functions.times import floor_to_minutes, seconds_between
 from tiffin.session import concurrently
-from tiffin.streaming.runner import Stream
+from tiffin.streaming.runner import Stream, as_landed
 from tiffin.warehouse.catalog import INGEST_WINDOWS, PAYMENT_MATCHES, SEEN_EVENTS, SEEN_HANDOVERS, SEEN_PAYMENTS
-from tiffin.warehouse.policies import append, insert_new, read_matching, upsert
+from tiffin.warehouse.policies import append, insert_new, upsert
+from tiffin.warehouse.probes import read_matching
 from tiffin.warehouse.store import Transaction
 from tiffin.warehouse.table import Table
 
@@ -19,8 +20,8 @@ from tiffin.warehouse.table import Table
 def ingest_monitor(window_minutes: int = 15) -> Stream:
     """Count events, payments and their volume per window of event time. A late event counts in its own window."""
 
-    def apply(tx: Transaction, outbox: DataFrame) -> int:
-        events = once_per_id(outbox_events(outbox)).withColumns(
+    def apply(tx: Transaction, arrived: DataFrame) -> int:
+        events = once_per_id(arrived).withColumns(
             {"is_payment": is_payment(), "event_value": F.when(is_payment(), F.col("event_value"))}
         )
         amount = F.aggregate("lines.product_cost", F.lit(0).cast(MONEY), lambda total, cost: (total + cost).cast(MONEY))
@@ -44,7 +45,7 @@ def ingest_monitor(window_minutes: int = 15) -> Stream:
         totals = merged.groupBy("window_start").agg(*sums, F.max("last_event_id").alias("last_event_id"))
         return upsert(tx, INGEST_WINDOWS, totals)
 
-    return Stream("ingest_monitor", ("bonus_outbox",), apply)
+    return Stream("ingest_monitor", {"bonus_outbox": outbox_events}, apply)
 
 
 def payment_delivery_match(within_minutes: int = 180) -> Stream:
@@ -53,8 +54,8 @@ def payment_delivery_match(within_minutes: int = 180) -> Stream:
     Both sides are remembered, so either may come first. A pair is written by the batch that brings its later half.
     """
 
-    def apply(tx: Transaction, outbox: DataFrame, responses: DataFrame) -> int:
-        paid = sound(payments(outbox_events(outbox), "event_ts"))
+    def apply(tx: Transaction, events: DataFrame, responses: DataFrame) -> int:
+        paid = sound(payments(events, "event_ts"))
         delivered = sound(DELIVERIES.typed(responses)).withColumnRenamed("seq", "delivery_seq")
         counts = concurrently(
             tx.spark, lambda: insert_new(tx, SEEN_PAYMENTS, paid), lambda: insert_new(tx, SEEN_HANDOVERS, delivered)
@@ -68,7 +69,7 @@ def payment_delivery_match(within_minutes: int = 180) -> Stream:
         pairs = _pairs(new_payments, all_handovers, within_minutes)
         return append(tx, PAYMENT_MATCHES, pairs.unionByName(_pairs(old_payments, new_handovers, within_minutes)))
 
-    return Stream("payment_delivery_match", ("bonus_outbox", DELIVERIES.source), apply)
+    return Stream("payment_delivery_match", {"bonus_outbox": payment_events, DELIVERIES.source: as_landed}, apply)
 
 
 def _added(tx: Transaction, table: Table) -> DataFrame:

@@ -11,12 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.warehouse.store import Warehouse
 
 
+def as_landed(rows: DataFrame) -> DataFrame:
+    """The step for a source that the sink takes as it is."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Stream:
-    """`sink(transaction, *rows)` is given each micro-batch as one DataFrame per name in `sources`."""
+    """A streaming job.
+
+    `sources` maps each landed table that it reads to a row-by-row step. That step is part of the streaming plan, so
+    its filters and its choice of columns reach the files. `sink(transaction, *rows)` is then given each micro-batch as
+    one DataFrame per source. Several sources share one query, which keeps their progress in one checkpoint.
+    """
 
     name: str
-    sources: tuple[str, ...]
+    sources: Mapping[str, Callable[[DataFrame], DataFrame]]
     sink: Callable[..., object]
 
     def start(self, warehouse: Warehouse, inputs: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
@@ -24,7 +34,7 @@ class Stream:
 
         Progress is saved inside the warehouse folder, so starting again resumes where the last query stopped.
         """
-        tagged = (inputs[source].select(F.struct("*").alias(source)) for source in self.sources)
+        tagged = (shape(inputs[source]).select(F.struct("*").alias(source)) for source, shape in self.sources.items())
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
         def apply(batch: DataFrame, _batch_id: int) -> None:

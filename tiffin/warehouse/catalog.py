@@ -165,7 +165,7 @@ def _ledger(name: str, key: tuple[str, ...]) -> Table:
         rate_sum=BIGINT,
     )
     amounts = (column for column, sql_type in columns.items() if sql_type == COURIER_MONEY)
-    return Table(name, columns, key, zero_default=("orders_count", *amounts))
+    return Table(name, columns, key, optional=("rate_avg",), zero_default=("orders_count", *amounts))
 
 
 COURIER_LEDGER = _ledger("cdm.dm_courier_ledger", ("courier_key", "settlement_year", "settlement_month"))
@@ -333,20 +333,14 @@ LIVE_SALE_LINES = Table(
     ),
     key=("order_key", "product_key"),
 )
+_PAID_VALUES = dict(
+    order_key=TEXT, courier_key=TEXT, order_ts=TIME, rate=INT, delivery_sum=COURIER_MONEY, tip_sum=COURIER_MONEY
+)
 LIVE_DELIVERIES = Table(
     "live.deliveries",
-    dict(
-        delivery_key=TEXT,
-        seq=BIGINT,
-        is_known="boolean",
-        courier_key=TEXT,
-        order_ts=TIME,
-        rate=INT,
-        delivery_sum=COURIER_MONEY,
-        tip_sum=COURIER_MONEY,
-    ),
+    dict(delivery_key=TEXT, seq=BIGINT, **_PAID_VALUES, fault=TEXT),
     key=("delivery_key",),
-    optional=("courier_key", "order_ts", "rate", "delivery_sum", "tip_sum"),
+    optional=(*_PAID_VALUES, "fault"),
 )
 SEEN_EVENTS = Table(
     "live.seen_events",

@@ -1,19 +1,17 @@
-"""Verify the declared constraints, which Parquet cannot enforce."""
+"""Audit stored tables against their declared required columns, ranges, unique keys and foreign keys."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.dedup import repeated_keys
+from tiffin.operators.lookup import lookup
+from tiffin.operators.scratch import materialize
 from tiffin.operators.unions import union_all
+from tiffin.session import local_rows
 from tiffin.warehouse.store import Snapshot
-from tiffin.warehouse.table import Table
-
-
-class ConstraintViolation(ValueError):
-    """Stored rows break a declared constraint."""
+from tiffin.warehouse.table import ConstraintViolation, Table
 
 
 def violations(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
@@ -23,16 +21,15 @@ def violations(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """
     parents = (parent for table in tables for parent, _ in table.foreign_keys.values())
     rows = {table: snapshot.read(table) for table in {*tables, *parents}}
-    keys = union_all(_labelled(rows[table], table, {_unique_rule(table): _key_text(table)}) for table in tables)
     declared = [
         {"table_name": table.name, "rule": rule, "violations": 0}
         for table in tables
-        for rule in (*_row_rules(table), _unique_rule(table), *map(_link_rule, table.foreign_keys))
+        for rule in (*table.row_rules, _unique_rule(table), *map(_link_rule, table.foreign_keys))
     ]
     findings = [
-        snapshot.spark.createDataFrame(pa.Table.from_pylist(declared)),
+        local_rows(snapshot.spark, declared, "table_name string, rule string, violations bigint"),
         *(_broken_rows(rows[table], table) for table in tables),
-        repeated_keys(keys, keys.columns).selectExpr("table_name", "rule", "occurrences - 1 AS violations"),
+        *_surplus_rows(rows, tables),
     ]
     if children := [table for table in tables if table.foreign_keys]:
         findings.append(_orphans(rows, children))
@@ -40,17 +37,35 @@ def violations(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
 
 
 def validate(snapshot: Snapshot, tables: Sequence[Table]) -> None:
+    """Raise `ConstraintViolation`, naming every broken rule, unless all constraints of `tables` hold."""
     broken = violations(snapshot, tables).where("violations > 0").collect()
     if broken:
         raise ConstraintViolation("; ".join(f"{table}: {count} rows break {rule}" for table, rule, count in broken))
 
 
 def _broken_rows(rows: DataFrame, table: Table) -> DataFrame:
-    rules = _row_rules(table)
+    rules = table.row_rules
     outcomes = _labelled(rows.where(" OR ".join(rules.values())), table, rules)
     return outcomes.selectExpr("table_name", "rule", "bigint(value) AS violations")
 
 
+def _surplus_rows(rows: dict[Table, DataFrame], tables: Sequence[Table]) -> list[DataFrame]:
+    """Only an 8-byte hash of each key is shuffled. The keys themselves are compared just where a hash repeats."""
+    hashed = {
+        table: rows[table].selectExpr(*table.key, f"xxhash64('{table.name}', {', '.join(table.key)}) AS key_hash")
+        for table in tables
+    }
+    suspects = materialize(repeated_keys(union_all(keys.select("key_hash") for keys in hashed.values()), ["key_hash"]))
+    if not suspects.count:
+        return []
+    return [
+        repeated_keys(lookup(keys, suspects.rows, "key_hash", "left_semi"), table.key).selectExpr(
+            f"'{table.name}' AS table_name", f"'{_unique_rule(table)}' AS rule", "occurrences - 1 AS violations"
+        )
+        for table, keys in hashed.items()
+    ]
+
+
 def _orphans(rows: dict[Table, DataFrame], children: Sequence[Table]) -> DataFrame:
     """Uses are counted per value before they are looked up, which leaves a join in which no key is hot."""
 
@@ -73,20 +88,9 @@ def _labelled(rows: DataFrame, table: Table, values: dict[str, str]) -> DataFram
     return rows.selectExpr(f"'{table.name}' AS table_name", f"stack({len(values)}, {pairs}) AS (rule, value)")
 
 
-def _row_rules(table: Table) -> dict[str, str]:
-    """The condition under which a row breaks each rule that can be judged row by row."""
-    required = {f"NOT NULL ({name})": f"`{name}` IS NULL" for name in table.columns if name not in table.optional}
-    return required | {f"CHECK ({condition})": f"NOT ({condition})" for condition in table.checks}
-
-
 def _unique_rule(table: Table) -> str:
     return f"UNIQUE ({', '.join(table.key)})"
 
 
 def _link_rule(column: str) -> str:
     return f"FOREIGN KEY ({column})"
-
-
-def _key_text(table: Table) -> str:
-    """The key as one text. Each part is led by its length, so different keys never give the same text."""
-    return "concat(" + ", ".join(f"length(string({name})), ':', string({name})" for name in table.key) + ")"

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import local_time
 from tiffin.operators.batches import next_batch
+from tiffin.session import local_rows
 from tiffin.warehouse.store import Snapshot, Transaction
 
 Position = int | datetime
@@ -42,7 +42,7 @@ class Cursor:
 
     def read(self, snapshot: Snapshot) -> Position:
         """The saved position, or `start` if it is missing or unreadable."""
-        position = self.parse(_settings(snapshot, self.workflow).get(self.setting))
+        position = self.parse(saved_settings(snapshot, self.workflow).get(self.setting))
         return self.start if position is None else position
 
     def save(self, tx: Transaction, position: Position | str | None) -> None:
@@ -53,7 +53,7 @@ class Cursor:
         if parsed is None:
             raise ValueError(f"{position!r} is no position for {self.workflow}.{self.setting}")
         if parsed > self.read(tx):
-            settings = _settings(tx, self.workflow) | {self.setting: parsed}
+            settings = saved_settings(tx, self.workflow) | {self.setting: parsed}
             tx.save_settings(self.workflow, json.dumps(settings, default=str, sort_keys=True))
 
     def next_rows(self, snapshot: Snapshot, rows: DataFrame, column: str, limit: int | None = None) -> DataFrame:
@@ -61,18 +61,22 @@ class Cursor:
         ahead = rows.where(F.col(column) > _literal(self.read(snapshot)))
         return next_batch(ahead, column, limit) if limit else ahead
 
-    def backlog(self, snapshot: Snapshot, rows: DataFrame, column: str, limit: int | None = None) -> Backlog:
-        """`next_rows`, measured and closed at the top, so that rows arriving meanwhile wait for the next run."""
-        count, greatest = self.next_rows(snapshot, rows, column, limit).agg(F.count("*"), F.max(column)).first()
+    def backlog(
+        self, snapshot: Snapshot, rows: DataFrame, column: str, limit: int | None = None, row_id: str | None = None
+    ) -> Backlog:
+        """`next_rows`, measured and closed at the top, so that rows arriving meanwhile wait for the next run.
+
+        Parquet cannot skip row groups by a zone-free timestamp. So the measuring pass, which reads no other columns,
+        also finds the least `row_id` in the backlog, and the pass that reads whole rows skips everything below it.
+        """
+        figures = (F.count("*"), F.max(column), F.min(row_id or column))
+        count, greatest, first_id = self.next_rows(snapshot, rows, column, limit).agg(*figures).first()
         position = greatest if count else self.read(snapshot)
         closed = self.next_rows(snapshot, rows, column).where(F.col(column) <= _literal(position))
-        return Backlog(closed, count, position)
+        return Backlog(closed.where(F.col(row_id) >= first_id) if row_id else closed, count, position)
 
-    def consume(
-        self, tx: Transaction, rows: DataFrame, column: str, load: Callable[[DataFrame], object], limit: int | None = None
-    ) -> int:
-        """Give the backlog to `load`, unless it is empty, and move past it. Returns its number of rows."""
-        backlog = self.backlog(tx, rows, column, limit)
+    def consume(self, tx: Transaction, backlog: Backlog, load: Callable[[DataFrame], object]) -> int:
+        """Give a backlog to `load`, unless it is empty, and move past it. Returns its number of rows."""
         if backlog.count:
             load(backlog.rows)
             self.save(tx, backlog.position)
@@ -103,12 +107,12 @@ def import_state(tx: Transaction, state: DataFrame) -> None:
 
 def state_table(snapshot: Snapshot) -> DataFrame:
     """The warehouse's state table: `workflow_key` and its `workflow_settings` as JSON."""
-    columns = {"workflow_key": snapshot.workflows.keys(), "workflow_settings": snapshot.workflows.values()}
-    table = pa.table({name: pa.array(list(values), pa.string()) for name, values in columns.items()})
-    return snapshot.spark.createDataFrame(table)
+    rows = [{"workflow_key": key, "workflow_settings": settings} for key, settings in snapshot.workflows.items()]
+    return local_rows(snapshot.spark, rows, "workflow_key string, workflow_settings string")
 
 
-def _settings(snapshot: Snapshot, workflow: str) -> dict[str, Any]:
+def saved_settings(snapshot: Snapshot, workflow: str) -> dict[str, Any]:
+    """A workflow's settings; none if they are missing or not a JSON object."""
     try:
         settings = json.loads(snapshot.workflows.get(workflow, "{}"))
     except ValueError:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedup import keep_first, keep_last
 from tiffin.operators.numbering import number_rows
-from tiffin.warehouse.store import DELETE, INSERT, MAX_BROADCAST_IDS, UPDATE, RowFilter, Transaction
-from tiffin.warehouse.table import BOOKKEEPING, Table
-
-LARGE_TABLE_ROWS_SETTING = "spark.tiffin.largeTableRows"
-_DEFAULT_LARGE_TABLE_ROWS = 10_000_000
+from tiffin.warehouse.probes import read_matching, ready_to_probe
+from tiffin.warehouse.store import DELETE, INSERT, UPDATE, Transaction
+from tiffin.warehouse.table import Table
 
 _IS_NEW = "_stored_id IS NULL"
 _INSERT_OR_UPDATE = f"IF({_IS_NEW}, '{INSERT}', '{UPDATE}')"
@@ -33,6 +31,7 @@ def insert_new(
     """
     if first_by:
         rows = keep_first(rows, table.key, first_by)
+    rows = ready_to_probe(tx, rows, table)
     stored = read_matching(tx, table, rows).select(*table.key)
     return append(tx, table, rows.join(stored, list(table.key), "left_anti"), id_order)
 
@@ -55,7 +54,7 @@ def upsert(
     """
     if last_by:
         rows = keep_last(rows, table.key, last_by)
-    rows = table.conform(rows)
+    rows = ready_to_probe(tx, table.conform(rows), table)
     paired = rows.join(_as_stored(table, read_matching(tx, table, rows)), list(table.key), "left")
     if newer_by:
         paired = paired.where(f"{_IS_NEW} OR {_row(newer_by)} > {_row(newer_by, '_stored_')}")
@@ -103,32 +102,12 @@ def add_to_totals(
     measures = [name for name in added.columns if name not in table.key]
     negated = taken_back.selectExpr(*table.key, *(f"-{name} AS {name}" for name in measures))
     net = added.unionByName(negated).groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
-    moves = net.where(" OR ".join(f"{name} != 0" for name in measures))
+    moves = ready_to_probe(tx, net.where(" OR ".join(f"{name} != 0" for name in measures)), table)
     paired = moves.join(_as_stored(table, read_matching(tx, table, moves)), list(table.key), "left")
     totals = paired.withColumns({name: F.expr(f"{name} + zeroifnull(_stored_{name})") for name in measures})
     return _write_paired(tx, table, derive(totals), f"IF({count} = 0, '{DELETE}', {_INSERT_OR_UPDATE})")
 
 
-def read_matching(tx: Transaction, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The stored rows that may equal one of `rows` in the columns `on`, by default the key; possibly more.
-
-    This keeps a small load from shuffling a huge table: the hashes of the load's keys filter the table's scan.
-    """
-    return tx.read(table, key_filter(tx, table, rows, on))
-
-
-def key_filter(tx: Transaction, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> RowFilter | None:
-    """The scan filter of `read_matching`, or None if the table is too small for it or the keys are too many."""
-    large = int(tx.spark.conf.get(LARGE_TABLE_ROWS_SETTING, str(_DEFAULT_LARGE_TABLE_ROWS)))
-    if tx.state(table).written_rows < large:
-        return None
-    key_hash = F.xxhash64(*(F.col(name).cast((BOOKKEEPING | table.columns)[name]) for name in on or table.key))
-    hashes = tx.materialize(rows.select(key_hash.alias("_hash")).distinct())
-    if hashes.count > MAX_BROADCAST_IDS:
-        return None
-    return lambda stored: stored.join(F.broadcast(hashes.rows), key_hash == F.col("_hash"), "left_semi")
-
-
 def _insertions(table: Table, rows: DataFrame, ids: str = "NULL") -> DataFrame:
     return table.conform(rows, f"bigint({ids}) AS id", "int(NULL) AS first_run", f"'{INSERT}' AS change")
 

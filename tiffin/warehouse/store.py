@@ -1,4 +1,4 @@
-"""Commits over plain Parquet folders.
+"""Transactions over plain Parquet folders.
 
 Spark cannot change two Parquet folders atomically, yet a load must publish its rows and its cursor together or not at
 all. So a load only ever writes new folders, holding the rows it inserted, updated or deleted, and then publishes one
@@ -8,26 +8,27 @@ only once such a file names it. What a load writes is proportional to what chang
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
+import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, replace
+from copy import copy
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin import filesystem
 from tiffin.filesystem import OwnFolder
+from tiffin.operators.prefilter import RowFilter, keep_all
 from tiffin.operators.scratch import Materialized, materialize, scratch_folder, write_observed
 from tiffin.session import configure
-from tiffin.warehouse.table import BOOKKEEPING, Table
+from tiffin.warehouse.commits import Commit, CommitLog, Part, TableState
+from tiffin.warehouse.table import BOOKKEEPING, ConstraintViolation, Table
 
-RowFilter = Callable[[DataFrame], DataFrame]
+logger = logging.getLogger(__name__)
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# The most rows of one or two bigints that are ever broadcast; larger sets are joined by shuffle.
+# The most ids of superseded rows that are broadcast; more are joined by shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 _CONFLICT_ATTEMPTS = 10
 
@@ -36,46 +37,18 @@ class CommitConflict(RuntimeError):
     """Another run changed a table or cursor first that this transaction also changed."""
 
 
-@dataclass(frozen=True)
-class Part:
-    """One written folder. Its `superseding` rows are updates and deletions of rows in earlier folders."""
-
-    folder: str
-    revision: int
-    rows: int
-    superseding: int
-
-
-@dataclass(frozen=True)
-class TableState:
-    """`revision` counts the table's writes. Deletions up to the revision `rewritten_at` have left no trace."""
-
-    definition: str
-    revision: int = 0
-    rewritten_at: int = 0
-    last_id: int = 0
-    parts: tuple[Part, ...] = ()
-
-    @property
-    def written_rows(self) -> int:
-        return sum(part.rows for part in self.parts)
-
-
-@dataclass(frozen=True)
 class Warehouse:
     """A warehouse folder.
 
-    `run` labels the rows written through this handle; by default it is the number of the commit that a load expects
-    to make. With `strict`, a load that meets a faulty row fails as a whole instead of quarantining the row.
+    With `strict`, a load that meets a faulty row fails as a whole instead of quarantining the row.
     """
 
-    spark: SparkSession
-    root: str
-    run: int | None = None
-    strict: bool = False
-
-    def __post_init__(self):
-        configure(self.spark)
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+        self.spark = configure(spark)
+        self.root = root
+        self.strict = strict
+        self.run: int | None = None
+        self.commits = CommitLog(spark, f"{root}/_commits")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -83,19 +56,14 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
     def for_run(self, run: int) -> Warehouse:
-        return replace(self, run=run)
+        """A handle that labels the rows it writes with `run`, instead of the number of the commit it expects."""
+        handle = copy(self)
+        handle.run = run
+        return handle
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The warehouse after commit `version`, by default the latest."""
-        version = self._latest_version() if version is None else version
-        if not version:
-            return Snapshot(self, 0, {}, {})
-        record = json.loads(filesystem.read_text(self.spark, f"{self._commits}/{_commit_name(version)}"))
-        tables = {
-            name: TableState(**{**state, "parts": tuple(Part(**part) for part in state["parts"])})
-            for name, state in record["tables"].items()
-        }
-        return Snapshot(self, version, tables, record["workflows"])
+        return Snapshot(self, self.commits.latest() if version is None else self.commits.read(version))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -106,85 +74,64 @@ class Warehouse:
             try:
                 with Transaction(self.snapshot()) as transaction:
                     return job(transaction, *args, **options)
-            except CommitConflict:
+            except CommitConflict as conflict:
                 if attempt == _CONFLICT_ATTEMPTS:
                     raise
+                logger.info("running a job again, %s", conflict)
 
-    def publish(self, version: int, tables: dict[str, TableState], workflows: dict[str, str]) -> bool:
-        """Claim commit number `version`. False if another run was faster."""
-        record = {"tables": {name: asdict(state) for name, state in tables.items()}, "workflows": workflows}
-        return filesystem.publish_text(self.spark, self._commits, _commit_name(version), json.dumps(record, indent=1))
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so the last is found by bisection instead of listing them all."""
-
-        def is_free(version: int) -> bool:
-            return not filesystem.exists(self.spark, f"{self._commits}/{_commit_name(version)}")
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
-
-@dataclass(eq=False)
 class Snapshot:
     """All tables and workflow settings as of one commit. Later commits never change what it shows."""
 
-    warehouse: Warehouse
-    version: int
-    tables: dict[str, TableState]
-    workflows: dict[str, str]
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.warehouse.spark
+    def __init__(self, warehouse: Warehouse, commit: Commit):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.commit = commit
+        self.version = commit.version
+        self.tables = dict(commit.tables)
+        self.workflows = dict(commit.workflows)
 
     def state(self, table: Table) -> TableState:
         return self.tables.get(table.name) or TableState(table.definition)
 
-    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        """The rows of some folders as written, each with its `change`: superseded rows and deletions included."""
-        columns = {**table.columns, **BOOKKEEPING, "change": "string"}
-        folders = [f"{self.folder(table)}/{part.folder}" for part in parts]
-        if not folders:
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def changes(self, table: Table, after_revision: int = 0) -> DataFrame:
-        """Everything written to a table after one of its revisions. Older folders are not even listed."""
-        rows = self.read_parts(table, [part for part in self.state(table).parts if part.revision > after_revision])
-        return rows.where(F.col("revision") > after_revision) if after_revision else rows
+    def folder(self, table: Table) -> str:
+        return f"{self.warehouse.root}/{table.name.replace('.', '/')}"
 
     def read(
-        self, table: Table, narrow: RowFilter | None = None, after_revision: int = 0, at_revision: int | None = None
+        self, table: Table, narrow: RowFilter = keep_all, after_revision: int = 0, at_revision: int | None = None
     ) -> DataFrame:
         """The live rows of a table, or only those written `after_revision`, now or as of `at_revision`.
 
-        `narrow` drops unwanted rows at the scan, before anything is shuffled.
+        `narrow` drops unwanted rows at the scan, before anything is shuffled. It may look only at the id and the key,
+        which a row shares with its updates and its deletion.
         """
         in_force = "true" if at_revision is None else f"revision <= {at_revision}"
-        rows = self.changes(table, after_revision).where(in_force)
-        if narrow:
-            rows = narrow(rows)
+        rows = narrow(self.changes(table, after_revision).where(f"change != '{DELETE}' AND {in_force}"))
         parts = [part for part in self.state(table).parts if part.superseding and part.revision > after_revision]
-        if not parts:
-            return rows.drop("change")
-        later = self.read_parts(table, parts).where(f"change != '{INSERT}' AND {in_force}")
-        later = later.selectExpr("id AS _id", "revision AS _revision")
-        if sum(part.superseding for part in parts) <= MAX_BROADCAST_IDS:
-            later = F.broadcast(later)
-        current = rows.join(later, F.expr("id = _id AND revision < _revision"), "left_anti")
-        return current.where(f"change != '{DELETE}'").drop("change")
+        if parts:
+            later = self.read_parts(table, parts).where(f"change != '{INSERT}' AND {in_force}")
+            stamp = ("id AS _id", "revision AS _revision")
+            if sum(part.superseding for part in parts) <= MAX_BROADCAST_IDS:
+                later = F.broadcast(later.selectExpr(*stamp))
+            else:
+                later = narrow(later).selectExpr(*stamp)
+            rows = rows.join(later, F.expr("id = _id AND revision < _revision"), "left_anti")
+        return rows.selectExpr("* EXCEPT (change)")
 
-    def folder(self, table: Table) -> str:
-        return f"{self.warehouse.root}/{table.name.replace('.', '/')}"
+    def changes(self, table: Table, after_revision: int = 0) -> DataFrame:
+        """Everything written to a table after one of its revisions. Older folders are not even listed."""
+        rows = self.read_parts(table, [part for part in self.state(table).parts if part.revision > after_revision])
+        return rows.where(f"revision > {after_revision}") if after_revision else rows
+
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some folders as written, each with its `change`: superseded rows and deletions included."""
+        columns = {**table.columns, **BOOKKEEPING, "change": "string"}
+        folders = [f"{self.folder(table)}/{part.folder}" for part in parts]
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class Transaction(Snapshot):
@@ -194,7 +141,7 @@ class Transaction(Snapshot):
     """
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.warehouse, base.version, dict(base.tables), dict(base.workflows))
+        super().__init__(base.warehouse, base.commit)
         self.base = base
         self.run = base.warehouse.run or base.version + 1
         self._written: list[OwnFolder] = []
@@ -238,11 +185,23 @@ class Transaction(Snapshot):
         return written
 
     def add_part(self, table: Table, rows: DataFrame) -> int:
-        """Write rows that already have every stored column as a new folder of the table."""
+        """Write rows that already have every stored column as a new folder of the table.
+
+        Required columns and ranges are checked while the rows are written; one bad row fails the transaction.
+        """
         state = self.state(table)
         folder = OwnFolder(self.spark, self.folder(table), f"r{state.revision}")
         self._written.append(folder)
-        seen = write_observed(rows, folder.path, last_id=F.max("id"), superseding=F.count_if(F.col("change") != INSERT))
+        breaches = " ".join(f"WHEN {breach} THEN '{rule}'" for rule, breach in table.row_rules.items())
+        seen = write_observed(
+            rows,
+            folder.path,
+            last_id=F.expr("max(id)"),
+            superseding=F.expr(f"count_if(change != '{INSERT}')"),
+            broken_rule=F.expr(f"min(CASE WHEN change = '{DELETE}' THEN string(NULL) {breaches} END)"),
+        )
+        if seen["broken_rule"]:
+            raise ConstraintViolation(f"{table.name}: a row breaks {seen['broken_rule']}")
         if not seen["rows"]:
             folder.remove()
             return 0
@@ -263,7 +222,7 @@ class Transaction(Snapshot):
         unpublished = self._written if error_type else []
         try:
             if not error_type:
-                self._commit()
+                self._publish()
         except CommitConflict:
             unpublished = self._written
             raise
@@ -271,23 +230,23 @@ class Transaction(Snapshot):
             for folder in [*self._scratch, *unpublished]:
                 folder.remove()
 
-    def _commit(self) -> None:
-        tables, workflows = _changed(self.base.tables, self.tables), _changed(self.base.workflows, self.workflows)
+    def _publish(self) -> None:
+        """Commit on top of whatever others committed meanwhile, unless they changed the same tables or cursors."""
+        base = head = self.commit
+        tables, workflows = _changed(base.tables, self.tables), _changed(base.workflows, self.workflows)
         if not tables and not workflows:
             return
-        head = self.base
-        while not self.warehouse.publish(head.version + 1, head.tables | tables, head.workflows | workflows):
-            head = self.warehouse.snapshot(max(head.version + 1, self.warehouse.snapshot().version))
-            contested = (tables.keys() & _changed(self.base.tables, head.tables)) | (
-                workflows.keys() & _changed(self.base.workflows, head.workflows)
-            )
+        commits = self.warehouse.commits
+        while not commits.publish(Commit(head.version + 1, head.tables | tables, head.workflows | workflows)):
+            refused, head = head.version + 1, commits.latest()
+            if head.version < refused:
+                raise OSError(f"commit {refused} could not be written to {self.warehouse.root}")
+            contested = tables.keys() & _changed(base.tables, head.tables)
+            contested |= workflows.keys() & _changed(base.workflows, head.workflows)
             if contested:
-                raise CommitConflict(f"changed by another run: {sorted(contested)}")
+                raise CommitConflict(f"another run changed {sorted(contested)}")
+        logger.debug("commit %d changed the tables %s and the cursors %s", head.version + 1, list(tables), workflows)
 
 
 def _changed(before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
     return {name: value for name, value in after.items() if before.get(name) != value}
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 BOOKKEEPING = {"id": "bigint", "first_run": "int", "last_run": "int", "revision": "bigint"}
 
 
+class ConstraintViolation(ValueError):
+    """Rows break a constraint that their table declares."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """Columns with their SQL types, and the constraints that `tiffin.warehouse.constraints` verifies.
+    """Columns with their SQL types, and their constraints.
 
-    Every column is required unless it is `optional`. `checks` are SQL conditions that each row has to meet.
-    `foreign_keys` maps a column to the table and column in which its values must occur.
+    Every column is required unless it is `optional`, and `checks` are SQL conditions that each row has to meet. Both
+    are enforced on every write. `foreign_keys` maps a column to the table and column in which its values must occur;
+    they and the `key` are kept by the loads and audited by `tiffin.warehouse.constraints`.
     """
 
     name: str
@@ -33,6 +38,12 @@ class Table:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def row_rules(self) -> dict[str, str]:
+        """The rules that can be judged row by row, each with the SQL condition under which a row breaks it."""
+        required = {f"NOT NULL ({name})": f"`{name}` IS NULL" for name in self.columns if name not in self.optional}
+        return required | {f"CHECK ({condition})": f"NOT ({condition})" for condition in self.checks}
+
     def conform(self, rows: DataFrame, *also: str) -> DataFrame:
         """Cast `rows` to the declared columns, keeping `also`. A default fills an absent column, never a null."""
         sources = {

@@ -1,14 +1,15 @@
 """Keep a table of totals equal to a full recomputation while reading only what changed."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.lookup import lookup
 from tiffin.operators.unions import union_all
-from tiffin.warehouse.cursors import Cursor
+from tiffin.warehouse.cursors import saved_settings
 from tiffin.warehouse.policies import add_to_totals, synchronize
-from tiffin.warehouse.store import Snapshot, Transaction
+from tiffin.warehouse.probes import only_keys
+from tiffin.warehouse.store import Transaction
 from tiffin.warehouse.table import Table
 
 TableReader = Callable[[Table], DataFrame]
@@ -21,6 +22,7 @@ def refresh_totals(
     totals: Callable[[TableReader], DataFrame],
     derive: Callable[[DataFrame], DataFrame],
     count: str = "orders_count",
+    fingerprint: str = "",
 ) -> int:
     """Make `mart` equal `derive(totals(read))`, where `totals` gives the mart's key and its additive columns.
 
@@ -28,36 +30,36 @@ def refresh_totals(
     What a changed unit contributed at the last refresh is taken back and what it contributes now is added, so the work
     follows the number of changes rather than the size of the groups they fall in.
 
-    Everything is recomputed on the first refresh, after another job wrote the mart, and after an input was rewritten.
+    Everything is recomputed on the first refresh, after another job wrote the mart, after an input was rewritten, and
+    when the `fingerprint` changes, which stands for any other data that `totals` and `derive` depend on.
     """
-    cursors = {table: Cursor(mart.name, table.name, 0) for table in inputs}
-    own_cursor = Cursor(mart.name, "revision from " + " and ".join(table.name for table in inputs), 0)
-    seen = {table: cursor.read(tx) for table, cursor in cursors.items()}
-    changed = [table for table in inputs if tx.state(table).revision > seen[table]]
-    untouched = own_cursor.read(tx) == tx.state(mart).revision
-    if untouched and not changed:
-        return 0
 
-    if untouched and any(seen.values()) and all(tx.state(table).rewritten_at <= seen[table] for table in inputs):
-        touched = (tx.changes(table, seen[table]).select(inputs[table]).toDF("unit") for table in changed)
-        units = tx.materialize(union_all(touched).distinct()).rows
-        before, now = (_reader(tx, inputs, units, revisions) for revisions in (seen, {}))
-        written = add_to_totals(tx, mart, totals(before), totals(now), count, derive)
+    def basis() -> dict:
+        revisions = {table.name: tx.state(table).revision for table in (mart, *inputs)}
+        return revisions | {"fingerprint": fingerprint}
+
+    last, now = saved_settings(tx, mart.name), basis()
+    if last == now:
+        return 0
+    comparable = last.keys() == now.keys() and all(last[name] == now[name] for name in (mart.name, "fingerprint"))
+    seen = {table: last.get(table.name, 0) for table in inputs}
+    if comparable and any(seen.values()) and all(tx.state(table).rewritten_at <= seen[table] for table in inputs):
+        read_before, read_now = _changed_units(tx, inputs, seen)
+        written = add_to_totals(tx, mart, totals(read_before), totals(read_now), count, derive)
     else:
         written = synchronize(tx, mart, derive(totals(tx.read)))
-
-    for table, cursor in {**cursors, mart: own_cursor}.items():
-        cursor.save(tx, tx.state(table).revision)
+    tx.save_settings(mart.name, json.dumps(basis()))
     return written
 
 
-def _reader(
-    snapshot: Snapshot, inputs: Mapping[Table, str], units: DataFrame, revisions: Mapping[Table, int]
-) -> TableReader:
-    def read(table: Table) -> DataFrame:
-        column = inputs[table]
-        return snapshot.read(
-            table, lambda rows: lookup(rows, units.toDF(column), column, "left_semi"), at_revision=revisions.get(table)
-        )
-
-    return read
+def _changed_units(
+    tx: Transaction, inputs: Mapping[Table, str], seen: Mapping[Table, int]
+) -> tuple[TableReader, TableReader]:
+    """Readers of the units that changed after the revisions `seen`: as they were then, and as they are now."""
+    touched = (tx.changes(table, seen[table]).select(column).toDF("unit") for table, column in inputs.items())
+    units = tx.materialize(union_all(touched).distinct()).rows
+    narrow = {table: only_keys(tx, table, units.toDF(column)) for table, column in inputs.items()}
+    return (
+        lambda table: tx.read(table, narrow[table], at_revision=seen[table]),
+        lambda table: tx.read(table, narrow[table]),
+    )

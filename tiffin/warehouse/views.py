@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.lookup import lookup
 from tiffin.operators.unions import labelled_union
+from tiffin.session import local_rows
 from tiffin.warehouse import catalog
+from tiffin.warehouse.cursors import state_table
 from tiffin.warehouse.store import Snapshot
 from tiffin.warehouse.table import Table
 
@@ -20,6 +22,12 @@ def follow(snapshot: Snapshot, rows: DataFrame, id_column: str, dimension: Table
     return lookup(rows, snapshot.read(dimension).selectExpr(f"id AS {id_column}", *columns), id_column)
 
 
+def products(snapshot: Snapshot) -> DataFrame:
+    """The product dimension with `restaurant_key`."""
+    rows = snapshot.read(catalog.DM_PRODUCTS)
+    return follow(snapshot, rows, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")
+
+
 def orders(snapshot: Snapshot) -> DataFrame:
     """The order dimension with `restaurant_key`, `user_key` and `order_ts`."""
     rows = snapshot.read(catalog.DM_ORDERS)
@@ -47,16 +55,26 @@ def deliveries(snapshot: Snapshot, after_revision: int = 0) -> DataFrame:
     return follow(snapshot, rows, "courier_id", catalog.DM_COURIERS, "courier_key", "courier_name")
 
 
+def register(snapshot: Snapshot) -> list[str]:
+    """Offer the snapshot's tables to Spark SQL, `dds.dm_orders` as the temporary view `dds_dm_orders` and so on."""
+    tables = {name: snapshot.read(table) for name, table in catalog.TABLES.items() if name in snapshot.tables}
+    tables[catalog.WORKFLOW_STATE.name] = state_table(snapshot)
+    named = {name.replace(".", "_"): rows for name, rows in tables.items()}
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(name)
+    return list(named)
+
+
 def table_summary(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """Each table's number of rows and, for a mart, the sum of the payouts in it."""
 
     def figures(table: Table) -> DataFrame:
         return snapshot.read(table).selectExpr("1 AS one", f"CAST({_PAYOUTS.get(table, 'NULL')} AS {MONEY}) AS payout")
 
-    zeros = ", ".join(f"('{table.name}', 0, {0 if table in _PAYOUTS else 'NULL'})" for table in tables)
+    zeros = [{"table_name": table.name, "one": 0, "payout": 0 if table in _PAYOUTS else None} for table in tables]
     rows = labelled_union("table_name", {table.name: figures(table) for table in tables})
     return (
-        rows.union(snapshot.spark.sql(f"VALUES {zeros}"))
+        rows.union(local_rows(snapshot.spark, zeros, "table_name string, one int, payout int"))
         .groupBy("table_name")
         .agg(F.sum("one").alias("row_count"), F.sum("payout").cast(MONEY).alias("payout_sum"))
     )

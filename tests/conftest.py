@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import write_sources
+from tests.support import start_session, write_sources
 from tests.tangled import tangled_tables
 from tiffin.operators.timeline import HOT_KEY_ROWS_SETTING
-from tiffin.session import build_session, configure
+from tiffin.session import configure
 from tiffin.sources.landed import Sources
 from tiffin.warehouse.probes import LARGE_TABLE_ROWS_SETTING
 from tiffin.warehouse.store import Warehouse
@@ -14,18 +14,7 @@ from tiffin.warehouse.store import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """Its time zone has daylight saving, so anything that passes a zone-free time through the zone shows up."""
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")

@@ -9,16 +9,37 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.plans.statements import with_terms
-from tiffin.sources.landed import SCHEMAS
+from tiffin.session import build_session
+from tiffin.sources.landed import LANDING_DAY, SCHEMAS
 
 NOON = datetime(2024, 2, 10, 12)
 
 
+def start_session() -> SparkSession:
+    """Its time zone has daylight saving, so anything that passes a zone-free time through the zone shows up.
+
+    A failed task gets a second attempt, as on a cluster. The JVM is set up for many tiny jobs, not for long ones.
+    """
+    session = build_session(
+        {
+            "spark.master": "local[*, 2]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -34,6 +55,15 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land_by_day(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add rows to a landed table that is partitioned by landing day, as one file for each day."""
+    for day in sorted({row["landed_ts"].date() for row in rows}):
+        partition = folder / f"{name}.parquet" / f"{LANDING_DAY}={day}"
+        partition.mkdir(parents=True)
+        of_the_day = [row for row in rows if row["landed_ts"].date() == day]
+        pq.write_table(arrow_table(of_the_day, SCHEMAS[name]), partition / "rows.parquet")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, result.selectExpr(*columns or "*").collect())
@@ -74,6 +104,11 @@ def user(seq, key="u1", name="Kim", login="kim", **fields) -> dict:
     return _document(seq, key) | {"name": name, "login": login} | fields
 
 
+def rank(rank_id, percent=2, threshold=0) -> dict:
+    terms = {"bonus_percent": Decimal(percent), "min_payment_threshold": Decimal(threshold)}
+    return {"id": rank_id, "name": f"rank {rank_id}"} | terms
+
+
 def line(product="p1", cost=100, paid=0, granted=0, **keys) -> dict:
     amounts = {"price": cost, "quantity": 1, "product_cost": cost, "bonus_payment": paid, "bonus_grant": granted}
     return {"product_id": product, "product_name": f"dish {product}"} | amounts | keys

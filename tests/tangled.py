@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.support import courier, delivery, line, order, payment, restaurant, user
+from tests.support import courier, delivery, line, order, payment, rank, restaurant, user
 
 TIMES = [
     datetime(2023, 12, 1),
@@ -110,10 +110,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         + [user(seq, pick(USERS), mostly(pick(NAMES)), mostly(pick(NAMES)), **stamps()) for seq in range(2, 45)],
         "bonus_outbox": events + random.choices(events, k=25),
         "bonus_users": [{"id": account, "order_user_id": mostly(pick(USERS[:5]), rate=0.2)} for account in range(9)],
-        "bonus_ranks": [
-            {"id": rank, "name": f"rank {rank}", "bonus_percent": Decimal(share), "min_payment_threshold": Decimal(floor)}
-            for rank, (share, floor) in enumerate([(1, 0), (2, 1000), (3, 1000), (-4, 4000)])
-        ],
+        "bonus_ranks": [rank(0, 1, 0), rank(1, 2, 1000), rank(2, 3, 1000), rank(3, -4, 4000)],
         "courier_feed": [
             spoil(courier(seq, pick(COURIERS), mostly(pick(NAMES), rate=0.12), landed_ts=pick(LANDINGS)), "payload")
             for seq in range(35)

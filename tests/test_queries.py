@@ -19,7 +19,7 @@ def outcomes(request):
         return query(spark, source_dir).toArrow(), run_sql(source_dir, statements.body(query))
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["dataset"]): pool.submit(
                 run, QUERIES[case["name"]], *map(request.getfixturevalue, (DATASETS[case["dataset"]], case["dataset"]))
@@ -36,7 +36,7 @@ def test_query_equals_its_statement(outcomes, name, dataset):
     if not statements.is_complete(QUERIES[name]):
         check_surrogate_ids(name, actual.to_pylist())
         actual = actual.drop_columns("id")
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) - bag(expected) == bag(expected) - bag(actual) == {}
 
 

@@ -1,71 +1,64 @@
-"""The command line: `python -m tiffin <command> ...`."""
+"""The command line: `python -m tiffin <command> ...`. A command prints its outcome as JSON and logs to stderr."""
 
-import argparse
+import inspect
 import json
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.entities.current import Current, Landed
+from tiffin.entities.current import Landed
 from tiffin.jobs import courier_fact, pulls
-from tiffin.jobs.runner import GROUPS, JOB_NAMES, Run, create_tables, run_jobs
-from tiffin.plans import all_queries
+from tiffin.jobs.registry import GROUPS, JOBS, Run
+from tiffin.jobs.runner import create_tables, run_jobs
+from tiffin.plans import Query, all_queries
 from tiffin.session import build_session
 from tiffin.sources.landed import Sources
 from tiffin.sources.live import Connector, PagedService, http_transport, jdbc
-from tiffin.streaming import loads, marts, monitoring
-from tiffin.streaming.runner import Stream
-from tiffin.warehouse import catalog, constraints, views
-from tiffin.warehouse.compaction import compact
+from tiffin.streaming.registry import STREAMS
+from tiffin.warehouse import catalog, compaction, constraints, views
 from tiffin.warehouse.cursors import import_state
 from tiffin.warehouse.store import Warehouse
 
-_STREAMS: dict[str, Callable[[Current], Stream]] = {
-    "outbox_staging": lambda _: loads.outbox_staging(),
-    "latest_orders": lambda _: loads.latest_orders(),
-    "user_dimension": lambda _: loads.user_dimension(),
-    "delivery_dimension": lambda _: loads.delivery_dimension(),
-    "product_sales": lambda _: loads.product_sales(),
-    "settlement_mart": marts.settlement_mart,
-    "ledger_mart": marts.ledger_mart,
-    "ingest_monitor": lambda _: monitoring.ingest_monitor(),
-    "payment_delivery_match": lambda _: monitoring.payment_delivery_match(),
-}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    outcome = args.command(spark or build_session(), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tiffin").setLevel(logging.DEBUG if args.verbose else logging.INFO)
+    outcome = args.command(args)
     if outcome is not None:
         print(json.dumps(outcome, indent=2, default=str))
 
 
-def _init(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+def init(args: Namespace) -> list[str]:
     """Create the missing tables, and optionally adopt the cursors of an earlier installation."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(args)
     if args.state_from:
-        warehouse.transact(import_state, Sources(spark, args.state_from).table("workflow_state"))
+        warehouse.transact(import_state, Sources(warehouse.spark, args.state_from).table("workflow_state"))
     return warehouse.transact(create_tables)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+def run(args: Namespace) -> dict[str, int]:
     """Run jobs in dependency order; by default everything from the landed tables to both marts."""
-    warehouse = Warehouse(spark, args.warehouse, strict=args.strict)
-    run = Run(Sources(spark, args.sources, args.as_of), args.job_date, args.source_cursors)
-    counts = run_jobs(warehouse, run, args.jobs)
+    warehouse = Warehouse(_spark(), args.warehouse, strict=args.strict)
+    counts = run_jobs(warehouse, Run(_sources(args).as_of(args.as_of), args.job_date, args.source_cursors), args.jobs)
     if args.validate:
-        constraints.validate(warehouse.snapshot(), catalog.LAYERS)
+        validate(args)
     return counts
 
 
-def _pull(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+def pull(args: Namespace) -> dict[str, int]:
     """Stage what is new in the live systems that a JSON file describes."""
     systems = json.loads(Path(args.systems).read_text())
     service = systems.get("courier_service")
     return pulls.pull_all(
-        Warehouse(spark, args.warehouse),
+        _warehouse(args),
         datetime.now(UTC).replace(tzinfo=None),
         database=jdbc(**systems["bonus_database"]) if "bonus_database" in systems else None,
         store=Connector(**systems["document_store"]) if "document_store" in systems else None,
@@ -76,52 +69,104 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     )
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+def backfill(args: Namespace) -> int:
     """Rebuild the courier fact for a range of job dates, resuming an interrupted backfill of the same range."""
-    warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
-    return courier_fact.backfill(warehouse, sources.spread("delivery_feed"), Landed(sources), args.first, args.last)
+    sources = _sources(args)
+    responses = sources.spread("delivery_feed")
+    return courier_fact.backfill(_warehouse(args), responses, Landed(sources), args.first, args.last)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(args: Namespace) -> None:
     """Run a stream over the files of the landed tables, until they are exhausted or for good."""
-    sources = Sources(spark, args.sources)
-    stream = _STREAMS[args.name](Landed(sources))
-    inputs = {name: sources.watch(name, args.files_per_batch) for name in stream.sources}
-    stream.start(Warehouse(spark, args.warehouse), inputs, args.every).awaitTermination()
+    sources = _sources(args)
+    chosen = STREAMS[args.name](Landed(sources))
+    inputs = {name: sources.watch(name, args.files_per_batch) for name in chosen.sources}
+    chosen.start(_warehouse(args), inputs, args.every).awaitTermination()
 
 
-def _status(spark: SparkSession, args: argparse.Namespace) -> dict:
+def status(args: Namespace) -> dict:
     """Show the latest commit, each table's number of rows and each workflow's cursors."""
-    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    snapshot = _warehouse(args).snapshot()
     tables = [table for name, table in catalog.TABLES.items() if name in snapshot.tables]
     summary = views.table_summary(snapshot, tables).collect() if tables else []
     rows = {row.table_name: row.row_count for row in sorted(summary)}
     return {"commit": snapshot.version, "rows": rows, "workflows": snapshot.workflows}
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+def validate(args: Namespace) -> None:
+    """Audit the staging, detail and mart tables against all declared constraints, and fail if any is broken."""
+    constraints.validate(_warehouse(args).snapshot(), catalog.LAYERS)
+
+
+def compact(args: Namespace) -> dict[str, int]:
     """Merge the folders of tables that have gathered many, or many superseded rows."""
-    warehouse = Warehouse(spark, args.warehouse)
-    rewritten = {name: warehouse.transact(compact, table) for name, table in catalog.TABLES.items()}
+    warehouse = _warehouse(args)
+    rewritten = {name: warehouse.transact(compaction.compact, table) for name, table in catalog.TABLES.items()}
     return {name: rows for name, rows in rewritten.items() if rows}
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[args.name](spark, args.sources)
-    if args.output:
-        result.write.parquet(args.output)
+def sql(args: Namespace) -> None:
+    """Run Spark SQL over the warehouse, in which the table dds.dm_orders is called dds_dm_orders and so on."""
+    snapshot = _warehouse(args).snapshot(args.at_commit)
+    views.register(snapshot)
+    _deliver(snapshot.spark.sql(args.statement), args.output)
+
+
+def query(args: Namespace) -> None:
+    """Run a ready-made query over the landed tables."""
+    chosen = all_queries()[args.name]
+    options = _query_options(chosen, args.set)
+    _deliver(chosen(_spark(), args.sources, **options), args.output)
+
+
+def describe(args: Namespace) -> dict:
+    """List the jobs, their groups and the ready-made queries, each with what it is for."""
+    return {
+        "jobs": {name: job.purpose for name, job in JOBS.items()},
+        "groups": {name: " ".join(jobs) for name, jobs in GROUPS.items()},
+        "queries": {name: " ".join(inspect.getdoc(function).split()) for name, function in all_queries().items()},
+    }
+
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(_spark(), args.warehouse)
+
+
+def _sources(args: Namespace) -> Sources:
+    return Sources(_spark(), args.sources)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tiffin", description="A layered food-delivery warehouse on Spark.")
+def _query_options(chosen: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read `name=value` texts as the query's optional arguments, by their annotations."""
+    accepted = dict(list(inspect.signature(chosen).parameters.items())[2:])
+    options = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in accepted:
+            raise SystemExit(f"{chosen.__name__} has no argument {name}; it has {', '.join(accepted) or 'none'}")
+        annotation = accepted[name].annotation
+        options[name] = _PARSERS[(get_args(annotation) or [annotation])[0]](text)
+    return options
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tiffin", description="A layered food-delivery warehouse on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="also log every commit")
     commands = parser.add_subparsers(required=True, metavar="command")
     folders = {"sources": "folder of the landed tables", "warehouse": "folder of the warehouse"}
 
     def command(function: Callable, *needs: str) -> Callable:
-        added = commands.add_parser(function.__name__[1:], help=function.__doc__, description=function.__doc__)
+        added = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
         for folder in needs:
             added.add_argument(f"--{folder}", required=True, help=folders[folder])
@@ -129,39 +174,48 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "DATE"}
     moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
-    jobs = [*GROUPS, *JOB_NAMES]
+    output = {"metavar": "FOLDER", "help": "write all rows as Parquet to this new folder instead of showing the first"}
+    jobs = [*GROUPS, *JOBS]
 
-    option = command(_init, "warehouse")
+    option = command(init, "warehouse")
     option("--state-from", metavar="FOLDER", help="folder that holds workflow_state.parquet")
 
-    option = command(_run, "sources", "warehouse")
+    option = command(run, "sources", "warehouse")
     option("--jobs", nargs="+", default=list(GROUPS), choices=jobs, metavar="JOB", help="any of: " + ", ".join(jobs))
     option("--as-of", **day, help="read only what landed before this day")
     option("--job-date", **day, help="replace only this date's window of the courier fact")
     option("--source-cursors", action="store_true", help="follow source ids and update times, missing late rows")
     option("--strict", action="store_true", help="fail a load on its first faulty row instead of quarantining it")
-    option("--validate", action="store_true", help="verify all declared constraints afterwards")
+    option("--validate", action="store_true", help="audit all declared constraints afterwards")
 
-    option = command(_pull, "warehouse")
+    option = command(pull, "warehouse")
     option("--systems", required=True, metavar="FILE", help="JSON file with the connection settings")
     option("--page-size", type=int, default=50, help="entries per request to the courier service")
     option("--restaurant", help="pull only this restaurant's deliveries")
     option("--delivered-from", **moment, help="pull only deliveries made at or after this time")
     option("--delivered-before", **moment, help="pull only deliveries made before this time")
 
-    option = command(_backfill, "sources", "warehouse")
+    option = command(backfill, "sources", "warehouse")
     option("--first", required=True, **day, help="first job date")
     option("--last", required=True, **day, help="last job date")
 
-    option = command(_stream, "sources", "warehouse")
-    option("name", choices=_STREAMS)
+    option = command(stream, "sources", "warehouse")
+    option("name", choices=STREAMS)
     option("--every", metavar="INTERVAL", help='keep running and look for files this often, such as "1 minute"')
     option("--files-per-batch", type=int, help="the most files of each source in one micro-batch")
 
-    command(_status, "warehouse")
-    command(_compact, "warehouse")
+    for maintenance in (status, validate, compact):
+        command(maintenance, "warehouse")
+
+    option = command(sql, "warehouse")
+    option("statement")
+    option("--at-commit", type=int, metavar="NUMBER", help="read the warehouse as it was after this commit")
+    option("--output", **output)
+
+    option = command(query, "sources")
+    option("name", choices=all_queries(), metavar="NAME", help="one of the queries that `describe` lists")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument, such as cutoff=2024-02-01")
+    option("--output", **output)
 
-    option = command(_query, "sources")
-    option("name", choices=all_queries(), metavar="NAME", help="one of: " + ", ".join(sorted(all_queries())))
-    option("--output", metavar="FOLDER", help="a folder that does not exist yet")
+    command(describe)
     return parser

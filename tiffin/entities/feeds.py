@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.json_values import PRECISE_TIME, TEXT, Field, decimal, integer
+from tiffin.functions.json_fields import PRECISE_TIME, TEXT, Field, decimal, integer
 from tiffin.functions.payouts import COURIER_MONEY
 from tiffin.operators.json_objects import JsonColumn
 from tiffin.warehouse import catalog

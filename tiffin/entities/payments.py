@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.entities.faults import sound
-from tiffin.functions.json_values import TEXT, TIME, Field, decimal, integer
+from tiffin.functions.json_fields import TEXT, TIME, Field, decimal, integer
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.dedup import keep_last
 from tiffin.operators.json_objects import JsonColumn

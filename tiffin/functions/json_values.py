@@ -9,61 +9,27 @@ Building expressions of this size from `Column` calls takes seconds, so they are
 reason, the argument `text` is a SQL expression, usually a column name.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import FRACTION_PATTERN, TIME_PATTERN
+from tiffin.functions.json_fields import NUMBER_PATTERN, Field, Fields, integer
+
+# Turns the SQL for one field's value into other SQL, such as a conversion or a condition.
+_PerValue = Callable[[str, Field], str]
 
-# Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the head of an
-# array whose second element has to carry this key.
+# Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the head of a
+# pair, an array whose second element has to carry this key.
 _END_MARK = "end_of_the_parsed_text"
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
+# Steps over strings and punctuation up to the next number that is a value, and captures both.
+_UP_TO_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({NUMBER_PATTERN})(?!\s*:)'
 # How a string begins that `from_json` may have made from an array, an object or a number that it respelled.
 _MAYBE_NO_STRING = r'\A(?:[\[{"]|-?\d++\.|0\z)'
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-@dataclass(frozen=True)
-class Field:
-    """A scalar whose text matches `pattern` and fits `sql_type`, or else an array of objects with the fields `lines`.
-
-    An absent or null value is a fault unless the field is `optional`, in which case it means 0.
-    """
-
-    sql_type: str = "string"
-    pattern: str | None = None
-    lines: Mapping[str, Field] | None = None
-    optional: bool = False
-    non_negative: bool = False
-
-
-Fields = Mapping[str, Field]
-
-TEXT = Field()
-TIME = Field("timestamp_ntz", TIME_PATTERN)
-PRECISE_TIME = Field("timestamp_ntz", TIME_PATTERN + FRACTION_PATTERN)
-
-
-def integer(sql_type: str, **rules: bool) -> Field:
-    """Digits with an optional minus; `4.0` is not an integer."""
-    return Field(sql_type, r"-?\d+", **rules)
-
-
-def decimal(sql_type: str, **rules: bool) -> Field:
-    """A JSON number, rounded half away from zero to the scale of `sql_type`.
-
-    An exponent of five digits or more is refused, because rounding such a number can keep a task busy for hours.
-    """
-    return Field(sql_type, r"(?!.*[eE][+-]?0*[1-9]\d{4})" + _NUMBER, **rules)
-
-
 def read_json(text: str, fields: Fields) -> Column:
     """A struct that describes `text`.
 
@@ -75,63 +41,44 @@ def read_json(text: str, fields: Fields) -> Column:
 
 
 def read_plain_json(text: str, fields: Fields) -> Column:
-    """`read_json` for a faultless text whose values all plainly have their natural JSON type; null for any other."""
-
-    def parsed_as(field: Field) -> str:
-        return "variant" if field.sql_type.startswith("decimal") else field.sql_type.replace("timestamp_ntz", "string")
-
-    def read(raw: str, field: Field) -> str:
-        if parsed_as(field) == "variant":
-            value = f"IF(schema_of_variant({raw}) = 'DOUBLE', NULL, try_cast(to_json({raw}) AS {field.sql_type}))"
-        elif parsed_as(field) == "string":
-            value = _convert(raw, field) if field.pattern else f"IF({raw} RLIKE r'{_MAYBE_NO_STRING}', NULL, {raw})"
-        else:
-            value = raw
-        return f"IF({raw} IS NULL, CAST(0 AS {field.sql_type}), {value})" if field.optional else value
-
-    def is_flawed(value: str, field: Field) -> str:
-        return f"coalesce({value} < 0, true)" if field.non_negative else f"{value} IS NULL"
-
-    wrapped = f"""concat('{{"pair":', {_followed_by_mark(text)}, '}}')"""
-    schema = f"pair array<{_object_type({**fields, _END_MARK: integer('int')}, parsed_as)}>, misfit string"
-    parsed = f"array(from_json({wrapped}, '{schema}', {_OPTIONS}))"
+    """`read_json` for a faultless text whose values all plainly have their natural JSON type; null for any other.
+
+    The text travels as an array of at most one element, which each step either converts or filters away.
+    """
+    wrapped = f"""concat('{{"pair":', {_as_pair(text)}, '}}')"""
+    element_type = _object_type({**fields, _END_MARK: integer("int")}, _plain_type)
+    parsed = f"array(from_json({wrapped}, 'pair array<{element_type}>, misfit string', {_OPTIONS}))"
     fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND get(parsed.pair, 1).{_END_MARK} = 0)"
-    typed = f"transform({fitting}, parsed -> {_result(_read_object('parsed.pair[0]', fields, read), 'NULL', 'array()')})"
-    return F.expr(f"get(filter({typed}, typed -> NOT ({_anywhere('typed.value', fields, is_flawed)})), 0)")
+    result = _result(_each_value("parsed.pair[0]", fields, _plain_value), fault="NULL", absent_keys="array()")
+    typed = f"transform({fitting}, parsed -> {result})"
+    flawless = f"filter({typed}, typed -> NOT ({_any_value('typed.value', fields, _is_flawed)}))"
+    return F.expr(f"get({flawless}, 0)")
 
 
 def inspect_json(text: str, fields: Fields) -> Column:
     """`read_json` for any text. Numbers are put in quotes before parsing, which preserves them as written."""
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+    raw = _head_of_pair(_object_type(fields, lambda field: "string" if field.pattern else "variant"))
+    value = _let("raw", raw, f"IF(raw IS NULL, NULL, {_each_value('raw', fields, _inspected_value)})")
 
-    def read(raw: str, field: Field) -> str:
-        if not field.pattern:
-            return f"IF(schema_of_variant({raw}) IN ('STRING', 'BOOLEAN'), string({raw}), NULL)"
-        return _convert(f"coalesce({raw}, '0')" if field.optional else raw, field)
-
-    def absent_keys(variant: str, path: str, of: Fields) -> str:
-        required = ", ".join(f"'{key}'" for key, field in of.items() if not field.optional)
-        return f"filter(array({required}), key -> try_variant_get({variant}, '{path}.' || key, 'string') IS NULL)"
-
-    absent = absent_keys("pair", "$[0]", fields)
-    missing = [f"size({absent}) > 0"]
+    absent_keys = _absent_keys("pair", "$[0]", fields)
+    incomplete = [f"size({absent_keys}) > 0"]
     for key, field in fields.items():
         if field.lines:
             lines = f"try_variant_get(pair, '$[0].{key}', 'array<variant>')"
-            missing.append(f"exists({lines}, line -> size({absent_keys('line', '$', field.lines)}) > 0)")
-    unreadable = _anywhere("value", fields, lambda value, _: f"{value} IS NULL")
-    negative = _anywhere("value", fields, lambda value, field: f"{value} < 0" if field.non_negative else "")
-    fault = f"""CASE WHEN value IS NULL THEN 'bad_json' WHEN {" OR ".join(missing)} THEN 'missing_field'
-                     WHEN {unreadable} THEN 'bad_value' WHEN {negative} THEN 'out_of_range' END"""
-
-    raw = _head(_object_type(fields, lambda field: "string" if field.pattern else "variant"))
-    value = _let("raw", raw, f"IF(raw IS NULL, NULL, {_read_object('raw', fields, read)})")
-    quoted = f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
-    return F.expr(_let("pair", _parse(quoted), _let("value", value, _result("value", fault, absent))))
+            incomplete.append(f"exists({lines}, line -> size({_absent_keys('line', '$', field.lines)}) > 0)")
+    fault = f"""CASE
+        WHEN value IS NULL THEN 'bad_json'
+        WHEN {" OR ".join(incomplete)} THEN 'missing_field'
+        WHEN {_any_value("value", fields, _is_null)} THEN 'bad_value'
+        WHEN {_any_value("value", fields, _is_negative)} THEN 'out_of_range'
+    END"""
+    return F.expr(_let("pair", _parse_pair(quoted), _let("value", value, _result("value", fault, absent_keys))))
 
 
 def json_entries(text: str) -> Column:
     """The top-level keys of `text` with their values as variants; null unless it is exactly one JSON object."""
-    return F.expr(_let("pair", _parse(text), _head("map<string, variant>")))
+    return F.expr(_let("pair", _parse_pair(text), _head_of_pair("map<string, variant>")))
 
 
 def json_type(variant_schema: Column) -> Column:
@@ -145,16 +92,63 @@ def json_type(variant_schema: Column) -> Column:
     )
 
 
-def _followed_by_mark(text: str) -> str:
+def _plain_type(field: Field) -> str:
+    """What `from_json` reads a field as. A variant keeps all digits of a decimal and shows whether it was quoted."""
+    if field.is_decimal:
+        return "variant"
+    return field.sql_type if field.is_integer else "string"
+
+
+def _plain_value(raw: str, field: Field) -> str:
+    """The typed value of what `from_json` read, or null if there is any doubt about it."""
+    if field.is_decimal:
+        value = f"IF(schema_of_variant({raw}) = 'DOUBLE', NULL, try_cast(to_json({raw}) AS {field.sql_type}))"
+    elif field.is_integer:
+        value = raw
+    elif field.pattern:
+        value = _convert(raw, field)
+    else:
+        value = f"IF({raw} RLIKE r'{_MAYBE_NO_STRING}', NULL, {raw})"
+    return f"IF({raw} IS NULL, CAST(0 AS {field.sql_type}), {value})" if field.optional else value
+
+
+def _inspected_value(raw: str, field: Field) -> str:
+    if field.pattern:
+        return _convert(f"coalesce({raw}, '0')" if field.optional else raw, field)
+    return f"IF(schema_of_variant({raw}) IN ('STRING', 'BOOLEAN'), string({raw}), NULL)"
+
+
+def _convert(text: str, field: Field) -> str:
+    return rf"try_cast(regexp_extract({text}, r'\A{field.pattern}\z', 0) AS {field.sql_type})"
+
+
+def _is_null(value: str, _: Field) -> str:
+    return f"{value} IS NULL"
+
+
+def _is_negative(value: str, field: Field) -> str:
+    return f"{value} < 0" if field.non_negative else "false"
+
+
+def _is_flawed(value: str, field: Field) -> str:
+    return f"coalesce({value} < 0, true)" if field.non_negative else f"{value} IS NULL"
+
+
+def _absent_keys(variant: str, path: str, fields: Fields) -> str:
+    required = ", ".join(f"'{key}'" for key, field in fields.items() if not field.optional)
+    return f"filter(array({required}), key -> try_variant_get({variant}, '{path}.' || key, 'string') IS NULL)"
+
+
+def _as_pair(text: str) -> str:
     return f"""concat('[', {text}, ',{{"{_END_MARK}":0}}]')"""
 
 
-def _parse(text: str) -> str:
-    return f"try_parse_json({_followed_by_mark(text)})"
+def _parse_pair(text: str) -> str:
+    return f"try_parse_json({_as_pair(text)})"
 
 
-def _head(sql_type: str) -> str:
-    """The text's own value within the variant `pair` that `_parse` gave."""
+def _head_of_pair(sql_type: str) -> str:
+    """The text's own value within the variant `pair` that `_parse_pair` gave."""
     return f"IF(try_variant_get(pair, '$[1].{_END_MARK}') IS NULL, NULL, try_variant_get(pair, '$[0]', '{sql_type}'))"
 
 
@@ -165,27 +159,24 @@ def _object_type(fields: Fields, scalar_type: Callable[[Field], str]) -> str:
     return "struct<" + ", ".join(f"`{key}` {type_of(field)}" for key, field in fields.items()) + ">"
 
 
-def _read_object(raw: str, fields: Fields, read_scalar: Callable[[str, Field], str]) -> str:
-    def read(value: str, field: Field) -> str:
-        if field.lines:
-            return f"transform({value}, line -> {_read_object('line', field.lines, read_scalar)})"
-        return read_scalar(value, field)
-
-    entries = (f"'{key}', " + read(f"{raw}.`{key}`", field) for key, field in fields.items())
-    return f"named_struct({', '.join(entries)})"
+def _each_value(struct: str, fields: Fields, convert: _PerValue) -> str:
+    """The object with `convert` applied to every scalar, in its lines too."""
 
+    def converted(key: str, field: Field) -> str:
+        if field.lines:
+            return f"transform({struct}.`{key}`, line -> {_each_value('line', field.lines, convert)})"
+        return convert(f"{struct}.`{key}`", field)
 
-def _convert(text: str, field: Field) -> str:
-    return rf"try_cast(regexp_extract({text}, r'\A{field.pattern}\z', 0) AS {field.sql_type})"
+    return "named_struct(" + ", ".join(f"'{key}', {converted(key, field)}" for key, field in fields.items()) + ")"
 
 
-def _anywhere(value: str, fields: Fields, test: Callable[[str, Field], str]) -> str:
-    """Whether `test` holds for a field of the object or of one of its lines. An empty test skips its field."""
-    tests = [test(f"{value}.`{key}`", field) for key, field in fields.items()]
+def _any_value(struct: str, fields: Fields, test: _PerValue) -> str:
+    """Whether `test` holds for a field of the object or of one of its lines."""
+    tests = [test(f"{struct}.`{key}`", field) for key, field in fields.items()]
     for key, field in fields.items():
         if field.lines:
-            tests.append(f"exists({value}.`{key}`, line -> {_anywhere('line', field.lines, test)})")
-    return " OR ".join(filter(None, tests)) or "false"
+            tests.append(f"exists({struct}.`{key}`, line -> {_any_value('line', field.lines, test)})")
+    return " OR ".join(tests)
 
 
 def _result(value: str, fault: str, absent_keys: str) -> str:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import Field, read_json
+from tiffin.functions.json_fields import Field
+from tiffin.functions.json_values import read_json
 from tiffin.session import configure
 
 

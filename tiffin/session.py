@@ -35,6 +35,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One run generates several hundred classes, and the next run or micro-batch needs the same ones again.
         "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("tiffin").config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

@@ -5,12 +5,12 @@ mean label of its training deliveries, which stays a distributed table. Only the
 effects is fitted with Spark ML.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.payouts import PAY_TIERS
@@ -24,6 +24,7 @@ LONGEST_DELIVERY_MINUTES = 12 * 60
 _CATEGORIES = ("restaurant_key", "courier_key", "district", "order_hour")
 # An effect is shrunk as if its group also held this many average deliveries.
 _PRIOR_DELIVERIES = 5
+_FOLDS = 10
 
 
 def predict_minutes(deliveries: DataFrame, train_before: date) -> DataFrame:
@@ -88,20 +89,31 @@ def _fit_and_score(
         scored = stored.rows.where(~is_training).withColumn("prediction", F.lit(means["label"]).cast("double"))
         return scored.where("prediction IS NOT NULL")
 
-    rows, features = stored.rows, list(numeric)
-    own = is_training.cast("int")
+    fold = F.when(is_training, F.pmod(F.xxhash64("delivery_key"), _FOLDS)).otherwise(-1)
+    rows = folded = stored.rows.withColumn("fold", fold)
+    deviations = {name: F.when(is_training, F.col(name) - means[name]) for name in averaged}
     for category in _CATEGORIES:
-        sums = (F.sum(F.col(name) - means[name]).alias(f"sum_{name}") for name in averaged)
-        groups = stored.rows.where(is_training).groupBy(category).agg(F.count("*").alias("group_size"), *sums)
-        # A training row is left out of its own effect, or the fit would trust small groups far too much.
-        effects = {
-            f"{category}_{name}": (F.zeroifnull(f"sum_{name}") - own * (F.col(name) - means[name]))
-            / (F.zeroifnull("group_size") - own + _PRIOR_DELIVERIES)
-            for name in averaged
-        }
-        rows = lookup(rows, groups, category, "left").withColumns(effects).drop(*groups.columns[1:])
-        features += effects
+        rows = lookup(rows, _effects(folded, category, deviations), [category, "fold"])
 
+    features = [*numeric, *(f"{category}_{name}" for category in _CATEGORIES for name in averaged)]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(materialize(rows).rows)
     model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3).fit(assembled.where(is_training))
     return model.transform(assembled.where(~is_training))
+
+
+def _effects(examples: DataFrame, category: str, deviations: Mapping[str, Column]) -> DataFrame:
+    """Per value of `category` and `fold`, the shrunken mean of each of the `deviations` over all other folds.
+
+    A training row must not see its own label, or the fit would trust small groups far too much. Leaving out just that
+    row is not enough: within a large group, the label could be read off from what its absence does to the mean.
+    """
+    folds = examples.groupBy(category, "fold").agg(
+        F.count(deviations["label"]).alias("size"),
+        *(F.zeroifnull(F.sum(deviation)).alias(name) for name, deviation in deviations.items()),
+    )
+
+    def elsewhere(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(category)) - F.col(name)
+
+    shrunken = {name: elsewhere(name) / (elsewhere("size") + _PRIOR_DELIVERIES) for name in deviations}
+    return folds.select(category, "fold", *(effect.alias(f"{category}_{name}") for name, effect in shrunken.items()))

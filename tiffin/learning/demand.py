@@ -24,9 +24,7 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 28) -> DataF
     age = F.datediff(F.lit(first_day), "day")
     past = daily.where(F.col("day") < first_day)
 
-    per_weekday = dict(past.where(age <= _HISTORY_DAYS).groupBy(F.weekday("day")).sum("count").collect())
-    # One extra order per weekday keeps every factor positive.
-    factors = [7 * (per_weekday.get(weekday, 0) + 1) / (sum(per_weekday.values()) + 7) for weekday in range(7)]
+    factors = _weekday_factors(past, first_day)
     weights = [0.5 ** (back / _HALF_LIFE_DAYS) for back in range(1, _HISTORY_DAYS + 1)]
     exposures = [weight * factors[(first_day.weekday() - back) % 7] for back, weight in enumerate(weights, 1)]
 
@@ -44,3 +42,16 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 28) -> DataF
             (F.col("level") * F.lit(factors)[F.weekday("day")]).alias("predicted_orders"),
         )
     )
+
+
+def _weekday_factors(past: DataFrame, first_day: date) -> list[float]:
+    """From Monday on, each weekday's mean orders of all restaurants together, relative to the mean of all days."""
+    recent = past.where(F.col("day") >= first_day - timedelta(_HISTORY_DAYS))
+    totals = dict(recent.groupBy("day").sum("count").collect())
+    if not totals:
+        return [1.0] * 7
+    span = [min(totals) + timedelta(offset) for offset in range((first_day - min(totals)).days)]
+    usual = sum(totals.values()) / len(span)
+    by_weekday = ([totals.get(day, 0) for day in span if day.weekday() == weekday] for weekday in range(7))
+    # One extra order on both sides keeps a factor positive, and makes it 1 for a weekday that has not been seen.
+    return [(sum(counts) + 1) / (usual * len(counts) + 1) for counts in by_weekday]

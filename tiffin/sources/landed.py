@@ -9,6 +9,7 @@ from operator import ge, le, lt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.filesystem import is_file
 from tiffin.functions.times import local_time
 from tiffin.session import configure
 from tiffin.sources.files import LandingFolder
@@ -77,9 +78,11 @@ class Sources:
 
     def watch(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files, whatever their landing time."""
-        # Written as a pattern, the path may name a single file, which a stream would otherwise refuse.
-        folder = LandingFolder(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name], "parquet")
-        return folder.watch(files_per_batch).drop(LANDING_DAY)
+        path = f"{self.folder}/{name}.parquet"
+        if is_file(self.spark, path):
+            # A stream refuses the path of a single file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return LandingFolder(self.spark, path, SCHEMAS[name], "parquet").watch(files_per_batch).drop(LANDING_DAY)
 
 
 def spread(rows: DataFrame) -> DataFrame:

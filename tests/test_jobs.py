@@ -57,7 +57,7 @@ def test_orders_stop_at_a_gap_and_resume_there(warehouse, make_sources):
     tables = {"restaurant_docs": [restaurant(1)], "order_docs": [order(10, "unsound", status=None), *placed]}
 
     def run(*users: dict) -> tuple[list, int]:
-        jobs = ["restaurants", "users", "calendar", "orders_until_gap"]
+        jobs = ["restaurants", "users", "orders_until_gap"]
         run_jobs(warehouse, Run(make_sources(**tables, user_docs=list(users)), staged=False), jobs)
         return rows_of(warehouse.read(catalog.DM_ORDERS), "arrival"), orders.ARRIVAL_CURSOR.read(warehouse.snapshot())
 

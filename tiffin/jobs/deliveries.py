@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.jobs.common import changes_for, upsert_or_wait
+from tiffin.jobs.common import changes_for, load_or_wait
 from tiffin.operators.dedup import keep_last, repeated_keys
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.operators.timeline import Timeline
@@ -37,7 +37,7 @@ def load_deliveries(tx: Transaction, current: Current, orders: DataFrame | None
 def match_deliveries(
     tx: Transaction, records: DataFrame, orders: DataFrame | None, evict_by: Sequence[str], last_by: Sequence[str] = ()
 ) -> tuple[int, str | None]:
-    """Apply typed records and retry the unmatched ones; see `upsert_or_wait`. A stored row yields to a greater seq."""
+    """Apply typed records and retry the unmatched ones; see `load_or_wait`. A stored row yields to a greater seq."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         rows = ready_to_probe(tx, rows, catalog.DM_COURIERS, catalog.DM_ORDERS)
@@ -46,10 +46,10 @@ def match_deliveries(
         matched = flag_found(lookup(rows, couriers, "courier_key", "left"), order_keys, "order_key", "resolved")
         return matched.withColumn("resolved", F.col("resolved") & F.col("courier_id").isNotNull())
 
-    waiting = catalog.UNMATCHED_DELIVERIES
-    return upsert_or_wait(
-        tx, "deliveries", records, resolve, DM_DELIVERIES, waiting, evict_by, last_by=last_by, newer_by=["seq"]
-    )
+    def store(rows: DataFrame) -> int:
+        return upsert(tx, DM_DELIVERIES, rows.where("resolved"), last_by=last_by, newer_by=["seq"])
+
+    return load_or_wait(tx, "deliveries", records, resolve, store, catalog.UNMATCHED_DELIVERIES, evict_by)
 
 
 def report_orders_delivered_twice(tx: Transaction) -> int:

@@ -1,4 +1,4 @@
-"""The dimensions whose rows never change once written: restaurants, users, couriers, products and the calendar."""
+"""The dimensions whose rows never change once written: restaurants, users, couriers and products."""
 
 from collections.abc import Callable
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
-from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, menu_entries
+from tiffin.entities.documents import RESTAURANTS, USERS, menu_entries
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import COURIERS
-from tiffin.functions.times import OPEN_END, local_time, time_of_day, whole_seconds
+from tiffin.functions.times import OPEN_END, local_time, whole_seconds
 from tiffin.jobs.common import changes_for, quarantine, take_batch, take_until_gap, write_batch
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.session import concurrently
-from tiffin.warehouse.catalog import DM_COURIERS, DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_USERS
+from tiffin.warehouse.catalog import DM_COURIERS, DM_ORDERS, DM_PRODUCTS, DM_RESTAURANTS, DM_USERS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import append, insert_new, reload
 from tiffin.warehouse.probes import read_matching, ready_to_probe
@@ -53,26 +53,6 @@ def load_couriers(tx: Transaction, current: Current) -> int:
     return _add_new(tx, "couriers", cursor, changed.records(COURIERS, "changed", "content"), DM_COURIERS)
 
 
-def load_calendar(tx: Transaction, current: Current) -> int:
-    """Add each second in which a sound order was placed, split into its calendar parts."""
-    cursor, changed = changes_for(tx, current, "timestamps_to_dds")
-    orders = changed.documents(ORDERS.only("order_date"), "changed")
-    batch = take_batch(tx, orders.select(whole_seconds(F.col("order_date")).alias("ts"), "fault", "changed"))
-    if not batch.count:
-        return 0
-    ts = F.col("ts")
-    parts = {
-        "ts_year": F.year(ts),
-        "ts_month": F.month(ts),
-        "ts_day": F.day(ts),
-        "ts_time": time_of_day(ts),
-        "ts_date": ts.cast("date"),
-    }
-    added = insert_new(tx, DM_TIMESTAMPS, sound(batch.rows).select(ts).distinct().withColumns(parts))
-    cursor.save(tx, batch.metrics["position"])
-    return added
-
-
 def load_products(tx: Transaction, current: Current) -> int:
     """Add the products on changed menus, once each: the earliest restaurant wins, then its first entry."""
     cursor, changed = changes_for(tx, current, "products_to_dds")

@@ -1,15 +1,17 @@
-"""The order dimension, whose rows point at a restaurant, a user and a second of the calendar."""
+"""The order dimension, whose rows point at a restaurant, a user and a second of the calendar.
+
+Orders are the largest source, so a load reads them once and extends the calendar from the same batch.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.entities.documents import ORDERS
-from tiffin.entities.faults import any_null
-from tiffin.functions.times import whole_seconds
-from tiffin.jobs.common import changes_for, take_until_gap, upsert_or_wait, write_batch
+from tiffin.entities.faults import any_null, sound
+from tiffin.jobs.calendar import add_seconds, with_timestamp_id
+from tiffin.jobs.common import changes_for, load_or_wait, take_until_gap, write_batch
 from tiffin.operators.lookup import lookup
-from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
+from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import insert_new, upsert
 from tiffin.warehouse.probes import read_matching, ready_to_probe
@@ -21,34 +23,33 @@ _ORDER_HEADS = ORDERS.only("order_status", "restaurant_key", "user_key", "order_
 
 
 def load_orders(tx: Transaction, current: Current, known_only: bool = False) -> int:
-    """Upsert changed orders. One that lacks a dimension row waits for the next run and stops nothing.
+    """Upsert changed orders. One that lacks its restaurant or user waits for the next run and stops nothing.
 
     A restaurant or user stays in its dimension after its document turns unsound, and normally still resolves.
     With `known_only`, its orders wait as well.
     """
     cursor, changed = changes_for(tx, current, "orders_to_dds")
-    loaded, position = upsert_or_wait(
+    loaded, position = load_or_wait(
         tx,
         "orders",
         changed.documents(_ORDER_HEADS, "arrival", "changed"),
-        lambda orders: _resolve(tx, orders, current if known_only else None),
-        DM_ORDERS,
-        WAITING_ORDERS,
+        resolve=lambda orders: _find_parties(tx, orders, current if known_only else None),
+        store=lambda orders: _store(tx, orders, orders.where("resolved")),
+        waiting=WAITING_ORDERS,
         evict_by=["order_key"],
-        keep=["arrival"],
     )
     cursor.save(tx, position)
     return loaded
 
 
 def load_orders_until_gap(tx: Transaction, current: Current) -> int:
-    """Load orders in arrival order up to the first that lacks a dimension row, and resume there next time.
+    """Load orders in arrival order up to the first that lacks its restaurant or user, and resume there next time.
 
     Each order is read once, so its later changes never show; `load_orders` picks them up.
     """
     arrived = ARRIVAL_CURSOR.next_rows(tx, current.documents(_ORDER_HEADS, "arrival"), "arrival")
-    batch, ready = take_until_gap(tx, _resolve(tx, arrived), "arrival")
-    loaded = write_batch(tx, "orders", batch, lambda: upsert(tx, DM_ORDERS, ready.rows))
+    batch, ready = take_until_gap(tx, _find_parties(tx, arrived), "arrival")
+    loaded = write_batch(tx, "orders", batch, lambda: _store(tx, sound(batch.rows), ready.rows))
     ARRIVAL_CURSOR.save(tx, ready.position)
     return loaded
 
@@ -59,16 +60,19 @@ def assign_order_ids(tx: Transaction, current: Current) -> int:
     return insert_new(tx, ORDER_KEYS, arrivals, id_order=["arrival"])
 
 
-def _resolve(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:
-    """Add the three surrogate ids, and say whether the order is `resolved`, that is, has all of them."""
-    timed = orders.withColumn("ts", whole_seconds(F.col("order_date")))
-    timed = ready_to_probe(tx, timed, DM_RESTAURANTS, DM_USERS, DM_TIMESTAMPS)
-    restaurants = read_matching(tx, DM_RESTAURANTS, timed).selectExpr("restaurant_key", "id AS restaurant_id")
-    users = read_matching(tx, DM_USERS, timed).selectExpr("user_key", "id AS user_id")
-    seconds = read_matching(tx, DM_TIMESTAMPS, timed).selectExpr("ts", "id AS timestamp_id")
+def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:
+    """Add `restaurant_id` and `user_id`. An order is `resolved` if it has both."""
+    orders = ready_to_probe(tx, orders, DM_RESTAURANTS, DM_USERS)
+    restaurants = read_matching(tx, DM_RESTAURANTS, orders).selectExpr("restaurant_key", "id AS restaurant_id")
+    users = read_matching(tx, DM_USERS, orders).selectExpr("user_key", "id AS user_id")
     if known:
         restaurants = restaurants.join(known.known_restaurants(), "restaurant_key", "left_semi")
         users = users.join(known.known_users(), "user_key", "left_semi")
-    for dimension, key in ((restaurants, "restaurant_key"), (users, "user_key"), (seconds, "ts")):
-        timed = lookup(timed, dimension, key, "left")
-    return timed.withColumn("resolved", ~any_null(*DM_ORDERS.foreign_keys)).drop("ts")
+    linked = lookup(lookup(orders, restaurants, "restaurant_key", "left"), users, "user_key", "left")
+    return linked.withColumn("resolved", ~any_null("restaurant_id", "user_id"))
+
+
+def _store(tx: Transaction, read: DataFrame, ready: DataFrame) -> int:
+    """Give all sound orders that were `read` their second in the calendar, then upsert those that are `ready`."""
+    add_seconds(tx, read)
+    return upsert(tx, DM_ORDERS, with_timestamp_id(tx, ready), keep=["arrival"])

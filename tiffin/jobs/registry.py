@@ -8,7 +8,7 @@ from functools import partial
 from tiffin.entities.current import Current, Landed, Staged
 from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, Collection
 from tiffin.entities.feeds import COURIERS, DELIVERIES, Feed
-from tiffin.jobs import courier_fact, deliveries, dimensions, history, marts, orders, sales, staging
+from tiffin.jobs import calendar, courier_fact, deliveries, dimensions, history, marts, orders, sales, staging
 from tiffin.sources.landed import Sources, spread
 from tiffin.warehouse import views
 from tiffin.warehouse.store import Transaction
@@ -120,7 +120,7 @@ _STAGING = (
 _INDEPENDENT_DIMENSIONS = (
     Job("restaurants", _from_current(dimensions.load_restaurants), "add new restaurants; the first name stays"),
     Job("users", _from_current(dimensions.load_users), "add new users; the first name and login stay"),
-    Job("calendar", _from_current(dimensions.load_calendar), "add the seconds in which orders were placed"),
+    Job("calendar", _from_current(calendar.load_calendar), "extend the calendar without loading the orders"),
     Job("couriers", _from_current(dimensions.load_couriers), "add new couriers; the first name stays"),
     Job("order_ids", _from_current(orders.assign_order_ids), "number all orders without gaps, in arrival order"),
     Job(
@@ -142,7 +142,7 @@ _INDEPENDENT_DIMENSIONS = (
 )
 _LINKED_DIMENSIONS = (
     Job("products", _from_current(dimensions.load_products), "add the new products on changed menus, once each"),
-    Job("orders", _load_orders, "upsert changed orders; those that lack a restaurant or user wait"),
+    Job("orders", _load_orders, "extend the calendar and upsert changed orders; those without their parties wait"),
     Job(
         "menu_products",
         _from_current(dimensions.append_menu_products),
@@ -193,7 +193,7 @@ _MARTS = (
 STAGES = (_STAGING, _INDEPENDENT_DIMENSIONS, _LINKED_DIMENSIONS, _ORDER_DETAILS, _FOLLOW_UPS, _MARTS)
 JOBS = {job.name: job for stage in STAGES for job in stage}
 
-_ORDER_DIMENSIONS = ("restaurants", "users", "calendar", "products", "orders")
+_ORDER_DIMENSIONS = ("restaurants", "users", "products", "orders")
 # Together, the groups make up a regular run.
 GROUPS = {
     "staging": tuple(job.name for job in _STAGING),

@@ -7,7 +7,8 @@ from tiffin.entities.current import Current
 from tiffin.entities.faults import sound
 from tiffin.entities.payments import LINE_ORDER, match_products, once_per_id, payment_lines, payments
 from tiffin.jobs.common import changes_for, write_batch
-from tiffin.operators.lookup import flag_found, lookup
+from tiffin.operators.lookup import flag_found
+from tiffin.operators.prefilter import prefilter
 from tiffin.operators.scratch import Materialized
 from tiffin.operators.unions import union_all
 from tiffin.warehouse.catalog import DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_EVENTS
@@ -93,13 +94,13 @@ def _judge(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataF
 
 def _update_dead_letters(tx: Transaction, judged: DataFrame, events: DataFrame) -> int:
     """The JSON text is fetched again for the skipped few, instead of travelling through every shuffle for all."""
+    skipped = sound(judged).where("NOT resolved")
     summary = (
-        sound(judged)
-        .where("NOT resolved")
-        .withColumn("reason", F.when(F.col("order_found"), "unknown_product").otherwise("unknown_order"))
+        skipped.withColumn("reason", F.when(F.col("order_found"), "unknown_product").otherwise("unknown_order"))
         .groupBy("event_id", "order_key", "reason", "unknown_lines")
         .agg(F.count("line_position").alias("line_count"), F.zeroifnull(F.sum("total_sum")).alias("amount"))
     )
-    letters = once_per_id(lookup(events, tx.materialize(summary).rows, "event_id"))
+    candidates = prefilter(skipped.select("event_id"))(events)
+    letters = once_per_id(candidates).join(summary, "event_id")
     judged_again = tx.read(DEAD_LETTERS).join(judged, "event_id", "left_semi")
     return synchronize(tx, DEAD_LETTERS, letters, scope=judged_again)

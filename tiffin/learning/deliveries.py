@@ -93,7 +93,7 @@ def _fit_and_score(
     rows = folded = stored.rows.withColumn("fold", fold)
     deviations = {name: F.when(is_training, F.col(name) - means[name]) for name in averaged}
     for category in _CATEGORIES:
-        rows = lookup(rows, _effects(folded, category, deviations), [category, "fold"])
+        rows = lookup(rows, _effects(folded, category, deviations), [category, "fold"], "left")
 
     features = [*numeric, *(f"{category}_{name}" for category in _CATEGORIES for name in averaged)]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(materialize(rows).rows)

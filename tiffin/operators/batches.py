@@ -19,8 +19,13 @@ _BLOCK_BATCHES = 16
 
 
 def next_batch(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """The first `limit` rows by `column`, plus all rows that tie with the last of them."""
-    head = rows.select(column).where(F.col(column).isNotNull()).orderBy(column).limit(limit)
+    """The first `limit` rows by `column`, plus all rows that tie with the last of them.
+
+    Spark merges the `limit` least values of every partition in one task. Scanning with one partition per core keeps
+    that merge from growing with the table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    head = rows.select(column).where(F.col(column).isNotNull()).coalesce(cores).orderBy(column).limit(limit)
     return rows.where(F.col(column) <= head.agg(F.max(column)).scalar())
 
 

@@ -89,9 +89,10 @@ def append_menu_products(spark: SparkSession, source_dir: str, cutoff: date = CU
 def load_dim_orders(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The order dimension: each order in its latest loadable state, read through its surrogate keys.
 
-    An order whose restaurant or user has not arrived waits for the next run and holds up no other.
+    Restaurants, users and the calendar are loaded first. An order whose restaurant or user has not arrived waits for
+    the next run and holds up no other.
     """
-    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants", "users", "calendar", "orders"])
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["restaurants", "users", "orders"])
     return views.orders(warehouse.snapshot()).select(
         "order_key", "id", "order_status", "user_key", "restaurant_key", "order_ts", "first_run"
     )
@@ -102,7 +103,7 @@ def load_orders_until_gap(spark: SparkSession, source_dir: str, cutoff: date = C
 
     A run stops before the first order whose restaurant or user is missing, and the next run resumes there.
     """
-    jobs = ["restaurants", "users", "calendar", "orders_until_gap"]
+    jobs = ["restaurants", "users", "orders_until_gap"]
     return views.orders(jobs_twice(Sources(spark, source_dir), cutoff, jobs).snapshot()).selectExpr(
         "order_key", "arrival AS arrival_seq", "order_status", "user_key", "restaurant_key", "order_ts", _LOAD_RUN
     )

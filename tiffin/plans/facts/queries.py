@@ -31,7 +31,7 @@ def build_core_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     ingests = ["ingest_orders", "ingest_restaurants", "ingest_users", "ingest_outbox"]
-    loads = ["restaurants", "users", "calendar", "products", "orders_until_gap", "sales"]
+    loads = ["restaurants", "users", "products", "orders_until_gap", "sales"]
     run_jobs(warehouse, Run(Sources(spark, source_dir)), [*ingests, *loads])
     return views.sales_with_orders(warehouse.snapshot()).select(
         "order_key", "product_key", "order_status", "user_key", "restaurant_key", "order_ts", *SALE_MEASURES

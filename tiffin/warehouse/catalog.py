@@ -130,6 +130,7 @@ FCT_COURIER_DELIVERIES = Table(
         "order_key": (DM_ORDERS, "order_key"),
         "courier_key": (DM_COURIERS, "courier_key"),
     },
+    sorted_by=("order_day",),
 )
 
 _SETTLEMENT_MEASURES = dict(

@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from tiffin import filesystem
 
+# Keeps the jobs of one application from racing even on a file system that cannot refuse a taken name atomically.
+_PUBLISHING = Lock()
+
 
 @dataclass(frozen=True)
 class Part:
@@ -75,7 +79,9 @@ class CommitLog:
 
     def publish(self, commit: Commit) -> bool:
         """Claim the commit's number. False if another run was faster."""
-        published = filesystem.publish_text(self._spark, self._path(commit.version), json.dumps(asdict(commit)))
+        path, text = self._path(commit.version), json.dumps(asdict(commit))
+        with _PUBLISHING:
+            published = self._is_free(commit.version) and filesystem.publish_text(self._spark, path, text)
         if published:
             self._last_seen = commit
         return published

@@ -14,15 +14,15 @@ def compact(tx: Transaction, table: Table, max_parts: int = 32, max_superseded_s
     The whole table is rewritten only once a good share of it is superseded. Until then only its youngest folders are
     joined, back to the first that outweighs them all, so a large old folder is seldom read and written again.
     """
-    state = tx.state(table)
+    state, layout = tx.state(table), ("revision", *table.sorted_by, "id")
     if sum(part.superseding for part in state.parts) > max_superseded_share * state.written_rows:
         live = tx.read(table).withColumn("change", F.lit(INSERT))
         tx.tables[table.name] = replace(state, parts=(), rewritten_at=state.revision)
-        return tx.add_part(table, live.orderBy("revision", "id"))
+        return tx.add_part(table, live.orderBy(*layout))
     if len(state.parts) <= max_parts:
         return 0
     first = max_parts - 1
     while first and state.parts[first - 1].rows <= sum(part.rows for part in state.parts[first:]):
         first -= 1
     tx.tables[table.name] = replace(state, parts=state.parts[:first])
-    return tx.add_part(table, tx.read_parts(table, state.parts[first:]).orderBy("revision", "id"))
+    return tx.add_part(table, tx.read_parts(table, state.parts[first:]).orderBy(*layout))

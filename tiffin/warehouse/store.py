@@ -172,7 +172,7 @@ class Transaction(Snapshot):
         state = self.state(table)
         self.tables[table.name] = replace(state, revision=state.revision + 1)
         rows = table.conform(
-            changes,
+            changes.sortWithinPartitions(*table.sorted_by) if table.sorted_by else changes,
             f"coalesce(id, {state.last_id + 1} + monotonically_increasing_id()) AS id",
             f"coalesce(first_run, {self.run}) AS first_run",
             f"{self.run} AS last_run",

@@ -23,6 +23,8 @@ class Table:
     Every column is required unless it is `optional`, and `checks` are SQL conditions that each row has to meet. Both
     are enforced on every write. `foreign_keys` maps a column to the table and column in which its values must occur;
     they and the `key` are kept by the loads and audited by `tiffin.warehouse.constraints`.
+
+    Rows are stored in the order `sorted_by`, so that a filter on those columns skips most of each file.
     """
 
     name: str
@@ -32,6 +34,7 @@ class Table:
     zero_default: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     foreign_keys: Mapping[str, tuple[Table, str]] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:

@@ -86,6 +86,7 @@ def test_a_document_survives_the_round_trip_through_its_text(make_sources):
 
 
 def test_a_staged_file_with_another_time_format_fails_the_read(spark, tmp_path):
+    # The malformed date is made up for the test.
     (tmp_path / "orders.json").write_text('{"_id": "o7", "date": "2024/05/09"}\n')
     with pytest.raises(SparkRuntimeException, match="bad_value o7"):
         ORDERS.read_json_files(spark, str(tmp_path)).collect()

@@ -5,13 +5,16 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, courier, delivery, line, order, payment, rank, restaurant, rows_of, user
+from tests.support import NOON, bag, courier, delivery, line, order, payment, rank, restaurant, rows_of, run_sql, user
 from tiffin.entities.current import Landed
 from tiffin.entities.documents import USERS
 from tiffin.jobs import courier_fact, deliveries, orders, sales, staging
 from tiffin.jobs.common import FaultyBatch
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
+from tiffin.plans import all_queries, statements
+from tiffin.plans.replay import jobs_twice
+from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, views
 from tiffin.warehouse.store import Warehouse
 from tiffin.warehouse.table import ConstraintViolation
@@ -97,6 +100,19 @@ def test_a_payment_is_skipped_whole_and_recovered_without_overwriting_a_later_on
     assert [letter[0] for letter in dead_letters()] == [22, 27]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "query"),
+    [
+        ("product_history", catalog.PRODUCT_HISTORY, "product_price_history"),
+        ("strict_deliveries", catalog.STRICT_BATCHES, "strict_load_rollback"),
+    ],
+)
+def test_two_runs_leave_the_same_table_as_one(spark, tangled_dir, job, table, query):
+    warehouse = jobs_twice(Sources(spark, tangled_dir), date(2024, 3, 11), [job])
+    expected = run_sql(tangled_dir, statements.body(all_queries()[query]))
+    assert bag(warehouse.read(table).select(*table.columns).toArrow()) == bag(expected)
+
+
 def test_a_strict_load_fails_on_its_first_faulty_row_and_keeps_nothing(spark, tmp_path, make_sources):
     warehouse = Warehouse(spark, str(tmp_path), strict=True)
     sources = make_sources(user_docs=[user(1), user(2, "u2", login=None), user(3, "u3", None)])

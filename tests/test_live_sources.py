@@ -7,10 +7,10 @@ from io import BytesIO
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import NOON, frame, rows_of
+from tests.support import NOON, delivery, frame, rows_of
 from tiffin.entities.documents import USERS
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.jobs import pulls
+from tiffin.jobs import pulls, staging
 from tiffin.sources import live
 from tiffin.sources.live import Connector, PagedService, http_transport, jdbc
 from tiffin.warehouse import catalog
@@ -32,11 +32,13 @@ def test_an_answer_that_is_no_listing_fails_the_pull(spark):
         PagedService(lambda *_: '{"error": "busy"}', connections=1).read(spark, "couriers")
 
 
-def test_filters_reach_the_service_and_a_later_pull_replaces_an_earlier(warehouse):
+def test_filters_reach_the_service_and_a_pull_replaces_what_was_staged_before(warehouse, make_sources):
     def echo(listing: str, asked: dict) -> str:
         return json.dumps([] if asked["offset"] else [{"delivery_id": listing, **asked}], default=str)
 
     service = PagedService(echo, page_size=5, connections=1)
+    landed = make_sources(delivery_feed=[delivery(500, "deliveries")]).table("delivery_feed")
+    warehouse.transact(staging.ingest_feed, DELIVERIES, landed)
     warehouse.transact(pulls.pull_feed, service, DELIVERIES, NOON)
     warehouse.transact(pulls.pull_feed, service, DELIVERIES, NOON, restaurant_id="r1", from_date=NOON, to_date=None)
     [(staged,)] = rows_of(warehouse.read(catalog.STG_DELIVERIES), "object_value")

@@ -77,7 +77,7 @@ def test_a_run_does_not_open_the_days_behind_its_cursor(spark, warehouse, tmp_pa
         return run_jobs(warehouse, Run(Sources(spark, str(tmp_path))), ["ingest_users"])
 
     assert land_and_ingest(1, 2) == {"ingest_users": 2}
-    # Damaged on purpose: opening the oldest day again would now fail the run.
+    # The damage is made up for the test: opening the oldest day again would now fail the run.
     min(tmp_path.glob("user_docs.parquet/*/*.parquet")).write_text("not Parquet")
     assert land_and_ingest(3) == {"ingest_users": 1}
 

@@ -176,11 +176,20 @@ def test_compaction_changes_no_row(stocked, options, most_parts):
     load(stocked, policies.upsert, BATCH[:2])
     load(stocked, policies.synchronize, BATCH[::2])
     before, recent = rows_of(stocked.read(ITEMS)), rows_of(stocked.snapshot().read(ITEMS, after_revision=2))
-    assert stocked.transact(compact, ITEMS, **options) > 0
+    assert compact(stocked.snapshot(), ITEMS, **options) > 0
     assert len(stocked.snapshot().state(ITEMS).parts) <= most_parts
     assert rows_of(stocked.read(ITEMS)) == before
     assert rows_of(stocked.snapshot().read(ITEMS, after_revision=2)) == recent
-    assert stocked.transact(compact, ITEMS, **options) == 0
+    assert compact(stocked.snapshot(), ITEMS, **options) == 0
+
+
+def test_a_slow_compaction_keeps_what_was_loaded_meanwhile(stocked):
+    load(stocked, policies.upsert, BATCH[:2])
+    outdated = stocked.snapshot()
+    load(stocked, policies.synchronize, BATCH[::2])
+    assert compact(outdated, ITEMS) == 3
+    assert compact(outdated, ITEMS) == 0
+    assert (content(stocked), len(stocked.snapshot().state(ITEMS).parts)) == (BATCH[::2], 2)
 
 
 def test_totals_follow_moves_deletions_compaction_and_tampering(stocked):
@@ -196,12 +205,13 @@ def test_totals_follow_moves_deletions_compaction_and_tampering(stocked):
     load(stocked, policies.upsert, [("k2", "c", 2), ("k3", "c", 5)])
     assert refresh() == 2
     load(stocked, policies.synchronize, [("k3", "c", 5)])
-    stocked.transact(compact, ITEMS)
+    compact(stocked.snapshot(), ITEMS)
     assert refresh() == 2
     stocked.transact(policies.upsert, SHELVES, stocked.read(SHELVES).withColumn("stock", F.lit(99)))
     assert refresh() == 1
 
 
+# The broken settings are made up for the test.
 @pytest.mark.parametrize(
     ("start", "settings", "expected"),
     [

@@ -101,7 +101,7 @@ def validate(args: Namespace) -> None:
 def compact(args: Namespace) -> dict[str, int]:
     """Merge the folders of tables that have gathered many, or many superseded rows."""
     warehouse = _warehouse(args)
-    rewritten = {name: warehouse.transact(compaction.compact, table) for name, table in catalog.TABLES.items()}
+    rewritten = {name: compaction.compact(warehouse.snapshot(), table) for name, table in catalog.TABLES.items()}
     return {name: rows for name, rows in rewritten.items() if rows}
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.documents import menu_offers, restaurant_timeline
 from tiffin.functions.times import OPEN_END, local_time
+from tiffin.operators.lookup import lookup
+from tiffin.operators.prefilter import prefilter
 from tiffin.operators.timeline import Timeline
 from tiffin.warehouse.catalog import PRODUCT_HISTORY, RESTAURANT_HISTORY, RESTAURANT_NAMES
 from tiffin.warehouse.cursors import landing_cursor
@@ -13,6 +15,7 @@ from tiffin.warehouse.probes import only_keys
 from tiffin.warehouse.store import Transaction
 
 NAMES_CURSOR = landing_cursor("restaurant_history")
+MENUS_CURSOR = landing_cursor("product_history")
 
 
 def update_restaurant_history(tx: Transaction, documents: DataFrame) -> int:
@@ -33,8 +36,17 @@ def update_restaurant_history(tx: Transaction, documents: DataFrame) -> int:
 
 
 def update_product_history(tx: Transaction, documents: DataFrame) -> int:
-    """Bring the history of product names and prices in line with all restaurant documents."""
-    return synchronize(tx, PRODUCT_HISTORY, price_periods(restaurant_timeline(documents, "menu")))
+    """Derive the periods of product names and prices anew for the restaurants of which a document has landed."""
+    backlog = MENUS_CURSOR.backlog(tx, documents, "landed_ts", row_id="seq")
+    if not backlog.count:
+        return 0
+    MENUS_CURSOR.save(tx, backlog.position)
+    stored = None
+    if tx.state(PRODUCT_HISTORY).parts:
+        touched = backlog.rows.select("object_id").distinct()
+        documents = lookup(prefilter(touched)(documents), touched, "object_id", "left_semi")
+        stored = tx.read(PRODUCT_HISTORY, only_keys(tx, PRODUCT_HISTORY, touched.toDF("restaurant_key")))
+    return synchronize(tx, PRODUCT_HISTORY, price_periods(restaurant_timeline(documents, "menu")), scope=stored)
 
 
 def name_periods(names: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tiffin.entities.current import Current
 from tiffin.entities.documents import ORDERS
 from tiffin.entities.faults import any_null, sound
 from tiffin.jobs.calendar import add_seconds, with_timestamp_id
-from tiffin.jobs.common import changes_for, load_or_wait, take_until_gap, write_batch
+from tiffin.jobs.common import changes_for, load_or_wait, take_batch, take_until_gap, write_batch
 from tiffin.operators.lookup import lookup
 from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
 from tiffin.warehouse.cursors import Cursor
@@ -56,8 +56,10 @@ def load_orders_until_gap(tx: Transaction, current: Current) -> int:
 
 def assign_order_ids(tx: Transaction, current: Current) -> int:
     """Give every order without an id, sound or not, the next consecutive id in arrival order."""
-    arrivals = current.documents(ORDERS.only(), "arrival").select("order_key", "arrival")
-    return insert_new(tx, ORDER_KEYS, arrivals, id_order=["arrival"])
+    cursor, changed = changes_for(tx, current, "order_ids")
+    batch = take_batch(tx, changed.documents(ORDERS.only(), "arrival", "changed"))
+    cursor.save(tx, batch.metrics["position"])
+    return insert_new(tx, ORDER_KEYS, batch.rows.select("order_key", "arrival"), id_order=["arrival"])
 
 
 def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:

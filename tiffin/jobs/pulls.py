@@ -64,19 +64,22 @@ def pull_documents(tx: Transaction, store: Connector, collection: Collection, pu
     if not pulled.count:
         return 0
     numbered = number_rows(pulled.rows, ["update_ts", "object_id"], "position", start=0)
-    landed = numbered.withColumns(_landing(tx, collection.name, pulled.count, pulled_at))
+    landed = numbered.withColumns(_landing(tx, collection, pulled.count, pulled_at))
     return staging.ingest_documents(tx, collection, landed)
 
 
 def pull_feed(tx: Transaction, service: PagedService, feed: Feed, pulled_at: datetime, **filters: object) -> int:
     """Pull a whole listing in id order. Deliveries take the filters `restaurant_id`, `from_date` and `to_date`."""
     entries = service.read(tx.spark, feed.name, sort_field="_id", sort_direction="asc", **filters)
-    return staging.ingest_feed(tx, feed, entries.withColumns(_landing(tx, feed.name, entries.count(), pulled_at)))
+    return staging.ingest_feed(tx, feed, entries.withColumns(_landing(tx, feed, entries.count(), pulled_at)))
 
 
-def _landing(tx: Transaction, name: str, rows: int, pulled_at: datetime) -> dict[str, Column]:
+def _landing(tx: Transaction, kind: Collection | Feed, rows: int, pulled_at: datetime) -> dict[str, Column]:
     """`seq` and `landed_ts` for a pull of `rows` rows with a `position`. Each pull's seqs follow those before."""
-    counter = Cursor(f"{name}_to_stg", "next_seq", 0)
+    counter = Cursor(f"{kind.name}_to_stg", "next_seq", 0)
     first = counter.read(tx)
+    if not first and tx.state(kind.staged).parts:
+        # The warehouse was filled from landed tables, whose rows the first pull has to outrank.
+        first = tx.read(kind.staged).agg(F.max("seq")).first()[0] + 1
     counter.save(tx, first + rows)
     return {"seq": F.col("position") + first, "landed_ts": local_time(pulled_at)}

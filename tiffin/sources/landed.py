@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import date
-from operator import ge, le, lt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +60,21 @@ class Sources:
         return replace(self, landed_since=moment)
 
     def table(self, name: str) -> DataFrame:
+        """A table under its declared schema. One without landing times is the same at every moment."""
         if name not in self._listed:
             path = f"{self.folder}/{name}.parquet"
             self._listed.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(path))
         rows = self._listed[name]
-        for moment, keeps, day_keeps in ((self.landed_before, lt, le), (self.landed_since, ge, ge)):
-            if moment and "landed_ts" in rows.columns:
-                rows = rows.where(keeps(F.col("landed_ts"), local_time(moment)))
-            if moment and LANDING_DAY in rows.columns:
-                rows = rows.where(day_keeps(F.col(LANDING_DAY), local_time(moment).cast("date")))
-        return rows.drop(LANDING_DAY)
+        if "landed_ts" not in rows.columns:
+            return rows
+        if self.landed_before:
+            rows = rows.where(F.col("landed_ts") < local_time(self.landed_before))
+        if self.landed_since:
+            rows = rows.where(F.col("landed_ts") >= local_time(self.landed_since))
+        if LANDING_DAY in rows.columns:
+            first, last = local_time(self.landed_since or date.min), local_time(self.landed_before or date.max)
+            rows = rows.where(F.col(LANDING_DAY).between(first.cast("date"), last.cast("date"))).drop(LANDING_DAY)
+        return rows
 
     def spread(self, name: str) -> DataFrame:
         """`table`, ready for costly per-row work."""

@@ -1,28 +1,41 @@
 """Keep tables cheap to read while loads add a folder every few minutes."""
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
-from tiffin.warehouse.store import INSERT, Transaction
+from tiffin.warehouse.commits import Part
+from tiffin.warehouse.store import INSERT, Snapshot, Transaction
 from tiffin.warehouse.table import Table
 
 
-def compact(tx: Transaction, table: Table, max_parts: int = 32, max_superseded_share: float = 0.2) -> int:
-    """Merge folders without changing what any reader sees, and return the number of rows rewritten.
+def compact(snapshot: Snapshot, table: Table, max_parts: int = 32, max_superseded_share: float = 0.2) -> int:
+    """Merge folders of the table in `snapshot` without changing what any reader sees. Returns the rows rewritten.
 
     The whole table is rewritten only once a good share of it is superseded. Until then only its youngest folders are
-    joined, back to the first that outweighs them all, so a large old folder is seldom read and written again.
+    joined, so a large old folder is seldom read and written again.
+
+    The rewrite can take longer than the gap between two loads, and as one transaction it would lose every race. So it
+    is written first, and a transaction of its own then swaps it in below whatever was loaded meanwhile.
     """
-    state, layout = tx.state(table), ("revision", *table.sorted_by, "id")
-    if sum(part.superseding for part in state.parts) > max_superseded_share * state.written_rows:
-        live = tx.read(table).withColumn("change", F.lit(INSERT))
-        tx.tables[table.name] = replace(state, parts=(), rewritten_at=state.revision)
-        return tx.add_part(table, live.orderBy(*layout))
-    if len(state.parts) <= max_parts:
+    state = snapshot.state(table)
+    whole = sum(part.superseding for part in state.parts) > max_superseded_share * state.written_rows
+    if whole:
+        old, rows = state.parts, snapshot.read(table).withColumn("change", F.lit(INSERT))
+    elif len(state.parts) > max_parts:
+        old = _youngest(state.parts, max_parts)
+        rows = snapshot.read_parts(table, old)
+    else:
         return 0
+
+    draft = Transaction(snapshot)
+    rewritten = draft.add_part(table, rows.orderBy("revision", *table.sorted_by, "id"))
+    new = draft.state(table).parts[len(state.parts) :]
+    swapped = snapshot.warehouse.transact(Transaction.swap_parts, table, old, new, state.revision if whole else 0)
+    return rewritten if swapped else 0
+
+
+def _youngest(parts: tuple[Part, ...], max_parts: int) -> tuple[Part, ...]:
+    """The surplus folders, and those before them back to the first that outweighs them all."""
     first = max_parts - 1
-    while first and state.parts[first - 1].rows <= sum(part.rows for part in state.parts[first:]):
+    while first and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
         first -= 1
-    tx.tables[table.name] = replace(state, parts=state.parts[:first])
-    return tx.add_part(table, tx.read_parts(table, state.parts[first:]).orderBy(*layout))
+    return parts[first:]

@@ -40,6 +40,7 @@ def upsert(
     tx: Transaction,
     table: Table,
     rows: DataFrame,
+    *,
     last_by: Sequence[str] = (),
     newer_by: Sequence[str] = (),
     older_by: Sequence[str] = (),

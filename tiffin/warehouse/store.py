@@ -209,6 +209,16 @@ class Transaction(Snapshot):
         self.tables[table.name] = replace(state, last_id=max(state.last_id, seen["last_id"]), parts=parts)
         return seen["rows"]
 
+    def swap_parts(self, table: Table, old: tuple[Part, ...], new: tuple[Part, ...], rewritten_at: int) -> bool:
+        """List the folders `new` in place of `old`, unless a reload or another compaction got there first."""
+        state = self.state(table)
+        if not set(old).issubset(state.parts):
+            return False
+        first = state.parts.index(old[0])
+        parts = state.parts[:first] + new + state.parts[first + len(old) :]
+        self.tables[table.name] = replace(state, parts=parts, rewritten_at=max(state.rewritten_at, rewritten_at))
+        return True
+
     def truncate(self, table: Table) -> None:
         """Stop listing the table's folders. They stay on disk for readers of earlier commits."""
         state = self.state(table)

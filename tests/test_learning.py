@@ -99,10 +99,11 @@ def test_one_example_gives_a_constant_and_none_gives_no_rows(spark, predict, con
     assert predict(deliveries.where(F.col("delivery_key") == "new"), CUTOFF).isEmpty()
 
 
-def test_the_forecast_learns_the_weekly_rhythm_from_the_past_alone(spark):
+def test_the_forecast_learns_the_weekly_rhythm_from_ordinary_past_days_alone(spark):
     days = [AFTER - timedelta(days=back) for back in range(1, 31)]
     orders = [("steady", day) for day in days for _ in range(60 if day.weekday() == 5 else 20)]
-    orders += [("long gone", datetime(2020, 1, 1)), ("not open yet", AFTER), *[("steady", AFTER)] * 500]
+    orders += [("long gone", datetime(2020, 1, 1)), ("not open yet", AFTER)]
+    orders += [("steady", AFTER), ("steady", BEFORE)] * 500
     forecast = forecast_orders(frame(spark, orders, "restaurant_key string, order_date timestamp_ntz"), CUTOFF, days=7)
     assert rows_of(forecast, "restaurant_key", "weekday(forecast_date)", "predicted_orders") == [
         *(("long gone", weekday, 0) for weekday in range(7)),
@@ -110,6 +111,14 @@ def test_the_forecast_learns_the_weekly_rhythm_from_the_past_alone(spark):
     ]
 
 
+def test_the_forecast_follows_the_own_trend_of_a_busy_restaurant(spark):
+    slopes = {"growing": 8, "shrinking": -5}
+    counts = [(key, AFTER + timedelta(day), 3000 + slopes[key] * day) for key in slopes for day in range(-90, 28)]
+    days = frame(spark, counts, "restaurant_key string, order_date timestamp_ntz, orders int")
+    forecast = forecast_orders(days.selectExpr("*", "explode(sequence(1, orders))"), CUTOFF).collect()
+    assert [row.predicted_orders for row in forecast] == pytest.approx([row.actual_orders for row in forecast], 0.005)
+
+
 @pytest.mark.parametrize("dataset", ["tangled_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "query", [queries.predict_delivery_minutes, queries.predict_low_rating, queries.forecast_restaurant_orders]

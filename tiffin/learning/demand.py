@@ -1,57 +1,87 @@
-"""Forecast each restaurant's orders per day."""
+"""Forecast each restaurant's orders per day.
 
-from datetime import date, timedelta
-from itertools import accumulate
+A forecast is the restaurant's trend line times the factor of the weekday. Most restaurants are too small to show their
+own weekly rhythm or growth. So the seven factors are learned from all of them together, and a restaurant's growth
+departs from the common one only as far as its number of orders warrants.
 
-from pyspark.sql import DataFrame
+Throughout, `day` counts from the first forecast day, so the past is negative.
+"""
+
+from datetime import date
+from statistics import mean, median
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.scratch import materialize
 
 _HISTORY_DAYS = 84
-_HALF_LIFE_DAYS = 28
+_HALF_LIFE_DAYS = 42
+# A day with this many times the orders of the median day is a promotion or a misdated batch, and is not learned from.
+_FREAK_RATIO = 5
+# How firmly growth is held to its prior: restaurants are expected to differ in it by about 0.2% per day.
+_GROWTH_PRIOR = 1 / 0.002**2
 
 
 def forecast_orders(orders: DataFrame, first_day: date, days: int = 28) -> DataFrame:
-    """For each restaurant with an order before `first_day`, the predicted and the actual orders of `days` days.
+    """For each restaurant with an order before `first_day`, the predicted and the actual orders of `days` days."""
+    order_day = F.datediff(F.col("order_date").cast("date"), F.lit(first_day))
+    daily = materialize(orders.groupBy("restaurant_key", order_day.alias("day")).count()).rows
+    past = daily.where("day < 0")
+    totals = _day_totals(past)
+    ceiling = _FREAK_RATIO * (median(totals.values()) + 1)
+    ordinary = {day: total for day, total in totals.items() if total <= ceiling}
+    factor = F.lit(_weekday_factors(ordinary))[F.pmod("day", 7)]
+    is_freak = F.col("day").isin(list(totals.keys() - ordinary.keys()))
 
-    A forecast is the restaurant's level times the factor of the weekday. Most restaurants are too small to show their
-    own weekly rhythm, so the seven factors are learned from all of them together. The level is a recency-weighted
-    mean since the restaurant's first order, in which days without orders count as zero.
-    """
-    counts = orders.groupBy("restaurant_key", F.col("order_date").cast("date").alias("day")).count()
-    daily = materialize(counts).rows
-    age = F.datediff(F.lit(first_day), "day")
-    past = daily.where(F.col("day") < first_day)
-
-    factors = _weekday_factors(past, first_day)
-    weights = [0.5 ** (back / _HALF_LIFE_DAYS) for back in range(1, _HISTORY_DAYS + 1)]
-    exposures = [weight * factors[(first_day.weekday() - back) % 7] for back, weight in enumerate(weights, 1)]
-
-    weighted_orders = F.zeroifnull(F.sum(F.col("count") * F.try_element_at(F.lit(weights), age)))
-    exposure = F.element_at(F.lit(list(accumulate(exposures))), F.least(F.max(age), F.lit(_HISTORY_DAYS)))
-    levels = past.groupBy("restaurant_key").agg((weighted_orders / exposure).alias("level"))
-    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    return (
-        levels.withColumn("day", F.explode(horizon))
-        .join(daily.where(F.col("day") >= first_day), ["restaurant_key", "day"], "left")
-        .select(
-            "restaurant_key",
-            F.col("day").alias("forecast_date"),
-            F.zeroifnull("count").alias("actual_orders"),
-            (F.col("level") * F.lit(factors)[F.weekday("day")]).alias("predicted_orders"),
-        )
+    lines = materialize(_trend_lines(past, factor, is_freak), rise=F.sum("rise"), evidence=F.sum("evidence"))
+    common_growth = (lines.metrics["rise"] or 0) / ((lines.metrics["evidence"] or 0) + _GROWTH_PRIOR)
+    growth = (F.col("rise") + _GROWTH_PRIOR * common_growth) / (F.col("evidence") + _GROWTH_PRIOR)
+    on_line = F.col("level") * F.greatest(1 + growth * (F.col("day") - F.col("centre")), F.lit(0.0))
+    return _each_day(lines.rows, F.lit(0), F.lit(days - 1), daily.where("day >= 0")).select(
+        "restaurant_key",
+        F.date_add(F.lit(first_day), F.col("day")).alias("forecast_date"),
+        F.col("count").alias("actual_orders"),
+        (on_line * factor).alias("predicted_orders"),
     )
 
 
-def _weekday_factors(past: DataFrame, first_day: date) -> list[float]:
-    """From Monday on, each weekday's mean orders of all restaurants together, relative to the mean of all days."""
-    recent = past.where(F.col("day") >= first_day - timedelta(_HISTORY_DAYS))
-    totals = dict(recent.groupBy("day").sum("count").collect())
-    if not totals:
-        return [1.0] * 7
-    span = [min(totals) + timedelta(offset) for offset in range((first_day - min(totals)).days)]
-    usual = sum(totals.values()) / len(span)
-    by_weekday = ([totals.get(day, 0) for day in span if day.weekday() == weekday] for weekday in range(7))
+def _day_totals(past: DataFrame) -> dict[int, int]:
+    """The orders of all restaurants together on each recent day, from the first that had any."""
+    totals = dict(past.where(F.col("day") >= -_HISTORY_DAYS).groupBy("day").sum("count").collect())
+    return {day: totals.get(day, 0) for day in range(min(totals, default=-1), 0)}
+
+
+def _weekday_factors(totals: dict[int, int]) -> list[float]:
+    """By `day` modulo 7, the mean total relative to the mean of all days."""
+    usual = mean(totals.values())
+    by_weekday = ([total for day, total in totals.items() if day % 7 == weekday] for weekday in range(7))
     # One extra order on both sides keeps a factor positive, and makes it 1 for a weekday that has not been seen.
     return [(sum(counts) + 1) / (usual * len(counts) + 1) for counts in by_weekday]
+
+
+def _trend_lines(past: DataFrame, factor: Column, is_freak: Column) -> DataFrame:
+    """Per restaurant, a least-squares line through its daily orders with the weekday `factor` taken out.
+
+    The line has the height `level` on the day `centre`, and grows by the share `rise / evidence` of that per day.
+    Recent days weigh more. The day of the first order is left out where possible, since it could not have been quiet.
+    """
+    start = F.greatest(F.least(F.min("day") + 1, F.lit(-1)), F.lit(-_HISTORY_DAYS))
+    history = _each_day(past.groupBy("restaurant_key").agg(start.alias("start")), F.col("start"), F.lit(-1), past)
+    day = F.col("day")
+    # A freak day keeps a trace of weight, for a restaurant that has seen no other.
+    recency = F.when(is_freak, 1e-9).otherwise(F.pow(2, day / _HALF_LIFE_DAYS))
+    weight, orders = recency * factor, recency * F.col("count")
+    level, centre = F.sum(orders) / F.sum(weight), F.sum(weight * day) / F.sum(weight)
+    return history.groupBy("restaurant_key").agg(
+        level.alias("level"),
+        centre.alias("centre"),
+        (F.sum(orders * day) - centre * F.sum(orders)).alias("rise"),
+        (level * (F.sum(weight * day * day) - centre * F.sum(weight * day))).alias("evidence"),
+    )
+
+
+def _each_day(restaurants: DataFrame, first: Column, last: Column, daily: DataFrame) -> DataFrame:
+    """Each restaurant once per `day` from `first` to `last`, with its `count` of orders, which is 0 on a quiet day."""
+    calendar = restaurants.withColumn("day", F.explode(F.sequence(first, last)))
+    return calendar.join(daily, ["restaurant_key", "day"], "left").fillna(0, "count")

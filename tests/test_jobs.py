@@ -100,6 +100,24 @@ def test_a_payment_is_skipped_whole_and_recovered_without_overwriting_a_later_on
     assert [letter[0] for letter in dead_letters()] == [22, 27]
 
 
+def test_a_row_waits_for_one_missing_key_after_another(warehouse, make_sources):
+    tables = {"order_docs": [order(1, "o1"), order(2, "o2")], "bonus_outbox": [payment(1, "o1", line("p3"))]}
+
+    def run(**arrivals: list[dict]) -> list[list[tuple]]:
+        for name, rows in arrivals.items():
+            tables[name] = tables.get(name, []) + rows
+        run_jobs(warehouse, Run(make_sources(**tables), staged=False), ["core"])
+        waiting = (catalog.WAITING_ORDERS, catalog.DEAD_LETTERS)
+        return [rows_of(warehouse.read(table), "order_key", "waits_for") for table in waiting]
+
+    assert run() == [[("o1", "r1"), ("o2", "r1")], [("o1", "o1")]]
+    assert run(restaurant_docs=[restaurant(1)]) == [[("o1", "u1"), ("o2", "u1")], [("o1", "o1")]]
+    assert run(order_docs=[order(3, "o2", status=None)]) == [[("o1", "u1")], [("o1", "o1")]]
+    assert run(user_docs=[user(1)]) == [[], [("o1", "p3")]]
+    assert run(restaurant_docs=[restaurant(2, products=["p3"])]) == [[], []]
+    assert rows_of(views.sales(warehouse.snapshot()), "order_key", "product_key") == [("o1", "p3")]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "query"),
     [

@@ -94,13 +94,14 @@ def payment_lines(typed: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def match_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Look up each line's product and tell every line how many `unknown_lines` its payment has.
+    """Look up each line's product, note an `unknown_product`, and count the `unknown_lines` of the line's payment.
 
     A window here never holds more than the lines of one event, which were a single row a moment ago.
     """
     matched = flag_found(lines, products, "product_key", "_found")
-    unknown = F.count_if(F.col("line_position").isNotNull() & ~F.col("_found")).over(Window.partitionBy("event_id"))
-    return matched.withColumn("unknown_lines", unknown.cast("int")).drop("_found")
+    noted = matched.withColumn("unknown_product", F.when(~F.col("_found"), F.col("product_key"))).drop("_found")
+    unknown_lines = F.count("unknown_product").over(Window.partitionBy("event_id"))
+    return noted.withColumn("unknown_lines", unknown_lines.cast("int"))
 
 
 def winning_lines(events: DataFrame, products: DataFrame, columns: Sequence[str] = SALE_MEASURES) -> DataFrame:

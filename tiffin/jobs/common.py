@@ -1,6 +1,6 @@
-"""Steps that the loads share: taking a batch, setting faulty rows aside and letting unresolved rows wait."""
+"""Steps that the loads share: taking a batch of what changed, and setting its faulty rows aside."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from tiffin.operators.scratch import Materialized
 from tiffin.session import concurrently
 from tiffin.warehouse.catalog import QUARANTINE
 from tiffin.warehouse.cursors import Backlog, Cursor
-from tiffin.warehouse.policies import insert_new, synchronize
+from tiffin.warehouse.policies import insert_new
 from tiffin.warehouse.store import Transaction
-from tiffin.warehouse.table import Table
 
 
 class FaultyBatch(ValueError):
@@ -75,36 +74,3 @@ def write_batch(
     if batch.metrics["faulty"]:
         writes += (lambda: quarantine(tx, load, batch.rows, row_id),)
     return concurrently(tx.spark, *writes)[0]
-
-
-def load_or_wait(
-    tx: Transaction,
-    load: str,
-    fresh: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
-    store: Callable[[DataFrame], int],
-    waiting: Table,
-    evict_by: Sequence[str],
-) -> tuple[int, str | None]:
-    """Load the rows whose lookups succeed, and keep the others in the table `waiting` for the next run.
-
-    `resolve` adds the looked-up columns and the boolean `resolved`. It sees the `fresh` rows and those that were
-    waiting; a waiting row is dropped when a fresh one, sound or not, equals it in `evict_by`. `store` is given the
-    sound rows and writes the resolved ones. Returns its count and the greatest `changed` among the fresh rows.
-    """
-    retries = waiting.conform(tx.read(waiting), "true AS is_retry")
-    candidates = fresh.withColumn("is_retry", F.lit(False)).unionByName(retries, allowMissingColumns=True)
-    batch = take_batch(
-        tx,
-        resolve(candidates),
-        retries=F.count_if("is_retry"),
-        unresolved=F.count_if(F.col("fault").isNull() & ~F.col("resolved")),
-    )
-    pending = batch.rows
-    if batch.metrics["retries"]:
-        arrived = pending.where("NOT is_retry")
-        pending = arrived.unionByName(pending.where("is_retry").join(arrived, list(evict_by), "left_anti"))
-    writes = [lambda: store(sound(pending))]
-    if batch.metrics["retries"] or batch.metrics["unresolved"]:
-        writes.append(lambda: synchronize(tx, waiting, sound(pending).where("NOT resolved")))
-    return write_batch(tx, load, batch, *writes), batch.metrics["position"]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.entities.feeds import DELIVERIES
-from tiffin.jobs.common import changes_for, load_or_wait
+from tiffin.jobs.common import changes_for
+from tiffin.jobs.waiting import load_or_wait, wake
 from tiffin.operators.dedup import keep_last, repeated_keys
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.operators.timeline import Timeline
@@ -23,7 +24,7 @@ STRICT_CURSOR = landing_cursor("strict_deliveries")
 
 
 def load_deliveries(tx: Transaction, current: Current, orders: DataFrame | None = None) -> int:
-    """Upsert the changed deliveries that match an order and a courier; unmatched ones are retried on every run.
+    """Upsert the changed deliveries that match an order and a courier; unmatched ones wait and are retried.
 
     `orders` lists the distinct `order_key` values that count, by default those in the order dimension.
     """
@@ -43,13 +44,18 @@ def match_deliveries(
         rows = ready_to_probe(tx, rows, catalog.DM_COURIERS, catalog.DM_ORDERS)
         couriers = read_matching(tx, catalog.DM_COURIERS, rows).selectExpr("courier_key", "id AS courier_id")
         order_keys = (read_matching(tx, catalog.DM_ORDERS, rows) if orders is None else orders).select("order_key")
-        matched = flag_found(lookup(rows, couriers, "courier_key", "left"), order_keys, "order_key", "resolved")
-        return matched.withColumn("resolved", F.col("resolved") & F.col("courier_id").isNotNull())
+        matched = flag_found(lookup(rows, couriers, "courier_key", "left"), order_keys, "order_key", "has_order")
+        lacking = F.expr("CASE WHEN NOT has_order THEN order_key WHEN courier_id IS NULL THEN courier_key END")
+        return matched.withColumns({"resolved": F.expr("has_order AND courier_id IS NOT NULL"), "waits_for": lacking})
 
     def store(rows: DataFrame) -> int:
         return upsert(tx, DM_DELIVERIES, rows.where("resolved"), last_by=last_by, newer_by=["seq"])
 
-    return load_or_wait(tx, "deliveries", records, resolve, store, catalog.UNMATCHED_DELIVERIES, evict_by)
+    waiting = catalog.UNMATCHED_DELIVERIES
+    retries = wake(tx, waiting, catalog.DM_ORDERS, catalog.DM_COURIERS) if orders is None else tx.read(waiting)
+    return load_or_wait(
+        tx, "deliveries", records, retries=retries, resolve=resolve, store=store, waiting=waiting, evict_by=evict_by
+    )
 
 
 def report_orders_delivered_twice(tx: Transaction) -> int:

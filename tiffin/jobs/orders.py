@@ -4,12 +4,14 @@ Orders are the largest source, so a load reads them once and extends the calenda
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.entities.documents import ORDERS
 from tiffin.entities.faults import any_null, sound
 from tiffin.jobs.calendar import add_seconds, with_timestamp_id
-from tiffin.jobs.common import changes_for, load_or_wait, take_batch, take_until_gap, write_batch
+from tiffin.jobs.common import changes_for, take_batch, take_until_gap, write_batch
+from tiffin.jobs.waiting import load_or_wait, wake
 from tiffin.operators.lookup import lookup
 from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
 from tiffin.warehouse.cursors import Cursor
@@ -23,7 +25,7 @@ _ORDER_HEADS = ORDERS.only("order_status", "restaurant_key", "user_key", "order_
 
 
 def load_orders(tx: Transaction, current: Current, known_only: bool = False) -> int:
-    """Upsert changed orders. One that lacks its restaurant or user waits for the next run and stops nothing.
+    """Upsert changed orders. One that lacks its restaurant or user waits for it and stops nothing.
 
     A restaurant or user stays in its dimension after its document turns unsound, and normally still resolves.
     With `known_only`, its orders wait as well.
@@ -33,6 +35,7 @@ def load_orders(tx: Transaction, current: Current, known_only: bool = False) ->
         tx,
         "orders",
         changed.documents(_ORDER_HEADS, "arrival", "changed"),
+        retries=tx.read(WAITING_ORDERS) if known_only else wake(tx, WAITING_ORDERS, DM_RESTAURANTS, DM_USERS),
         resolve=lambda orders: _find_parties(tx, orders, current if known_only else None),
         store=lambda orders: _store(tx, orders, orders.where("resolved")),
         waiting=WAITING_ORDERS,
@@ -63,7 +66,7 @@ def assign_order_ids(tx: Transaction, current: Current) -> int:
 
 
 def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = None) -> DataFrame:
-    """Add `restaurant_id` and `user_id`. An order is `resolved` if it has both."""
+    """Add `restaurant_id` and `user_id`. An order is `resolved` if it has both, or else `waits_for` a key."""
     orders = ready_to_probe(tx, orders, DM_RESTAURANTS, DM_USERS)
     restaurants = read_matching(tx, DM_RESTAURANTS, orders).selectExpr("restaurant_key", "id AS restaurant_id")
     users = read_matching(tx, DM_USERS, orders).selectExpr("user_key", "id AS user_id")
@@ -71,7 +74,8 @@ def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = No
         restaurants = restaurants.join(known.known_restaurants(), "restaurant_key", "left_semi")
         users = users.join(known.known_users(), "user_key", "left_semi")
     linked = lookup(lookup(orders, restaurants, "restaurant_key", "left"), users, "user_key", "left")
-    return linked.withColumn("resolved", ~any_null("restaurant_id", "user_id"))
+    lacking = F.expr("CASE WHEN restaurant_id IS NULL THEN restaurant_key WHEN user_id IS NULL THEN user_key END")
+    return linked.withColumns({"resolved": ~any_null("restaurant_id", "user_id"), "waits_for": lacking})
 
 
 def _store(tx: Transaction, read: DataFrame, ready: DataFrame) -> int:

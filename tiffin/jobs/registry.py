@@ -159,7 +159,7 @@ _ORDER_DETAILS = (
     Job("deliveries", _from_current(deliveries.load_deliveries), "upsert deliveries; unmatched ones wait"),
 )
 _FOLLOW_UPS = (
-    Job("dead_letters", _from_warehouse(sales.replay_dead_letters), "retry the payments that were skipped"),
+    Job("dead_letters", _from_warehouse(sales.replay_dead_letters), "retry all payments that were skipped"),
     Job("courier_fact", _load_courier_fact, "rewrite the fact rows of changed deliveries, or the job date's window"),
     Job("courier_fact_upsert", _upsert_courier_fact, "instead of courier_fact: upsert all deliveries, deleting none"),
     Job("courier_fact_extend", _extend_courier_fact, "instead of courier_fact: add deliveries after its latest order"),

@@ -7,14 +7,14 @@ from tiffin.entities.current import Current
 from tiffin.entities.faults import sound
 from tiffin.entities.payments import LINE_ORDER, match_products, once_per_id, payment_lines, payments
 from tiffin.jobs.common import changes_for, write_batch
+from tiffin.jobs.waiting import wake
 from tiffin.operators.lookup import flag_found
 from tiffin.operators.prefilter import prefilter
 from tiffin.operators.scratch import Materialized
-from tiffin.operators.unions import union_all
 from tiffin.warehouse.catalog import DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_EVENTS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import synchronize, upsert
-from tiffin.warehouse.probes import read_matching, ready_to_probe
+from tiffin.warehouse.probes import only_keys, read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 PAYMENT_CURSOR = Cursor("payments_to_dds", "last_loaded_event_id")
@@ -31,18 +31,23 @@ def load_sales(tx: Transaction, events: DataFrame) -> int:
 
 
 def follow_payments(tx: Transaction, current: Current) -> int:
-    """Load every payment that arrived since the last run, whatever its id, and retry the dead letters with them."""
+    """Load every payment that arrived since the last run, whatever its id, and the dead letters that can load now."""
     cursor, changed = changes_for(tx, current, PAYMENT_CURSOR.workflow)
     backlog = cursor.backlog(tx, changed.events(), "changed")
-    if not backlog.count:
-        return replay_dead_letters(tx)
-    written, _ = apply_payments(tx, union_all(map(STG_EVENTS.conform, (backlog.rows, tx.read(DEAD_LETTERS)))))
+    if not backlog.count and not tx.state(DEAD_LETTERS).parts:
+        return 0
     cursor.save(tx, backlog.position)
-    return written
+    return apply_with_retries(tx, backlog.rows)
+
+
+def apply_with_retries(tx: Transaction, events: DataFrame) -> int:
+    """`apply_payments` to `events` and to the dead letters whose missing order or product has arrived."""
+    retries = wake(tx, DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS)
+    return apply_payments(tx, STG_EVENTS.conform(events).unionByName(STG_EVENTS.conform(retries)))[0]
 
 
 def replay_dead_letters(tx: Transaction, known: Current | None = None) -> int:
-    """Try the skipped payments again. With `known`, an order or product must also still be known there."""
+    """Try all skipped payments again. With `known`, an order or product must also still be known there."""
     if not tx.state(DEAD_LETTERS).parts:
         return 0
     return apply_payments(tx, STG_EVENTS.conform(tx.read(DEAD_LETTERS)), known)[0]
@@ -95,12 +100,12 @@ def _judge(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataF
 def _update_dead_letters(tx: Transaction, judged: DataFrame, events: DataFrame) -> int:
     """The JSON text is fetched again for the skipped few, instead of travelling through every shuffle for all."""
     skipped = sound(judged).where("NOT resolved")
-    summary = (
-        skipped.withColumn("reason", F.when(F.col("order_found"), "unknown_product").otherwise("unknown_order"))
-        .groupBy("event_id", "order_key", "reason", "unknown_lines")
-        .agg(F.count("line_position").alias("line_count"), F.zeroifnull(F.sum("total_sum")).alias("amount"))
+    summary = skipped.groupBy("event_id", "order_key", "order_found", "unknown_lines").agg(
+        F.expr("IF(order_found, 'unknown_product', 'unknown_order') AS reason"),
+        F.expr("IF(order_found, min(unknown_product), order_key) AS waits_for"),
+        F.count("line_position").alias("line_count"),
+        F.zeroifnull(F.sum("total_sum")).alias("amount"),
     )
-    candidates = prefilter(skipped.select("event_id"))(events)
-    letters = once_per_id(candidates).join(summary, "event_id")
-    judged_again = tx.read(DEAD_LETTERS).join(judged, "event_id", "left_semi")
+    letters = once_per_id(prefilter(skipped.select("event_id"))(events)).join(summary, "event_id")
+    judged_again = tx.read(DEAD_LETTERS, only_keys(tx, DEAD_LETTERS, judged.select("event_id").distinct()))
     return synchronize(tx, DEAD_LETTERS, letters, scope=judged_again)

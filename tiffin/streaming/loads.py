@@ -8,7 +8,7 @@ from tiffin.entities.feeds import DELIVERIES
 from tiffin.entities.payments import payment_events
 from tiffin.jobs.common import take_batch, write_batch
 from tiffin.jobs.deliveries import match_deliveries
-from tiffin.jobs.sales import apply_payments
+from tiffin.jobs.sales import apply_with_retries
 from tiffin.jobs.staging import stage_events
 from tiffin.operators.dedup import keep_first
 from tiffin.streaming.runner import Stream, as_landed
@@ -58,5 +58,5 @@ def delivery_dimension(orders: DataFrame | None = None) -> Stream:
 
 
 def product_sales() -> Stream:
-    """Keep the sales fact current against the order and product dimensions; the job `dead_letters` retries the rest."""
-    return Stream("product_sales", {"bonus_outbox": payment_events}, apply_payments)
+    """Keep the sales fact current against the order and product dimensions; skipped payments are retried."""
+    return Stream("product_sales", {"bonus_outbox": payment_events}, apply_with_retries)

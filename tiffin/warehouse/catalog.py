@@ -173,16 +173,27 @@ COURIER_LEDGER = _ledger("cdm.dm_courier_ledger", ("courier_key", "settlement_ye
 
 WAITING_ORDERS = Table(
     "ops.waiting_orders",
-    dict(order_key=TEXT, order_status=TEXT, user_key=TEXT, restaurant_key=TEXT, order_date=TIME, arrival=BIGINT),
+    dict(
+        order_key=TEXT,
+        order_status=TEXT,
+        user_key=TEXT,
+        restaurant_key=TEXT,
+        order_date=TIME,
+        arrival=BIGINT,
+        waits_for=TEXT,
+    ),
     key=("order_key",),
 )
-UNMATCHED_DELIVERIES = Table("ops.unmatched_deliveries", _DELIVERY_RECORD, key=("seq",))
+UNMATCHED_DELIVERIES = Table(
+    "ops.unmatched_deliveries", dict(**_DELIVERY_RECORD, waits_for=TEXT), key=("delivery_key", "seq")
+)
 DEAD_LETTERS = Table(
     "ops.payment_dead_letters",
     dict(
         event_id=BIGINT,
         order_key=TEXT,
         reason=TEXT,
+        waits_for=TEXT,
         line_count=INT,
         unknown_lines=INT,
         amount=MONEY,

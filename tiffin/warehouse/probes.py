@@ -28,7 +28,10 @@ def read_matching(snapshot: Snapshot, table: Table, rows: DataFrame, on: Sequenc
 
 
 def only_keys(snapshot: Snapshot, table: Table, keys: DataFrame) -> RowFilter:
-    """A filter for `Snapshot.read` that keeps exactly the rows equal to one of the distinct `keys` in their columns."""
+    """A filter for `Snapshot.read` that keeps exactly the rows equal to one of `keys` in their columns.
+
+    A key may occur in `keys` a few times, but must not be hot.
+    """
     near = _near(snapshot, table, keys, keys.columns)
     return lambda rows: lookup(near(rows), keys, keys.columns, "left_semi")
 

@@ -71,15 +71,16 @@ def test_orders_stop_at_a_gap_and_resume_there(warehouse, make_sources):
 
 def test_a_payment_is_skipped_whole_and_recovered_without_overwriting_a_later_one(warehouse, make_sources):
     events = [
+        payment(20, "nowhere", line("p1", 20)),
         payment(21, "o1", line("p1", 21)),
-        payment(22, "nowhere", line("p1", 22)),
+        payment(22, "nowhere", *[line("p1", 9 * 10**13)] * 2),
         payment(23, "o2", line("p1", 23), line("new dish", 23)),
         payment(24, "o2", line("p1", 24)),
         payment(25, "o1", line("p2", -25)),
         payment(26, "o1"),
         payment(27, "nowhere"),
     ]
-    tables = PARTIES | {"order_docs": [order(1, "o1"), order(2, "o2")], "bonus_outbox": events + events[2:5]}
+    tables = PARTIES | {"order_docs": [order(1, "o1"), order(2, "o2")], "bonus_outbox": events + events[3:6]}
     run_jobs(warehouse, Run(make_sources(**tables), source_cursors=True, staged=False), ["core"])
 
     def facts() -> list[tuple]:
@@ -90,14 +91,19 @@ def test_a_payment_is_skipped_whole_and_recovered_without_overwriting_a_later_on
 
     assert facts() == [("o1", "p1", 21), ("o2", "p1", 24)]
     assert sales.PAYMENT_CURSOR.read(warehouse.snapshot()) == 26
-    assert dead_letters() == [(22, "unknown_order", 0, 22), (23, "unknown_product", 1, 46), (27, "unknown_order", 0, 0)]
+    assert dead_letters() == [
+        (20, "unknown_order", 0, 20),
+        (22, "unknown_order", 0, None),
+        (23, "unknown_product", 1, 46),
+        (27, "unknown_order", 0, 0),
+    ]
     quarantined = rows_of(warehouse.read(catalog.QUARANTINE["payments"]), "row_id", "content")
-    assert quarantined == [(25, events[4]["event_value"])]
+    assert quarantined == [(25, events[5]["event_value"])]
 
     new_menu = {"restaurant_docs": [restaurant(1), restaurant(2, products=["new dish"])]}
     run_jobs(warehouse, Run(make_sources(**tables | new_menu), staged=False), ["products", "dead_letters"])
     assert facts() == [("o1", "p1", 21), ("o2", "new dish", 23), ("o2", "p1", 24)]
-    assert [letter[0] for letter in dead_letters()] == [22, 27]
+    assert [letter[0] for letter in dead_letters()] == [20, 22, 27]
 
 
 def test_a_row_waits_for_one_missing_key_after_another(warehouse, make_sources):

@@ -1,6 +1,8 @@
 """The life of a warehouse, through the command line and the operations queries."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -73,6 +75,11 @@ def test_every_job_and_query_says_what_it_is_for(tiffin):
     assert all(described["jobs"].values()) and all(described["queries"].values())
 
 
+def test_the_documentation_lists_exactly_the_existing_queries():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_creating_tables_leaves_stored_rows_and_cursors_alone(spark, tangled_dir):
     tables = {row.table_name: row for row in queries.init_warehouse_schemas(spark, tangled_dir).collect()}
     assert tables.keys() == {table.name for table in (*catalog.LAYERS, *catalog.OPERATIONS, catalog.WORKFLOW_STATE)}

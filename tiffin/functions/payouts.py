@@ -43,7 +43,7 @@ def restaurant_reward(total: Column, bonus_payments: Column) -> Column:
 
 
 def pay_tier(rate_sum: Column, ratings: Column) -> Column:
-    """The tier, from 1, of the mean `rate_sum / ratings`. It never divides, so borders are judged exactly."""
+    """The tier, from 1, of the mean `rate_sum / ratings`. It never divides, so a mean on a border is exact."""
     return sum(((rate_sum >= ratings * tier.below_rating).cast("int") for tier in PAY_TIERS[:-1]), F.lit(1))
 
 

@@ -76,7 +76,7 @@ def backfill(
 ) -> int:
     """Leave the fact as the window job would have, had it run on each date from `first` to `last`.
 
-    Each day's job saw the feed as landed by the end of that day; orders and couriers are judged by `current`. The
+    Each day's job saw the feed as landed by the end of that day; orders and couriers are those of `current`. The
     feed is parsed once for all dates. Progress is committed every `days_per_commit` dates, and a backfill of the same
     range resumes after its last commit.
     """

@@ -66,7 +66,7 @@ def report_orders_delivered_twice(tx: Transaction) -> int:
 def load_strict_batches(tx: Transaction, responses: DataFrame) -> int:
     """Treat each new pull of the feed as a batch that one faulty row voids, and log what became of every batch.
 
-    A batch's fate depends on its own rows alone, so any number of them are judged and applied in one pass. The table
+    A batch's fate depends on its own rows alone, so any number of them are checked and applied in one pass. The table
     ends as if each had been committed or rolled back in turn.
     """
     typed = DELIVERIES.typed(STRICT_CURSOR.next_rows(tx, responses, "landed_ts"), "landed_ts")

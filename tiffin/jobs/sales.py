@@ -67,7 +67,7 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
         orders = orders.join(known.known_orders(), "order_key", "left_semi")
         products = products.join(known.known_products(), "product_key", "left_semi")
 
-    batch = _judge(tx, typed, orders, products)
+    batch = _resolve(tx, typed, orders, products)
     lines = FCT_PRODUCT_SALES.conform(batch.rows.where("resolved AND line_position IS NOT NULL"))
     writes = [lambda: upsert(tx, FCT_PRODUCT_SALES, lines, last_by=LINE_ORDER, newer_by=LINE_ORDER)]
     if batch.metrics["skipped"] or tx.state(DEAD_LETTERS).parts:
@@ -78,34 +78,35 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
 def record_dead_letters(tx: Transaction, current: Current) -> int | None:
     """Write only the dead letters that a load of all payments would leave, and return the cursor it would reach."""
     events = current.events()
-    batch = _judge(tx, sound(payments(events)), current.known_orders().select("order_key"), current.known_products())
+    batch = _resolve(tx, sound(payments(events)), current.known_orders().select("order_key"), current.known_products())
     _update_dead_letters(tx, batch.rows, events)
     return batch.metrics["last_loaded"]
 
 
-def _judge(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataFrame) -> Materialized:
+def _resolve(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataFrame) -> Materialized:
     """One row per line of a sound payment and one per other payment, saying whether the payment is `resolved`."""
     is_sound = F.col("fault").isNull()
     lines = payment_lines(typed.withColumn("lines", F.when(is_sound, F.col("lines"))), keep_empty=True)
     matched = match_products(lines.drop("product_name", "bonus_user_id", "order_ts"), products)
-    judged = flag_found(matched, orders, "order_key", "order_found")
+    looked_up = flag_found(matched, orders, "order_key", "order_found")
     return tx.materialize(
-        judged.withColumn("resolved", is_sound & F.col("order_found") & (F.col("unknown_lines") == 0)),
+        looked_up.withColumn("resolved", is_sound & F.col("order_found") & (F.col("unknown_lines") == 0)),
         faulty=F.count("fault"),
         skipped=F.count_if(is_sound & ~F.col("resolved")),
         last_loaded=F.max(F.when(F.col("resolved"), F.col("event_id"))),
     )
 
 
-def _update_dead_letters(tx: Transaction, judged: DataFrame, events: DataFrame) -> int:
+def _update_dead_letters(tx: Transaction, looked_up: DataFrame, events: DataFrame) -> int:
     """The JSON text is fetched again for the skipped few, instead of travelling through every shuffle for all."""
-    skipped = sound(judged).where("NOT resolved")
+    skipped = sound(looked_up).where("NOT resolved")
     summary = skipped.groupBy("event_id", "order_key", "order_found", "unknown_lines").agg(
         F.expr("IF(order_found, 'unknown_product', 'unknown_order') AS reason"),
         F.expr("IF(order_found, min(unknown_product), order_key) AS waits_for"),
         F.count("line_position").alias("line_count"),
-        F.zeroifnull(F.sum("total_sum")).alias("amount"),
+        # An amount too large to store is left open, since a payment that is skipped must not fail the load.
+        F.zeroifnull(F.sum("total_sum")).try_cast(DEAD_LETTERS.columns["amount"]).alias("amount"),
     )
     letters = once_per_id(prefilter(skipped.select("event_id"))(events)).join(summary, "event_id")
-    judged_again = tx.read(DEAD_LETTERS, only_keys(tx, DEAD_LETTERS, judged.select("event_id").distinct()))
-    return synchronize(tx, DEAD_LETTERS, letters, scope=judged_again)
+    retried = tx.read(DEAD_LETTERS, only_keys(tx, DEAD_LETTERS, looked_up.select("event_id").distinct()))
+    return synchronize(tx, DEAD_LETTERS, letters, scope=retried)

@@ -93,6 +93,15 @@ def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(COURIER_LEDGER).select(*LEDGER_COLUMNS)
 
 
+def incremental_courier_ledger(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The ledger mart after two runs, the second of which moved only the courier months that its changes touch.
+
+    `last_run` shows which those were. A reassigned delivery leaves its former courier, so it is never paid twice.
+    """
+    jobs = ["restaurants", "users", "orders", "courier_layer", "ledger"]
+    return jobs_twice(Sources(spark, source_dir), cutoff, jobs).read(COURIER_LEDGER).select(*LEDGER_COLUMNS, "last_run")
+
+
 def courier_ledger_by_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger with one row per courier and exact order time.
 

@@ -23,26 +23,26 @@ def screen_sources(sources: Sources, folder: str) -> DataFrame:
     their content as text. None of these folders may exist yet.
     """
     spark = sources.spark
-    judged = {feed.source: feed.typed(_with_row(sources.spread(feed.source)), "row") for feed in FEEDS}
+    checked = {feed.source: feed.typed(_with_row(sources.spread(feed.source)), "row") for feed in FEEDS}
     for collection in COLLECTIONS:
-        judged[collection.source] = collection.typed_versions(_with_row(sources.table(collection.source)), "row")
-    judged["bonus_outbox"] = payments(outbox_events(_with_row(sources.table("bonus_outbox"))), "row")
+        checked[collection.source] = collection.typed_versions(_with_row(sources.table(collection.source)), "row")
+    checked["bonus_outbox"] = payments(outbox_events(_with_row(sources.table("bonus_outbox"))), "row")
 
     def split(source: str) -> DataFrame:
-        rows = judged[source].selectExpr("row.*", "fault", "IF(fault IS NULL, 'accepted', 'rejected') AS verdict")
+        rows = checked[source].selectExpr("row.*", "fault", "IF(fault IS NULL, 'accepted', 'rejected') AS verdict")
         rows.write.partitionBy("verdict").parquet(f"{folder}/{source}")
         rejected = faulty(spark.read.schema(rows.schema).parquet(f"{folder}/{source}").where("verdict = 'rejected'"))
         row_id = F.col(rows.columns[0]).alias("row_id")
         return rejected.select(row_id, "landed_ts", "fault", _content(rows.columns[:-2]).alias("content"))
 
-    rejected = concurrently(spark, *(partial(split, source) for source in judged))
-    quarantine = labelled_union("source", dict(zip(judged, rejected)))
+    rejected = concurrently(spark, *(partial(split, source) for source in checked))
+    quarantine = labelled_union("source", dict(zip(checked, rejected)))
     quarantine.write.parquet(f"{folder}/quarantine")
     return spark.read.schema(quarantine.schema).parquet(f"{folder}/quarantine")
 
 
 def _with_row(landed: DataFrame) -> DataFrame:
-    """Keep a copy of the whole row beside the columns that judging it will rename and drop."""
+    """Keep a copy of the whole row beside the columns that checking it will rename and drop."""
     return landed.withColumn("row", F.struct("*"))
 
 

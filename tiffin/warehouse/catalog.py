@@ -203,6 +203,7 @@ DEAD_LETTERS = Table(
         landed_ts=TIME,
     ),
     key=("event_id",),
+    optional=("amount",),
 )
 ORDERS_DELIVERED_TWICE = Table(
     "ops.orders_delivered_twice", dict(order_key=TEXT, occurrences=BIGINT), key=("order_key",)

@@ -43,7 +43,7 @@ class Table:
 
     @property
     def row_rules(self) -> dict[str, str]:
-        """The rules that can be judged row by row, each with the SQL condition under which a row breaks it."""
+        """The rules that can be checked row by row, each with the SQL condition under which a row breaks it."""
         required = {f"NOT NULL ({name})": f"`{name}` IS NULL" for name in self.columns if name not in self.optional}
         return required | {f"CHECK ({condition})": f"NOT ({condition})" for condition in self.checks}
 

@@ -117,7 +117,7 @@ def test_batches_worked_out_at_once_equal_those_of_a_loop(spark, limit):
     assert rows_of(assigned) == expected
 
 
-@pytest.mark.parametrize(("words", "most_strangers"), [(1, 50_000), (2_000, 50)])
+@pytest.mark.parametrize(("words", "most_strangers"), [(1, 50_000), (100, 5_000), (2_000, 50)])
 def test_a_prefilter_never_drops_a_matching_row(spark, words, most_strangers):
     rows = spark.range(50_000).selectExpr("concat('k', id) AS key", "id % 7 AS part")
     keys = rows.where("hash(key) % 50 = 0")

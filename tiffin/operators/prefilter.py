@@ -10,6 +10,8 @@ RowFilter = Callable[[DataFrame], DataFrame]
 # The Bloom filter has at most this many 64-bit words, however many keys go into it, which bounds its broadcast. It lets
 # about 1 in 300 strangers through at ten million keys and 1 in 10 at fifty million.
 BLOOM_WORDS = 4_000_000
+# Beyond this load, as in a first full run, it would let most strangers through and is not built.
+_MAX_KEYS_PER_WORD = 32
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -22,11 +24,13 @@ def prefilter(keys: DataFrame, words: int = BLOOM_WORDS) -> RowFilter:
     The range of the first column is pushed down to Parquet; where keys rise with time, as ids do, that skips the old
     files unread. The remaining rows pass a Bloom filter. The filtered rows must have the same types as `keys`.
     """
-    leading = keys.schema[0]
-    bounds = keys.agg(F.min(leading.name).cast("string"), F.max(leading.name).cast("string")).first()
+    leading, digest = keys.schema[0], f"xxhash64({', '.join(keys.columns)})"
+    extremes = (extreme(leading.name).cast("string") for extreme in (F.min, F.max))
+    key_count, *bounds = keys.agg(F.approx_count_distinct(F.expr(digest), 0.2), *extremes).first()
     in_range = F.col(leading.name).between(*(F.lit(bound).cast(leading.dataType) for bound in bounds))
+    if key_count > _MAX_KEYS_PER_WORD * words:
+        return lambda rows: rows.where(in_range)
 
-    digest = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({digest}, {words})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
     bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))

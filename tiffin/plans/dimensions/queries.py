@@ -12,9 +12,12 @@ from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, views
 from tiffin.warehouse.policies import insert_new
 from tiffin.warehouse.store import Warehouse
+from tiffin.warehouse.table import Table
 
 _LOAD_RUN = "first_run AS load_run"
 _VALIDITY = ("active_from", "active_to")
+# All that the delivery load needs of the order dimension: the keys of the orders that any run has known.
+_KNOWN_ORDERS = Table("dds.known_orders", dict(order_key="string"), key=("order_key",))
 
 
 def load_dim_restaurants(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -129,9 +132,9 @@ def load_dim_deliveries(spark: SparkSession, source_dir: str, cutoff: date = CUT
         concurrently(
             spark,
             lambda: warehouse.transact(dimensions.load_couriers, current),
-            lambda: warehouse.transact(insert_new, catalog.ORDER_KEYS, current.known_orders()),
+            lambda: warehouse.transact(insert_new, _KNOWN_ORDERS, current.known_orders()),
         )
-        warehouse.transact(deliveries.load_deliveries, current, warehouse.read(catalog.ORDER_KEYS))
+        warehouse.transact(deliveries.load_deliveries, current, warehouse.read(_KNOWN_ORDERS))
 
     warehouse = two_runs(Sources(spark, source_dir), cutoff, load)
     warehouse.transact(deliveries.report_orders_delivered_twice)

@@ -54,17 +54,28 @@ def scan_document_batch(spark: SparkSession, source_dir: str, batch_rows: int =
     return labelled_union("collection", {each.name: batch for each, batch in zip(COLLECTIONS, batches)})
 
 
-def page_listings(spark: SparkSession, source_dir: str, limit: int = 50, offset: int = 0) -> DataFrame:
-    """All pages of the couriers by ascending id and of the restaurants by descending name.
+def page_listings(
+    spark: SparkSession,
+    source_dir: str,
+    limit: int = 50,
+    offset: int = 0,
+    sort_field: str | None = None,
+    direction: str | None = None,
+) -> DataFrame:
+    """All pages of the courier and restaurant listings, by default by ascending id and by descending name.
 
-    One row per entry, with the offset of its page and its place on it. `tiffin.operators.numbering.paginate` and
-    `page` take any other sort field and direction.
+    One row per entry, with the offset of its page and its place on it. `sort_field` may be `object_id` or `name` and
+    `direction` `asc` or `desc`. Ties go to the least id, so the pages are stable.
     """
     current = landed(spark, source_dir)
+
+    def pages(entries: DataFrame, usual_field: str, usual_direction: str) -> DataFrame:
+        return paginate(entries, "object_id", sort_field or usual_field, direction or usual_direction, limit, offset)
+
     couriers, restaurants = concurrently(
         spark,
-        lambda: paginate(listings.couriers(current), "object_id", "object_id", "asc", limit, offset),
-        lambda: paginate(listings.restaurants(current), "object_id", "name", "desc", limit, offset),
+        lambda: pages(listings.couriers(current), "object_id", "asc"),
+        lambda: pages(listings.restaurants(current), "name", "desc"),
     )
     return labelled_union("listing", {"couriers": couriers, "restaurants": restaurants})
 

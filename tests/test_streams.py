@@ -6,10 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import NOON, courier, delivery, land_by_day, order, restaurant, rows_of, user
+from tests.support import NOON, bag, courier, delivery, land_by_day, order, restaurant, rows_of, run_sql, user
 from tiffin.entities.current import Landed
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
+from tiffin.plans import statements
+from tiffin.plans.streams import queries
 from tiffin.sources.landed import Sources
 from tiffin.streaming import loads, marts
 from tiffin.streaming.registry import STREAMS
@@ -18,6 +20,12 @@ from tiffin.warehouse import catalog
 from tiffin.warehouse.store import Warehouse
 
 NEEDED_JOBS = {"delivery_dimension": ["dimensions", "couriers"], "product_sales": ["dimensions"]}
+ACCUMULATING = {
+    "settlement_mart": (catalog.SETTLEMENT_REPORT, queries.stream_settlement_report),
+    "ledger_mart": (catalog.COURIER_LEDGER, queries.stream_courier_ledger),
+    "ingest_monitor": (catalog.INGEST_WINDOWS, queries.stream_ingest_monitor),
+    "payment_delivery_match": (catalog.PAYMENT_MATCHES, queries.stream_payment_delivery_match),
+}
 
 
 def exhaust(stream: Stream, warehouse: Warehouse, sources: Sources, files_per_batch: int | None = None) -> int:
@@ -27,6 +35,29 @@ def exhaust(stream: Stream, warehouse: Warehouse, sources: Sources, files_per_ba
     return warehouse.snapshot().version
 
 
+@pytest.fixture(scope="module")
+def piecemeal(spark, tangled_dir, tmp_path_factory):
+    """Per stream that adds or pairs rows, its warehouse after it read the rows in three batches, in no useful order."""
+    folder = str(tmp_path_factory.mktemp("pieces"))
+    for table in ("order_docs", "bonus_outbox", "delivery_feed"):
+        Sources(spark, tangled_dir).table(table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+
+    def run(name: str) -> Warehouse:
+        warehouse, stream = Warehouse.scratch(spark), STREAMS[name](Landed(Sources(spark, tangled_dir)))
+        assert exhaust(stream, warehouse, Sources(spark, folder), files_per_batch=1) == 3
+        return warehouse
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in ACCUMULATING}
+
+
+@pytest.mark.parametrize("name", ACCUMULATING)
+def test_order_and_borders_of_batches_do_not_matter(piecemeal, tangled_dir, name):
+    table, query = ACCUMULATING[name]
+    expected = run_sql(tangled_dir, statements.body(query))
+    assert bag(piecemeal[name].result().read(table).select(*expected.schema.names).toArrow()) == bag(expected)
+
+
 @pytest.fixture(scope="module")
 def commit_numbers(spark, tangled_dir):
     """Per stream, the last commit before it ran, after it ran, and after it ran again without its checkpoint."""

@@ -1,7 +1,8 @@
 """Rows that name something which has not arrived yet wait for it in a table of their own.
 
 Each says in `waits_for` which key it lacks. Some keys never arrive, so these tables only grow; a run therefore retries
-just the rows whose key has turned up, and gets the same result as if it had retried them all.
+just the rows whose key has turned up, and loads the same rows as if it had retried them all. What else a waiting row
+says about itself, such as its number of unknown lines, dates from its last attempt.
 """
 
 from collections.abc import Callable, Sequence

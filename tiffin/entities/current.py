@@ -89,9 +89,10 @@ class Current(ABC):
         """The sound deliveries of known couriers, with `courier_name`, whether or not their order is known."""
         return lookup(sound(self.records(DELIVERIES)), self.known_couriers(), "courier_key")
 
-    def known_deliveries(self) -> DataFrame:
-        """With `courier_name` and the order's `restaurant_key`."""
-        return lookup(self.courier_deliveries(), self.known_orders().select("order_key", "restaurant_key"), "order_key")
+    def known_deliveries(self, orders: DataFrame | None = None) -> DataFrame:
+        """With `courier_name` and the order's `restaurant_key`. A caller that has the known `orders` may pass them."""
+        orders = self.known_orders() if orders is None else orders
+        return lookup(self.courier_deliveries(), orders.select("order_key", "restaurant_key"), "order_key")
 
     def paid_lines(self, columns: Sequence[str] = SALE_MEASURES) -> DataFrame:
         """The line that counts for each order and product. Joined with known orders, these are the sale lines."""

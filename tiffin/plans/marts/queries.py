@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.jobs import courier_fact, marts
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
+from tiffin.operators.scratch import materialize
 from tiffin.plans.replay import CUTOFF, jobs_twice, landed
 from tiffin.reports import ledger, settlement
 from tiffin.reports.ledger import LEDGER_COLUMNS
@@ -152,8 +153,9 @@ def unpaid_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def platform_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """The company's margin per month: restaurant fees and its share of tips, less courier pay."""
     current = landed(spark, source_dir)
-    courier_side = ledger.monthly_ledger(current.known_deliveries())
-    return settlement.platform_margin(settlement.daily_settlement(current), courier_side)
+    orders = materialize(current.known_orders().drop("user_key", "cost")).rows
+    courier_side = ledger.monthly_ledger(current.known_deliveries(orders))
+    return settlement.platform_margin(settlement.daily_settlement(current, orders), courier_side)
 
 
 def _settled_as_of(spark: SparkSession, source_dir: str, day: date) -> Warehouse:

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.entities.current import Current
+from tiffin.entities.current import Current, with_known_parties
 from tiffin.entities.documents import COLLECTIONS, ORDER_YEARS, ORDERS, menu_entries
 from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES, FEEDS
 from tiffin.entities.payments import LINE_NUMBERS, PAYMENT_JSON, is_payment, payment_lines, payments
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.dedup import repeated_keys
+from tiffin.operators.scratch import materialize
 from tiffin.operators.unions import labelled_union, union_all
 from tiffin.sources.landed import Sources
 
@@ -68,15 +69,17 @@ def missing_parents(current: Current) -> DataFrame:
         stacked = sound(rows).selectExpr(f"stack({len(ids_by_relation)}, {pairs}) AS (relation, ids)")
         return stacked.select("relation", F.explode("ids").alias("missing_key"))
 
+    restaurants, users = current.known_restaurants(), current.known_users()
+    orders = materialize(current.documents(ORDERS).select("order_key", "restaurant_key", "user_key", "fault")).rows
     named = [
-        mentions(current.documents(ORDERS), order_restaurant="array(restaurant_key)", order_user="array(user_key)"),
+        mentions(orders, order_restaurant="array(restaurant_key)", order_user="array(user_key)"),
         mentions(payments(current.events()), payment_order="array(order_key)", line_product="lines.product_id"),
         mentions(current.records(DELIVERIES), delivery_order="array(order_key)", delivery_courier="array(courier_key)"),
     ]
     parents = {
-        "restaurant": current.known_restaurants(),
-        "user": current.known_users(),
-        "order": current.known_orders(),
+        "restaurant": restaurants,
+        "user": users,
+        "order": with_known_parties(orders, restaurants, users),
         "product": current.known_products(),
         "courier": current.known_couriers(),
     }

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.entities.current import Current
+from tiffin.entities.current import Current, only_closed
 from tiffin.functions.payouts import MONEY, processing_fee, restaurant_reward
 from tiffin.functions.times import month_start
 from tiffin.operators.lookup import lookup
@@ -43,9 +43,10 @@ def with_payout(totals: DataFrame, restaurants: DataFrame) -> DataFrame:
     return lookup(totals.withColumns(payout), restaurants.select("restaurant_key", "restaurant_name"), "restaurant_key")
 
 
-def daily_settlement(current: Current) -> DataFrame:
-    """The rows of the settlement mart, worked out from the current objects without a detail layer."""
-    totals = daily_totals(order_totals(current.paid_lines(LINE_AMOUNTS), current.closed_orders()))
+def daily_settlement(current: Current, orders: DataFrame | None = None) -> DataFrame:
+    """The rows of the settlement mart, without a detail layer. A caller that has the known `orders` may pass them."""
+    closed = current.closed_orders() if orders is None else only_closed(orders)
+    totals = daily_totals(order_totals(current.paid_lines(LINE_AMOUNTS), closed))
     return SETTLEMENT_REPORT.conform(with_payout(totals, current.known_restaurants()))
 
 

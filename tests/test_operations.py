@@ -2,11 +2,12 @@
 
 import json
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import NOON, courier, delivery, order, restaurant, rows_of, run_sql, user
 from tiffin.cli import main
 from tiffin.jobs.registry import JOBS
 from tiffin.plans import all_queries
@@ -61,6 +62,34 @@ def test_incremental_runs_keep_both_marts_equal_to_their_detail_layer(spark, tif
         assert rows_of(warehouse.read(mart), *mart.key, "orders_count", total) == rows_of(spark.read.parquet(output))
 
 
+def test_the_ways_to_keep_the_courier_fact_complete_each_other(tiffin, make_sources, tmp_path):
+    trips = [delivery(day, f"d{day}", order_ts=NOON + timedelta(days=day)) for day in range(5)]
+    parties = {"restaurant_docs": [restaurant(1)], "user_docs": [user(1)], "courier_feed": [courier(1)]}
+    sources = make_sources(order_docs=[order(1, "o1")], delivery_feed=trips, **parties)
+    folders = ("--sources", sources.folder, "--warehouse", tmp_path)
+    assert tiffin("run", *folders, "--job-date", "2024-02-13")["courier_fact"] == 1
+    assert tiffin("run", *folders, "--jobs", "courier_fact_extend") == {"courier_fact_extend": 2}
+    assert tiffin("backfill", *folders, "--first", "2024-02-12", "--last", "2024-02-12") == 1
+    assert tiffin("run", *folders, "--jobs", "courier_fact_upsert") == {"courier_fact_upsert": 1}
+
+
+def test_a_pull_starts_from_adopted_cursors(tiffin, make_sources, tmp_path):
+    saved = {"workflow_key": "users_to_stg", "workflow_settings": '{"last_loaded_ts": "2024-02-10 12:00:01"}'}
+    folder = make_sources(user_docs=[user(1), user(2, "u2")], workflow_state=[saved]).folder
+    names = {f"{kind}s": f"{folder}/{kind}_docs.parquet" for kind in ("order", "restaurant", "user")}
+    systems, at = tmp_path / "systems.json", ("--warehouse", tmp_path / "warehouse")
+    store = {"source_format": "parquet", "name_option": "path", "names": names}
+    systems.write_text(json.dumps({"document_store": store}))
+    tiffin("init", *at, "--state-from", folder)
+    assert tiffin("pull", *at, "--systems", systems) == {"orders": 0, "restaurants": 0, "users": 1}
+
+
+def test_a_stream_runs_until_its_source_is_exhausted(tiffin, make_sources, tmp_path):
+    sources = make_sources(order_docs=[order(1, "o1"), order(2, "o1"), order(3, "o2")])
+    tiffin("stream", "latest_orders", "--sources", sources.folder, "--warehouse", tmp_path)
+    assert tiffin("status", "--warehouse", tmp_path)["rows"] == {catalog.LIVE_ORDERS.name: 2}
+
+
 def test_a_query_takes_its_arguments_from_the_command_line(spark, tiffin, tangled_dir, tmp_path):
     query = ("query", "page_listings", "--sources", tangled_dir, "--output", tmp_path / "pages")
     tiffin(*query, "--set", "limit=2", "--set", "offset=1")

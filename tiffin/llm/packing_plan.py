@@ -19,7 +19,10 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold exactly the pieces of `histogram`, which counts them by length."""
+    """Patterns that together hold exactly the pieces of `histogram`, which counts them by length.
+
+    Now and then exact fills use up short pieces that the rest needed. Then all pieces are treated as residuals.
+    """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must lie between 1 and the capacity, {capacity}")
     stock, exact, residuals = _Stock(histogram, capacity), [], {}
@@ -31,7 +34,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
             exact.append(Pattern(lengths, sequences))
         residuals[longest] = stock.counts[longest]
         stock.change(longest, -residuals[longest])
-    return exact + _best_fit(residuals, capacity)
+    plans = exact + _best_fit(residuals, capacity), _best_fit(histogram, capacity)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
 
 
 class _Stock:

@@ -99,7 +99,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY)
     with workspace(spark) as save:
         distinct = save(members.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-        roots = smallest_reachable(_links(distinct, max_distance, tile_rows, save), save)
+        roots = smallest_reachable(link_fingerprints(distinct, max_distance, tile_rows, save), save)
         rooted = distinct.rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         rooted = save(rooted.withColumn("root", F.coalesce("root", "fingerprint"))).rows
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
@@ -120,7 +120,8 @@ def _block_masks(fingerprints: int, max_distance: int, tile_rows: int) -> list[i
     ]
 
 
-def _links(distinct: Materialized, max_distance: int, tile_rows: int, save: Save) -> DataFrame:
+def link_fingerprints(distinct: Materialized, max_distance: int, tile_rows: int, save: Save) -> DataFrame:
+    """Links (`high`, `low`) that connect the same distinct fingerprints as all close pairs would."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in _block_masks(distinct.count, max_distance, tile_rows)))
     blocked = distinct.rows.select("fingerprint", F.explode(masks).alias("mask"))
     blocked = blocked.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))

@@ -2,10 +2,14 @@
 
 Each language is a zstandard dictionary of raw example text. A text compresses best with the dictionary that already
 holds its words and syllables, so the smallest output names its language.
+
+Sizes come in whole bytes, which is too coarse for a short or repetitive text. So unless the first measurement is clear,
+the text's distinct words are measured again, against each dictionary and each of its parts, and the sizes are added up.
 """
 
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -19,8 +23,10 @@ UNDETERMINED = "und"
 _EXCERPT_CHARACTERS = 384
 # Texts are compressed in chunks, or a long one would soon match only itself and drown out the dictionary.
 _CHUNK_BYTES = 1024
-# The quick level decides clear cases. A lead below the margin is measured again with the thorough level's better parse.
-_QUICK_LEVEL, _THOROUGH_LEVEL, _CLEAR_MARGIN, _CLEAR_BYTES = 3, 16, 0.08, 24
+# A chunk that hardly shrinks is stored as it is, at the same size for every dictionary. Trailing zeros prevent that.
+_PADDING = bytes(64)
+_QUICK_LEVEL, _CLEAR_MARGIN, _CLEAR_BYTES = 3, 0.08, 24
+_THOROUGH_LEVEL, _DICTIONARY_PARTS, _FINALISTS = 6, 16, 8
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NOISE = (string.punctuation + string.digits).encode()
 _VERDICT = pa.struct([("language", pa.string()), ("margin", pa.float64())])
@@ -77,34 +83,45 @@ def _letters(text: str) -> bytes:
     return f" {text.lower()} ".encode().translate(_SPACES, _NOISE)
 
 
-def _compressor(content: bytes | None, level: int) -> zstandard.ZstdCompressor:
-    sizes = {"source_size": _CHUNK_BYTES, "dict_size": len(content or b"")}
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    sizes = {"source_size": _CHUNK_BYTES, "dict_size": len(content)}
     parameters = zstandard.ZstdCompressionParameters.from_level(level, **sizes, format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-    if content is None:
+    if not content:
         return zstandard.ZstdCompressor(compression_params=parameters)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _size(letters: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> int:
+    chunks = [letters[start : start + _CHUNK_BYTES] + _PADDING for start in range(0, len(letters), _CHUNK_BYTES)]
+    return sum(len(compressor.compress(chunk)) for compressor in compressors for chunk in chunks)
+
+
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = sorted(dictionaries)
-        contents = [dictionaries[language] for language in self._languages]
         # A lone language has only plain compression to beat.
-        rivals = [*contents, None] if len(contents) == 1 else contents
-        self._panels = [[_compressor(content, level) for content in rivals] for level in (_QUICK_LEVEL, _THOROUGH_LEVEL)]
+        self._contents = [dictionaries[language] for language in self._languages] + [b""] * (len(dictionaries) == 1)
+        self._quick = [[_compressor(content, _QUICK_LEVEL)] for content in self._contents]
+        self._thorough = lru_cache(4 * _FINALISTS)(self._whole_and_parts)
+
+    def _whole_and_parts(self, rival: int) -> list[zstandard.ZstdCompressor]:
+        content = self._contents[rival]
+        borders = [part * len(content) // _DICTIONARY_PARTS for part in range(_DICTIONARY_PARTS + 1)]
+        parts = (content[start:end] for start, end in zip(borders, borders[1:]))
+        return [_compressor(part, _THOROUGH_LEVEL) for part in (content, *parts)]
 
     def classify(self, text: bytes | None) -> tuple[str, float]:
         if text is None or not self._languages:
             return UNDETERMINED, 0.0
         letters = _letters(text.decode(errors="ignore"))
-        chunks = [letters[start : start + _CHUNK_BYTES] for start in range(0, len(letters), _CHUNK_BYTES)]
-        for panel in self._panels:
-            sizes = [sum(map(len, map(compressor.compress, chunks))) for compressor in panel]
-            winner = min(range(len(self._languages)), key=sizes.__getitem__)
-            runner_up = min(sizes[:winner] + sizes[winner + 1 :])
-            lead = max(runner_up - sizes[winner], 0)
-            if lead >= max(_CLEAR_MARGIN * runner_up, _CLEAR_BYTES):
-                break
-        return self._languages[winner], lead / runner_up
+        ranking = sorted((_size(letters, compressors), rival) for rival, compressors in enumerate(self._quick))
+        (best, winner), (second, _) = ranking[:2]
+        if second - best < max(_CLEAR_MARGIN * second, _CLEAR_BYTES):
+            words = b" ".join([b"", *dict.fromkeys(letters.split()), b""])
+            ranking = sorted((_size(words, self._thorough(rival)), rival) for _, rival in ranking[:_FINALISTS])
+            (best, winner), (second, _) = ranking[:2]
+        if winner == len(self._languages):
+            return self._languages[0], 0.0
+        return self._languages[winner], 1 - best / second

@@ -106,11 +106,31 @@ def test_the_forecast_learns_the_weekly_rhythm_from_ordinary_past_days_alone(spa
     orders += [("steady", AFTER), ("steady", BEFORE)] * 500
     forecast = forecast_orders(frame(spark, orders, "restaurant_key string, order_date timestamp_ntz"), CUTOFF, days=7)
     assert rows_of(forecast, "restaurant_key", "weekday(forecast_date)", "predicted_orders") == [
-        *(("long gone", weekday, 0) for weekday in range(7)),
+        *(("long gone", weekday, pytest.approx(0)) for weekday in range(7)),
         *(("steady", weekday, pytest.approx(60 if weekday == 5 else 20, rel=0.05)) for weekday in range(7)),
     ]
 
 
+@pytest.mark.parametrize("strays", [[80], [1400], range(40, 400, 3)], ids=["one", "ancient", "many"])
+def test_stray_old_orders_do_not_spoil_the_forecast(spark, strays):
+    random = np.random.default_rng(4)
+    counts = {(f"r{key}", day): int(random.poisson(5)) for key in range(10) for day in range(-35, 28)}
+    orders = [(key, AFTER + timedelta(day)) for (key, day), count in counts.items() for _ in range(count)]
+    orders += [("r0", AFTER - timedelta(back)) for back in strays]
+    forecast = forecast_orders(frame(spark, orders, "restaurant_key string, order_date timestamp_ntz"), CUTOFF).collect()
+    naive = [counts[key, (day - CUTOFF).days % 7 - 7] - actual for key, day, actual, _ in forecast]
+    errors = [predicted - actual for _, _, actual, predicted in forecast]
+    assert np.linalg.norm(errors) <= 0.9 * np.linalg.norm(naive)
+
+
+def test_the_oldest_days_still_count_in_the_forecast(spark):
+    orders = [(key, AFTER - timedelta(back)) for key in ("even", "busier at first") for back in range(1, 201)]
+    orders += [("busier at first", AFTER - timedelta(back)) for back in range(150, 201)]
+    forecast = forecast_orders(frame(spark, orders, "restaurant_key string, order_date timestamp_ntz"), CUTOFF, days=1)
+    predicted = dict(rows_of(forecast, "restaurant_key", "predicted_orders"))
+    assert predicted["busier at first"] != pytest.approx(predicted["even"], rel=1e-3)
+
+
 def test_the_forecast_follows_the_own_trend_of_a_busy_restaurant(spark):
     slopes = {"growing": 8, "shrinking": -5}
     counts = [(key, AFTER + timedelta(day), 3000 + slopes[key] * day) for key in slopes for day in range(-90, 28)]

@@ -4,21 +4,25 @@ A forecast is the restaurant's trend line times the factor of the weekday. Most
 own weekly rhythm or growth. So the seven factors are learned from all of them together, and a restaurant's growth
 departs from the common one only as far as its number of orders warrants.
 
+Every past day is learned from. Older days weigh less, and so does a day on which the whole business did many times more
+or less than usual, such as a promotion, a misdated batch or the silence after a stray old order.
+
 Throughout, `day` counts from the first forecast day, so the past is negative.
 """
 
 from datetime import date
-from statistics import mean, median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.scratch import materialize
 
-_HISTORY_DAYS = 84
 _HALF_LIFE_DAYS = 42
-# A day with this many times the orders of the median day is a promotion or a misdated batch, and is not learned from.
-_FREAK_RATIO = 5
+# Trust in a day falls smoothly as its total leaves the usual one, and is down to a third at this ratio.
+_UNUSUAL_RATIO = 5
+# Days without orders count as quiet only once a restaurant has taken this share of its orders.
+_OPENING_SHARE = 0.01
 # How firmly growth is held to its prior: restaurants are expected to differ in it by about 0.2% per day.
 _GROWTH_PRIOR = 1 / 0.002**2
 
@@ -29,49 +33,63 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int = 28) -> DataF
     daily = materialize(orders.groupBy("restaurant_key", order_day.alias("day")).count()).rows
     past = daily.where("day < 0")
     totals = _day_totals(past)
-    ceiling = _FREAK_RATIO * (median(totals.values()) + 1)
-    ordinary = {day: total for day, total in totals.items() if total <= ceiling}
-    factor = F.lit(_weekday_factors(ordinary))[F.pmod("day", 7)]
-    is_freak = F.col("day").isin(list(totals.keys() - ordinary.keys()))
+    trust = _trust(totals)
+    factor = _array(_weekday_factors(totals, trust))[F.pmod("day", 7)]
+    day_weight = _array(trust * _recency(totals))[F.col("day") + len(totals)]
 
-    lines = materialize(_trend_lines(past, factor, is_freak), rise=F.sum("rise"), evidence=F.sum("evidence"))
+    lines = materialize(_trend_lines(past, factor, day_weight), rise=F.sum("rise"), evidence=F.sum("evidence"))
     common_growth = (lines.metrics["rise"] or 0) / ((lines.metrics["evidence"] or 0) + _GROWTH_PRIOR)
     growth = (F.col("rise") + _GROWTH_PRIOR * common_growth) / (F.col("evidence") + _GROWTH_PRIOR)
     on_line = F.col("level") * F.greatest(1 + growth * (F.col("day") - F.col("centre")), F.lit(0.0))
-    return _each_day(lines.rows, F.lit(0), F.lit(days - 1), daily.where("day >= 0")).select(
+    calendar = lines.rows.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    return calendar.join(daily.where("day >= 0"), ["restaurant_key", "day"], "left").select(
         "restaurant_key",
         F.date_add(F.lit(first_day), F.col("day")).alias("forecast_date"),
-        F.col("count").alias("actual_orders"),
+        F.zeroifnull("count").alias("actual_orders"),
         (on_line * factor).alias("predicted_orders"),
     )
 
 
-def _day_totals(past: DataFrame) -> dict[int, int]:
-    """The orders of all restaurants together on each recent day, from the first that had any."""
-    totals = dict(past.where(F.col("day") >= -_HISTORY_DAYS).groupBy("day").sum("count").collect())
-    return {day: totals.get(day, 0) for day in range(min(totals, default=-1), 0)}
+def _day_totals(past: DataFrame) -> np.ndarray:
+    """The orders of all restaurants together on each day, from the first that had any. The calendar bounds its size."""
+    totals = dict(past.groupBy("day").sum("count").collect())
+    return np.array([totals.get(day, 0) for day in range(min(totals, default=-1), 0)], float)
+
+
+def _recency(totals: np.ndarray) -> np.ndarray:
+    return 2 ** (np.arange(-len(totals), 0) / _HALF_LIFE_DAYS) + 1e-100
 
 
-def _weekday_factors(totals: dict[int, int]) -> list[float]:
+def _trust(totals: np.ndarray) -> np.ndarray:
+    """Near 1 for ordinary days, and never quite 0.
+
+    The usual total is a median weighted by the roots of the totals, which neither many empty days nor a few huge ones
+    can capture.
+    """
+    weights = _recency(totals) * np.sqrt(totals + 1e-9)
+    usual = np.quantile(totals, 0.5, weights=weights, method="inverted_cdf")
+    return np.exp(-((np.log((totals + 1) / (usual + 1)) / np.log(_UNUSUAL_RATIO)) ** 4)) + 1e-9
+
+
+def _weekday_factors(totals: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """By `day` modulo 7, the mean total relative to the mean of all days."""
-    usual = mean(totals.values())
-    by_weekday = ([total for day, total in totals.items() if day % 7 == weekday] for weekday in range(7))
+    weekday = np.arange(-len(totals), 0) % 7
+    orders, days = np.bincount(weekday, trust * totals, 7), np.bincount(weekday, trust, 7)
     # One extra order on both sides keeps a factor positive, and makes it 1 for a weekday that has not been seen.
-    return [(sum(counts) + 1) / (usual * len(counts) + 1) for counts in by_weekday]
+    return (orders + 1) / (orders.sum() / days.sum() * days + 1)
+
+
+def _array(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
 
 
-def _trend_lines(past: DataFrame, factor: Column, is_freak: Column) -> DataFrame:
-    """Per restaurant, a least-squares line through its daily orders with the weekday `factor` taken out.
+def _trend_lines(past: DataFrame, factor: Column, day_weight: Column) -> DataFrame:
+    """Per restaurant, a weighted least-squares line through its daily orders with the weekday `factor` taken out.
 
     The line has the height `level` on the day `centre`, and grows by the share `rise / evidence` of that per day.
-    Recent days weigh more. The day of the first order is left out where possible, since it could not have been quiet.
     """
-    start = F.greatest(F.least(F.min("day") + 1, F.lit(-1)), F.lit(-_HISTORY_DAYS))
-    history = _each_day(past.groupBy("restaurant_key").agg(start.alias("start")), F.col("start"), F.lit(-1), past)
-    day = F.col("day")
-    # A freak day keeps a trace of weight, for a restaurant that has seen no other.
-    recency = F.when(is_freak, 1e-9).otherwise(F.pow(2, day / _HALF_LIFE_DAYS))
-    weight, orders = recency * factor, recency * F.col("count")
+    day, weight, orders = F.col("day"), F.col("weight"), F.col("orders")
+    history = _with_quiet_days(past).withColumns({"weight": day_weight * factor, "orders": day_weight * F.col("count")})
     level, centre = F.sum(orders) / F.sum(weight), F.sum(weight * day) / F.sum(weight)
     return history.groupBy("restaurant_key").agg(
         level.alias("level"),
@@ -81,7 +99,9 @@ def _trend_lines(past: DataFrame, factor: Column, is_freak: Column) -> DataFrame
     )
 
 
-def _each_day(restaurants: DataFrame, first: Column, last: Column, daily: DataFrame) -> DataFrame:
-    """Each restaurant once per `day` from `first` to `last`, with its `count` of orders, which is 0 on a quiet day."""
-    calendar = restaurants.withColumn("day", F.explode(F.sequence(first, last)))
-    return calendar.join(daily, ["restaurant_key", "day"], "left").fillna(0, "count")
+def _with_quiet_days(past: DataFrame) -> DataFrame:
+    """All days with orders, and with a `count` of 0 the other days since each restaurant opened."""
+    opening = F.floor(F.percentile("day", _OPENING_SHARE, F.col("count"))).cast("int")
+    opened = past.groupBy("restaurant_key").agg(opening.alias("opening"))
+    calendar = opened.select("restaurant_key", F.explode(F.sequence("opening", F.lit(-1))).alias("day"))
+    return calendar.join(past, ["restaurant_key", "day"], "full").fillna(0, "count")

@@ -27,6 +27,14 @@ def test_a_listing_is_read_to_its_end_character_for_character(spark, count):
     assert rows_of(listing) == list(enumerate(entries))
 
 
+@pytest.mark.parametrize("served", [1, 30, 50, 170])
+def test_a_service_with_a_page_size_of_its_own_is_read_whole(spark, served):
+    entries = [str(number) for number in range(1000)]
+    serve = serving(entries)
+    service = PagedService(lambda listing, asked: serve(listing, asked | {"limit": served}), 100, connections=6)
+    assert rows_of(service.read(spark, "deliveries")) == list(enumerate(entries))
+
+
 def test_an_answer_that_is_no_listing_fails_the_pull(spark):
     with pytest.raises(PythonException, match="did not answer with a JSON array"):
         PagedService(lambda *_: '{"error": "busy"}', connections=1).read(spark, "couriers")

@@ -71,7 +71,7 @@ def http_transport(base_url: str, headers: Mapping[str, str] | None = None, time
 
 @dataclass(frozen=True)
 class PagedService:
-    """A service that lists entries by limit and offset. `page_size` must not exceed the most it serves at once."""
+    """A service that lists entries by limit and offset. It may serve fewer than the `page_size` asked for."""
 
     transport: Transport
     page_size: int = 50
@@ -81,8 +81,9 @@ class PagedService:
         """The whole listing: each entry's `position`, from 0, and its JSON text as `payload`.
 
         `parameters` that are not None, such as a sort field or a date range, go with every request. The service does
-        not say how long a listing is, so executors fetch waves of pages, each as large as all before it, until one
-        comes back short. Every wave is written out at once and no page is requested again later.
+        not say how long a listing is, so executors fetch waves of pages, each as large as all before it. Only an empty
+        page ends the listing: after a short one, the rest of its range is asked for. Every wave is written out at once
+        and no page is requested again later.
         """
         transport, size = self.transport, self.page_size
         asked = {name: value for name, value in parameters.items() if value is not None}
@@ -99,11 +100,14 @@ class PagedService:
                 start = _SEPARATOR.match(response, end).end()
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for offset in (offset for batch in batches for offset in batch["id"].to_pylist()):
-                page = list(entries(transport(listing, {**asked, "limit": size, "offset": offset})))
-                if not page:
-                    return
-                yield pa.record_batch({"position": range(offset, offset + len(page)), "payload": page})
+            for first in (first for batch in batches for first in batch["id"].to_pylist()):
+                offset = first
+                while missing := first + size - offset:
+                    page = list(entries(transport(listing, {**asked, "limit": missing, "offset": offset})))[:missing]
+                    if not page:
+                        return
+                    yield pa.record_batch({"position": range(offset, offset + len(page)), "payload": page})
+                    offset += len(page)
 
         waves, start, end = [], 0, size * self.connections
         while True:

@@ -39,6 +39,7 @@ TIMES = [
     '"0000-01-01 00:00:00"',
 ]
 NOT_OBJECTS = [None, "", " ", "null", "5", '"x"', "[]", "[{}]", "{}{}", "{},{}", "{}]", "{} x", "{1: 2}", "{'a': 1}"]
+NOT_OBJECTS += [DELIVERY + ',{"end_of_the_parsed_text":0}' + closing for closing in ("", "]", "]}")]
 
 
 def variants(text: str) -> list[str | None]:
@@ -126,9 +127,12 @@ def test_ordinary_texts_take_the_fast_way(spark):
     assert None not in texts.select(*reads).first()
 
 
-def test_an_enormous_exponent_is_refused_rather_than_expanded(spark):
-    texts = frame(spark, [(DELIVERY.replace('"sum": 100', '"sum": 1e-999999999'),)], "text string")
-    assert texts.select(read_json("text", DELIVERIES.payload.fields)["fault"]).first()[0] == "bad_value"
+def test_an_enormous_exponent_is_read_without_being_expanded(spark):
+    sums = dict.fromkeys(["1e-10000", '"-1E-999999999"', "1e-" + "9" * 400, "0e40", "-0.0e999999999"], (0, None))
+    sums |= {"1e999999999": (None, "bad_value"), f'"7{"0" * 10_000}e-10000"': (7, None)}
+    texts = frame(spark, [(DELIVERY.replace('"sum": 100', f'"sum": {number}'),) for number in sums], "text string")
+    read = texts.select(read_json("text", DELIVERIES.payload.fields).alias("read"))
+    assert [(row.read.value.sum, row.read.fault) for row in read.collect()] == list(sums.values())
 
 
 def test_very_long_texts_are_read_whole(spark):

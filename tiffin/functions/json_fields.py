@@ -46,8 +46,5 @@ def integer(sql_type: str, **rules: bool) -> Field:
 
 
 def decimal(sql_type: str, **rules: bool) -> Field:
-    """A JSON number, rounded half away from zero to the scale of `sql_type`.
-
-    An exponent of five digits or more is refused, because rounding such a number can keep a task busy for hours.
-    """
-    return Field(sql_type, r"(?!.*[eE][+-]?0*[1-9]\d{4})" + NUMBER_PATTERN, **rules)
+    """A JSON number, rounded half away from zero to the scale of `sql_type`."""
+    return Field(sql_type, NUMBER_PATTERN, **rules)

@@ -20,9 +20,12 @@ from tiffin.functions.json_fields import NUMBER_PATTERN, Field, Fields, integer
 _PerValue = Callable[[str, Field], str]
 
 # Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the head of a
-# pair, an array whose second element has to carry this key.
+# pair, an array whose second element has to carry the text's own hash under this key, which the text cannot supply.
 _END_MARK = "end_of_the_parsed_text"
 
+# The most digits that a decimal type can have.
+_MAX_DIGITS = 38
+
 # Steps over strings and punctuation up to the next number that is a value, and captures both.
 _UP_TO_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({NUMBER_PATTERN})(?!\s*:)'
 # How a string begins that `from_json` may have made from an array, an object or a number that it respelled.
@@ -45,10 +48,10 @@ def read_plain_json(text: str, fields: Fields) -> Column:
 
     The text travels as an array of at most one element, which each step either converts or filters away.
     """
-    wrapped = f"""concat('{{"pair":', {_as_pair(text)}, '}}')"""
-    element_type = _object_type({**fields, _END_MARK: integer("int")}, _plain_type)
+    wrapped = f"""concat('{{"pair":', {_as_pair(text, text)}, '}}')"""
+    element_type = _object_type({**fields, _END_MARK: integer("bigint")}, _plain_type)
     parsed = f"array(from_json({wrapped}, 'pair array<{element_type}>, misfit string', {_OPTIONS}))"
-    fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND get(parsed.pair, 1).{_END_MARK} = 0)"
+    fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND get(parsed.pair, 1).{_END_MARK} = xxhash64({text}))"
     result = _result(_each_value("parsed.pair[0]", fields, _plain_value), fault="NULL", absent_keys="array()")
     typed = f"transform({fitting}, parsed -> {result})"
     flawless = f"filter({typed}, typed -> NOT ({_any_value('typed.value', fields, _is_flawed)}))"
@@ -58,7 +61,7 @@ def read_plain_json(text: str, fields: Fields) -> Column:
 def inspect_json(text: str, fields: Fields) -> Column:
     """`read_json` for any text. Numbers are put in quotes before parsing, which preserves them as written."""
     quoted = f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
-    raw = _head_of_pair(_object_type(fields, lambda field: "string" if field.pattern else "variant"))
+    raw = _head_of_pair(text, _object_type(fields, lambda field: "string" if field.pattern else "variant"))
     value = _let("raw", raw, f"IF(raw IS NULL, NULL, {_each_value('raw', fields, _inspected_value)})")
 
     absent_keys = _absent_keys("pair", "$[0]", fields)
@@ -73,12 +76,12 @@ def inspect_json(text: str, fields: Fields) -> Column:
         WHEN {_any_value("value", fields, _is_null)} THEN 'bad_value'
         WHEN {_any_value("value", fields, _is_negative)} THEN 'out_of_range'
     END"""
-    return F.expr(_let("pair", _parse_pair(quoted), _let("value", value, _result("value", fault, absent_keys))))
+    return F.expr(_let("pair", _parse_pair(quoted, text), _let("value", value, _result("value", fault, absent_keys))))
 
 
 def json_entries(text: str) -> Column:
     """The top-level keys of `text` with their values as variants; null unless it is exactly one JSON object."""
-    return F.expr(_let("pair", _parse_pair(text), _head_of_pair("map<string, variant>")))
+    return F.expr(_let("pair", _parse_pair(text, text), _head_of_pair(text, "map<string, variant>")))
 
 
 def json_type(variant_schema: Column) -> Column:
@@ -119,7 +122,17 @@ def _inspected_value(raw: str, field: Field) -> str:
 
 
 def _convert(text: str, field: Field) -> str:
-    return rf"try_cast(regexp_extract({text}, r'\A{field.pattern}\z', 0) AS {field.sql_type})"
+    """A number with an exponent beyond its own length vanishes or overflows. Expanding it could take hours."""
+    spelled = rf"regexp_extract({text}, r'\A{field.pattern}\z', 0)"
+    if not field.is_decimal:
+        return f"try_cast({spelled} AS {field.sql_type})"
+    exponent, reach = "try_cast(regexp_extract(number, '[eE](.*)', 1) AS double)", f"(length(number) + {_MAX_DIGITS})"
+    tamed = rf"""CASE
+        WHEN number RLIKE r'\A[-0.]++[eE]' OR {exponent} < -{reach} THEN '0'
+        WHEN {exponent} > {reach} THEN NULL
+        ELSE number
+    END"""
+    return _let("number", spelled, f"try_cast({tamed} AS {field.sql_type})")
 
 
 def _is_null(value: str, _: Field) -> str:
@@ -139,17 +152,19 @@ def _absent_keys(variant: str, path: str, fields: Fields) -> str:
     return f"filter(array({required}), key -> try_variant_get({variant}, '{path}.' || key, 'string') IS NULL)"
 
 
-def _as_pair(text: str) -> str:
-    return f"""concat('[', {text}, ',{{"{_END_MARK}":0}}]')"""
+def _as_pair(head: str, text: str) -> str:
+    """`head`, which is `text` or a respelling of it, followed by the end mark of `text`."""
+    return f"""concat('[', {head}, ',{{"{_END_MARK}":', xxhash64({text}), '}}]')"""
 
 
-def _parse_pair(text: str) -> str:
-    return f"try_parse_json({_as_pair(text)})"
+def _parse_pair(head: str, text: str) -> str:
+    return f"try_parse_json({_as_pair(head, text)})"
 
 
-def _head_of_pair(sql_type: str) -> str:
-    """The text's own value within the variant `pair` that `_parse_pair` gave."""
-    return f"IF(try_variant_get(pair, '$[1].{_END_MARK}') IS NULL, NULL, try_variant_get(pair, '$[0]', '{sql_type}'))"
+def _head_of_pair(text: str, sql_type: str) -> str:
+    """The value of `text` within the variant `pair` that `_parse_pair` gave."""
+    marked = f"try_variant_get(pair, '$[1].{_END_MARK}', 'bigint') = xxhash64({text})"
+    return f"IF({marked}, try_variant_get(pair, '$[0]', '{sql_type}'), NULL)"
 
 
 def _object_type(fields: Fields, scalar_type: Callable[[Field], str]) -> str:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tiffin.operators import batches
 from tiffin.operators.batches import assign_batches, next_batch
 from tiffin.operators.dedup import keep_first, keep_last
 from tiffin.operators.numbering import number_rows, page, paginate
@@ -102,6 +103,14 @@ def test_a_batch_takes_all_rows_that_tie_with_its_last(spark):
     assert rows_of(next_batch(rows, "at", limit=2)) == [(1,), (2,), (2,), (2,)]
 
 
+@pytest.mark.parametrize("limit", [1, 150, 301, 500])
+def test_a_batch_found_by_counting_equals_one_found_by_sorting(spark, monkeypatch, limit):
+    monkeypatch.setattr(batches, "_MAX_SORTED_VALUES", 2)
+    values = sorted([-(2**63), 2**63 - 2, 2**63 - 1, *(at if at % 3 else 200 for at in range(299))])
+    batch = next_batch(frame(spark, [(at,) for at in values], "at bigint"), "at", limit)
+    assert rows_of(batch) == [(at,) for at in values if at <= values[:limit][-1]]
+
+
 @pytest.mark.parametrize("limit", [1, 4, 5_000])
 def test_batches_worked_out_at_once_equal_those_of_a_loop(spark, limit):
     random = Random(limit)

@@ -50,3 +50,7 @@ def time_of_day(moment: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in seconds, as an exact decimal."""
     return (end - start).cast("decimal(18,6)")
+
+
+def epoch_seconds(moment: Column) -> Column:
+    return seconds_between(local_time(date(1970, 1, 1)), moment)

@@ -9,24 +9,42 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tiffin.functions.times import epoch_seconds
 from tiffin.operators.lookup import flag_found, lookup
 from tiffin.operators.scratch import materialize
 from tiffin.operators.timeline import Timeline
 
 # A task that follows batch borders sees at most this many batches' worth of distinct cursor values.
 _BLOCK_BATCHES = 16
+_BUCKETS = 4096
+_MAX_SORTED_VALUES = 200_000
 
 
 def next_batch(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """The first `limit` rows by `column`, plus all rows that tie with the last of them.
+    """The first `limit` rows by `column`, an integer or a time, plus all rows that tie with the last of them.
 
-    Spark merges the `limit` least values of every partition in one task. Scanning with one partition per core keeps
-    that merge from growing with the table.
+    The last value is closed in on by counting: each pass splits the remaining range into buckets and keeps the one that
+    holds it. Scans run at full parallelism, and only one small bucket is ever sorted.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    head = rows.select(column).where(F.col(column).isNotNull()).coalesce(cores).orderBy(column).limit(limit)
-    return rows.where(F.col(column) <= head.agg(F.max(column)).scalar())
+    is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
+    number = (epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("decimal(28,6)")
+    value = F.col("value")
+    values = rows.select(number.alias("value")).where(value.isNotNull())
+    extent = (F.min(value), F.max(value), F.count("*"))
+    least, greatest, count = values.agg(*extent).first()
+    while count > limit and least < greatest:
+        values = values.where(value.between(least, greatest))
+        if count <= _MAX_SORTED_VALUES:
+            greatest = values.orderBy(value).limit(limit).agg(F.max(value)).first()[0]
+            break
+        bucket = F.floor((value - least).cast("double") / float(greatest - least) * _BUCKETS)
+        for _, least, greatest, count in sorted(values.groupBy(bucket).agg(*extent).collect()):
+            if count >= limit:
+                break
+            limit -= count
+    return rows.where(number <= F.lit(greatest))
 
 
 def assign_batches(rows: DataFrame, keys: Sequence[str], column: str, limit: int) -> DataFrame:

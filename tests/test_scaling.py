@@ -15,6 +15,7 @@ from tiffin.entities.current import Landed
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
 from tiffin.operators.lookup import lookup
+from tiffin.operators.pairs import join_all_pairs
 from tiffin.operators.prefilter import prefilter
 from tiffin.operators.scratch import materialize
 from tiffin.plans import all_queries
@@ -43,6 +44,14 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_dimension(spark):
     assert joined[joined.key == 0].task.value_counts().max() < 9_000
 
 
+def test_the_pairs_of_a_hot_key_come_from_many_tasks_and_none_is_lost(spark):
+    rows = spark.range(900).selectExpr("IF(id < 600, 0, id) AS key", "id")
+    pairs = join_all_pairs(rows, rows.toDF("key", "other"), ["key"]).withColumn("task", F.spark_partition_id())
+    made = pairs.toArrow().to_pandas()
+    assert len(made) == len(made.drop_duplicates(["id", "other"])) == 600 * 600 + 300
+    assert made.task.value_counts().max() < len(made) / 3
+
+
 def test_order_versions_are_reduced_before_their_shuffle_and_read_without_their_bulk(spark, sample_dir):
     plan = plan_of(Landed(Sources(spark, sample_dir)).known_orders().select("order_key"))
     assert len(re.findall(r"row_number\(\), 1, Partial", plan)) == 3

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.lookup import lookup
@@ -17,6 +17,11 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows one key may put into a task before it is split."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending `order` within each key; the order must be total within a key.
@@ -132,7 +137,7 @@ def _last_known(value: Column) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Materialized:
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return materialize(sizes.where(F.col("count") >= hot_rows * fraction).drop("count"))

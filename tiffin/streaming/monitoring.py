@@ -7,7 +7,8 @@ from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
 from tiffin.entities.payments import is_payment, once_per_id, outbox_events, payment_events, payments, typed_payments
 from tiffin.functions.payouts import MONEY
-from tiffin.functions.times import floor_to_minutes, seconds_between
+from tiffin.functions.times import epoch_seconds, floor_to_minutes, seconds_between
+from tiffin.operators.pairs import join_all_pairs
 from tiffin.session import concurrently
 from tiffin.streaming.runner import Stream, as_landed
 from tiffin.warehouse.catalog import INGEST_WINDOWS, PAYMENT_MATCHES, SEEN_EVENTS, SEEN_HANDOVERS, SEEN_PAYMENTS
@@ -80,14 +81,13 @@ def _pairs(paid: DataFrame, delivered: DataFrame, within_minutes: int) -> DataFr
     """Joining on a time slot as well keeps a busy order's payments from meeting all of its deliveries."""
 
     def slot(moment: str) -> Column:
-        return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(moment)) / (within_minutes * 60))
+        return F.floor(epoch_seconds(F.col(moment)) / (within_minutes * 60))
 
     reach = F.explode(F.array(slot("event_ts"), slot("event_ts") + 1))
-    seconds = seconds_between(F.col("event_ts"), F.col("delivery_ts"))
-    return (
-        SEEN_PAYMENTS.conform(paid)
-        .withColumn("slot", reach)
-        .join(SEEN_HANDOVERS.conform(delivered).withColumn("slot", slot("delivery_ts")), ["order_key", "slot"])
-        .where(seconds.between(0, within_minutes * 60))
-        .withColumn("seconds_to_door", seconds)
+    pairs = join_all_pairs(
+        SEEN_PAYMENTS.conform(paid).withColumn("slot", reach),
+        SEEN_HANDOVERS.conform(delivered).withColumn("slot", slot("delivery_ts")),
+        ["order_key", "slot"],
     )
+    seconds = seconds_between(F.col("event_ts"), F.col("delivery_ts"))
+    return pairs.where(seconds.between(0, within_minutes * 60)).withColumn("seconds_to_door", seconds)

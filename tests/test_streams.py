@@ -96,6 +96,14 @@ def test_ids_survive_batch_borders_and_a_restart(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read(catalog.QUARANTINE["users"]), "row_id") == [(6,)]
 
 
+def test_a_stream_stopped_between_two_batches_resumes_with_the_second(spark, warehouse, tmp_path):
+    land_by_day(tmp_path, "order_docs", [order(day, f"o{day}", landed_ts=NOON + timedelta(day)) for day in range(3)])
+    sources, stream = Sources(spark, str(tmp_path)), loads.latest_orders()
+    stream.run_batches(warehouse, {"order_docs": sources.watch("order_docs", files_per_batch=1)}, 1)
+    assert warehouse.read(catalog.LIVE_ORDERS).count() == 1
+    assert exhaust(stream, warehouse, sources, files_per_batch=1) == warehouse.read(catalog.LIVE_ORDERS).count() == 3
+
+
 def test_a_courier_listed_after_a_restart_is_paid_for_earlier_deliveries(spark, warehouse, make_sources, tmp_path):
     def run(*couriers: dict) -> list[tuple]:
         parties = {"restaurant_docs": [restaurant(1)], "user_docs": [user(1)], "courier_feed": list(couriers)}

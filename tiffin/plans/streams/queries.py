@@ -1,14 +1,14 @@
 """Run each stream over the landed history and show the table that it maintains.
 
-The rows that landed before `cutoff` are streamed first. The query then stops, the remaining rows land in the watched
-folder, and a new query resumes from the saved progress. No result depends on where that stop falls.
+A stream watches the landed table itself and reads it in batches of a bounded number of files. It is stopped after its
+first batch, and a new query resumes from the saved progress. No result depends on where that stop falls.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.entities.feeds import DELIVERIES
 from tiffin.entities.payments import SALE_MEASURES
 from tiffin.jobs import dimensions
 from tiffin.jobs.registry import Run
@@ -24,29 +24,32 @@ from tiffin.streaming.runner import Stream
 from tiffin.warehouse import catalog, views
 from tiffin.warehouse.store import Snapshot, Warehouse
 
+_FILES_PER_BATCH = 1000
 
-def stream_outbox_to_staging(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+
+def stream_outbox_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every outbox event staged exactly once, through repeated rows, late small ids and a restart."""
-    snapshot = _replay(loads.outbox_staging(), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(loads.outbox_staging(), Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.STG_EVENTS).selectExpr("event_id AS id", "event_ts", "event_type", "event_value")
 
 
-def stream_order_documents(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of every order, sound or not; a late older version never overwrites a newer one."""
-    snapshot = _replay(loads.latest_orders(), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(loads.latest_orders(), Warehouse.scratch(spark), source_dir)
     state = ("update_ts", "order_status", "order_date", "restaurant_key", "user_key", "cost")
     return snapshot.read(catalog.LIVE_ORDERS).selectExpr("order_key", "seq AS source_seq", *state)
 
 
-def stream_user_dimension(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's first sound version, under a surrogate id that survives the restart."""
-    snapshot = _replay(loads.user_dimension(), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(loads.user_dimension(), Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.DM_USERS).selectExpr("user_key", "id", "seq AS source_seq", "user_name", "user_login")
 
 
 def stream_delivery_files(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The delivery dimension kept current from a watched folder of JSON files.
 
+    The files land in two waves, before and from `cutoff`, and the stream is restarted between them.
     Unsound records are quarantined and unmatched ones kept for retry; neither displaces a record that loaded.
     """
     warehouse, static = Warehouse.scratch(spark), landed(spark, source_dir)
@@ -55,67 +58,64 @@ def stream_delivery_files(spark: SparkSession, source_dir: str, cutoff: date = C
         lambda: materialize(static.known_orders().select("order_key")).rows,
         lambda: warehouse.transact(dimensions.load_couriers, static),
     )
-    snapshot = _replay(loads.delivery_dimension(orders), warehouse, source_dir, cutoff, "json")
-    return views.deliveries(snapshot).selectExpr(
+    folder = LandingFolder(spark, f"{warehouse.root}/landing", SCHEMAS[DELIVERIES.source])
+    for wave in (static.sources.as_of(cutoff), static.sources.since(cutoff)):
+        folder.land(wave.spread(DELIVERIES.source))
+        inputs = {DELIVERIES.source: folder.watch(_FILES_PER_BATCH)}
+        loads.delivery_dimension(orders).start(warehouse, inputs).awaitTermination()
+    return views.deliveries(warehouse.snapshot()).selectExpr(
         "delivery_key", "seq AS source_seq", "order_key", "courier_key", *catalog.DELIVERY_VALUES
     )
 
 
-def stream_product_sales(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact kept current from the payment stream; the greatest event id wins whenever it arrives.
 
     The dimensions are loaded beforehand. A payment that they cannot resolve becomes a dead letter.
     """
     warehouse = Warehouse.scratch(spark)
     run_jobs(warehouse, Run(Sources(spark, source_dir), staged=False), ["dimensions"])
-    facts = views.sales(_replay(loads.product_sales(), warehouse, source_dir, cutoff))
+    facts = views.sales(_replay(loads.product_sales(), warehouse, source_dir))
     return facts.select("order_key", "product_key", "event_id", *SALE_MEASURES)
 
 
-def stream_settlement_report(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The settlement mart kept current from payments and order changes, whichever of the two comes first.
 
     A cancelled or redated order takes its amounts back, and a day that loses its last order disappears.
     """
     stream = marts.settlement_mart(landed(spark, source_dir))
-    snapshot = _replay(stream, Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(stream, Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.SETTLEMENT_REPORT).select(*catalog.SETTLEMENT_REPORT.columns)
 
 
-def stream_courier_ledger(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The courier ledger kept current from deliveries and their corrections, even across couriers and months."""
-    snapshot = _replay(marts.ledger_mart(landed(spark, source_dir)), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(marts.ledger_mart(landed(spark, source_dir)), Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.COURIER_LEDGER).select(*LEDGER_COLUMNS)
 
 
-def stream_payment_delivery_match(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_payment_delivery_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each payment paired with the delivery records of its order that reached the door within three hours.
 
     Either side may arrive first, however much earlier.
     """
-    snapshot = _replay(monitoring.payment_delivery_match(), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(monitoring.payment_delivery_match(), Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.PAYMENT_MATCHES).select(*catalog.PAYMENT_MATCHES.columns)
 
 
-def stream_ingest_monitor(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_ingest_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, payments, faulty payments and payment volume per quarter of an hour of event time.
 
     A late event counts in its own window, however late it is, and a repeated one counts once.
     """
-    snapshot = _replay(monitoring.ingest_monitor(), Warehouse.scratch(spark), source_dir, cutoff)
+    snapshot = _replay(monitoring.ingest_monitor(), Warehouse.scratch(spark), source_dir)
     return snapshot.read(catalog.INGEST_WINDOWS).select(*catalog.INGEST_WINDOWS.columns)
 
 
-def _replay(
-    stream: Stream, warehouse: Warehouse, source_dir: str, cutoff: date, file_format: str = "parquet"
-) -> Snapshot:
-    spark = warehouse.spark
-    history = Sources(spark, source_dir)
-    folders = {
-        name: LandingFolder(spark, f"{warehouse.root}/landing/{name}", SCHEMAS[name], file_format)
-        for name in stream.sources
-    }
-    for wave in (history.as_of(cutoff), history.since(cutoff)):
-        concurrently(spark, *(partial(folder.land, wave.spread(name)) for name, folder in folders.items()))
-        stream.start(warehouse, {name: folder.watch() for name, folder in folders.items()}).awaitTermination()
+def _replay(stream: Stream, warehouse: Warehouse, source_dir: str) -> Snapshot:
+    sources = Sources(warehouse.spark, source_dir)
+    inputs = {name: sources.watch(name, _FILES_PER_BATCH) for name in stream.sources}
+    stream.run_batches(warehouse, inputs, 1)
+    stream.start(warehouse, inputs).awaitTermination()
     return warehouse.snapshot()

@@ -1,14 +1,15 @@
 """Start a stream against a warehouse."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.warehouse.store import Warehouse
+from tiffin.warehouse.store import Transaction, Warehouse
 
 
 def as_landed(rows: DataFrame) -> DataFrame:
@@ -37,10 +38,28 @@ class Stream:
         tagged = (shape(inputs[source]).select(F.struct("*").alias(source)) for source, shape in self.sources.items())
         merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
-        def apply(batch: DataFrame, _batch_id: int) -> None:
-            parts = (batch.where(F.col(source).isNotNull()).select(f"{source}.*") for source in self.sources)
-            warehouse.transact(self.sink, *parts)
+        def apply(tx: Transaction, batch: DataFrame) -> None:
+            # Unless a shared batch is written out, picking each source's rows would read all sources again.
+            rows = tx.materialize(batch).rows if len(self.sources) > 1 else batch
+            self.sink(tx, *(rows.where(F.col(source).isNotNull()).select(f"{source}.*") for source in self.sources))
 
-        writer = merged.writeStream.foreachBatch(apply)
+        writer = merged.writeStream.foreachBatch(lambda batch, _: warehouse.transact(apply, batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{self.name}")
+
+    def run_batches(self, warehouse: Warehouse, inputs: Mapping[str, DataFrame], batches: int) -> None:
+        """Apply at most `batches` micro-batches and stop. One that was begun after them is left to the next start."""
+        begun = 0
+
+        def limited(tx: Transaction, *rows: DataFrame) -> None:
+            nonlocal begun
+            begun += 1
+            if begun > batches:
+                raise InterruptedError(f"the stream {self.name} stops after {batches} batches, as asked")
+            self.sink(tx, *rows)
+
+        try:
+            replace(self, sink=limited).start(warehouse, inputs).awaitTermination()
+        except StreamingQueryException:
+            if begun <= batches:
+                raise

@@ -92,8 +92,9 @@ def test_a_stream_runs_until_its_source_is_exhausted(tiffin, make_sources, tmp_p
 
 def test_a_query_takes_its_arguments_from_the_command_line(spark, tiffin, tangled_dir, tmp_path):
     query = ("query", "page_listings", "--sources", tangled_dir, "--output", tmp_path / "pages")
-    tiffin(*query, "--set", "limit=2", "--set", "offset=1")
-    assert rows_of(spark.read.parquet(str(tmp_path / "pages")), "min(page_offset)", "max(page_position)") == [(1, 2)]
+    tiffin(*query, "--set", "limit=2", "--set", "offset=1", "--set", "pages=1")
+    places = rows_of(spark.read.parquet(str(tmp_path / "pages")), "page_offset", "page_position")
+    assert set(places) == {(1, 1), (1, 2)}
     with pytest.raises(SystemExit, match="it has limit, offset"):
         tiffin(*query, "--set", "size=2")
 

@@ -15,7 +15,7 @@ from tiffin.functions.times import whole_seconds
 from tiffin.jobs.sales import PAYMENT_CURSOR
 from tiffin.jobs.staging import DOCUMENT_BATCH_ROWS, document_cursor
 from tiffin.operators.dedup import keep_last
-from tiffin.operators.numbering import number_rows, paginate
+from tiffin.operators.numbering import number_rows, page, paginate
 from tiffin.operators.scratch import scratch_folder
 from tiffin.operators.unions import labelled_union
 from tiffin.plans.replay import CUTOFF, landed
@@ -61,21 +61,25 @@ def page_listings(
     offset: int = 0,
     sort_field: str | None = None,
     direction: str | None = None,
+    pages: int | None = None,
 ) -> DataFrame:
     """All pages of the courier and restaurant listings, by default by ascending id and by descending name.
 
     One row per entry, with the offset of its page and its place on it. `sort_field` may be `object_id` or `name` and
-    `direction` `asc` or `desc`. Ties go to the least id, so the pages are stable.
+    `direction` `asc` or `desc`. Ties go to the least id, so the pages are stable. `pages` asks for only so many.
     """
     current = landed(spark, source_dir)
 
-    def pages(entries: DataFrame, usual_field: str, usual_direction: str) -> DataFrame:
-        return paginate(entries, "object_id", sort_field or usual_field, direction or usual_direction, limit, offset)
+    def paged(entries: DataFrame, usual_field: str, usual_direction: str) -> DataFrame:
+        order = ("object_id", sort_field or usual_field, direction or usual_direction)
+        if pages is not None:
+            entries = page(entries, *order, offset + pages * limit)
+        return paginate(entries, *order, limit, offset)
 
     couriers, restaurants = concurrently(
         spark,
-        lambda: pages(listings.couriers(current), "object_id", "asc"),
-        lambda: pages(listings.restaurants(current), "name", "desc"),
+        lambda: paged(listings.couriers(current), "object_id", "asc"),
+        lambda: paged(listings.restaurants(current), "name", "desc"),
     )
     return labelled_union("listing", {"couriers": couriers, "restaurants": restaurants})
 
@@ -89,11 +93,11 @@ def list_deliveries(
 ) -> DataFrame:
     """One restaurant's deliveries, by default the busiest one's, made from `start` until just before `end`.
 
-    One row per sound delivery, numbered by its id. `tiffin.reports.listings.deliveries` also lists all restaurants'.
+    One row per sound delivery, numbered by its id. The restaurant `*` stands for all of them.
     """
     current = landed(spark, source_dir)
     chosen = listings.busiest_restaurant(current) if restaurant is None else restaurant
-    return listings.deliveries(current, chosen, start, end)
+    return listings.deliveries(current, None if restaurant == "*" else chosen, start, end)
 
 
 def canonical_documents(spark: SparkSession, source_dir: str) -> DataFrame:

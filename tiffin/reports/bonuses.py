@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.functions.payouts import MONEY
-from tiffin.operators.dedup import keep_first
 from tiffin.operators.lookup import lookup
-from tiffin.operators.timeline import as_of_join
 
-# A ladder of up to this many ranks becomes one expression; a longer one is joined.
-_MAX_INLINED_RANKS = 100
+# The ladder of ranks does not grow with the business. It becomes one expression, so its length is checked.
+_MAX_RANKS = 1000
 
 
 def earned_ranks(current: Current, accounts: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -29,10 +27,9 @@ def earned_ranks(current: Current, accounts: DataFrame, ranks: DataFrame) -> Dat
 
 def with_rank(users: DataFrame, ranks: DataFrame) -> DataFrame:
     """Add the rank with the greatest threshold not above `paid_sum`, of equal ones the least id; nulls if none."""
-    steps = ranks.select("min_payment_threshold", "id").take(_MAX_INLINED_RANKS + 1)
-    if len(steps) > _MAX_INLINED_RANKS:
-        ladder = keep_first(ranks, ["min_payment_threshold"], ["id"])
-        return as_of_join(users, ladder, [], at="paid_sum", since="min_payment_threshold")
+    steps = ranks.select("min_payment_threshold", "id").take(_MAX_RANKS + 1)
+    if len(steps) > _MAX_RANKS:
+        raise ValueError(f"a bonus programme has at most {_MAX_RANKS} ranks")
     best_first = sorted(steps, key=lambda step: (-step.min_payment_threshold, step.id))
     reached = (F.when(F.col("paid_sum") >= threshold, rank_id) for threshold, rank_id in best_first)
     earned = F.coalesce(*reached, F.lit(None)).cast("bigint")

@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows_of
 from tiffin import filesystem
 from tiffin.warehouse import catalog, policies
+from tiffin.warehouse.commits import SINGLE_WRITER_SETTING
 from tiffin.warehouse.store import Warehouse
 
 
@@ -23,9 +24,16 @@ def mounted_folder(spark, tmp_path):
     return "viewfs://test/data"
 
 
-def test_a_warehouse_works_on_a_file_system_other_than_the_local_one(spark, mounted_folder):
+def test_a_file_system_that_may_not_settle_a_race_takes_commits_only_from_a_single_writer(spark, mounted_folder):
+    def load(session, count: int) -> None:
+        keys = session.range(count).selectExpr("string(id) AS order_key")
+        Warehouse(session, mounted_folder).transact(policies.insert_new, catalog.ORDER_KEYS, keys)
+
+    with pytest.raises(OSError, match=SINGLE_WRITER_SETTING):
+        load(spark, 9)
+    alone = spark.newSession()
+    alone.conf.set(SINGLE_WRITER_SETTING, "true")
     for count in (2, 3):
-        keys = spark.range(count).selectExpr("string(id) AS order_key")
-        Warehouse(spark, mounted_folder).transact(policies.insert_new, catalog.ORDER_KEYS, keys)
+        load(alone, count)
     stored = Warehouse(spark, mounted_folder).read(catalog.ORDER_KEYS)
     assert rows_of(stored, "order_key", "first_run") == [("0", 1), ("1", 1), ("2", 2)]

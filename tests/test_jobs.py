@@ -14,6 +14,7 @@ from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
 from tiffin.plans import all_queries, statements
 from tiffin.plans.replay import jobs_twice
+from tiffin.reports import ledger
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, views
 from tiffin.warehouse.store import Warehouse
@@ -207,3 +208,45 @@ def test_a_reassigned_delivery_is_paid_once_to_its_new_courier(warehouse, make_s
     assert run([courier(1), courier(2, "c2")], [*responses, delivery(3, "d1", courier_id="c2")]) == [("c2", 2)]
     assert warehouse.read(catalog.UNMATCHED_DELIVERIES).isEmpty()
     assert warehouse.read(catalog.ORDERS_DELIVERED_TWICE).agg(F.sum("occurrences")).first()[0] == 2
+
+
+def test_a_delivery_that_is_taken_away_earns_nothing_until_it_loads_again(spark, warehouse, make_sources):
+    tables = PARTIES | {"order_docs": [order(1, "o1")], "delivery_feed": []}
+
+    def run(**arrivals: list[dict]) -> tuple[list, list]:
+        tables.update({name: tables[name] + rows for name, rows in arrivals.items()})
+        current = Landed(make_sources(**tables))
+        run_jobs(warehouse, Run(current.sources, staged=False), ["dimensions", "courier_layer", "ledger"])
+        paid = rows_of(warehouse.read(catalog.COURIER_LEDGER), *ledger.LEDGER_COLUMNS)
+        assert paid == rows_of(ledger.monthly_ledger(current.known_deliveries()), *ledger.LEDGER_COLUMNS)
+        return [(row[0], row[-1]) for row in paid], rows_of(ledger.left_out(current), "delivery_key", "reason")
+
+    assert run(delivery_feed=[delivery(1, "moved"), delivery(2, "garbled", tip_sum=20)]) == ([("c1", 219)], [])
+    corrections = [delivery(3, "moved", courier_id="c2"), delivery(4, "garbled", rate="five")]
+    assert run(delivery_feed=corrections) == ([], [("garbled", "bad_value"), ("moved", "unknown_courier")])
+    kept = rows_of(views.deliveries(warehouse.snapshot()), "delivery_key", "courier_key", "rate", "withdrawn")
+    assert kept == [("garbled", "c1", 5, True), ("moved", "c1", 5, True)]
+    mended = run(courier_feed=[courier(2, "c2")], delivery_feed=[delivery(5, "garbled", rate=1)])
+    assert mended == ([("c1", 100), ("c2", 200)], [])
+
+
+@pytest.mark.parametrize("source_cursors", [True, False])
+def test_a_run_in_batches_resumes_after_a_stop_and_equals_one_load(warehouse, make_sources, monkeypatch, source_cursors):
+    documents = [user(seq, f"u{seq % 3}", update_ts=NOON + timedelta(hours=seq * 3 % 7)) for seq in range(7)]
+    sources, whole = make_sources(user_docs=documents), Warehouse.scratch(warehouse.spark)
+    run, stage, batches = Run(sources, source_cursors=source_cursors, batch_rows=3), staging.stage_documents, []
+
+    def failing_the_second_time(tx, collection, rows):
+        batches.append(rows.count())
+        stage(tx, collection, rows)
+        if len(batches) == 2:
+            raise InterruptedError
+
+    run_jobs(whole, Run(sources), ["ingest_users"])
+    monkeypatch.setattr(staging, "stage_documents", failing_the_second_time)
+    with pytest.raises(InterruptedError):
+        run_jobs(warehouse, run, ["ingest_users", "users"])
+    assert warehouse.read(catalog.DM_USERS).isEmpty()
+    assert (run_jobs(warehouse.reopened(), run, ["ingest_users"]), batches) == ({"ingest_users": 4}, [3, 3, 3, 1])
+    compared = ["object_id", "object_value", "seq", *["arrival"] * source_cursors]
+    assert rows_of(warehouse.read(catalog.STG_USERS), *compared) == rows_of(whole.read(catalog.STG_USERS), *compared)

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, courier, delivery, order, restaurant, rows_of, run_sql, user
+from tests.support import NOON, courier, delivery, order, payment, restaurant, rows_of, run_sql, user
 from tiffin.cli import main
+from tiffin.jobs import staging
 from tiffin.jobs.registry import JOBS
 from tiffin.plans import all_queries
 from tiffin.plans.operations import queries
@@ -25,6 +26,15 @@ SETTLEMENT_FROM_THE_STAR = """
 LEDGER_FROM_THE_DIMENSIONS = """
     SELECT courier_key, year(order_ts) AS year, month(order_ts) AS month, count(*) AS trips, sum(tip_sum) AS tips
     FROM dds_dm_deliveries JOIN dds_dm_couriers AS couriers ON couriers.id = courier_id
+    WHERE NOT withdrawn
+    GROUP BY ALL"""
+LEDGER_THROUGH_THE_IDS = """
+    SELECT couriers.courier_key, year(trips.order_ts) AS year, month(trips.order_ts) AS month, count(*) AS trips,
+           sum(trips.tip_sum) AS tips
+    FROM dds_fct_couriers_deliveries AS fact
+    JOIN dds_dm_deliveries AS trips ON trips.id = fact.delivery_id
+    JOIN dds_dm_couriers AS couriers ON couriers.id = fact.courier_id
+    JOIN dds_dm_orders AS orders ON orders.id = fact.order_id AND orders.order_key = fact.order_key
     GROUP BY ALL"""
 
 
@@ -56,8 +66,9 @@ def test_incremental_runs_keep_both_marts_equal_to_their_detail_layer(spark, tif
     for mart, statement, total in [
         (catalog.SETTLEMENT_REPORT, SETTLEMENT_FROM_THE_STAR, "orders_total_sum"),
         (catalog.COURIER_LEDGER, LEDGER_FROM_THE_DIMENSIONS, "courier_tips_sum"),
+        (catalog.COURIER_LEDGER, LEDGER_THROUGH_THE_IDS, "courier_tips_sum"),
     ]:
-        output = str(tmp_path / mart.name)
+        output = str(tmp_path / f"result{hash(statement)}")
         tiffin("sql", statement, *at, "--at-commit", loaded["commit"], "--output", output)
         assert rows_of(warehouse.read(mart), *mart.key, "orders_count", total) == rows_of(spark.read.parquet(output))
 
@@ -73,6 +84,16 @@ def test_the_ways_to_keep_the_courier_fact_complete_each_other(tiffin, make_sour
     assert tiffin("run", *folders, "--jobs", "courier_fact_upsert") == {"courier_fact_upsert": 1}
 
 
+def test_the_books_are_closed_once_and_a_single_run_has_not_drifted(spark, tiffin, make_sources, tmp_path):
+    parties = {"restaurant_docs": [restaurant(1)], "user_docs": [user(1)], "courier_feed": [courier(1)]}
+    sources = make_sources(order_docs=[order(1, "o1")], delivery_feed=[delivery(1, "d1"), delivery(2, "d2")], **parties)
+    at = ("--warehouse", tmp_path / "warehouse")
+    assert tiffin("run", "--sources", sources.folder, *at, "--batch-rows", 1)["ingest_deliveries"] == 2
+    assert [tiffin("close", *at, "--date", "2024-03-01") for _ in range(2)] == [1, 0]
+    tiffin("drift", "--sources", sources.folder, *at, "--output", tmp_path / "drift")
+    assert spark.read.parquet(str(tmp_path / "drift")).isEmpty()
+
+
 def test_a_pull_starts_from_adopted_cursors(tiffin, make_sources, tmp_path):
     saved = {"workflow_key": "users_to_stg", "workflow_settings": '{"last_loaded_ts": "2024-02-10 12:00:01"}'}
     folder = make_sources(user_docs=[user(1), user(2, "u2")], workflow_state=[saved]).folder
@@ -110,11 +131,16 @@ def test_the_documentation_lists_exactly_the_existing_queries():
     assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_queries())
 
 
-def test_creating_tables_leaves_stored_rows_and_cursors_alone(spark, tangled_dir):
+def test_creating_tables_leaves_stored_rows_alone(tiffin, warehouse, make_sources):
+    warehouse.transact(staging.stage_events, make_sources(bonus_outbox=[payment(7, "o1")]).table("bonus_outbox"))
+    assert catalog.STG_EVENTS.name not in tiffin("init", "--warehouse", warehouse.root)
+    assert rows_of(warehouse.read(catalog.STG_EVENTS), "event_id") == [(7,)]
+
+
+def test_creating_tables_leaves_saved_cursors_alone(spark, tangled_dir):
     tables = {row.table_name: row for row in queries.init_warehouse_schemas(spark, tangled_dir).collect()}
     assert tables.keys() == {table.name for table in (*catalog.LAYERS, *catalog.OPERATIONS, catalog.WORKFLOW_STATE)}
     assert {name: row.row_count for name, row in tables.items() if row.row_count or not row.created} == {
-        catalog.STG_EVENTS.name: run_sql(tangled_dir, "SELECT DISTINCT id FROM bonus_outbox").num_rows,
         catalog.WORKFLOW_STATE.name: run_sql(tangled_dir, "FROM workflow_state").num_rows,
     }
     definition = tables[catalog.FCT_PRODUCT_SALES.name].definition

@@ -126,11 +126,15 @@ def test_batches_worked_out_at_once_equal_those_of_a_loop(spark, limit):
     assert rows_of(assigned) == expected
 
 
-@pytest.mark.parametrize(("words", "most_strangers"), [(1, 50_000), (100, 5_000), (2_000, 50)])
-def test_a_prefilter_never_drops_a_matching_row(spark, words, most_strangers):
+@pytest.mark.parametrize(
+    ("chosen", "broadcast_bytes", "most_strangers"),
+    [("hash(key) % 50 = 0", 1 << 20, 0), ("hash(key) % 50 = 0", 0, 50_000), ("key IN ('k10000', 'k49999')", 0, 0)],
+    ids=["broadcast", "one range", "two clusters"],
+)
+def test_a_prefilter_never_drops_a_matching_row(spark, chosen, broadcast_bytes, most_strangers):
     rows = spark.range(50_000).selectExpr("concat('k', id) AS key", "id % 7 AS part")
-    keys = rows.where("hash(key) % 50 = 0")
-    kept = prefilter(keys, words)(rows)
+    keys = rows.where(chosen)
+    kept = prefilter(keys, broadcast_bytes)(rows)
     assert keys.exceptAll(kept).isEmpty()
     assert kept.count() - keys.count() <= most_strangers
 

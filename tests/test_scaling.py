@@ -2,16 +2,30 @@
 
 import re
 from contextlib import redirect_stdout
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from io import StringIO
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NOON, land_by_day, rows_of, user
+from tests.support import (
+    NOON,
+    courier,
+    delivery,
+    land_by_day,
+    line,
+    order,
+    payment,
+    restaurant,
+    rows_of,
+    user,
+    write_sources,
+)
 from tiffin.entities.current import Landed
+from tiffin.jobs import courier_fact
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
 from tiffin.operators.lookup import lookup
@@ -23,6 +37,7 @@ from tiffin.session import configure
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, policies
 from tiffin.warehouse.cursors import landing_cursor
+from tiffin.warehouse.store import Warehouse
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -91,6 +106,68 @@ def test_a_run_does_not_open_the_days_behind_its_cursor(spark, warehouse, tmp_pa
     assert land_and_ingest(3) == {"ingest_users": 1}
 
 
+@pytest.fixture
+def five_days(crowded_spark, tmp_path_factory):
+    """A warehouse with a paid and delivered order on each of five days, and a function that runs jobs on more rows."""
+    warehouse = Warehouse(crowded_spark, str(tmp_path_factory.mktemp("warehouse")))
+    tables = {"restaurant_docs": [restaurant(1)], "user_docs": [user(1)], "courier_feed": [courier(1)]}
+
+    def run(jobs: list[str], job_date: date | None = None, **arrivals: list[dict]) -> dict[str, int]:
+        tables.update({name: tables.get(name, []) + rows for name, rows in arrivals.items()})
+        sources = Sources(crowded_spark, write_sources(tmp_path_factory.mktemp("sources"), **tables))
+        return run_jobs(warehouse, Run(sources, job_date, staged=False), jobs)
+
+    run(
+        ["core", "courier_layer", "marts"],
+        order_docs=[order(day, f"o{day}", order_date=may(day)) for day in range(1, 6)],
+        bonus_outbox=[payment(day, f"o{day}", line()) for day in range(1, 6)],
+        delivery_feed=[delivery(day, f"d{day}", f"o{day}", order_ts=may(day)) for day in range(1, 6)],
+    )
+    return warehouse, run
+
+
+def may(day: int) -> datetime:
+    return datetime(2024, 5, day, 12)
+
+
+def damage(warehouse: Warehouse, *days: int) -> None:
+    """Made up for the tests: opening one of these days of the detail layer now fails."""
+    for day in days:
+        files = list(Path(warehouse.root).glob(f"dds/*/*/*={may(day).date()}/*.parquet"))
+        assert len(files) >= 4
+        for file in files:
+            file.write_text("not Parquet")
+
+
+def test_the_window_and_the_high_water_mark_open_only_their_own_days(five_days):
+    warehouse, run = five_days
+    run(["courier_layer"], delivery_feed=[delivery(6, "d1", order_ts=may(1), rate=1)])
+    damage(warehouse, 1, 4)
+    assert run(["courier_fact"], may(3).date()) == {"courier_fact": 2}
+    assert courier_fact.high_water(warehouse.snapshot()) == may(5)
+
+
+def test_an_old_correction_and_a_new_order_leave_the_days_between_unread(five_days):
+    warehouse, run = five_days
+    run(
+        ["core", "deliveries"],
+        order_docs=[order(6, "o1", order_date=may(3)), order(7, "o6", order_date=may(6))],
+        bonus_outbox=[payment(6, "o6", line(cost=8))],
+        delivery_feed=[delivery(6, "d1", order_ts=datetime(2024, 4, 30)), delivery(7, "d6", "o6", order_ts=may(6))],
+    )
+    damage(warehouse, 2, 3, 4, 5)
+    run(["courier_fact", "marts"])
+    days = rows_of(warehouse.read(catalog.SETTLEMENT_REPORT), "day(settlement_date)", "orders_total_sum")
+    assert days == [(2, 100), (3, 200), (4, 100), (5, 100), (6, 8)]
+    assert rows_of(warehouse.read(catalog.COURIER_LEDGER), "settlement_month", "orders_count") == [(4, 1), (5, 5)]
+
+
+def test_ids_grow_with_the_rows_and_not_with_the_tasks(spark, warehouse):
+    keys = spark.range(0, 4_000, numPartitions=200).selectExpr("string(id) AS order_key")
+    warehouse.transact(policies.append, catalog.ORDER_KEYS, keys)
+    assert rows_of(warehouse.read(catalog.ORDER_KEYS), "count(DISTINCT id)", "max(id)") == [(4_000, 4_000)]
+
+
 def test_tasks_that_fail_halfway_leave_no_doubled_rows_or_ids(spark, warehouse):
     def fail_once(batches):
         yield from batches

@@ -12,17 +12,18 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.entities.current import Landed
-from tiffin.jobs import courier_fact, pulls
+from tiffin.jobs import closing, courier_fact, pulls
 from tiffin.jobs.registry import GROUPS, JOBS, Run
-from tiffin.jobs.runner import create_tables, run_jobs
+from tiffin.jobs.runner import create_tables, rebuild, run_jobs
 from tiffin.plans import Query, all_queries
+from tiffin.quality.drift import differences
 from tiffin.session import build_session
 from tiffin.sources.landed import Sources
 from tiffin.sources.live import Connector, PagedService, http_transport, jdbc
 from tiffin.streaming.registry import STREAMS
 from tiffin.warehouse import catalog, compaction, constraints, views
 from tiffin.warehouse.cursors import import_state
-from tiffin.warehouse.store import Warehouse
+from tiffin.warehouse.store import Transaction, Warehouse
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 
@@ -47,7 +48,8 @@ def init(args: Namespace) -> list[str]:
 def run(args: Namespace) -> dict[str, int]:
     """Run jobs in dependency order; by default everything from the landed tables to both marts."""
     warehouse = Warehouse(_spark(), args.warehouse, strict=args.strict)
-    counts = run_jobs(warehouse, Run(_sources(args).as_of(args.as_of), args.job_date, args.source_cursors), args.jobs)
+    settings = Run(_sources(args).as_of(args.as_of), args.job_date, args.source_cursors, batch_rows=args.batch_rows)
+    counts = run_jobs(warehouse, settings, args.jobs)
     if args.validate:
         validate(args)
     return counts
@@ -76,6 +78,22 @@ def backfill(args: Namespace) -> int:
     return courier_fact.backfill(_warehouse(args), responses, Landed(sources), args.first, args.last)
 
 
+def close(args: Namespace) -> int:
+    """Journal the transfers that the marts owe for everything before a date; a closed date writes nothing."""
+
+    def close_books(tx: Transaction) -> int:
+        return closing.close_books(tx, tx.read(catalog.SETTLEMENT_REPORT), tx.read(catalog.COURIER_LEDGER), args.date)
+
+    return _warehouse(args).transact(close_books)
+
+
+def drift(args: Namespace) -> None:
+    """List the rows in which the warehouse differs from one that is rebuilt from the landed tables."""
+    stored, rebuilt = _warehouse(args).snapshot(), Warehouse.scratch(_spark())
+    rebuild(rebuilt, _sources(args))
+    _deliver(differences(stored, rebuilt.snapshot()), args.output)
+
+
 def stream(args: Namespace) -> None:
     """Run a stream over the files of the landed tables, until they are exhausted or for good."""
     sources = _sources(args)
@@ -185,6 +203,7 @@ def _parser() -> ArgumentParser:
     option("--as-of", **day, help="read only what landed before this day")
     option("--job-date", **day, help="replace only this date's window of the courier fact")
     option("--source-cursors", action="store_true", help="follow source ids and update times, missing late rows")
+    option("--batch-rows", type=int, metavar="ROWS", help="stage the backlog in batches, each committed by itself")
     option("--strict", action="store_true", help="fail a load on its first faulty row instead of quarantining it")
     option("--validate", action="store_true", help="audit all declared constraints afterwards")
 
@@ -199,6 +218,12 @@ def _parser() -> ArgumentParser:
     option("--first", required=True, **day, help="first job date")
     option("--last", required=True, **day, help="last job date")
 
+    option = command(close, "warehouse")
+    option("--date", required=True, **day, help="the first day that stays open")
+
+    option = command(drift, "sources", "warehouse")
+    option("--output", **output)
+
     option = command(stream, "sources", "warehouse")
     option("name", choices=STREAMS)
     option("--every", metavar="INTERVAL", help='keep running and look for files this often, such as "1 minute"')

@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 
 @cache
 def _hadoop(spark: SparkSession):
@@ -38,6 +40,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def refuses_taken_names(spark: SparkSession, path: str) -> bool:
+    """Whether, of two applications that publish a file here at the same moment, only one can succeed."""
+    filesystem, _ = _locate(spark, path)
+    return filesystem.getUri().getScheme() in _EXCLUSIVE_SCHEMES
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a complete file appear in one step, unless its name is taken. Returns whether it appeared."""
     filesystem, target = _locate(spark, path)

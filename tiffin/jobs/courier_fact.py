@@ -19,13 +19,21 @@ from tiffin.operators.dedup import keep_last, repeated_keys
 from tiffin.operators.lookup import lookup
 from tiffin.operators.scratch import materialize
 from tiffin.warehouse import views
-from tiffin.warehouse.catalog import DELIVERIES_HELD_TWICE, DM_DELIVERIES, FCT_COURIER_DELIVERIES
+from tiffin.warehouse.catalog import (
+    DELIVERIES_HELD_TWICE,
+    DM_COURIERS,
+    DM_DELIVERIES,
+    DM_ORDERS,
+    FCT_COURIER_DELIVERIES,
+)
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import replace_where, synchronize, upsert
 from tiffin.warehouse.probes import only_keys
 from tiffin.warehouse.store import Snapshot, Transaction, Warehouse
 
 DIMENSION_CURSOR = Cursor("courier_fact", "last_revision", 0)
+_OWN_WRITE_CURSOR = Cursor("courier_fact", "own_revision", 0)
+_REPORT_CURSOR = Cursor("deliveries_held_twice", "last_revision", 0)
 _DAY = timedelta(days=1)
 
 
@@ -37,15 +45,20 @@ def upsert_deliveries(tx: Transaction, deliveries: DataFrame, touch: bool = Fals
 def follow_dimension(tx: Transaction) -> int:
     """Rewrite the rows of the deliveries that changed in the dimension, whatever their date.
 
-    A reassigned delivery leaves its former courier, so the fact never pays it twice.
+    A delivery that is reassigned or withdrawn leaves its former courier, so the fact never pays it twice or in vain.
+    While this job alone keeps the fact, a row lies on the same day as in the dimension, and only those days are read.
     """
-    seen, latest = DIMENSION_CURSOR.read(tx), tx.state(DM_DELIVERIES).revision
-    if seen == latest:
+    seen, dimension = DIMENSION_CURSOR.read(tx), tx.state(DM_DELIVERIES)
+    if seen == dimension.revision:
         return 0
-    changed = tx.changes(DM_DELIVERIES, seen).select("delivery_key").distinct()
+    mirrored = _OWN_WRITE_CURSOR.read(tx) == tx.state(FCT_COURIER_DELIVERIES).revision
+    address = ["delivery_key", "order_day"] if mirrored and dimension.rewritten_at <= seen else ["delivery_key"]
+    changed = tx.changes(DM_DELIVERIES, seen).select(address).distinct()
     scope = tx.read(FCT_COURIER_DELIVERIES, only_keys(tx, FCT_COURIER_DELIVERIES, changed))
-    written = synchronize(tx, FCT_COURIER_DELIVERIES, _fact_rows(views.deliveries(tx, seen)), scope)
-    DIMENSION_CURSOR.save(tx, latest)
+    written = synchronize(tx, FCT_COURIER_DELIVERIES, _fact_rows(views.payable_deliveries(tx, seen)), scope)
+    DIMENSION_CURSOR.save(tx, dimension.revision)
+    if mirrored:
+        _OWN_WRITE_CURSOR.save(tx, tx.state(FCT_COURIER_DELIVERIES).revision)
     return written
 
 
@@ -55,20 +68,38 @@ def replace_window(tx: Transaction, deliveries: DataFrame, job_date: date) -> in
 
 
 def high_water(snapshot: Snapshot) -> datetime | None:
-    """The latest order time in the fact."""
-    return snapshot.read(FCT_COURIER_DELIVERIES).agg(F.max("order_ts")).first()[0]
+    """The latest order time in the fact, read from its newest day that still has rows."""
+    fact = snapshot.read(FCT_COURIER_DELIVERIES)
+    days = reversed(snapshot.days(FCT_COURIER_DELIVERIES))
+    marks = (fact.where(F.col("order_day") == day).agg(F.max("order_ts")).first()[0] for day in days)
+    return next(filter(None, marks), None)
 
 
-def extend_from_high_water(tx: Transaction, deliveries: DataFrame, run_time: datetime) -> int:
-    """Upsert the deliveries ordered after the fact's high-water mark and up to `run_time`."""
-    mark = high_water(tx)
-    due = deliveries.where(F.col("order_ts") <= local_time(run_time))
-    return upsert_deliveries(tx, due if mark is None else due.where(F.col("order_ts") > local_time(mark)))
+def extend_after(tx: Transaction, deliveries: DataFrame, mark: datetime | None, run_time: datetime) -> int:
+    """Upsert the deliveries ordered after `mark`, the fact's `high_water`, and up to `run_time`."""
+    day, moment = F.col("order_day"), F.col("order_ts")
+    due = _fact_rows(deliveries).where((day <= run_time.date()) & (moment <= local_time(run_time)))
+    if mark is not None:
+        due = due.where((day >= mark.date()) & (moment > local_time(mark)))
+    return upsert(tx, FCT_COURIER_DELIVERIES, due)
 
 
 def report_held_twice(tx: Transaction) -> int:
-    """List the deliveries with several fact rows, which a redating or a reassignment can leave behind."""
-    return synchronize(tx, DELIVERIES_HELD_TWICE, repeated_keys(tx.read(FCT_COURIER_DELIVERIES), ["delivery_key"]))
+    """List the deliveries with several fact rows, which a redating or a reassignment can leave behind.
+
+    Only the deliveries whose rows changed since the last report are counted again.
+    """
+    seen, fact = _REPORT_CURSOR.read(tx), tx.state(FCT_COURIER_DELIVERIES)
+    if seen == fact.revision:
+        return 0
+    tables = FCT_COURIER_DELIVERIES, DELIVERIES_HELD_TWICE
+    if seen and fact.rewritten_at <= seen:
+        touched = tx.changes(FCT_COURIER_DELIVERIES, seen).select("delivery_key").distinct()
+        rows, listed = (tx.read(table, only_keys(tx, table, touched)) for table in tables)
+    else:
+        rows, listed = map(tx.read, tables)
+    _REPORT_CURSOR.save(tx, fact.revision)
+    return synchronize(tx, DELIVERIES_HELD_TWICE, repeated_keys(rows, ["delivery_key"]), listed)
 
 
 def backfill(
@@ -85,6 +116,9 @@ def backfill(
         return 0
     records = lookup(sound(_records_by_day(responses)), current.known_couriers(), "courier_key")
     records = lookup(records, current.known_orders(), "order_key", "left_semi")
+    for column, dimension in {"delivery_id": DM_DELIVERIES, "order_id": DM_ORDERS, "courier_id": DM_COURIERS}.items():
+        ids = warehouse.read(dimension).selectExpr(*dimension.key, f"id AS {column}")
+        records = lookup(records, ids, dimension.key, "left")
     candidates = materialize(FCT_COURIER_DELIVERIES.conform(_fact_rows(records), "landed_on", "replaced_on")).rows
 
     def next_dates(tx: Transaction) -> int:
@@ -122,7 +156,9 @@ def _records_by_day(responses: DataFrame) -> DataFrame:
 
 
 def _fact_rows(deliveries: DataFrame) -> DataFrame:
-    return deliveries.selectExpr("*", "delivery_sum AS delivery_price", "date(order_ts) AS order_day")
+    """The dimension's own `order_day` is kept, so that a filter on it prunes the dimension's folders."""
+    day = [] if "order_day" in deliveries.columns else ["date(order_ts) AS order_day"]
+    return deliveries.selectExpr("*", "delivery_sum AS delivery_price", *day)
 
 
 def _windows(first: date, last: date) -> Column:

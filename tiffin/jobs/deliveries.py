@@ -1,11 +1,13 @@
 """The delivery dimension, loaded leniently against orders and couriers or strictly, batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
+from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
 from tiffin.jobs.common import changes_for
 from tiffin.jobs.waiting import load_or_wait, wake
@@ -26,31 +28,58 @@ STRICT_CURSOR = landing_cursor("strict_deliveries")
 def load_deliveries(tx: Transaction, current: Current, orders: DataFrame | None = None) -> int:
     """Upsert the changed deliveries that match an order and a courier; unmatched ones wait and are retried.
 
+    A stored delivery whose new record is unsound or unmatched keeps its values and is marked as `withdrawn`.
     `orders` lists the distinct `order_key` values that count, by default those in the order dimension.
     """
     cursor, changed = changes_for(tx, current, "deliveries_to_dds")
     records = changed.records(DELIVERIES, "changed", "content")
-    loaded, position = match_deliveries(tx, records, orders, evict_by=["delivery_key"])
+    loaded, position = _match(tx, records, orders, ["delivery_key"], partial(_store_current, tx))
     cursor.save(tx, position)
     return loaded
 
 
-def match_deliveries(
-    tx: Transaction, records: DataFrame, orders: DataFrame | None, evict_by: Sequence[str], last_by: Sequence[str] = ()
+def apply_records(tx: Transaction, records: DataFrame, orders: DataFrame | None = None) -> int:
+    """Keep each delivery's last record that is sound and matched, of any number. The others withdraw nothing."""
+
+    def store(rows: DataFrame) -> int:
+        return upsert(tx, DM_DELIVERIES, _loadable(rows), last_by=["seq"], newer_by=["seq"])
+
+    return _match(tx, records, orders, ["seq"], store)[0]
+
+
+def _loadable(records: DataFrame) -> DataFrame:
+    return sound(records).where("resolved").selectExpr("*", "false AS withdrawn", "date(order_ts) AS order_day")
+
+
+def _store_current(tx: Transaction, records: DataFrame) -> int:
+    rows = DM_DELIVERIES.conform(_loadable(records))
+    if tx.state(DM_DELIVERIES).parts:
+        failed = records.where("fault IS NOT NULL OR NOT resolved").selectExpr("delivery_key", "seq AS failed_seq")
+        ousted = read_matching(tx, DM_DELIVERIES, failed).join(failed, "delivery_key").where("seq < failed_seq")
+        rows = rows.union(DM_DELIVERIES.conform(ousted.withColumn("withdrawn", F.lit(True))))
+    return upsert(tx, DM_DELIVERIES, rows, newer_by=["seq", "withdrawn"])
+
+
+def _match(
+    tx: Transaction,
+    records: DataFrame,
+    orders: DataFrame | None,
+    evict_by: Sequence[str],
+    store: Callable[[DataFrame], int],
 ) -> tuple[int, str | None]:
-    """Apply typed records and retry the unmatched ones; see `load_or_wait`. A stored row yields to a greater seq."""
+    """Look up the order and the courier of typed records, and retry the unmatched ones; see `load_or_wait`."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         rows = ready_to_probe(tx, rows, catalog.DM_COURIERS, catalog.DM_ORDERS)
         couriers = read_matching(tx, catalog.DM_COURIERS, rows).selectExpr("courier_key", "id AS courier_id")
-        order_keys = (read_matching(tx, catalog.DM_ORDERS, rows) if orders is None else orders).select("order_key")
+        if orders is None:
+            order_keys = read_matching(tx, catalog.DM_ORDERS, rows).selectExpr("order_key", "id AS order_id")
+        else:
+            order_keys = orders.select("order_key")
         matched = flag_found(lookup(rows, couriers, "courier_key", "left"), order_keys, "order_key", "has_order")
         lacking = F.expr("CASE WHEN NOT has_order THEN order_key WHEN courier_id IS NULL THEN courier_key END")
         return matched.withColumns({"resolved": F.expr("has_order AND courier_id IS NOT NULL"), "waits_for": lacking})
 
-    def store(rows: DataFrame) -> int:
-        return upsert(tx, DM_DELIVERIES, rows.where("resolved"), last_by=last_by, newer_by=["seq"])
-
     waiting = catalog.UNMATCHED_DELIVERIES
     retries = wake(tx, waiting, catalog.DM_ORDERS, catalog.DM_COURIERS) if orders is None else tx.read(waiting)
     return load_or_wait(

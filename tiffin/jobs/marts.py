@@ -57,10 +57,9 @@ def update_ledger(tx: Transaction) -> int:
 
 
 def _settlement_totals(snapshot: Snapshot, read: TableReader) -> DataFrame:
-    closed = only_closed(read(catalog.DM_ORDERS)).selectExpr("id AS order_id", "restaurant_id", "timestamp_id")
+    closed = only_closed(read(catalog.DM_ORDERS)).withColumnsRenamed({"id": "order_id", "order_day": "order_date"})
     orders = settlement.order_totals(read(catalog.FCT_PRODUCT_SALES), closed, "order_id")
-    dated = views.follow(snapshot, orders, "timestamp_id", catalog.DM_TIMESTAMPS, "ts_date AS order_date")
-    totals = settlement.daily_totals(dated, "restaurant_id")
+    totals = settlement.daily_totals(orders, "restaurant_id")
     keyed = views.follow(snapshot, totals, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")
     return keyed.drop("restaurant_id")
 

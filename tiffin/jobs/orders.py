@@ -19,7 +19,7 @@ from tiffin.warehouse.policies import insert_new, upsert
 from tiffin.warehouse.probes import read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
-ARRIVAL_CURSOR = Cursor("orders_to_dds", "last_loaded_id")
+ARRIVAL_CURSOR = Cursor("orders_to_dds", "last_loaded_id", start=None)
 
 _ORDER_HEADS = ORDERS.only("order_status", "restaurant_key", "user_key", "order_date")
 
@@ -37,7 +37,7 @@ def load_orders(tx: Transaction, current: Current, known_only: bool = False) ->
         changed.documents(_ORDER_HEADS, "arrival", "changed"),
         retries=tx.read(WAITING_ORDERS) if known_only else wake(tx, WAITING_ORDERS, DM_RESTAURANTS, DM_USERS),
         resolve=lambda orders: _find_parties(tx, orders, current if known_only else None),
-        store=lambda orders: _store(tx, orders, orders.where("resolved")),
+        store=lambda orders: _store(tx, sound(orders), sound(orders).where("resolved")),
         waiting=WAITING_ORDERS,
         evict_by=["order_key"],
     )
@@ -81,4 +81,5 @@ def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = No
 def _store(tx: Transaction, read: DataFrame, ready: DataFrame) -> int:
     """Give all sound orders that were `read` their second in the calendar, then upsert those that are `ready`."""
     add_seconds(tx, read)
-    return upsert(tx, DM_ORDERS, with_timestamp_id(tx, ready), keep=["arrival"])
+    dated = with_timestamp_id(tx, ready).selectExpr("*", "date(order_date) AS order_day", "order_day AS first_day")
+    return upsert(tx, DM_ORDERS, dated, keep=["arrival", "first_day"])

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tiffin.entities.current import Current, Landed, Staged
 from tiffin.entities.documents import ORDERS, RESTAURANTS, USERS, Collection
 from tiffin.entities.feeds import COURIERS, DELIVERIES, Feed
@@ -23,6 +25,7 @@ class Run:
                     By default the jobs follow what landed, and skipped payments are retried.
     staged          Whether the detail layer reads staging or, if false, the landed tables directly.
     known_only      Let an order wait while its restaurant or user is unsound, even if that is in its dimension.
+    batch_rows      Stage events, documents and feeds in batches of about this many rows, each committed by itself.
     started_at      The run's own time, after which no order can have been placed.
     """
 
@@ -31,6 +34,7 @@ class Run:
     source_cursors: bool = False
     staged: bool = True
     known_only: bool = False
+    batch_rows: int | None = None
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
 
     def current(self, tx: Transaction) -> Current:
@@ -61,21 +65,23 @@ def _from_warehouse(load: Callable[[Transaction], int]) -> Load:
 
 def _ingest_outbox(tx: Transaction, run: Run) -> int:
     if run.source_cursors:
-        return staging.ingest_outbox(tx, run.sources.table("bonus_outbox"))
-    return staging.ingest_landed(tx, "outbox", run.sources, "bonus_outbox", partial(staging.stage_events, tx))
+        return staging.ingest_outbox(tx, run.sources.table("bonus_outbox"), run.batch_rows)
+    stage = partial(staging.stage_events, tx)
+    return staging.ingest_landed(tx, "outbox", run.sources, "bonus_outbox", stage, run.batch_rows)
 
 
 def _ingest_documents(collection: Collection, tx: Transaction, run: Run) -> int:
     if run.source_cursors:
-        return staging.ingest_documents(tx, collection, run.sources.table(collection.source))
+        return staging.ingest_documents(tx, collection, run.sources.table(collection.source), run.batch_rows)
     stage = partial(staging.stage_documents, tx, collection)
-    return staging.ingest_landed(tx, collection.name, run.sources, collection.source, stage)
+    return staging.ingest_landed(tx, collection.name, run.sources, collection.source, stage, run.batch_rows)
 
 
 def _ingest_feed(feed: Feed, tx: Transaction, run: Run) -> int:
-    return staging.ingest_landed(
-        tx, feed.name, run.sources, feed.source, lambda responses: staging.ingest_feed(tx, feed, spread(responses))
-    )
+    def stage(responses: DataFrame) -> int:
+        return staging.ingest_feed(tx, feed, spread(responses))
+
+    return staging.ingest_landed(tx, feed.name, run.sources, feed.source, stage, run.batch_rows)
 
 
 def _load_strict_deliveries(tx: Transaction, run: Run) -> int:
@@ -95,16 +101,16 @@ def _load_sales(tx: Transaction, run: Run) -> int:
 
 def _load_courier_fact(tx: Transaction, run: Run) -> int:
     if run.job_date:
-        return courier_fact.replace_window(tx, views.deliveries(tx), run.job_date)
+        return courier_fact.replace_window(tx, views.payable_deliveries(tx), run.job_date)
     return courier_fact.follow_dimension(tx)
 
 
 def _upsert_courier_fact(tx: Transaction, run: Run) -> int:
-    return courier_fact.upsert_deliveries(tx, views.deliveries(tx))
+    return courier_fact.upsert_deliveries(tx, views.payable_deliveries(tx))
 
 
 def _extend_courier_fact(tx: Transaction, run: Run) -> int:
-    return courier_fact.extend_from_high_water(tx, views.deliveries(tx), run.started_at)
+    return courier_fact.extend_after(tx, views.payable_deliveries(tx), courier_fact.high_water(tx), run.started_at)
 
 
 _STAGING = (
@@ -189,9 +195,31 @@ _MARTS = (
     ),
 )
 
-# A job reads only what earlier stages write, so the jobs of one stage can run side by side.
-STAGES = (_STAGING, _INDEPENDENT_DIMENSIONS, _LINKED_DIMENSIONS, _ORDER_DETAILS, _FOLLOW_UPS, _MARTS)
-JOBS = {job.name: job for stage in STAGES for job in stage}
+_LAYERS = (_STAGING, _INDEPENDENT_DIMENSIONS, _LINKED_DIMENSIONS, _ORDER_DETAILS, _FOLLOW_UPS, _MARTS)
+JOBS = {job.name: job for layer in _LAYERS for job in layer}
+
+# The jobs that take one batch of `Run.batch_rows` at a time, and return 0 once nothing is left.
+BATCHED = {f"ingest_{source}" for source in ("outbox", "orders", "restaurants", "users", "couriers", "deliveries")}
+
+_RESTAURANT_LOADS = ("restaurants", "reload_restaurants")
+_PRODUCT_LOADS = ("products", "menu_products")
+_ORDER_LOADS = ("orders", "orders_until_gap")
+_FACT_LOADS = ("courier_fact", "courier_fact_upsert", "courier_fact_extend")
+# The jobs that each one has to wait for. It also waits for whatever those wait for, even if they are not in the run.
+FOLLOWS = {
+    **dict.fromkeys(_RESTAURANT_LOADS, ("ingest_restaurants",)),
+    "users": ("ingest_users",),
+    "couriers": ("ingest_couriers",),
+    **dict.fromkeys(("calendar", "order_ids"), ("ingest_orders",)),
+    **dict.fromkeys(_PRODUCT_LOADS, _RESTAURANT_LOADS),
+    **dict.fromkeys(_ORDER_LOADS, (*_RESTAURANT_LOADS, "users", "calendar")),
+    "sales": ("ingest_outbox", *_PRODUCT_LOADS, *_ORDER_LOADS),
+    "deliveries": ("ingest_deliveries", "couriers", *_ORDER_LOADS),
+    "dead_letters": ("sales",),
+    **dict.fromkeys((*_FACT_LOADS, "orders_delivered_twice"), ("deliveries",)),
+    **dict.fromkeys(("settlement", "settlement_upsert"), ("dead_letters",)),
+    **dict.fromkeys(("ledger", "ledger_upsert", "deliveries_held_twice"), _FACT_LOADS),
+}
 
 _ORDER_DIMENSIONS = ("restaurants", "users", "products", "orders")
 # Together, the groups make up a regular run.

@@ -3,10 +3,12 @@
 import logging
 import time
 from collections.abc import Iterable
+from concurrent.futures import Future
 from functools import partial
 
-from tiffin.jobs.registry import GROUPS, JOBS, STAGES, Job, Run
+from tiffin.jobs.registry import BATCHED, FOLLOWS, GROUPS, JOBS, Job, Run
 from tiffin.session import concurrently
+from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog
 from tiffin.warehouse.store import Transaction, Warehouse
 
@@ -19,26 +21,46 @@ def create_tables(tx: Transaction) -> list[str]:
 
 
 def run_jobs(warehouse: Warehouse, run: Run, names: Iterable[str] = tuple(GROUPS)) -> dict[str, int]:
-    """Run the named jobs and groups of jobs in dependency order, and return each job's row count.
+    """Run the named jobs and groups of jobs, each as soon as its own inputs are ready, and return their row counts.
 
-    Every job commits by itself. After a failure, running again picks up from the saved cursors.
+    Every job, and every batch of one, commits by itself. A failure stops only the jobs that depend on it, and running
+    again picks up from the saved cursors.
     """
     wanted = {job for name in names for job in GROUPS.get(name, [name])}
     if unknown := wanted.difference(JOBS):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     warehouse = warehouse.for_run(warehouse.run or warehouse.snapshot().version + 1)
     warehouse.transact(create_tables)
-    counts = {}
-    for stage in STAGES:
-        due = {job.name: partial(_run_job, warehouse, run, job) for job in stage if job.name in wanted}
-        counts.update(zip(due, concurrently(warehouse.spark, *due.values())))
-    return counts
+    outcomes = {name: Future() for name in JOBS if name in wanted}
+
+    def in_turn(name: str) -> int:
+        try:
+            for earlier in _predecessors(name) & wanted:
+                outcomes[earlier].result()
+            outcomes[name].set_result(_run_job(warehouse, run, JOBS[name]))
+        except BaseException as error:
+            outcomes[name].set_exception(error)
+        return outcomes[name].result()
+
+    return dict(zip(outcomes, concurrently(warehouse.spark, *(partial(in_turn, name) for name in outcomes))))
+
+
+def rebuild(warehouse: Warehouse, sources: Sources) -> None:
+    """Fill an empty warehouse's detail layer and marts in one run, straight from the landed tables."""
+    run_jobs(warehouse, Run(sources, staged=False), ["core", "courier_layer", "marts"])
+
+
+def _predecessors(name: str) -> set[str]:
+    return {earlier for direct in FOLLOWS.get(name, ()) for earlier in (direct, *_predecessors(direct))}
 
 
 def _run_job(warehouse: Warehouse, run: Run, job: Job) -> int:
     started = time.monotonic()
     try:
-        rows = warehouse.transact(job.load, run)
+        rows = batch = warehouse.transact(job.load, run)
+        while batch and run.batch_rows and job.name in BATCHED:
+            batch = warehouse.transact(job.load, run)
+            rows += batch
     except Exception as error:
         error.add_note(f"in the job {job.name} of run {warehouse.run}")
         raise

@@ -17,7 +17,7 @@ from tiffin.warehouse.policies import synchronize, upsert
 from tiffin.warehouse.probes import only_keys, read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
-PAYMENT_CURSOR = Cursor("payments_to_dds", "last_loaded_event_id")
+PAYMENT_CURSOR = Cursor("payments_to_dds", "last_loaded_event_id", start=None)
 
 
 def load_sales(tx: Transaction, events: DataFrame) -> int:
@@ -60,7 +60,7 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
     number of fact rows written and the greatest id of a payment that loaded, with or without lines.
     """
     typed = ready_to_probe(tx, payments(events, "content"), DM_ORDERS, DM_PRODUCTS)
-    orders = read_matching(tx, DM_ORDERS, typed).selectExpr("order_key", "id AS order_id")
+    orders = read_matching(tx, DM_ORDERS, typed).selectExpr("order_key", "id AS order_id", "first_day")
     products = read_matching(tx, DM_PRODUCTS, payment_lines(typed))
     products = products.groupBy("product_key").agg(F.max("id").alias("product_id"))
     if known:
@@ -84,11 +84,15 @@ def record_dead_letters(tx: Transaction, current: Current) -> int | None:
 
 
 def _resolve(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataFrame) -> Materialized:
-    """One row per line of a sound payment and one per other payment, saying whether the payment is `resolved`."""
+    """One row per line of a sound payment and one per other payment, saying whether the payment is `resolved`.
+
+    The order is looked up once per payment. Product names are not stored, so they are blanked before that shuffle.
+    """
     is_sound = F.col("fault").isNull()
-    lines = payment_lines(typed.withColumn("lines", F.when(is_sound, F.col("lines"))), keep_empty=True)
-    matched = match_products(lines.drop("product_name", "bonus_user_id", "order_ts"), products)
-    looked_up = flag_found(matched, orders, "order_key", "order_found")
+    sound_lines = F.when(is_sound, F.transform("lines", lambda line: line.withField("product_name", F.lit(""))))
+    ordered = flag_found(typed.withColumn("lines", sound_lines), orders, "order_key", "order_found")
+    lines = payment_lines(ordered, keep_empty=True)
+    looked_up = match_products(lines.drop("product_name", "bonus_user_id", "order_ts"), products)
     return tx.materialize(
         looked_up.withColumn("resolved", is_sound & F.col("order_found") & (F.col("unknown_lines") == 0)),
         faulty=F.count("fault"),

@@ -67,16 +67,16 @@ def stage_events(tx: Transaction, outbox: DataFrame) -> None:
     insert_new(tx, STG_EVENTS, once_per_id(outbox_events(outbox)))
 
 
-def ingest_outbox(tx: Transaction, outbox: DataFrame) -> int:
+def ingest_outbox(tx: Transaction, outbox: DataFrame, limit: int | None = None) -> int:
     """Stage the events above the id cursor. An event that lands after the cursor has passed its id is not read."""
-    return OUTBOX_CURSOR.consume(tx, OUTBOX_CURSOR.backlog(tx, outbox, "id"), partial(stage_events, tx))
+    return OUTBOX_CURSOR.consume(tx, OUTBOX_CURSOR.backlog(tx, outbox, "id", limit), partial(stage_events, tx))
 
 
 def stage_documents(tx: Transaction, collection: Collection, documents: DataFrame) -> None:
     """Upsert the latest version of each document, sound or not, as canonical JSON text."""
     latest = keep_last(versions(documents), ["object_id"], VERSION_ORDER, arrival=F.min("seq"))
     staged = latest.withColumn("object_value", collection.to_json())
-    upsert(tx, collection.staged, staged, newer_by=VERSION_ORDER, keep=["arrival"])
+    upsert(tx, collection.staged, staged, newer_by=VERSION_ORDER, least=["arrival"])
 
 
 def ingest_documents(tx: Transaction, collection: Collection, documents: DataFrame, limit: int | None = None) -> int:
@@ -99,12 +99,15 @@ def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
 
 
 def ingest_landed(
-    tx: Transaction, name: str, sources: Sources, table: str, stage: Callable[[DataFrame], object]
+    tx: Transaction, name: str, sources: Sources, table: str, stage: Callable[[DataFrame], object], limit: int | None
 ) -> int:
-    """Hand `stage` whatever landed since the last run. Unlike a cursor on ids or update times, this misses nothing."""
+    """Hand `stage` what landed since the last run: all of it, or `limit` rows and the rest of their last pull.
+
+    Unlike a cursor on ids or update times, this misses nothing.
+    """
     cursor = landing_cursor(f"{name}_to_stg")
     recent = sources.since(cursor.read(tx)).table(table)
-    return cursor.consume(tx, cursor.backlog(tx, recent, "landed_ts", row_id=recent.columns[0]), stage)
+    return cursor.consume(tx, cursor.backlog(tx, recent, "landed_ts", limit, row_id=recent.columns[0]), stage)
 
 
 def drain_documents(tx: Transaction, sources: Sources, limit: int = DOCUMENT_BATCH_ROWS) -> DataFrame:

@@ -46,7 +46,7 @@ def load_or_wait(
 
     retries   The rows of `waiting` to try again along with the `fresh` ones.
     resolve   Adds the looked-up columns, the boolean `resolved` and, where that is false, `waits_for`.
-    store     Is given the sound rows and writes the resolved ones.
+    store     Is given all rows, and writes those that are sound and resolved.
     evict_by  A waiting row is dropped when a fresh one, sound or not, equals it in these columns of its key.
 
     Returns the count of `store` and the greatest `changed` among the fresh rows.
@@ -69,7 +69,7 @@ def load_or_wait(
         settled = tx.read(waiting, only_keys(tx, waiting, batch.rows.select(*evict_by)))
         return synchronize(tx, waiting, sound(pending).where("NOT resolved"), scope=settled)
 
-    writes = [lambda: store(sound(pending))]
+    writes = [lambda: store(pending)]
     if batch.metrics["unresolved"] or tx.state(waiting).parts:
         writes.append(keep_waiting)
     return write_batch(tx, load, batch, *writes), batch.metrics["position"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.scratch import materialize
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row's index in it below them.
-_INDEX_BITS = 33
+INDEX_BITS = 33
 # Spark serves a limit and offset by gathering all rows up to the page's end in one task; this is the most it may.
 _MAX_GATHERED_ROWS = 10_000
 
@@ -22,11 +22,11 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     indexed = materialize(ranged.withColumn(name, F.monotonically_increasing_id())).rows
-    range_id = F.shiftright(name, _INDEX_BITS).cast("int")
+    range_id = F.shiftright(name, INDEX_BITS).cast("int")
     sizes = dict(indexed.groupBy(range_id).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_numbers = F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")
-    return indexed.withColumn(name, first_numbers[range_id] + F.col(name) % (1 << _INDEX_BITS))
+    return indexed.withColumn(name, first_numbers[range_id] + F.col(name) % (1 << INDEX_BITS))
 
 
 def _listing_order(sort_field: str, direction: str, id_field: str) -> list[Column]:

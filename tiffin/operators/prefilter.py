@@ -1,38 +1,49 @@
 """Drop most rows that cannot match a set of keys at the scan, before a join would shuffle them."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-# The Bloom filter has at most this many 64-bit words, however many keys go into it, which bounds its broadcast. It lets
-# about 1 in 300 strangers through at ten million keys and 1 in 10 at fifty million.
-BLOOM_WORDS = 4_000_000
-# Beyond this load, as in a first full run, it would let most strangers through and is not built.
-_MAX_KEYS_PER_WORD = 32
+MAX_BROADCAST_BYTES = 128 << 20
+_ROW_OVERHEAD_BYTES = 48
+_MAX_RANGES = 32
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def prefilter(keys: DataFrame, words: int = BLOOM_WORDS) -> RowFilter:
-    """A filter that keeps every row equal to one of `keys` in their columns, and few others.
+def prefilter(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> RowFilter:
+    """A filter that keeps every row equal to one of `keys` in their columns, and possibly others.
 
-    The range of the first column is pushed down to Parquet; where keys rise with time, as ids do, that skips the old
-    files unread. The remaining rows pass a Bloom filter. The filtered rows must have the same types as `keys`.
+    The ranges in which the first column clusters are pushed down to Parquet. Where keys rise with time, as ids do, that
+    skips the files before and between them. If the keys' measured size allows a broadcast, a semi join then drops all
+    other rows; if not, they are left to the shuffle of the caller's join.
     """
-    leading, digest = keys.schema[0], f"xxhash64({', '.join(keys.columns)})"
-    extremes = (extreme(leading.name).cast("string") for extreme in (F.min, F.max))
-    key_count, *bounds = keys.agg(F.approx_count_distinct(F.expr(digest), 0.2), *extremes).first()
-    in_range = F.col(leading.name).between(*(F.lit(bound).cast(leading.dataType) for bound in bounds))
-    if key_count > _MAX_KEYS_PER_WORD * words:
+    leading = keys.schema[0]
+    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
+    figures = (F.min(leading.name).cast("string"), F.max(leading.name).cast("string"), size)
+    clusters = keys.groupBy(_cluster(leading)).agg(*figures).take(_MAX_RANGES + 1)
+    if len(clusters) > _MAX_RANGES:
+        clusters = keys.agg(*figures).collect()
+    ranges = (
+        F.col(leading.name).between(F.lit(least).cast(leading.dataType), F.lit(greatest).cast(leading.dataType))
+        for *_, least, greatest, _ in clusters
+    )
+    in_range = reduce(or_, ranges, F.lit(False))
+    if sum(cluster[-1] for cluster in clusters) > max_broadcast_bytes:
         return lambda rows: rows.where(in_range)
+    return lambda rows: rows.where(in_range).join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
-    word = f"pmod({digest}, {words})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return lambda rows: rows.where(in_range).join(F.broadcast(bloom), may_match, "left_semi")
+
+def _cluster(key: StructField) -> Column:
+    """A coarse part of a key that keeps its order. Four digits of an object id span most of a day."""
+    if isinstance(key.dataType, StringType):
+        return F.substring(key.name, 1, 4)
+    return F.shiftright(key.name, 26) if isinstance(key.dataType, IntegralType) else F.col(key.name).cast("date")

@@ -22,6 +22,14 @@ def top_products_by_restaurant(spark: SparkSession, source_dir: str, top: int =
     return sales.top_products(landed(spark, source_dir), top)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that each restaurant's customers order together, and how much more often than by chance.
+
+    One row per restaurant and pair of products that share a closed order. A `lift` of 1 means no more than chance.
+    """
+    return sales.product_pairs(landed(spark, source_dir))
+
+
 def sales_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price charged on each sale line against the menu price in force when the order was placed.
 

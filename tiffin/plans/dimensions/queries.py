@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.entities.current import Landed
 from tiffin.jobs import deliveries, dimensions, history
+from tiffin.jobs.orders import ARRIVAL_CURSOR
 from tiffin.plans.replay import CUTOFF, jobs_twice, landed, two_runs
 from tiffin.session import concurrently
 from tiffin.sources.landed import Sources
@@ -107,7 +108,8 @@ def load_orders_until_gap(spark: SparkSession, source_dir: str, cutoff: date = C
     A run stops before the first order whose restaurant or user is missing, and the next run resumes there.
     """
     jobs = ["restaurants", "users", "orders_until_gap"]
-    return views.orders(jobs_twice(Sources(spark, source_dir), cutoff, jobs).snapshot()).selectExpr(
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, jobs, from_zero=ARRIVAL_CURSOR)
+    return views.orders(warehouse.snapshot()).selectExpr(
         "order_key", "arrival AS arrival_seq", "order_status", "user_key", "restaurant_key", "order_ts", _LOAD_RUN
     )
 

@@ -20,7 +20,7 @@ from tiffin.warehouse import catalog, views
 from tiffin.warehouse.catalog import FCT_COURIER_DELIVERIES
 from tiffin.warehouse.store import Warehouse
 
-_COURIER_FACT = [name for name in FCT_COURIER_DELIVERIES.columns if name != "order_day"]
+_COURIER_FACT = [name for name in FCT_COURIER_DELIVERIES.columns if not name.endswith(("_id", "_day"))]
 
 
 def build_core_layer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def load_product_sales(spark: SparkSession, source_dir: str, cutoff: date = CUTO
 
     A payment with an unknown order or product is skipped whole, and not read again once the cursor has passed it.
     """
-    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["core"], source_cursors=True, known_only=True)
+    options = {"from_zero": sales.PAYMENT_CURSOR, "source_cursors": True, "known_only": True}
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, ["core"], **options)
     facts = views.sales(warehouse.snapshot())
     return facts.selectExpr("order_key", "product_key", "event_id", *SALE_MEASURES, "last_run AS load_run")
 
@@ -109,6 +110,7 @@ def replace_courier_fact_window(spark: SparkSession, source_dir: str, job_date:
     Rows outside the window stay as they were, so a delivery that was redated into it is held twice, and reported.
     """
     warehouse = _starting_fact(spark, source_dir, job_date)
+    warehouse.for_run(1).transact(courier_fact.report_held_twice)
     warehouse.transact(courier_fact.replace_window, landed(spark, source_dir).known_deliveries(), job_date)
     warehouse.transact(courier_fact.report_held_twice)
     return warehouse.read(FCT_COURIER_DELIVERIES).selectExpr(*_COURIER_FACT, "last_run = 2 AS reloaded")
@@ -123,7 +125,7 @@ def extend_courier_fact_from_high_water(
     """
     warehouse = _starting_fact(spark, source_dir, cutoff)
     mark = courier_fact.high_water(warehouse.snapshot())
-    warehouse.transact(courier_fact.extend_from_high_water, landed(spark, source_dir).known_deliveries(), run_time)
+    warehouse.transact(courier_fact.extend_after, landed(spark, source_dir).known_deliveries(), mark, run_time)
     fact = warehouse.read(FCT_COURIER_DELIVERIES).selectExpr(*_COURIER_FACT, "last_run AS load_run")
     return fact.withColumn("high_water", local_time(mark))
 

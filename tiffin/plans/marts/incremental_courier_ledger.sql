@@ -1,26 +1,3 @@
-WITH couriers AS (
-    FROM (SELECT *, 1 AS listed FROM early_known_couriers UNION ALL SELECT *, 2 FROM known_couriers)
-    QUALIFY listed = min(listed) OVER (PARTITION BY courier_key)),
-loaded_orders AS (
-    FROM early_known_orders
-    UNION ALL
-    FROM sound_orders
-    SEMI JOIN (FROM early_known_restaurants UNION ALL FROM known_restaurants) USING (restaurant_key)
-    SEMI JOIN (FROM early_known_users UNION ALL FROM known_users) USING (user_key)),
-loaded_deliveries AS (
-    FROM (SELECT * EXCLUDE (courier_name), 1 AS run FROM early_known_deliveries
-          UNION ALL BY NAME
-          SELECT *, 2 AS run FROM sound_deliveries
-          SEMI JOIN loaded_orders USING (order_key) SEMI JOIN couriers USING (courier_key))
-    QUALIFY run = max(run) OVER (PARTITION BY delivery_key)),
-months AS (
-    SELECT courier_key, year(order_ts)::INTEGER AS settlement_year, month(order_ts)::INTEGER AS settlement_month,
-           courier_name, count(*) AS orders_count, sum(delivery_sum) AS total, sum(rate)::BIGINT AS rate_sum,
-           sum(tip_sum) AS tips
-    FROM loaded_deliveries JOIN couriers USING (courier_key) GROUP BY ALL),
-paid_months AS (
-    SELECT courier_key, settlement_year, settlement_month, courier_name, orders_count, total, rate_sum, tips
-    FROM early_courier_months)
 SELECT courier_key, settlement_year, settlement_month, courier_name, orders_count,
        total::DECIMAL(14, 2) AS orders_total_sum,
        (sign(rate_sum) * ((200 * abs(rate_sum) + orders_count) // (2 * orders_count)) * 0.01)::DECIMAL(4, 2)
@@ -30,8 +7,6 @@ SELECT courier_key, settlement_year, settlement_month, courier_name, orders_coun
        tips::DECIMAL(14, 2) AS courier_tips_sum,
        (greatest(share * total, minimum) + 0.95 * tips)::DECIMAL(14, 2) AS courier_reward_sum,
        last_run
-FROM (SELECT *, 1 AS last_run FROM (FROM months INTERSECT FROM paid_months)
+FROM (SELECT *, 1 AS last_run FROM (FROM stored_courier_months INTERSECT FROM early_courier_months)
       UNION ALL
-      SELECT *, 2 FROM (FROM months EXCEPT FROM paid_months))
-JOIN pay_tiers ON coalesce(rate_sum >= from_rating * orders_count, true)
-              AND coalesce(rate_sum < below_rating * orders_count, true)
+      SELECT *, 2 FROM (FROM stored_courier_months EXCEPT FROM early_courier_months))

@@ -1,27 +1,3 @@
-WITH restaurants AS (
-    FROM (SELECT *, 1 AS run FROM early_known_restaurants UNION ALL SELECT *, 2 FROM known_restaurants)
-    QUALIFY run = min(run) OVER (PARTITION BY restaurant_key)),
-loaded_orders AS (
-    FROM (SELECT *, 1 AS run FROM early_known_orders
-          UNION ALL
-          SELECT *, 2 FROM sound_orders SEMI JOIN restaurants USING (restaurant_key)
-          WHERE user_key IN (SELECT user_key FROM (FROM early_known_users UNION ALL FROM known_users)))
-    QUALIFY run = max(run) OVER (PARTITION BY order_key)),
-loaded_lines AS (
-    FROM sound_payments JOIN payment_lines USING (event_id) JOIN loaded_orders USING (order_key)
-    WHERE order_status = 'CLOSED'
-      AND event_id NOT IN (SELECT event_id FROM payment_lines
-                           ANTI JOIN (FROM early_known_entries UNION ALL FROM known_entries) USING (product_key))
-    QUALIFY row_number() OVER (PARTITION BY order_key, product_key ORDER BY event_id DESC, line_position DESC) = 1),
-days AS (
-    SELECT restaurant_key, order_date::DATE AS settlement_date, restaurant_name,
-           count(DISTINCT order_key) AS orders_count,
-           sum(total_sum)::DECIMAL(19, 5) AS orders_total_sum,
-           sum(bonus_payment)::DECIMAL(19, 5) AS orders_bonus_payment_sum,
-           sum(bonus_grant)::DECIMAL(19, 5) AS orders_bonus_granted_sum,
-           sum(0.25 * total_sum)::DECIMAL(19, 5) AS order_processing_fee,
-           sum(0.75 * total_sum - bonus_payment)::DECIMAL(19, 5) AS restaurant_reward_sum
-    FROM loaded_lines JOIN restaurants USING (restaurant_key) GROUP BY ALL)
-SELECT *, 1 AS last_run FROM (FROM days INTERSECT FROM early_settlement)
+SELECT *, 1 AS last_run FROM (FROM stored_settlement INTERSECT FROM early_settlement)
 UNION ALL
-SELECT *, 2 FROM (FROM days EXCEPT FROM early_settlement)
+SELECT *, 2 FROM (FROM stored_settlement EXCEPT FROM early_settlement)

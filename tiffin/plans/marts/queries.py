@@ -3,20 +3,22 @@
 The commercial terms behind all of them are in `tiffin.functions.payouts`.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.jobs import courier_fact, marts
+from tiffin.jobs import closing, courier_fact, marts
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
 from tiffin.operators.scratch import materialize
 from tiffin.plans.replay import CUTOFF, jobs_twice, landed
 from tiffin.reports import ledger, settlement
 from tiffin.reports.ledger import LEDGER_COLUMNS
+from tiffin.session import concurrently
 from tiffin.sources.landed import Sources
-from tiffin.warehouse.catalog import COURIER_LEDGER, LATEST_COURIER_LEDGER, SETTLEMENT_REPORT
+from tiffin.warehouse.catalog import COURIER_LEDGER, LATEST_COURIER_LEDGER, PAYOUT_JOURNAL, SETTLEMENT_REPORT
 from tiffin.warehouse.policies import synchronize, upsert
 from tiffin.warehouse.store import Warehouse
 
@@ -91,16 +93,19 @@ def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.transact(courier_fact.upsert_deliveries, landed(spark, source_dir).known_deliveries())
     warehouse.transact(marts.build_ledger)
-    return warehouse.read(COURIER_LEDGER).select(*LEDGER_COLUMNS)
+    return warehouse.read(COURIER_LEDGER).select(*LEDGER_COLUMNS).orderBy(*COURIER_LEDGER.key)
 
 
 def incremental_courier_ledger(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The ledger mart after two runs, the second of which moved only the courier months that its changes touch.
 
-    `last_run` shows which those were. A reassigned delivery leaves its former courier, so it is never paid twice.
+    `last_run` shows which those were. A reassigned delivery leaves its former courier, even while the new one is not
+    listed yet, and a delivery whose correction is unsound earns nothing until a sound one follows.
     """
-    jobs = ["restaurants", "users", "orders", "courier_layer", "ledger"]
-    return jobs_twice(Sources(spark, source_dir), cutoff, jobs).read(COURIER_LEDGER).select(*LEDGER_COLUMNS, "last_run")
+    ingests = [f"ingest_{source}" for source in ("orders", "restaurants", "users", "couriers", "deliveries")]
+    jobs = [*ingests, "restaurants", "users", "orders", "courier_layer", "ledger"]
+    warehouse = jobs_twice(Sources(spark, source_dir), cutoff, jobs, staged=True)
+    return warehouse.read(COURIER_LEDGER).select(*LEDGER_COLUMNS, "last_run")
 
 
 def courier_ledger_by_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,6 +163,29 @@ def platform_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement.platform_margin(settlement.daily_settlement(current, orders), courier_side)
 
 
+def monthly_payout_run(
+    spark: SparkSession, source_dir: str, first_close: date = date(2024, 1, 1), last_close: date = date(2024, 4, 1)
+) -> DataFrame:
+    """The journal of transfers after closing the books on the first of each month from `first_close` to `last_close`.
+
+    Each close sees only what had landed by its date. It pays each restaurant and courier what they have earned to date
+    less what they were paid before, so late corrections are settled with the next payout and nothing is paid twice.
+    """
+    days = (first_close + timedelta(ahead) for ahead in range((last_close - first_close).days + 1))
+    closes = [day for day in days if day.day == 1]
+
+    def marts_as_of(day: date) -> list[DataFrame]:
+        current = landed(spark, source_dir, day)
+        orders = materialize(current.known_orders().drop("user_key", "cost")).rows
+        both = settlement.daily_settlement(current, orders), ledger.monthly_ledger(current.known_deliveries(orders))
+        return [materialize(mart).rows for mart in both]
+
+    warehouse = Warehouse.scratch(spark)
+    for day, both in zip(closes, concurrently(spark, *(partial(marts_as_of, day) for day in closes))):
+        warehouse.transact(closing.close_books, *both, day)
+    return warehouse.read(PAYOUT_JOURNAL).select(*PAYOUT_JOURNAL.columns)
+
+
 def _settled_as_of(spark: SparkSession, source_dir: str, day: date) -> Warehouse:
     """A warehouse, ready for run 2, whose run 1 wrote the settlement as it stood at the start of `day`."""
     warehouse = Warehouse.scratch(spark)

@@ -1,24 +1,34 @@
 """Run, set up, recover and check the warehouse as a whole."""
 
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.entities.current import Landed
+from tiffin.entities.current import Landed, Staged
+from tiffin.entities.documents import COLLECTIONS
 from tiffin.functions.payouts import MONEY
-from tiffin.jobs import sales, staging
-from tiffin.jobs.registry import GROUPS, Run
-from tiffin.jobs.runner import create_tables, run_jobs
+from tiffin.functions.times import local_time
+from tiffin.jobs import courier_fact, sales
+from tiffin.jobs.registry import GROUPS, JOBS, Run
+from tiffin.jobs.runner import create_tables, rebuild, run_jobs
+from tiffin.jobs.staging import DOCUMENT_BATCH_ROWS, document_cursor
 from tiffin.operators.unions import labelled_union
 from tiffin.plans.replay import CUTOFF, jobs_twice
+from tiffin.quality.drift import differences
 from tiffin.session import concurrently, local_rows
 from tiffin.sources.landed import Sources
 from tiffin.warehouse import catalog, constraints, views
 from tiffin.warehouse.cursors import import_state, state_table
 from tiffin.warehouse.store import Snapshot, Transaction, Warehouse
+from tiffin.warehouse.table import Table
+
+# The sales cursor as it is reported: -1 while nothing has loaded.
+_SHOWN_CURSOR = replace(sales.PAYMENT_CURSOR, start=-1)
 
 
 def run_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,26 +42,91 @@ def run_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.table_summary(warehouse.snapshot(), catalog.LAYERS)
 
 
-def overlapping_job_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Start two full runs and a mart refresh on one warehouse at once; the tables end as after a single run.
+def catch_up_warehouse(
+    spark: SparkSession, source_dir: str, batch_rows: int = DOCUMENT_BATCH_ROWS, resumed_batch_rows: int = 500_000_000
+) -> DataFrame:
+    """Work off the whole backlog in separately committed batches, through a stop, and end as one unbounded run would.
 
-    Each job reads one commit, so it never sees half a load. Of two jobs that write the same table, the slower one is
-    discarded and runs again from the faster one's cursor.
+    Each document collection commits `batch_rows` rows and is killed in its second batch. A new run resumes in batches of
+    `resumed_batch_rows`, and all other jobs follow. One row per table, as readers see it after the stop and at the end.
     """
-    warehouse, run = Warehouse.scratch(spark), Run(Sources(spark, source_dir))
-    full_run = partial(run_jobs, warehouse, run)
-    concurrently(spark, full_run, full_run, partial(run_jobs, warehouse, run, ["marts"]))
-    return views.table_summary(warehouse.snapshot(), catalog.LAYERS)
+    warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
+    ingests = [f"ingest_{collection.name}" for collection in COLLECTIONS]
+    first_run = Run(sources, source_cursors=True, batch_rows=batch_rows)
+
+    def die_in_second_batch(name: str) -> None:
+        warehouse.transact(JOBS[name].load, first_run)
+        with suppress(InterruptedError):
+            JOBS[name].load(_DiesBeforeCursor(warehouse.snapshot()), first_run)
+
+    concurrently(spark, *(partial(die_in_second_batch, name) for name in ingests))
+    after_stop, restarted = warehouse.snapshot(), warehouse.reopened()
+    run_jobs(restarted, replace(first_run, batch_rows=resumed_batch_rows), ingests)
+    remaining = {name for group in GROUPS.values() for name in group}.difference(ingests)
+    run_jobs(restarted, Run(sources, batch_rows=resumed_batch_rows), remaining)
+    stages = {
+        "after_stop": _progress(after_stop, [collection.staged for collection in COLLECTIONS]),
+        "caught_up": _progress(restarted.snapshot(), catalog.LAYERS),
+    }
+    return labelled_union("stage", stages)
+
+
+def overlapping_job_runs(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Let loads with different inputs overlap, refresh the marts between their commits, and lose no update.
+
+    First two staging runs race freely, one as of `cutoff` and one on everything. Then a slow load writes both facts from
+    the payments that landed, and the deliveries that were ordered, from `cutoff` on. Before it can commit, a quick load
+    commits the earlier ones and the marts are refreshed. The slow load finds its tables changed, and runs again.
+
+    One row per table and stage: `between` the two commits readers see the quick load alone, and `after` them both.
+    """
+    warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
+    runs = Run(sources.as_of(cutoff)), Run(sources)
+    concurrently(spark, *(partial(run_jobs, warehouse.reopened(), run, ["staging"]) for run in runs))
+    run_jobs(warehouse, Run(sources), ["dimensions", "couriers", "deliveries"])
+    stages = {}
+
+    def load_facts(tx: Transaction, early: bool) -> None:
+        events = Staged(tx).events().where((F.col("landed_ts") < local_time(cutoff)) == early)
+        deliveries = views.payable_deliveries(tx).where((F.col("order_day") < cutoff) == early)
+        concurrently(
+            spark, partial(sales.apply_payments, tx, events), partial(courier_fact.upsert_deliveries, tx, deliveries)
+        )
+
+    def refresh_marts(stage: str) -> None:
+        run_jobs(warehouse.reopened(), Run(sources), ["marts"])
+        stages[stage] = views.table_summary(warehouse.snapshot(), catalog.LAYERS)
+
+    def slow_load(tx: Transaction) -> None:
+        load_facts(tx, early=False)
+        if not stages:
+            warehouse.reopened().transact(load_facts, early=True)
+            refresh_marts("between")
+
+    warehouse.transact(slow_load)
+    refresh_marts("after")
+    return labelled_union("stage", stages)
+
+
+def warehouse_drift(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The dimension, fact and payout rows in which a warehouse of two runs differs from one rebuilt in a single run.
+
+    These are the rows that depend on when the jobs ran. `python -m tiffin drift` lists them for a lasting warehouse.
+    """
+    sources, rebuilt = Sources(spark, source_dir), Warehouse.scratch(spark)
+    stored, _ = concurrently(
+        spark, lambda: jobs_twice(sources, cutoff, GROUPS, staged=True), lambda: rebuild(rebuilt, sources)
+    )
+    return differences(stored.snapshot(), rebuilt.snapshot())
 
 
 def init_warehouse_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Complete a warehouse that so far holds only saved cursors and staged events.
+    """Complete a warehouse that so far holds only saved cursors.
 
     One row per table: its definition, whether it had to be created, and its rows, which creation leaves alone.
     """
-    warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
-    warehouse.transact(import_state, sources.table("workflow_state"))
-    warehouse.transact(staging.stage_events, sources.table("bonus_outbox"))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.transact(import_state, Sources(spark, source_dir).table("workflow_state"))
     created = warehouse.transact(create_tables)
     snapshot = warehouse.snapshot()
     described = [
@@ -82,7 +157,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources, saved, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark), Warehouse.scratch(spark)
     saved.transact(import_state, sources.table("workflow_state"))
-    first_batch_ends = sales.PAYMENT_CURSOR.read(saved.snapshot())
+    first_batch_ends = _SHOWN_CURSOR.read(saved.snapshot())
     run_jobs(warehouse, Run(sources, staged=False), ["dimensions"])
     events = Landed(sources).events()
 
@@ -93,7 +168,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
         sales.load_sales(_DiesBeforeCursor(warehouse.snapshot()), events)
     stages["after_stop"] = warehouse.snapshot()
     for stage in ("after_restart", "after_rerun"):
-        Warehouse(spark, warehouse.root).transact(sales.load_sales, events)
+        warehouse.reopened().transact(sales.load_sales, events)
         stages[stage] = warehouse.snapshot()
     return labelled_union("stage", {stage: _sales_figures(snapshot) for stage, snapshot in stages.items()})
 
@@ -109,5 +184,17 @@ def _sales_figures(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(catalog.FCT_PRODUCT_SALES).agg(
         F.count("*").alias("fact_rows"),
         F.zeroifnull(F.sum("total_sum")).cast(MONEY).alias("total_sum"),
-        F.lit(sales.PAYMENT_CURSOR.read(snapshot)).cast("bigint").alias("cursor_id"),
+        F.lit(_SHOWN_CURSOR.read(snapshot)).cast("bigint").alias("cursor_id"),
     )
+
+
+def _progress(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """The summary of `tables`, with the cursor and the sum of the staged seqs for those that hold documents."""
+    staged = {
+        collection.staged.name: snapshot.read(collection.staged).agg(
+            local_time(document_cursor(collection).read(snapshot)).alias("cursor_ts"),
+            F.zeroifnull(F.sum(F.col("seq").cast("decimal(38,0)"))).alias("seq_sum"),
+        )
+        for collection in COLLECTIONS
+    }
+    return views.table_summary(snapshot, tables).join(labelled_union("table_name", staged), "table_name", "left")

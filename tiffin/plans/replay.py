@@ -9,6 +9,7 @@ from tiffin.entities.current import Landed
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import run_jobs
 from tiffin.sources.landed import Sources
+from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.store import Warehouse
 
 # The default for the queries' argument `cutoff`. The first run sees what landed before that day, the second everything.
@@ -29,11 +30,18 @@ def two_runs(sources: Sources, cutoff: date, load: Callable[[Warehouse, Sources]
     return warehouse
 
 
-def jobs_twice(sources: Sources, cutoff: date, jobs: Iterable[str], staged: bool = False, **options) -> Warehouse:
-    """`two_runs` of named jobs, which by default read the landed tables directly. The options are those of `Run`."""
+def jobs_twice(
+    sources: Sources, cutoff: date, jobs: Iterable[str], staged: bool = False, from_zero: Cursor | None = None, **options
+) -> Warehouse:
+    """`two_runs` of named jobs, which by default read the landed tables directly. The options are those of `Run`.
+
+    The cursor `from_zero` is first set so that its job starts at the id 0.
+    """
     names = list(jobs)
 
     def load(warehouse: Warehouse, visible: Sources) -> None:
+        if from_zero:
+            warehouse.transact(from_zero.save, -1)
         run_jobs(warehouse, Run(visible, staged=staged, **options), names)
 
     return two_runs(sources, cutoff, load)

@@ -1,5 +1,6 @@
 """Read, page and reshape source rows."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -32,7 +33,8 @@ def scan_payments_since_cursor(spark: SparkSession, source_dir: str) -> DataFram
     This only looks at the queue: the JSON is not parsed and the cursor does not move.
     """
     sources = Sources(spark, source_dir)
-    waiting = PAYMENT_CURSOR.next_rows(_saved_state(sources), payment_events(sources.table("bonus_outbox")), "event_id")
+    cursor = replace(PAYMENT_CURSOR, start=-1)
+    waiting = cursor.next_rows(_saved_state(sources), payment_events(sources.table("bonus_outbox")), "event_id")
     queue = number_rows(once_per_id(waiting).select("event_id", "event_ts", "event_value"), ["event_id"], "position")
     return queue.selectExpr("event_id AS id", "position AS queue_position", "event_ts", "event_value")
 

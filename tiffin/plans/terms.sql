@@ -258,6 +258,56 @@ ${p}ledger AS (
            (greatest(share * total, minimum) + 0.95 * tips)::DECIMAL(14, 2) AS courier_reward_sum
     FROM ${p}courier_months)
 
+-- What two production runs leave stored: first values stay, and so does an order that loaded once.
+stored_restaurants AS (
+    FROM (SELECT *, 1 AS run FROM early_known_restaurants UNION ALL SELECT *, 2 FROM known_restaurants)
+    QUALIFY run = min(run) OVER (PARTITION BY restaurant_key))
+
+stored_users AS (
+    FROM (SELECT *, 1 AS run FROM early_known_users UNION ALL SELECT *, 2 FROM known_users)
+    QUALIFY run = min(run) OVER (PARTITION BY user_key))
+
+stored_couriers AS (
+    FROM (SELECT *, 1 AS run FROM early_known_couriers UNION ALL SELECT *, 2 FROM known_couriers)
+    QUALIFY run = min(run) OVER (PARTITION BY courier_key))
+
+stored_products AS (
+    FROM (SELECT *, 1 AS run FROM early_known_entries UNION ALL SELECT *, 2 FROM known_entries)
+    QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY run, arrival, menu_position) = 1)
+
+stored_orders AS (
+    FROM (SELECT *, 1 AS run FROM early_known_orders
+          UNION ALL
+          SELECT *, 2 FROM sound_orders
+          SEMI JOIN stored_restaurants USING (restaurant_key) SEMI JOIN stored_users USING (user_key))
+    QUALIFY run = max(run) OVER (PARTITION BY order_key))
+
+stored_lines AS (
+    FROM sound_payments JOIN payment_lines USING (event_id) JOIN stored_orders USING (order_key)
+    WHERE event_id NOT IN (SELECT event_id FROM payment_lines ANTI JOIN stored_products USING (product_key))
+    QUALIFY row_number() OVER (PARTITION BY order_key, product_key ORDER BY event_id DESC, line_position DESC) = 1)
+
+stored_settlement AS (
+    SELECT restaurant_key, order_date::DATE AS settlement_date, restaurant_name,
+           count(DISTINCT order_key) AS orders_count,
+           sum(total_sum)::DECIMAL(19, 5) AS orders_total_sum,
+           sum(bonus_payment)::DECIMAL(19, 5) AS orders_bonus_payment_sum,
+           sum(bonus_grant)::DECIMAL(19, 5) AS orders_bonus_granted_sum,
+           sum(0.25 * total_sum)::DECIMAL(19, 5) AS order_processing_fee,
+           sum(0.75 * total_sum - bonus_payment)::DECIMAL(19, 5) AS restaurant_reward_sum
+    FROM stored_lines JOIN stored_restaurants USING (restaurant_key) WHERE order_status = 'CLOSED' GROUP BY ALL)
+
+stored_deliveries AS (
+    FROM sound_deliveries JOIN stored_couriers USING (courier_key) SEMI JOIN stored_orders USING (order_key))
+
+stored_courier_months AS (
+    FROM (SELECT courier_key, year(order_ts)::INTEGER AS settlement_year, month(order_ts)::INTEGER AS settlement_month,
+                 courier_name, count(*) AS orders_count, sum(delivery_sum) AS total, sum(rate)::BIGINT AS rate_sum,
+                 sum(tip_sum) AS tips
+          FROM stored_deliveries GROUP BY ALL)
+    JOIN pay_tiers ON coalesce(rate_sum >= from_rating * orders_count, true)
+                  AND coalesce(rate_sum < below_rating * orders_count, true))
+
 saved_cursors AS (
     SELECT workflow_key,
            try_cast(regexp_extract(settings ->> 'last_loaded_id', '^-?\d+$') AS BIGINT) AS last_loaded_id,

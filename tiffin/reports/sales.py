@@ -1,4 +1,6 @@
-"""Reports on sale lines: best sellers, prices charged, and agreement between the three systems."""
+"""Reports on sale lines: best sellers, products that sell together, prices charged, and agreement between the three systems."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tiffin.entities.documents import menu_offers, restaurant_timeline
 from tiffin.functions.payouts import COURIER_MONEY, MONEY
 from tiffin.functions.times import month_start
 from tiffin.operators.lookup import lookup
+from tiffin.operators.pairs import join_all_pairs
 from tiffin.operators.scratch import materialize
 from tiffin.operators.timeline import as_of_join
 
@@ -31,6 +34,31 @@ def top_products(current: Current, top: int = 5) -> DataFrame:
     )
 
 
+def product_pairs(current: Current) -> DataFrame:
+    """Per restaurant, the pairs of products that share a closed order, with their `lift` over chance.
+
+    The pairs of a huge order are made by many tasks, and are counted inside each before they are shuffled.
+    """
+    sold = lookup(current.paid_lines(["quantity"]).where("quantity > 0"), current.closed_orders(), "order_key")
+    lines = materialize(sold.select("restaurant_key", "order_key", "product_key")).rows
+    others = lines.selectExpr("order_key", "product_key AS other_product_key")
+
+    def orders_by(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.groupBy("restaurant_key", *keys).agg(F.count("*").alias(name))
+
+    together = join_all_pairs(lines, others, ["order_key"]).where("product_key < other_product_key")
+    pairs = orders_by(together, "pair_orders", "product_key", "other_product_key")
+    products = orders_by(lines, "product_orders", "product_key")
+    counts = (
+        products,
+        products.toDF("restaurant_key", "other_product_key", "other_product_orders"),
+        orders_by(lines.drop("product_key").distinct(), "restaurant_orders"),
+    )
+    counted = reduce(lambda rows, count: lookup(rows, count, count.columns[:-1]), counts, pairs)
+    lift = "double(pair_orders) * restaurant_orders / (double(product_orders) * other_product_orders) AS lift"
+    return counted.selectExpr(*pairs.columns, *(count.columns[-1] for count in counts), lift)
+
+
 def prices_charged(current: Current, restaurant_documents: DataFrame) -> DataFrame:
     """Each sale line beside the price on the menu that was in force when its order was placed."""
     orders = materialize(current.known_orders().select("order_key", "restaurant_key", "order_date")).rows

@@ -1,5 +1,7 @@
 """Streams that keep staging, dimension and fact tables current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tiffin.entities.documents import ORDERS, USERS, VERSION_ORDER
@@ -7,7 +9,7 @@ from tiffin.entities.faults import sound
 from tiffin.entities.feeds import DELIVERIES
 from tiffin.entities.payments import payment_events
 from tiffin.jobs.common import take_batch, write_batch
-from tiffin.jobs.deliveries import match_deliveries
+from tiffin.jobs.deliveries import apply_records
 from tiffin.jobs.sales import apply_with_retries
 from tiffin.jobs.staging import stage_events
 from tiffin.operators.dedup import keep_first
@@ -51,10 +53,7 @@ def delivery_dimension(orders: DataFrame | None = None) -> Stream:
     def parse(responses: DataFrame) -> DataFrame:
         return DELIVERIES.typed(responses.withColumnRenamed("landed_ts", "changed"), "changed", "content")
 
-    def apply(tx: Transaction, records: DataFrame) -> int:
-        return match_deliveries(tx, records, orders, evict_by=["seq"], last_by=["seq"])[0]
-
-    return Stream("delivery_dimension", {DELIVERIES.source: parse}, apply)
+    return Stream("delivery_dimension", {DELIVERIES.source: parse}, partial(apply_records, orders=orders))
 
 
 def product_sales() -> Stream:

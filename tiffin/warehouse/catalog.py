@@ -71,15 +71,26 @@ DM_PRODUCTS = Table(
     checks=_not_negative("product_price"),
     foreign_keys={"restaurant_id": (DM_RESTAURANTS, "id")},
 )
+# An order and its sale lines stay filed under its `first_day`, the `order_day` that it first loaded with.
 DM_ORDERS = Table(
     "dds.dm_orders",
-    dict(order_key=TEXT, order_status=TEXT, user_id=BIGINT, restaurant_id=BIGINT, timestamp_id=BIGINT, arrival=BIGINT),
+    dict(
+        order_key=TEXT,
+        order_status=TEXT,
+        user_id=BIGINT,
+        restaurant_id=BIGINT,
+        timestamp_id=BIGINT,
+        arrival=BIGINT,
+        order_day=DATE,
+        first_day=DATE,
+    ),
     key=("order_key",),
     foreign_keys={
         "user_id": (DM_USERS, "id"),
         "restaurant_id": (DM_RESTAURANTS, "id"),
         "timestamp_id": (DM_TIMESTAMPS, "id"),
     },
+    partitioned_by="first_day",
 )
 DM_COURIERS = Table("dds.dm_couriers", dict(courier_key=TEXT, courier_name=TEXT), key=("courier_key",))
 
@@ -88,25 +99,43 @@ DELIVERY_VALUES = dict(
 )
 _DELIVERY_RECORD = dict(delivery_key=TEXT, order_key=TEXT, courier_key=TEXT, **DELIVERY_VALUES, seq=BIGINT)
 
+# A delivery is `withdrawn` while a later record of it cannot be loaded. It keeps its values, but earns nothing.
 DM_DELIVERIES = Table(
     "dds.dm_deliveries",
-    dict(delivery_key=TEXT, order_key=TEXT, courier_id=BIGINT, **DELIVERY_VALUES, seq=BIGINT),
+    dict(
+        delivery_key=TEXT,
+        order_key=TEXT,
+        order_id=BIGINT,
+        courier_id=BIGINT,
+        **DELIVERY_VALUES,
+        seq=BIGINT,
+        withdrawn="boolean",
+        order_day=DATE,
+    ),
     key=("delivery_key",),
+    optional=("order_id",),
     zero_default=("delivery_sum", "tip_sum"),
-    foreign_keys={"courier_id": (DM_COURIERS, "id"), "order_key": (DM_ORDERS, "order_key")},
+    foreign_keys={
+        "courier_id": (DM_COURIERS, "id"),
+        "order_id": (DM_ORDERS, "id"),
+        "order_key": (DM_ORDERS, "order_key"),
+    },
+    partitioned_by="order_day",
 )
 
 _SALE_MEASURES = dict(quantity=INT, price=MONEY, total_sum=MONEY, bonus_payment=MONEY, bonus_grant=MONEY)
 
 FCT_PRODUCT_SALES = Table(
     "dds.fct_product_sales",
-    dict(order_id=BIGINT, product_id=BIGINT, **_SALE_MEASURES, event_id=BIGINT, line_position=INT),
+    dict(order_id=BIGINT, product_id=BIGINT, **_SALE_MEASURES, event_id=BIGINT, line_position=INT, first_day=DATE),
     key=("order_id", "product_id"),
     zero_default=tuple(_SALE_MEASURES),
     checks=_not_negative(*_SALE_MEASURES),
     foreign_keys={"order_id": (DM_ORDERS, "id"), "product_id": (DM_PRODUCTS, "id")},
+    partitioned_by="first_day",
+    key_fixes_day=True,
 )
-# `order_day` repeats the day of `order_ts`: Parquet can skip row groups by a date, but not by a zone-free timestamp.
+# A surrogate id is null only where the fact was loaded straight from the feeds, ahead of that dimension.
 FCT_COURIER_DELIVERIES = Table(
     "dds.fct_couriers_deliveries",
     dict(
@@ -119,18 +148,24 @@ FCT_COURIER_DELIVERIES = Table(
         delivery_price=MONEY,
         rate=INT,
         tip_sum=MONEY,
+        delivery_id=BIGINT,
+        order_id=BIGINT,
+        courier_id=BIGINT,
         order_day=DATE,
     ),
     key=("delivery_key", "courier_key", "order_key"),
-    optional=("tip_sum",),
+    optional=("tip_sum", "delivery_id", "order_id", "courier_id"),
     zero_default=("delivery_price",),
     checks=_not_negative("delivery_price"),
     foreign_keys={
         "delivery_key": (DM_DELIVERIES, "delivery_key"),
         "order_key": (DM_ORDERS, "order_key"),
         "courier_key": (DM_COURIERS, "courier_key"),
+        "delivery_id": (DM_DELIVERIES, "id"),
+        "order_id": (DM_ORDERS, "id"),
+        "courier_id": (DM_COURIERS, "id"),
     },
-    sorted_by=("order_day",),
+    partitioned_by="order_day",
 )
 
 _SETTLEMENT_MEASURES = dict(
@@ -311,6 +346,14 @@ STRICT_BATCHES = Table(
     optional=("first_faulty_seq",),
 )
 LATEST_COURIER_LEDGER = _ledger("cdm.dm_courier_ledger_latest", ("courier_key",))
+_TRANSFER_AMOUNTS = dict.fromkeys(("earned_to_date", "paid_before", "transfer_sum", "overpaid_sum"), "decimal(19,2)")
+PAYOUT_JOURNAL = Table(
+    "cdm.payout_journal",
+    dict(close_date=DATE, payee_type=TEXT, payee_key=TEXT, **_TRANSFER_AMOUNTS),
+    key=("close_date", "payee_type", "payee_key"),
+    checks=_not_negative("paid_before", "transfer_sum", "overpaid_sum"),
+    partitioned_by="close_date",
+)
 DAILY_CUSTOMERS = Table(
     "cdm.daily_customers",
     dict(restaurant_key=TEXT, order_day=DATE, orders_count=BIGINT, customers_sketch="binary"),
@@ -399,6 +442,7 @@ OPTIONAL = (
     STRICT_DELIVERIES,
     STRICT_BATCHES,
     LATEST_COURIER_LEDGER,
+    PAYOUT_JOURNAL,
     DAILY_CUSTOMERS,
     LIVE_ORDERS,
     LIVE_SALE_LINES,

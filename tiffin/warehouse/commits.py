@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 
@@ -11,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from tiffin import filesystem
 
-# Keeps the jobs of one application from racing even on a file system that cannot refuse a taken name atomically.
+SINGLE_WRITER_SETTING = "spark.tiffin.singleWriter"
+
+# Where the file system cannot settle a race, this keeps the jobs of the single writer from having one.
 _PUBLISHING = Lock()
 
 
@@ -52,7 +55,8 @@ class Commit:
 class CommitLog:
     """A folder of commit files, numbered without gaps. A file appears whole and never changes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, single_writer: bool):
+        self.single_writer = single_writer
         self._spark = spark
         self._folder = folder
         self._last_seen = Commit()
@@ -80,7 +84,13 @@ class CommitLog:
     def publish(self, commit: Commit) -> bool:
         """Claim the commit's number. False if another run was faster."""
         path, text = self._path(commit.version), json.dumps(asdict(commit))
-        with _PUBLISHING:
+        exclusive = filesystem.refuses_taken_names(self._spark, path)
+        if not exclusive and not self.single_writer:
+            raise OSError(
+                f"on the file system of {self._folder}, two applications could overwrite each other's commits; "
+                f"let only one write at a time, and say so by setting {SINGLE_WRITER_SETTING} to true"
+            )
+        with nullcontext() if exclusive else _PUBLISHING:
             published = self._is_free(commit.version) and filesystem.publish_text(self._spark, path, text)
         if published:
             self._last_seen = commit

@@ -27,7 +27,8 @@ def compact(snapshot: Snapshot, table: Table, max_parts: int = 32, max_supersede
         return 0
 
     draft = Transaction(snapshot)
-    rewritten = draft.add_part(table, rows.orderBy("revision", *table.sorted_by, "id"))
+    order = filter(None, (table.partitioned_by, "revision", "id"))
+    rewritten = draft.add_part(table, rows.orderBy(*order))
     new = draft.state(table).parts[len(state.parts) :]
     swapped = snapshot.warehouse.transact(Transaction.swap_parts, table, old, new, state.revision if whole else 0)
     return rewritten if swapped else 0

@@ -34,13 +34,16 @@ class Backlog:
 
 @dataclass(frozen=True)
 class Cursor:
-    """One setting of one workflow. The type of `start` decides whether it holds an id or a time."""
+    """One setting of one workflow. It holds a time if `start` is one, and otherwise an id.
+
+    With the `start` None, nothing lies behind the cursor until it is first saved, not even a negative id.
+    """
 
     workflow: str
     setting: str
-    start: Position = -1
+    start: Position | None = -1
 
-    def read(self, snapshot: Snapshot) -> Position:
+    def read(self, snapshot: Snapshot) -> Position | None:
         """The saved position, or `start` if it is missing or unreadable."""
         position = self.parse(saved_settings(snapshot, self.workflow).get(self.setting))
         return self.start if position is None else position
@@ -52,13 +55,14 @@ class Cursor:
         parsed = self.parse(position)
         if parsed is None:
             raise ValueError(f"{position!r} is no position for {self.workflow}.{self.setting}")
-        if parsed > self.read(tx):
+        if (saved := self.read(tx)) is None or parsed > saved:
             settings = saved_settings(tx, self.workflow) | {self.setting: parsed}
             tx.save_settings(self.workflow, json.dumps(settings, default=str, sort_keys=True))
 
     def next_rows(self, snapshot: Snapshot, rows: DataFrame, column: str, limit: int | None = None) -> DataFrame:
         """The rows whose `column` is strictly above the saved position, or the next bounded batch of them."""
-        ahead = rows.where(F.col(column) > _literal(self.read(snapshot)))
+        position = self.read(snapshot)
+        ahead = rows if position is None else rows.where(F.col(column) > _literal(position))
         return next_batch(ahead, column, limit) if limit else ahead
 
     def backlog(

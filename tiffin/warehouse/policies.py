@@ -45,13 +45,15 @@ def upsert(
     newer_by: Sequence[str] = (),
     older_by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    least: Sequence[str] = (),
     touch: bool = False,
 ) -> int:
     """Insert new keys and replace the values of stored ones, which keep their ids and their columns in `keep`.
 
     Keys must be distinct in `rows` unless `last_by` says which row of a key comes last. With `newer_by`, a stored row
     yields only to a greater one, and with `older_by` only to a lesser one, so the order of batches does not matter.
-    Rows that would not change are not written again, unless `touch` asks to record that this run saw them.
+    Rows that would not change are not written again, unless `touch` asks to record that this run saw them. The
+    columns in `least` keep the lesser of the two values when a row is replaced.
     """
     if last_by:
         rows = keep_last(rows, table.key, last_by)
@@ -64,6 +66,7 @@ def upsert(
     elif not touch:
         paired = paired.where(f"{_IS_NEW} OR {_differs([name for name in table.values if name not in keep])}")
     kept = {name: F.expr(f"IF({_IS_NEW}, `{name}`, `_stored_{name}`)") for name in keep}
+    kept |= {name: F.least(name, f"_stored_{name}") for name in least}
     return _write_paired(tx, table, paired.withColumns(kept), _INSERT_OR_UPDATE)
 
 
@@ -119,6 +122,11 @@ def _as_stored(table: Table, stored: DataFrame) -> DataFrame:
 
 
 def _write_paired(tx: Transaction, table: Table, paired: DataFrame, change: str) -> int:
+    if day := table.partitioned_by:
+        # A row that is deleted, or that moves to another day, is struck out in the folder of its old day.
+        places = F.expr(f"explode(array_distinct(array_compact(array({day}, _stored_{day}))))")
+        paired = paired.withColumn("_wanted_day", F.col(day)).withColumn(day, places)
+        change = f"IF({day} = _wanted_day, {change}, '{DELETE}')"
     bookkeeping = ["_stored_id AS id", "_stored_first_run AS first_run", f"{change} AS change"]
     return tx.write(table, table.conform(paired, *bookkeeping))
 

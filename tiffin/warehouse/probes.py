@@ -1,7 +1,7 @@
 """Look a batch up in stored tables without shuffling them.
 
 A load brings a quarter of an hour of rows to tables that hold years. Joined naively, the stored side would be shuffled
-whole every time, so the scan of a large table is first narrowed to the keys of the batch.
+whole every time, so the scan of a large table is first narrowed to the days and keys of the batch.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,8 @@ def ready_to_probe(tx: Transaction, rows: DataFrame, *tables: Table) -> DataFram
 
 def read_matching(snapshot: Snapshot, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The stored rows that equal one of `rows` in the columns `on`, by default the key, and possibly others."""
-    return snapshot.read(table, _near(snapshot, table, rows, on or table.key))
+    own_day = [table.partitioned_by] if table.key_fixes_day and not on else []
+    return snapshot.read(table, _near(snapshot, table, rows, [*(on or table.key), *own_day]))
 
 
 def only_keys(snapshot: Snapshot, table: Table, keys: DataFrame) -> RowFilter:
@@ -40,7 +41,12 @@ def _near(snapshot: Snapshot, table: Table, rows: DataFrame, on: Sequence[str])
     if not _is_large(snapshot, table):
         return keep_all
     types = {**BOOKKEEPING, **table.columns}
-    return prefilter(rows.selectExpr(*(f"CAST({name} AS {types[name]}) AS {name}" for name in on)))
+    near = prefilter(rows.selectExpr(*(f"CAST({name} AS {types[name]}) AS {name}" for name in on)))
+    if table.partitioned_by not in on:
+        return near
+    # The calendar bounds this list.
+    days = [f"DATE '{day}'" for (day,) in rows.selectExpr(f"string({table.partitioned_by})").distinct().collect()]
+    return lambda stored: near(stored.where(f"{table.partitioned_by} IN ({', '.join(days) or 'NULL'})"))
 
 
 def _is_large(snapshot: Snapshot, table: Table) -> bool:

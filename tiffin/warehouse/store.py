@@ -12,16 +12,18 @@ import logging
 from collections.abc import Callable, Iterable
 from copy import copy
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.filesystem import OwnFolder
+from tiffin.operators.numbering import INDEX_BITS
 from tiffin.operators.prefilter import RowFilter, keep_all
 from tiffin.operators.scratch import Materialized, materialize, scratch_folder, write_observed
 from tiffin.session import configure
-from tiffin.warehouse.commits import Commit, CommitLog, Part, TableState
+from tiffin.warehouse.commits import SINGLE_WRITER_SETTING, Commit, CommitLog, Part, TableState
 from tiffin.warehouse.table import BOOKKEEPING, ConstraintViolation, Table
 
 logger = logging.getLogger(__name__)
@@ -40,20 +42,26 @@ class CommitConflict(RuntimeError):
 class Warehouse:
     """A warehouse folder.
 
-    With `strict`, a load that meets a faulty row fails as a whole instead of quarantining the row.
+    With `strict`, a load that meets a faulty row fails as a whole instead of quarantining the row. `single_writer`, or
+    the setting of that meaning, promises that no other application writes here; a flat object store needs that promise.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False, single_writer: bool = False):
         self.spark = configure(spark)
         self.root = root
         self.strict = strict
         self.run: int | None = None
-        self.commits = CommitLog(spark, f"{root}/_commits")
+        single_writer |= spark.conf.get(SINGLE_WRITER_SETTING, "false").lower() == "true"
+        self.commits = CommitLog(spark, f"{root}/_commits", single_writer)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, scratch_folder(spark, "warehouse").path, single_writer=True)
+
+    def reopened(self) -> Warehouse:
+        """A handle that knows only what is stored, like that of a restarted job."""
+        return Warehouse(self.spark, self.root, self.strict, self.commits.single_writer)
 
     def for_run(self, run: int) -> Warehouse:
         """A handle that labels the rows it writes with `run`, instead of the number of the commit it expects."""
@@ -102,22 +110,29 @@ class Snapshot:
     ) -> DataFrame:
         """The live rows of a table, or only those written `after_revision`, now or as of `at_revision`.
 
-        `narrow` drops unwanted rows at the scan, before anything is shuffled. It may look only at the id and the key,
-        which a row shares with its updates and its deletion.
+        `narrow` drops unwanted rows at the scan, before anything is shuffled. It may look only at the id, the key and the
+        partitioning day, which a row shares with whatever supersedes it: one that moves is deleted from its old day.
         """
         in_force = "true" if at_revision is None else f"revision <= {at_revision}"
         rows = narrow(self.changes(table, after_revision).where(f"change != '{DELETE}' AND {in_force}"))
         parts = [part for part in self.state(table).parts if part.superseding and part.revision > after_revision]
         if parts:
             later = self.read_parts(table, parts).where(f"change != '{INSERT}' AND {in_force}")
-            stamp = ("id AS _id", "revision AS _revision")
+            same = ["id", table.partitioned_by] if table.partitioned_by else ["id"]
+            stamp = [f"{name} AS _{name}" for name in (*same, "revision")]
             if sum(part.superseding for part in parts) <= MAX_BROADCAST_IDS:
                 later = F.broadcast(later.selectExpr(*stamp))
             else:
                 later = narrow(later).selectExpr(*stamp)
-            rows = rows.join(later, F.expr("id = _id AND revision < _revision"), "left_anti")
+            superseded = " AND ".join([*(f"{name} = _{name}" for name in same), "revision < _revision"])
+            rows = rows.join(later, F.expr(superseded), "left_anti")
         return rows.selectExpr("* EXCEPT (change)")
 
+    def days(self, table: Table) -> list[date]:
+        """The days for which a partitioned table has files, in order. No file is opened."""
+        paths = self.changes(table).inputFiles()
+        return sorted({date.fromisoformat(path.split("/")[-2].partition("=")[2]) for path in paths})
+
     def changes(self, table: Table, after_revision: int = 0) -> DataFrame:
         """Everything written to a table after one of its revisions. Older folders are not even listed."""
         rows = self.read_parts(table, [part for part in self.state(table).parts if part.revision > after_revision])
@@ -131,7 +146,10 @@ class Snapshot:
             nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*folders)
+        if not table.partitioned_by:
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder(table)).parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
 class Transaction(Snapshot):
@@ -166,14 +184,18 @@ class Transaction(Snapshot):
         """Record `changes` and return their number.
 
         They hold the table's columns, the kind of `change`, and the `id` and `first_run` of the rows they affect,
-        which are null for new rows. New ids are distinct and above all earlier ones, but not consecutive. They are
-        drawn by the tasks that write the files, so a retried task cannot disagree with anything already stored.
+        which are null for new rows. New ids are distinct and above all earlier ones. The tasks that write the files
+        draw them in turns, so a retried task cannot disagree with anything already stored, and no pass has to count
+        first. A task with fewer rows than others leaves gaps, at most as many per row as there are shuffle partitions.
         """
         state = self.state(table)
         self.tables[table.name] = replace(state, revision=state.revision + 1)
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        turn = f"monotonically_increasing_id() % {1 << INDEX_BITS} * {writers} + spark_partition_id()"
+        gathered = changes.hint("rebalance", table.partitioned_by) if table.partitioned_by else changes
         rows = table.conform(
-            changes.sortWithinPartitions(*table.sorted_by) if table.sorted_by else changes,
-            f"coalesce(id, {state.last_id + 1} + monotonically_increasing_id()) AS id",
+            gathered.coalesce(writers),
+            f"coalesce(id, {state.last_id + 1} + {turn}) AS id",
             f"coalesce(first_run, {self.run}) AS first_run",
             f"{self.run} AS last_run",
             f"{state.revision + 1}L AS revision",
@@ -190,12 +212,14 @@ class Transaction(Snapshot):
         Required columns and ranges are checked while the rows are written; one bad row fails the transaction.
         """
         state = self.state(table)
-        folder = OwnFolder(self.spark, self.folder(table), f"r{state.revision}")
+        # Spark reads the day folders of several parts as one table only if the parts are named like partitions too.
+        folder = OwnFolder(self.spark, self.folder(table), f"part=r{state.revision}")
         self._written.append(folder)
         breaches = " ".join(f"WHEN {breach} THEN '{rule}'" for rule, breach in table.row_rules.items())
         seen = write_observed(
             rows,
             folder.path,
+            table.partitioned_by,
             last_id=F.expr("max(id)"),
             superseding=F.expr(f"count_if(change != '{INSERT}')"),
             broken_rule=F.expr(f"min(CASE WHEN change = '{DELETE}' THEN string(NULL) {breaches} END)"),

@@ -24,7 +24,8 @@ class Table:
     are enforced on every write. `foreign_keys` maps a column to the table and column in which its values must occur;
     they and the `key` are kept by the loads and audited by `tiffin.warehouse.constraints`.
 
-    Rows are stored in the order `sorted_by`, so that a filter on those columns skips most of each file.
+    `partitioned_by` names a date column by which the rows are put into folders, so that a filter on it opens only its
+    days. With `key_fixes_day`, a key never moves to another day, so a load looks only at the days of its own rows.
     """
 
     name: str
@@ -34,7 +35,8 @@ class Table:
     zero_default: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     foreign_keys: Mapping[str, tuple[Table, str]] = field(default_factory=dict)
-    sorted_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
+    key_fixes_day: bool = False
 
     @property
     def values(self) -> list[str]:

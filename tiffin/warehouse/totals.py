@@ -2,10 +2,10 @@
 
 import json
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.unions import union_all
 from tiffin.warehouse.cursors import saved_settings
 from tiffin.warehouse.policies import add_to_totals, synchronize
 from tiffin.warehouse.probes import only_keys
@@ -28,7 +28,8 @@ def refresh_totals(
 
     `inputs` names, for each table that `totals` reads, the column that identifies a unit of change, such as an order.
     What a changed unit contributed at the last refresh is taken back and what it contributes now is added, so the work
-    follows the number of changes rather than the size of the groups they fall in.
+    follows the number of changes rather than the size of the groups they fall in. If the inputs are partitioned, a unit
+    must lie on the same day in all of them, and only the days of changed units are read.
 
     Everything is recomputed on the first refresh, after another job wrote the mart, after an input was rewritten, and
     when the `fingerprint` changes, which stands for any other data that `totals` and `derive` depend on.
@@ -56,9 +57,11 @@ def _changed_units(
     tx: Transaction, inputs: Mapping[Table, str], seen: Mapping[Table, int]
 ) -> tuple[TableReader, TableReader]:
     """Readers of the units that changed after the revisions `seen`: as they were then, and as they are now."""
-    touched = (tx.changes(table, seen[table]).select(column).toDF("unit") for table, column in inputs.items())
-    units = tx.materialize(union_all(touched).distinct()).rows
-    narrow = {table: only_keys(tx, table, units.toDF(column)) for table, column in inputs.items()}
+    by_day = all(table.partitioned_by for table in inputs)
+    address = {table: [column, table.partitioned_by] if by_day else [column] for table, column in inputs.items()}
+    touched = (tx.changes(table, seen[table]).select(columns) for table, columns in address.items())
+    units = tx.materialize(reduce(DataFrame.union, touched).distinct()).rows
+    narrow = {table: only_keys(tx, table, units.toDF(*columns)) for table, columns in address.items()}
     return (
         lambda table: tx.read(table, narrow[table], at_revision=seen[table]),
         lambda table: tx.read(table, narrow[table]),

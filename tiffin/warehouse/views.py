@@ -55,6 +55,11 @@ def deliveries(snapshot: Snapshot, after_revision: int = 0) -> DataFrame:
     return follow(snapshot, rows, "courier_id", catalog.DM_COURIERS, "courier_key", "courier_name")
 
 
+def payable_deliveries(snapshot: Snapshot, after_revision: int = 0) -> DataFrame:
+    """The `deliveries` that are not withdrawn, with their surrogate id as `delivery_id`."""
+    return deliveries(snapshot, after_revision).where("NOT withdrawn").withColumnRenamed("id", "delivery_id")
+
+
 def register(snapshot: Snapshot) -> list[str]:
     """Offer the snapshot's tables to Spark SQL, `dds.dm_orders` as the temporary view `dds_dm_orders` and so on."""
     tables = {name: snapshot.read(table) for name, table in catalog.TABLES.items() if name in snapshot.tables}

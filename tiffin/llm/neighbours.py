@@ -43,6 +43,7 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     segments = (vectors.agg(F.sum("dimensions")).first()[0] or 0) // segment_values + 1
     blocks = queries.count() // block_queries + 1
+    vectors, queries = vectors.distinct(), queries.distinct()
     indexed = vectors.withColumns({"asks": F.lit(False), "segment": _one_of(segments), "block": _each_of(blocks)})
     asking = queries.withColumns({"asks": F.lit(True), "segment": _each_of(segments), "block": _one_of(blocks)})
 
@@ -52,7 +53,7 @@ def nearest_neighbours(
     tiles = indexed.unionByName(asking).groupBy("dimensions", "segment", "block")
     found = tiles.applyInArrow(search_tile, "query_id long, vec_id array<long>, score array<double>")
     pairs = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
-    best = pairs.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
@@ -62,7 +63,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     # Spark sorts NaN above infinity, so the extremes show every non-finite component.
     largest = F.greatest(F.abs(F.array_min(vector)), F.abs(F.array_max(vector)))
     sound = F.col("vec_id").isNotNull() & ~F.exists(vector, F.isnull) & (largest > 0) & (largest < float("inf"))
-    return rows.where(sound).select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("dimensions")).distinct()
+    return rows.where(sound).select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("dimensions"))
 
 
 def _one_of(parts: int) -> Column:

@@ -27,6 +27,8 @@ from tiffin.llm.arrays import equal_runs, offsets_of, ranges, slices_by_size
 from tiffin.llm.rows import ROW_KEY, boxed, row_key, unboxed, utf8
 from tiffin.llm.runtime import Save, checkpoint, join_side, prepare, workspace
 from tiffin.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
+from tiffin.operators.dedup import repeated_keys
+from tiffin.operators.lookup import lookup
 
 # Evidence is a weight on a range of windows. A window repeats where the weights add up to more than zero. Runs that
 # are sent on count as repeated until the merge clears them, so the copies of a common passage need no answer.
@@ -53,12 +55,14 @@ def mark_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 17,
         index = partial(_index_shards, length=length, shard_bytes=shard_bytes)
         indexed = save(_pieces(texts, length, shard_bytes).mapInArrow(index, f"{_EVIDENCE}, key long, place int")).rows
         offered = indexed.where(F.col("weight") == _SENT)
-        sent = save(offered.join(offered.groupBy("key").count().where("count > 1"), "key", "left_semi")).rows
+        sent = save(lookup(offered, repeated_keys(offered, ["key"]), "key", "left_semi")).rows
         runs = _spread(_fetch(sent, texts, length), length, max_runs, save)
-        cleared = runs.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_merge, length=length), _EVIDENCE)
+        by_key = runs.repartition("key").sortWithinPartitions("key")
+        cleared = by_key.mapInArrow(partial(_merge, length=length), _EVIDENCE)
         sources = (indexed.where(F.col("weight") == _REPEATS_IN_SHARD), sent, cleared)
         evidence = reduce(DataFrame.union, (source.select(cleared.columns) for source in sources))
-        gathered = evidence.groupBy(ROW_KEY).agg(F.collect_list(F.array("start", "windows", "weight")).alias("evidence"))
+        entries = F.collect_set(F.array("start", "windows", "weight"))
+        gathered = evidence.groupBy(ROW_KEY).agg(entries.alias("evidence"))
         spans = checkpoint(gathered.select(*ROW_KEY, _spans(F.col("evidence"), length).alias("spans"))).rows
     marked = boxed(docs, *row_key()).join(spans, ROW_KEY, "left")
     return unboxed(marked, spans=F.coalesce("spans", F.array()))
@@ -197,7 +201,7 @@ def _fetch(sent: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         content = F.substring("bytes", run["start"] + 1, run["windows"] + length - 1)
         return run.withField("bytes", content).dropFields("windows")
 
-    fetched = texts.join(wanted.hint("shuffle_hash"), ROW_KEY).select(*ROW_KEY, F.inline(F.transform("runs", with_bytes)))
+    fetched = texts.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(F.transform("runs", with_bytes)))
     return fetched.withColumn("copies", F.lit(1))
 
 

@@ -23,6 +23,7 @@ from tiffin.llm.arrays import offsets_of, ranges
 from tiffin.llm.components import smallest_reachable
 from tiffin.llm.rows import ROW_KEY, boxed, row_key, unboxed, utf8
 from tiffin.llm.runtime import Save, checkpoint, join_side, prepare, workspace
+from tiffin.operators.lookup import lookup
 from tiffin.operators.scratch import Materialized
 
 _SEED = 42
@@ -103,7 +104,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
         rooted = distinct.rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         rooted = save(rooted.withColumn("root", F.coalesce("root", "fingerprint"))).rows
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-        return members, checkpoint(rooted.select("fingerprint", "root").join(leaders, "root")).rows
+        return members, checkpoint(lookup(rooted.select("fingerprint", "root"), leaders, "root")).rows
 
 
 def _block_masks(fingerprints: int, max_distance: int, tile_rows: int) -> list[int]:
@@ -147,7 +148,8 @@ def link_fingerprints(distinct: Materialized, max_distance: int, tile_rows: int,
         linked = roots != np.arange(len(prints))
         return pa.table({"high": prints[linked], "low": prints[roots[linked]]})
 
-    return tiled.drop("partner").groupBy("mask", "block", "left", "right").applyInArrow(link_tile, "high long, low long")
+    tiles = tiled.drop("partner").groupBy("mask", "block", "left", "right")
+    return tiles.applyInArrow(link_tile, "high long, low long")
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, mask: int, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

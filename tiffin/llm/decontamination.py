@@ -54,20 +54,20 @@ def _measure(docs: DataFrame, benchmark: DataFrame, window: int, one_word_in: in
         guarantees=F.collect_set("guarantee"),
         size=F.sum(_FINGERPRINT_ROW_BYTES + 32 * window + F.octet_length(F.concat_ws("", "before", "onward"))),
     )
-    items = marks.rows.select("fingerprint", "item_id", "needed", *(F.col(side).alias(f"item_{side}") for side in _SIDES))
+    items = marks.rows.drop("guarantee").withColumnsRenamed({name: f"item_{name}" for name in ("fingerprint", *_SIDES)})
 
     blocks = _blocks(docs.select("doc_id", *row_key(), _words("text").alias("words")), window)
-    # Each block also yields a mark without a fingerprint, through which a document without hits stays in the result.
-    roll_call = F.expr("array(named_struct('at', -1, 'fingerprint', cast(NULL AS long)))")
+    # Each block also yields a mark that matches nothing, through which a document without hits stays in the result.
+    roll_call = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64(*ROW_KEY).alias("fingerprint")))
     winnowed = F.concat(roll_call, *(_winnow(guarantee) for guarantee in sorted(marks.metrics["guarantees"])))
     marked = blocks.withColumn("marks", winnowed).select("*", F.inline_outer("marks")).drop("marks")
-    marked = marked.withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64(*ROW_KEY)))
+    meets = F.expr("fingerprint = item_fingerprint AND at >= 0")
     answers_roll_call = (F.col("at") < 0) & (F.col("first_word") == 0)
-    of_interest = answers_roll_call | (F.col("needed").isNotNull() & (F.col("at") >= 0))
+    of_interest = answers_roll_call | F.col("needed").isNotNull()
     if fits_broadcast(spark, marks.metrics["size"] or 0):
-        hits = marked.join(F.broadcast(items), "fingerprint", "left").where(of_interest).withColumns(_context(window))
+        hits = marked.join(F.broadcast(items), meets, "left").where(of_interest).withColumns(_context(window))
     else:
-        hits = marked.withColumns(_context(window)).drop("words").join(items, "fingerprint", "left").where(of_interest)
+        hits = marked.withColumns(_context(window)).drop("words").join(items, meets, "left").where(of_interest)
 
     at = F.col("first_word") + F.col("at")
     back, forth = (_common_words(F.col(side), F.col(f"item_{side}")) for side in _SIDES)
@@ -110,7 +110,8 @@ def _blocks(texts: DataFrame, window: int) -> DataFrame:
     firsts = F.sequence(F.lit(0), F.greatest(n_words - window, F.lit(0)), F.lit(_BLOCK_WORDS))
 
     def block(first: Column) -> Column:
-        return F.struct(first.alias("first_word"), F.slice("words", first + 1, _BLOCK_WORDS + window - 1).alias("words"))
+        words = F.slice("words", first + 1, _BLOCK_WORDS + window - 1)
+        return F.struct(first.alias("first_word"), words.alias("words"))
 
     cut = texts.withColumns({"n_words": n_words.cast("long"), "blocks": F.transform(firsts, block)}).drop("words")
     return cut.select("*", F.inline_outer("blocks")).drop("blocks")
@@ -142,7 +143,8 @@ def _winnow(guarantee: int) -> Column:
 
     def mark(least: Column) -> Column:
         at = least.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(at.alias("at"), F.xxhash64(F.lit(guarantee), F.slice("words", at + 1, gram)).alias("fingerprint"))
+        fingerprint = F.xxhash64(F.lit(guarantee), F.slice("words", at + 1, gram))
+        return F.struct(at.alias("at"), fingerprint.alias("fingerprint"))
 
     return F.when(F.size("words") >= guarantee, F.transform(chosen, mark)).otherwise(F.array())
 
@@ -160,7 +162,7 @@ def _common_words(ours: Column, theirs: Column) -> Column:
 
 
 def _joined(spans: Column) -> Column:
-    """Join ranges, sorted by start, that overlap or touch. A gap opens where the n-th start follows the (n-1)-th end."""
+    """Join ranges, sorted by start, that overlap or touch. A gap opens where a start follows all earlier ends."""
 
     def join(bounds: Column) -> Column:
         starts, ends = bounds["starts"], bounds["ends"]

@@ -33,7 +33,7 @@ from tiffin.operators.lookup import lookup
 # Evidence is a weight on a range of windows. A window repeats where the weights add up to more than zero. Runs that
 # are sent on count as repeated until the merge clears them, so the copies of a common passage need no answer.
 _REPEATS_IN_SHARD, _SENT, _CLEARED = 2, 1, -1
-_EVIDENCE = "row_id long, row_check int, start int, windows int, weight int"
+_EVIDENCE = "row_id long, row_check long, start int, windows int, weight int"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _NARROWER_RUNS = (16, 4, 1)
 _RUNS_PER_MERGE = 128

@@ -10,7 +10,7 @@ def row_key() -> list[Column]:
     """The two `ROW_KEY` columns. They are never null, and tell apart different texts under one `doc_id`."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_id"),
-        F.hash("text", F.isnull("doc_id")).alias("row_check"),
+        F.xxhash64(F.isnull("doc_id"), "text").alias("row_check"),
     ]
 
 

@@ -22,8 +22,8 @@ LAYOUTS = {
         <div><h3>Readers say</h3>{comments}</div></div><div>{noise}</div>""",
     "table": """<table><tr><td colspan=2>The Site<tr><td>{menu}<p>{noise}<td><h2>{title}</h2>{body}{menu}
         <tr><td>Made by hand</table>""",
-    "framed by a form": """<form><div class="page with-sidebar"><div class="post tag-cookies"><h1>{title}</h1>{body}</div>
-        <div class="sideBar-2 widget">{noise}</div></div></form>""",
+    "framed by a form": """<form><div class="page-with-sidebar"><div class="post tag-cookies"><h1>{title}</h1>{body}
+        </div><div class="sideBar-2 widget">{noise}</div></div></form>""",
 }
 
 
@@ -46,7 +46,8 @@ def extract(*pages: str) -> list[str]:
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     expected = []
     for page_id, url, markup in sample_rows(sample_dir, "pages", "page_id", "url", "html"):
-        parts = re.split(r"</?(?:h1|p|br)>", re.sub("</?b>", "", re.search("<article>(.*)</article>", markup, re.DOTALL)[1]))
+        inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+        parts = re.split(r"</?(?:h1|p|br)>", re.sub("</?b>", "", inside))
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.html_extraction(spark, sample_dir)) == sorted(expected)
@@ -55,15 +56,15 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left_of_each_layout(layout):
     seeds = range(1, 13)
-    assert extract(*(page(layout, article(seed), seed) for seed in seeds)) == ["\n".join(article(seed)) for seed in seeds]
+    texts = extract(*(page(layout, article(seed), seed) for seed in seeds))
+    assert texts == ["\n".join(article(seed)) for seed in seeds]
 
 
 def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
     story = article(4)
-    edited = [*story[:-1], "a corrected ending"]
-    assert all("\n".join(blocks) in text for blocks, text in zip(
-        [story, story, edited], extract(page("semantic", story, 1), page("semantic", story, 2), page("semantic", edited, 3))
-    ))
+    versions = [story] * 5 + [[*story[:-1], "a corrected ending"], ["a new headline", *story[1:]]]
+    texts = extract(*(page("framed by a form", blocks, seed) for seed, blocks in enumerate(versions)))
+    assert texts == ["\n".join(blocks) for blocks in versions]
     articles = [article(seed) + ["A common closing line."] * (seed % 2) for seed in range(1, 11)]
     assert extract(*(page("semantic", blocks, 1) for blocks in articles)) == ["\n".join(blocks) for blocks in articles]
 
@@ -75,7 +76,8 @@ def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
         ("<p>a <b>b</b>c &amp; &#233;\n\t d&nbsp;e<br>f<p>g", "a bc & é d e\nf\ng"),
         ("<script>document.write('</p>x')</script><style>p{}</style><!-- <p>c --><![bad]><p>kept", "kept"),
         ("<article>a<p hidden>h</p><span style='display: none'>h</span><ul><li>b<li>c</ul>d</article>", "a\nb\nc\nd"),
-        ("<article><pre><span class=comment># why</span> code</pre><p><a href=x>a link</a></article>", "# why code\na link"),
+        ("<article><pre><span class=comment># why</span> code</pre><p><a href=x>a link</a>", "# why code\na link"),
+        ("<article class='comments-open'><h1>short</h1></article><p>a longer remark beside it", "short"),
         ("<section><p>one two three</section><section><p>four</section>", "one two three\nfour"),
         ("<nav>menu</nav><form><label>Name</label></form><footer>end</footer>", ""),
         ("</div></p>" + "<div>" * 5000 + "deep", "deep"),
@@ -95,7 +97,10 @@ def test_tree_matching_keeps_order_and_skips_optional_parts():
 def test_odd_rows_and_a_large_host(cramped_spark):
     long_article = [f"part {n}" for n in range(3000)]
     long_page = "<article>" + "".join(f"<h{2 + n % 2}>{block}</h{2 + n % 2}>" for n, block in enumerate(long_article))
-    cases = [(n, f"https://BIG.example:8080/{n}", page("no classes", article(n), n), "\n".join(article(n))) for n in range(1, 61)]
+    cases = [
+        (seed, f"https://BIG.example:8080/{seed}", page("no classes", article(seed), seed), "\n".join(article(seed)))
+        for seed in range(1, 61)
+    ]
     cases += [(70, None, "<p>no url", "no url"), (71, "::", None, ""), (None, "https://big.example/", "", "")]
     cases += [(72, "http://long.example/", long_page, "\n".join(long_article))] * 2
     pages = frame(cramped_spark, [case[:3] for case in cases], "page_id long, url string, html string")

@@ -1,7 +1,7 @@
 """Pages as trees of block elements, and simple tree matching (Yang, 1991) between such trees.
 
 Inline markup is dissolved into *blocks* of text, which are the leaves. Consecutive leaves of one kind, such as the
-paragraphs of an article, are folded into a single leaf; so pages of one layout have the same shape however long they are.
+paragraphs of an article, are folded into one leaf; so pages of one layout have the same shape whatever their length.
 """
 
 import re
@@ -35,7 +35,7 @@ _FURNITURE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Classes that describe a state or a topic, like `has-sidebar` or `tag-cookies`, and not the element's part.
-_DESCRIPTIVE_CLASS = re.compile(r"(?:author|category|has|is|no|tag|topic|with|without)[-_]")
+_DESCRIPTIVE_CLASS = re.compile(r"(?:author|category|tag|topic|(?:.*[-_])?(?:has|is|no|with|without))[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
@@ -180,7 +180,8 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in _FURNITURE_TAGS:
         return tag in _FURNITURE_TAGS
     # A heading's id is made from its own words.
-    names = f"{attributes.get('class', '')} {attributes.get('role', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}"
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = " ".join(attributes.get(attribute, "") for attribute in telling)
     parts = " ".join(name for name in names.split() if not _DESCRIPTIVE_CLASS.match(name))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(parts)))
 

@@ -12,6 +12,8 @@ from tiffin.llm.dom import Block, Match, Node, match_trees
 
 # A text is constant if it stands in this share of the pages that have its container, and of all pages.
 _CONSTANT_IN_CONTAINER, _CONSTANT_IN_COHORT = 0.9, 0.2
+# A few articles can share a line by chance, so a plain paragraph needs more pages than other nodes do.
+_FEWEST_PAGES, _FEWEST_PAGES_FOR_A_PARAGRAPH = 2, 4
 # Pages that share this much of their main text tell one story, and have one vote between them.
 _SAME_STORY = 0.5
 _DOMINANT_SHARE = 0.5
@@ -73,8 +75,9 @@ class Wrapper:
             texts[self._slot[node]].update({block.text for block in node.blocks})
         constants = defaultdict(set)
         for container in self._template.walk():
-            needed = max(2, _CONSTANT_IN_CONTAINER * pages_with[container], _CONSTANT_IN_COHORT * len(voters))
+            most = max(_CONSTANT_IN_CONTAINER * pages_with[container], _CONSTANT_IN_COHORT * len(voters))
             for slot in container.children:
+                needed = max(most, _FEWEST_PAGES_FOR_A_PARAGRAPH if slot.label == "p." else _FEWEST_PAGES)
                 constants[slot] = {text for text, votes in texts[slot].items() if votes >= needed}
         return constants
 
@@ -108,11 +111,7 @@ class Wrapper:
         return self._weight[self._slot[node]]
 
     def _declares_content(self, node: Node) -> bool:
-        """Whether a `main` element, or an `article` with the headline, lies here."""
-        return any(
-            (below.tag == "main" or (below.tag == "article" and _contains(below, "h1"))) and self._has_content(below)
-            for below in node.walk()
-        )
+        return any(_is_declared_content(below) and self._has_content(below) for below in node.walk())
 
     def _dominates(self, best: Node, siblings: list[Node]) -> bool:
         if best.tag not in _LAYOUT_TAGS:
@@ -165,6 +164,10 @@ def _contains(node: Node, *tags: str) -> bool:
     return any(below.tag in tags for below in node.walk())
 
 
+def _is_declared_content(node: Node) -> bool:
+    return node.tag == "main" or (node.tag == "article" and _contains(node, "h1"))
+
+
 def _prose(node: Node) -> int:
     return sum(block.prose for below in node.walk() for block in below.blocks)
 
@@ -178,11 +181,12 @@ def _is_link_list(node: Node) -> bool:
 
 
 def _remove_furniture(node: Node, page_prose: int, in_content: bool) -> None:
-    """Drop what is marked as furniture, and the page's header. A frame around the article is spared despite its name."""
+    """Drop what is marked as furniture, and the page's header. The article and its frames are always spared."""
 
     def stays(child: Node) -> bool:
         if child.furniture:
-            return _contains(child, "main") or (_contains(child, "h1") and _prose(child) > _DOMINANT_SHARE * page_prose)
+            declared = child.tag in _LAYOUT_TAGS and any(map(_is_declared_content, child.walk()))
+            return declared or (_contains(child, "h1") and _prose(child) > _DOMINANT_SHARE * page_prose)
         return child.tag != "header" or in_content or (node.tag != "body" and not _contains(child, "nav"))
 
     node.children = [child for child in node.children if stays(child)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "row_id", "key", "count", "words", "fingerprint", "bytes", "number", "draw", "verdict", "host", "a.b")
+CLASHING = "row row_id key count words fingerprint bytes number draw verdict host a.b".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -41,18 +41,20 @@ def test_on_the_sample_counts_are_exact_and_classes_beat_unigrams_on_held_out_te
 def test_odd_rows_score_as_the_model_says_whether_words_are_broadcast_or_joined(cramped_spark):
     training = [(1, None), (2, ""), (3, " The\tTHE\x0bÉté\xa0été "), *((10 + n, prose(n % 9, 60)) for n in range(12))]
     rows = [*training, (None, "never seen"), (30, prose(40, 20_000)), (30, "the"), (30, "the")]
-    model = fit_class_model(documents(cramped_spark, training), classes=5, word_units=8, ending_units=6, listed_words=12)
+    sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "listed_words": 12}
+    model = fit_class_model(documents(cramped_spark, training), **sizes)
     counts, steps = Counter(token for _, text in training for token in tokens_of(text)), model.log_steps()
 
     def classes_of(words: list[bytes]) -> list[int]:
-        return model.class_of[model.lexicon.look_up(pa.array([word.decode() for word in words], pa.string()))[1]].tolist()
+        _, units = model.lexicon.look_up(pa.array([word.decode() for word in words], pa.string()))
+        return model.class_of[units].tolist()
 
     def score(text: str | None) -> float:
         classes = [0, *classes_of(tokens_of(text)[:-1]), 0]
         return steps[classes[:-1], classes[1:]].sum() + sum(math.log10(counts[token] + 1) for token in tokens_of(text))
 
-    found = rows_of(score_texts(documents(cramped_spark, rows), model), "doc_id", "n_tokens", "n_known", "base_score", "score")
-    expected = [(doc_id, *unigram_figures(text, counts, counts.total()), pytest.approx(score(text))) for doc_id, text in rows]
+    found, total = rows_of(score_texts(documents(cramped_spark, rows), model).drop("perplexity")), counts.total()
+    expected = [(doc_id, *unigram_figures(text, counts, total), pytest.approx(score(text))) for doc_id, text in rows]
     assert found == sorted(expected, key=lambda row: (row[0] or 0, row[1]))
 
     words = [word for word in counts if word != END]
@@ -71,7 +73,8 @@ def test_exchange_finds_the_classes_of_a_cyclic_grammar():
 def test_word_order_matters(spark):
     dice, roles = random.Random(1), [["the", "a"], ["red", "old", "big"], ["cat", "dog", "hen"], ["ran", "sat"]]
     model = fit_class_model(documents(spark, [(n, " ".join(map(dice.choice, roles))) for n in range(300)]), 6, 16, 2)
-    ordered, shuffled = rows_of(score_texts(documents(spark, [(1, "a red hen sat"), (2, "hen a sat red")]), model), "doc_id", "perplexity")
+    scored = score_texts(documents(spark, [(1, "a red hen sat"), (2, "hen a sat red")]), model)
+    ordered, shuffled = rows_of(scored, "doc_id", "perplexity")
     assert 10 * ordered[1] < shuffled[1]
 
 

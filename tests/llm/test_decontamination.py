@@ -23,7 +23,8 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
             owners[words[at : at + 13]].add(item_id)
     results, sizes = [], {len(window) for window in owners}
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in docs):
-        places = [(at, size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in owners]
+        windows = ((at, size) for size in sizes for at in range(len(words) - size + 1))
+        places = [(at, size) for at, size in windows if words[at : at + size] in owners]
         hit = sorted({position for at, size in places for position in range(at, at + size)})
         found = sorted({item for at, size in places for item in owners[words[at : at + size]]} - {None})
         results.append((doc_id, len(words), tuple(hit), tuple(found), bool(hit) and 20 * len(hit) >= len(words)))
@@ -39,11 +40,11 @@ def numbered(prefix: str, count: int, first: int = 0) -> str:
 
 
 def test_the_sample_equals_brute_force_without_python_in_the_plan(spark, sample_dir, capsys):
-    docs, items = sample_rows(sample_dir, "documents", "doc_id", "text"), sample_rows(sample_dir, "benchmark", "item_id", "text")
-    expected = [
-        (doc_id, size, len(hit), len(found), hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest(), verdict)
-        for doc_id, size, hit, found, verdict in brute_force(docs, items)
-    ]
+    docs = sample_rows(sample_dir, "documents", "doc_id", "text")
+    items, expected = sample_rows(sample_dir, "benchmark", "item_id", "text"), []
+    for doc_id, size, hit, found, verdict in brute_force(docs, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        expected.append((doc_id, size, len(hit), len(found), digest, verdict))
     result = queries.benchmark_decontamination(spark, sample_dir)
     assert rows_of(result) == sorted(expected) and any(row[-1] for row in expected)
     result.explain()
@@ -54,24 +55,28 @@ def test_the_sample_equals_brute_force_without_python_in_the_plan(spark, sample_
 def test_items_of_every_length_and_odd_rows_equal_brute_force(request, session):
     spark, dice = request.getfixturevalue(session), random.Random(5)
     items = [(size, numbered(f"i{size}x", size)) for size in (*range(1, 16), 40, 1200)]
-    items += [(50, None), (51, "?!"), (None, "nameless item"), (52, "ha " * 20), (53, "École ΟΔΟΣ"), items[14], (9, "same id")]
+    items += [(50, None), (51, "?!"), (None, "nameless item"), (52, "ha " * 20), (53, "École ΟΔΟΣ")]
+    items += [items[14], (9, "same id")]
     items += [(60 + n, " ".join(dice.choices("ab", k=dice.randint(9, 18)))) for n in range(12)]
-    docs = [(1, None), (2, ""), (3, "HA, " * 13), (3, "ha " * 12), (None, "a NAMELESS-item"), (4, "école οδος ÉCOLE_ΟΔΟΣ")]
+    docs = [(1, None), (2, ""), (3, "HA, " * 13), (3, "ha " * 12), (None, "a NAMELESS-item")]
+    docs += [(4, "école οδος ÉCOLE_ΟΔΟΣ")]
     docs += [(5, "same id")] * 2 + [(6, numbered("i40x", 12, 3)), (7, numbered("i1200x", 700, 400))]
-    docs += [(100 + at, f"{numbered('w', at)} {numbered('i40x', 13, at % 20)} {numbered('w', at % 3)}") for at in range(495, 516)]
-    docs += [(10 + size, f"{numbered(f'i{size}x', size - 1)} gap {numbered(f'i{size}x', size)}") for size in range(1, 16)]
+    for at in range(495, 516):
+        docs.append((100 + at, f"{numbered('w', at)} {numbered('i40x', 13, at % 20)} {numbered('w', at % 3)}"))
+    for size in range(1, 16):
+        docs.append((10 + size, f"{numbered(f'i{size}x', size - 1)} gap {numbered(f'i{size}x', size)}"))
     docs += [(1000 + n, " ".join(dice.choices("ab", k=200))) for n in range(15)]
     measured = measure_contamination(documents(spark, docs), benchmark(spark, items)).collect()
     assert all(row.n_hit == sum(end - start for start, end in row.spans) for row in measured)
     assert Counter(
-        (row.doc_id, row.n_words, tuple(at for span in row.spans for at in range(*span)), tuple(row.item_ids), row.contaminated)
-        for row in measured
+        (doc_id, n_words, tuple(at for span in spans for at in range(*span)), tuple(item_ids), contaminated)
+        for doc_id, n_words, _, spans, item_ids, contaminated in measured
     ) == Counter(brute_force(docs, items))
 
 
 def test_a_document_goes_from_one_hit_word_in_twenty_on(spark):
     item = numbered("q", 13)
-    rows = [(1, f"{item} {numbered('w', 247)}"), (1, f"{item} {numbered('w', 248)}"), (None, item), (2, None), (2, None)]
+    rows = [(1, f"{item} {numbered('w', 247)}"), (1, f"{item} {numbered('w', 248)}"), (None, item), *[(2, None)] * 2]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, item)]))
     assert rows_of(kept, "doc_id", "text") == [rows[1], (2, None), (2, None)] and keeps_clashing_columns(kept)
     assert drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == len(rows)

@@ -20,7 +20,8 @@ def test_held_out_documents_of_the_sample_are_identified_and_kept(spark, sample_
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     judged = queries.language_id(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in judged) == sorted(truth)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in judged)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in judged)
+    assert all(0 <= row.score <= 1 for row in judged)
     held_out = [row for row in judged if row.held_out]
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
     assert sum(row.rejected for row in held_out) <= 0.02 * len(held_out)

@@ -67,11 +67,12 @@ def test_the_sample_is_cut_exactly_and_packed_tightly(spark, sample_dir):
 def test_odd_rows_can_be_read_back_from_their_sequences(cramped_spark, name):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a " * 15), (5, "a " * 16), (6, prose(1, 3000)), (None, "no id")]
     rows += [(7, "It's ΟΔΟΣ\xa0é ́x <|endoftext|>y 'll\x1c12")] * 2
-    packed = pack_pieces(with_clashing_columns(cut_pieces(documents(cramped_spark, rows), tokenizer_path(name), 16)), 16)
+    cut = cut_pieces(documents(cramped_spark, rows), tokenizer_path(name), 16)
+    packed = pack_pieces(with_clashing_columns(cut), 16)
     pieces, sequences = packed.collect(), dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert count_sequences([(row.sequence_id, row.offset, row.length) for row in pieces], 16) == len(sequences)
-    read_back = Counter((*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in pieces)
-    assert read_back == Counter(expected_pieces(rows, tokenizer_path(name), 16))
+    read_back = ((*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in pieces)
+    assert Counter(read_back) == Counter(expected_pieces(rows, tokenizer_path(name), 16))
     assert keeps_clashing_columns(packed)
 
 

@@ -51,8 +51,8 @@ def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, tmp
         docs = kept
     assert survivors == [[None, 4, 5, 6, 7, 8, 9, 9], *[[None, 4, 6, 7, 8, 9]] * 2, [None, 4, 6, 7, 9]]
     left = [(doc_id, texts[doc_id].replace(passage, "")) for doc_id in survivors[-1]]
-    assert rows_of(docs, "doc_id", "text", "n_chars", "score", "spans") == [(*row, len(row[1]), "own", "own") for row in left]
-    assert keeps_clashing_columns(docs)
+    assert rows_of(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in left]
+    assert keeps_clashing_columns(docs) and set(rows_of(docs, "score", "spans")) == {("own", "own")}
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(queries.packing_layout(docs))
 
 

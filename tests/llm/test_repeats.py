@@ -64,7 +64,8 @@ def test_odd_rows_and_passages_at_the_threshold(cramped_spark):
     long_enough, too_short, own = prose(1, 60)[:200], prose(2, 60)[:199], prose(3, 60)
     rows = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, "x" * 200), (5, "y" * 201), (6, "ab" * 3000)]
     rows += [(7, prose(4, 80))] * 2 + [(None, prose(5, 80)), (None, prose(6, 80)), (7, prose(7, 80))]
-    rows += [(8, f"{own}|{prose(8, 3000)}#{own}"), (9, prose(9, 30)[:100]), (10, prose(9, 60)[100:]), (11, prose(9, 60))]
+    rows += [(8, f"{own}|{prose(8, 3000)}#{own}")]
+    rows += [(9, prose(9, 30)[:100]), (10, prose(9, 60)[100:]), (11, prose(9, 60))]
     rows += [(20 + n, f"{prose(20 + n, 9 * n)}{n}{long_enough}{n}é{n}{too_short}{n}") for n in range(10)]
     assert_equals_brute_force(cramped_spark, rows, 200, shard_bytes=500)
 
@@ -76,7 +77,8 @@ def test_crowded_anchors_are_split_without_losing_a_match(cramped_spark, length,
     def noise() -> str:
         return "".join(dice.choices("abé", k=dice.randint(0, 25)))
 
-    rows = [(n, noise() + passage[dice.randint(0, 20) : dice.randint(30, 60)] + noise() + chr(300 + n)) for n in range(90)]
+    parts = (passage[dice.randint(0, 20) : dice.randint(30, 60)] for _ in range(90))
+    rows = [(n, noise() + part + noise() + chr(300 + n)) for n, part in enumerate(parts)]
     assert_equals_brute_force(cramped_spark, rows, length, shard_bytes=shard_bytes, max_runs=max_runs)
 
 

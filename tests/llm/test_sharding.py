@@ -36,7 +36,8 @@ def test_shares_follow_the_weights_and_a_retired_shard_moves_only_its_own_rows(s
 
 def test_null_and_repeated_keys_share_a_shard_but_not_a_slot(cramped_spark, tmp_path):
     rows = [(None, None), (None, ""), (5, "x" * 500_000)] + [(1, "copy")] * 60 + [(n, "text") for n in range(10, 90)]
-    placed = assign_shards(documents(cramped_spark, rows).withColumn("slot", F.lit("stale")), "doc_id", equal_weights(4))
+    records = documents(cramped_spark, rows).withColumn("slot", F.lit("stale"))
+    placed = assign_shards(records, "doc_id", equal_weights(4))
     assert_gapless(rows_of(placed, "shard", "slot"))
     assert len(set(rows_of(placed, "doc_id", "shard"))) == len({doc_id for doc_id, _ in rows})
     assert keeps_clashing_columns(placed)

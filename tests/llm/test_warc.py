@@ -68,7 +68,8 @@ def test_records_are_read_whatever_the_chunks(chunk_bytes):
 
 
 def test_folded_headers_and_hex_digests_of_other_writers_are_read():
-    head = f"WARC/1.0\r\ncontent-length: 2\r\nNote: a\r\n b\r\nWARC-Block-Digest: SHA256:{hashlib.sha256(b'hi').hexdigest()}"
+    stated = hashlib.sha256(b"hi").hexdigest()
+    head = f"WARC/1.0\r\ncontent-length: 2\r\nNote: a\r\n b\r\nWARC-Block-Digest: SHA256:{stated}"
     [record] = read_records(io.BytesIO(gzip.compress(f"{head}\r\n\r\nhi\r\n\r\n".encode())))
     assert (record.headers["note"], record.payload) == ("a b", b"hi")
 

@@ -20,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets_of, slices_by_size, split_words
@@ -90,8 +90,8 @@ def fit_class_model(
         raise ValueError("it takes a class for the end, one for words, and a unit for rare words")
     prepare(docs.sparkSession)
     texts = _texts(docs)
-    counted = texts.mapInArrow(_count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = checkpoint(counted)
+    counted = texts.mapInArrow(_count_words, "word string, count long")
+    vocabulary = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
     frequent = _most_frequent(vocabulary.rows, max(listed_words, word_units))
     words, counts = frequent["word"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
     lexicon = Lexicon(words, counts, word_units, ending_units)
@@ -113,8 +113,8 @@ def fit_class_model(
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
-    `score` is the model's log10 probability of the whole text, and `base_score` that of an add-one unigram model. A null
-    text scores as an empty one. Ids may be null or shared, and repeated rows are scored each time.
+    `score` is the model's log10 probability of the whole text, and `base_score` that of an add-one unigram model.
+    A null text scores as an empty one. Ids may be null or shared, and repeated rows are scored each time.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model.lexicon)
     class_of, log_steps, ends = model.class_of, model.log_steps(), model.texts
@@ -138,7 +138,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _texts(docs: DataFrame, *others) -> DataFrame:
+def _texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(*others, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
 
 
@@ -198,17 +198,18 @@ def _count_units(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon) -> t
 
 def _sparse_rows(rows: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     filled = [(row, counts) for row, counts in rows if counts.any()]
+    columns = [np.flatnonzero(counts).astype(np.int32) for _, counts in filled]
     return pa.record_batch(
         {
             "row": pa.array([row for row, _ in filled], pa.int32()),
-            "columns": pa.array([np.flatnonzero(counts).astype(np.int32) for _, counts in filled], pa.list_(pa.int32())),
+            "columns": pa.array(columns, pa.list_(pa.int32())),
             "counts": pa.array([counts[counts > 0] for _, counts in filled], pa.list_(pa.int64())),
         }
     )
 
 
 def _with_ends(values: np.ndarray, lengths: np.ndarray, end: float) -> np.ndarray:
-    """A value per word becomes a value per token. As each text follows an end, rolling by one gives the predecessors."""
+    """A value per word becomes a value per token. Each text follows an end, so rolling by one gives predecessors."""
     return np.insert(values, np.cumsum(lengths), end)
 
 

@@ -21,12 +21,14 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.
         before = class_of.copy()
         for unit in movable[totals[movable] > 0]:
             old, loops = class_of[unit], bigrams[unit, unit]
-            outgoing, incoming = (np.bincount(class_of, counts, classes) for counts in (bigrams[unit], bigrams[:, unit]))
+            outgoing = np.bincount(class_of, bigrams[unit], classes)
+            incoming = np.bincount(class_of, bigrams[:, unit], classes)
             outgoing[old] -= loops
             incoming[old] -= loops
             _move(pairs, old, -outgoing, -incoming, -loops)
             sizes[old] -= totals[unit]
-            gains = _pair_gains(pairs, outgoing, incoming, loops) - 2 * (_n_log_n(sizes + totals[unit]) - _n_log_n(sizes))
+            dilution = _n_log_n(sizes + totals[unit]) - _n_log_n(sizes)
+            gains = _pair_gains(pairs, outgoing, incoming, loops) - 2 * dilution
             class_of[unit] = new = 1 + np.argmax(gains[1:])
             _move(pairs, new, outgoing, incoming, loops)
             sizes[new] += totals[unit]

@@ -34,9 +34,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
         raise ValueError("a cohort holds at least one page")
     prepare(pages.sparkSession)
     name, draw = F.regexp_extract(F.lower("url"), _HOST, 1), F.xxhash64("page_id", "url", "html")
-    hosted = pages.select(
-        F.col("page_id").cast("long"), "url", utf8("html").alias("html"), F.when(name != "", F.xxhash64(name)).alias("host")
-    )
+    host = F.when(name != "", F.xxhash64(name))
+    hosted = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("html"), host.alias("host"))
     cohorts = hosted.groupBy("host").agg(F.round(F.count("*") / cohort_pages).cast("long").alias("cohorts"))
     large_hosts = join_side(checkpoint(cohorts.where("cohorts > 1")), row_bytes=48)
     of_host = F.xxhash64("host", F.pmod(draw, F.coalesce("cohorts", F.lit(1))))

@@ -47,7 +47,9 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 400, max_languages: in
         raise ValueError(f"the labels name more than {max_languages} languages")
     if not sizes:
         return {}
-    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, (2 * excerpts + 50) / size)))
+    # Only excerpts with a fair chance of being among the least are shuffled.
+    contenders = 2 * excerpts + 50
+    shares = F.create_map(*(F.lit(value) for lang, size in sizes.items() for value in (lang, contenders / size)))
     likely = drawn.where(F.col("draw") <= shares[F.col("lang")]).distinct()
     ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
     dictionaries = dict.fromkeys(sorted(sizes), b" " * 8)
@@ -75,7 +77,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     # Declared so only to keep a filter on the result from compressing everything a second time.
     judged = boxed(docs, verdicts.asNondeterministic()(lettered).alias("verdict"))
     language, margin = F.col("verdict.language"), F.col("verdict.margin")
-    return unboxed(judged, lang_pred=language, score=margin, rejected=(margin < min_margin) | (language == UNDETERMINED))
+    rejected = (margin < min_margin) | (language == UNDETERMINED)
+    return unboxed(judged, lang_pred=language, score=margin, rejected=rejected)
 
 
 def _letters(text: str) -> bytes:

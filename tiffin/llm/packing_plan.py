@@ -78,7 +78,7 @@ class _Stock:
         return None
 
     def _complement(self, gap: int, parts: int) -> list[int] | None:
-        """`parts` available lengths that add up to `gap`. Even ones are preferred, which saves short pieces for later."""
+        """`parts` available lengths that add up to `gap`. Similar ones come first, to save short pieces for later."""
         if parts < 2:
             return [gap] * parts if self._ways[parts, gap] else None
         shortest = np.arange(gap // parts, 0, -1)

@@ -132,4 +132,5 @@ def best_fit_packing(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 
 def html_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = extract_main_text(read_table(spark, source_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

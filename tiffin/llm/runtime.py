@@ -55,5 +55,5 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def join_side(table: Materialized, row_bytes: int) -> DataFrame:
-    """A table whose rows take at most `row_bytes`: broadcast if its counted size allows, otherwise left to a shuffle."""
+    """A table whose rows take at most `row_bytes`: broadcast if its counted size allows, or else shuffled."""
     return F.broadcast(table.rows) if fits_broadcast(table.rows.sparkSession, table.count * row_bytes) else table.rows

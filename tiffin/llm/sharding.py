@@ -1,7 +1,7 @@
 """Weighted rendezvous hashing (Thaler and Ravishankar, 1998; Schindelhauer and Schomaker, 2005).
 
 Every shard bids for a record with a hash of the record's key and its own number, and the best bid wins. Bids do not
-depend on which other shards exist, so a new shard takes records only for itself and a retired one gives up only its own.
+depend on which other shards exist, so a new shard takes records only for itself, and retiring one moves only its own.
 """
 
 import math
@@ -47,7 +47,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float]) -> Da
     """
     shard, draw = rendezvous_shard(F.col(key), weights), F.xxhash64(F.col(key).cast("string"))
     with workspace(prepare(rows.sparkSession)) as save:
-        placed = save(boxed(rows, shard.alias("shard"), draw.alias("draw"), F.monotonically_increasing_id().alias("tie")))
+        tie = F.monotonically_increasing_id()
+        placed = save(boxed(rows, shard.alias("shard"), draw.alias("draw"), tie.alias("tie")))
         numbered = number_rows(placed.rows, ["shard", "draw", "tie"], "number")
     # One row per shard, so no larger than `weights`.
     firsts = F.broadcast(numbered.groupBy("shard").agg(F.min("number").alias("first")))

@@ -81,7 +81,8 @@ def _match_lengths(text: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np
     while len(going):
         stride = max(1, _WORDS_PER_STEP // len(going))
         ahead = lengths[going, None] + 8 * np.arange(stride)
-        unlike = words.take(ones[going, None] + ahead, mode="clip") ^ words.take(others[going, None] + ahead, mode="clip")
+        unlike = words.take(ones[going, None] + ahead, mode="clip")
+        unlike ^= words.take(others[going, None] + ahead, mode="clip")
         stops = unlike != 0
         stops[:, -1] = True
         stop = stops.argmax(axis=1)

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
 
     Returns `doc_id`, `piece` from 0, `start` (the document's ids before it), `length` and `ids`, as little-endian
     unsigned 32-bit integers. A null or empty text is one piece with the end alone. Every row gives its own pieces,
-    whether its id is null, shared or unique. Only the driver needs the file at `tokenizer_path`.
+    whether its id is null, shared or unique. Executors do not need the file at `tokenizer_path`.
     """
     if capacity < 1:
         raise ValueError("a piece holds at least one token")
@@ -46,7 +46,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: i
     counts = -(-lengths // capacity)
     doc, piece = np.repeat(np.arange(len(lengths)), counts), ranges(np.zeros_like(counts), counts)
     sizes = np.minimum(lengths[doc] - piece * capacity, capacity)
-    buffers = [None, pa.py_buffer((4 * offsets_of(sizes)).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    byte_offsets = (4 * offsets_of(sizes)).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
@@ -86,9 +87,9 @@ class _Encoder:
         return encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy()[borders]).astype(np.int64)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        calls = batched(texts.to_pylist(), _TEXTS_PER_CALL)
-        encodings = chain.from_iterable(self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in calls)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        parts = batched(texts.to_pylist(), _TEXTS_PER_CALL)
+        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return pa.array([encoding.ids for part in encoded for encoding in part], pa.list_(pa.uint32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Look words up among those seen before. When the cache is full, its less used half is forgotten."""

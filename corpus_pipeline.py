@@ -13,7 +13,7 @@ from tiffin.llm.decontamination import drop_contaminated
 from tiffin.llm.language import fit_dictionaries, identify_languages
 from tiffin.llm.repeats import remove_repeats
 from tiffin.llm.rows import boxed, unboxed
-from tiffin.llm.runtime import checkpoint
+from tiffin.llm.runtime import checkpoint, workspace
 from tiffin.llm.simhash import drop_near_duplicates
 
 
@@ -55,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, and return the last one's result."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir)).rows
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with workspace(spark) as save:
+        for stage in filters:
+            docs = save(stage(spark, docs, sf_dir)).rows
+        return checkpoint(last(spark, docs, sf_dir)).rows

@@ -231,7 +231,7 @@ def test_a_delivery_that_is_taken_away_earns_nothing_until_it_loads_again(spark,
 
 
 @pytest.mark.parametrize("source_cursors", [True, False])
-def test_a_run_in_batches_resumes_after_a_stop_and_equals_one_load(warehouse, make_sources, monkeypatch, source_cursors):
+def test_a_stopped_run_in_batches_resumes_and_equals_one_load(warehouse, make_sources, monkeypatch, source_cursors):
     documents = [user(seq, f"u{seq % 3}", update_ts=NOON + timedelta(hours=seq * 3 % 7)) for seq in range(7)]
     sources, whole = make_sources(user_docs=documents), Warehouse.scratch(warehouse.spark)
     run, stage, batches = Run(sources, source_cursors=source_cursors, batch_rows=3), staging.stage_documents, []

@@ -117,7 +117,8 @@ def test_stray_old_orders_do_not_spoil_the_forecast(spark, strays):
     counts = {(f"r{key}", day): int(random.poisson(5)) for key in range(10) for day in range(-35, 28)}
     orders = [(key, AFTER + timedelta(day)) for (key, day), count in counts.items() for _ in range(count)]
     orders += [("r0", AFTER - timedelta(back)) for back in strays]
-    forecast = forecast_orders(frame(spark, orders, "restaurant_key string, order_date timestamp_ntz"), CUTOFF).collect()
+    placed = frame(spark, orders, "restaurant_key string, order_date timestamp_ntz")
+    forecast = forecast_orders(placed, CUTOFF).collect()
     naive = [counts[key, (day - CUTOFF).days % 7 - 7] - actual for key, day, actual, _ in forecast]
     errors = [predicted - actual for _, _, actual, predicted in forecast]
     assert np.linalg.norm(errors) <= 0.9 * np.linalg.norm(naive)

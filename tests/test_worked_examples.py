@@ -1,6 +1,5 @@
 """The reports and checks on a few rows each, with ties and borders. Every expected row was worked out by hand."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -54,7 +53,11 @@ EXAMPLES = {
         {
             "restaurant_docs": [restaurant(1, menu=menu(p1=0, p2=-1, p3=None))],
             "order_docs": [order(year, "o1", order_date=datetime(year, 1, 1)) for year in (2019, 2020, 2499, 2500)],
-            "delivery_feed": [delivery(1, "d1", sum=-0.004), delivery(2, "d1", sum="-0.005"), delivery(3, "d1", sum="x")],
+            "delivery_feed": [
+                delivery(1, "d1", sum=-0.004),
+                delivery(2, "d1", sum="-0.005"),
+                delivery(3, "d1", sum="x"),
+            ],
             "bonus_ranks": [rank(1, percent=-2)],
         },
         [
@@ -73,11 +76,20 @@ EXAMPLES = {
             "bonus_users": [{"id": n, "order_user_id": key} for n, key in enumerate(["u1", "u1", "U1", None, None])],
             "bonus_outbox": [*[payment(1, "o1", line("p1"), line("p2"))] * 2, payment(2, "o1", line("p1"))],
         },
-        [("bonus_user", "u1", "", 2), ("delivery_order", "o1", "", 2), ("order_product", "o1", "p1", 2), ("product", "p1", "", 2)],
+        [
+            ("bonus_user", "u1", "", 2),
+            ("delivery_order", "o1", "", 2),
+            ("order_product", "o1", "p1", 2),
+            ("product", "p1", "", 2),
+        ],
     ),
     "check_foreign_keys": Example(
         {
-            "order_docs": [order(1, "o1"), order(2, "o2", restaurant="R1", user="u1 "), order(3, "o3", None, user="u9")],
+            "order_docs": [
+                order(1, "o1"),
+                order(2, "o2", restaurant="R1", user="u1 "),
+                order(3, "o3", None, user="u9"),
+            ],
             "bonus_outbox": [payment(1, "o2", line("p9"), line("p9"))] * 2,
             "delivery_feed": [delivery(1, "d1", "o3", "c9"), delivery(2, "d2", "gone"), delivery(3, "d2")],
         },
@@ -105,7 +117,13 @@ EXAMPLES = {
         ],
     ),
     "payload_key_drift": Example(
-        {"courier_feed": [response(1, '{"a": 1, "a": "1"}'), response(2, '{"\\u0061": "", "A": null}'), response(3, "[]")]},
+        {
+            "courier_feed": [
+                response(1, '{"a": 1, "a": "1"}'),
+                response(2, '{"\\u0061": "", "A": null}'),
+                response(3, "[]"),
+            ],
+        },
         [("couriers", "A", "null", 1, at(120), at(120)), ("couriers", "a", "string", 2, at(60), at(120))],
     ),
     "source_freshness": Example(
@@ -141,7 +159,11 @@ EXAMPLES = {
                 restaurant(8, name="a", update_ts=at(2.5), landed_ts=LATE),
             ]
         },
-        [("r1", 1, "A", at(1), at(2.5), False), ("r1", 2, "a", at(2.5), at(5), False), ("r1", 3, "A", at(5), OPEN_END, True)],
+        [
+            ("r1", 1, "A", at(1), at(2.5), False),
+            ("r1", 2, "a", at(2.5), at(5), False),
+            ("r1", 3, "A", at(5), OPEN_END, True),
+        ],
     ),
     "product_price_history": Example(
         {
@@ -229,7 +251,10 @@ EXAMPLES = {
                 restaurant(4, "another", menu=menu(p2=7)),
             ],
             "order_docs": [order(1, "o1"), order(2, "o2", order_date=at(1.999999)), order(3, "o3", order_date=at(2))],
-            "bonus_outbox": [payment(n, f"o{n}", line("p1", 8, quantity=2)) for n in (1, 2, 3)] + [payment(4, "o3", line("p2", 7))],
+            "bonus_outbox": [
+                *(payment(n, f"o{n}", line("p1", 8, quantity=2)) for n in (1, 2, 3)),
+                payment(4, "o3", line("p2", 7)),
+            ],
         },
         [
             ("o1", "p1", "r1", 2, 8, None, None),
@@ -241,7 +266,9 @@ EXAMPLES = {
     "reconcile_order_amounts": Example(
         {
             "order_docs": [order(n, f"o{n}", cost=Decimal("10.005") if n > 1 else None) for n in range(1, 8)],
-            "bonus_outbox": [payment(n, f"o{n}", line("p1", 10), line("p2", "0.005" if n > 3 else 1)) for n in range(3, 8)],
+            "bonus_outbox": [
+                payment(n, f"o{n}", line("p1", 10), line("p2", "0.005" if n > 3 else 1)) for n in range(3, 8)
+            ],
             "delivery_feed": [
                 delivery(seq, f"d{seq}", key, sum=amount)
                 for seq, (key, amount) in enumerate([("o5", 4), ("o5", 6), ("o6", 10), ("o7", "10.01")])
@@ -259,7 +286,11 @@ EXAMPLES = {
     ),
     "bonus_balance_running": Example(
         {
-            "order_docs": [order(1, "o1", order_date=DECEMBER), order(2, "o2", order_date=JANUARY), order(3, "o3", "OPEN")],
+            "order_docs": [
+                order(1, "o1", order_date=DECEMBER),
+                order(2, "o2", order_date=JANUARY),
+                order(3, "o3", "OPEN"),
+            ],
             "bonus_outbox": [
                 payment(1, "o1", line("p1", granted=5), line("p2", granted=50)),
                 payment(2, "o1", line("p2", granted=1), account=2),
@@ -277,7 +308,11 @@ EXAMPLES = {
                 for seq, (days, rate) in enumerate([(0, 5), (29, 4), (30, 4), (30, 4)])
             ],
         },
-        [("c1", date(2024, 1, 1), 1, 1, 5, 4), ("c1", date(2024, 1, 30), 1, 2, 4.5, 3), ("c1", date(2024, 1, 31), 2, 3, 4, 2)],
+        [
+            ("c1", date(2024, 1, 1), 1, 1, 5, 4),
+            ("c1", date(2024, 1, 30), 1, 2, 4.5, 3),
+            ("c1", date(2024, 1, 31), 2, 3, 4, 2),
+        ],
     ),
     "courier_pay_tiers": Example(
         {
@@ -292,8 +327,14 @@ EXAMPLES = {
     ),
     "restaurant_monthly_statement": Example(
         {
-            "order_docs": [order(1, "o1", order_date=DECEMBER), *(order(n, f"o{n}", order_date=JANUARY) for n in (2, 3))],
-            "bonus_outbox": [payment(1, "o1", line(cost="0.00002")), *(payment(n, f"o{n}", line(paid=80)) for n in (2, 3))],
+            "order_docs": [
+                order(1, "o1", order_date=DECEMBER),
+                *(order(n, f"o{n}", order_date=JANUARY) for n in (2, 3)),
+            ],
+            "bonus_outbox": [
+                payment(1, "o1", line(cost="0.00002")),
+                *(payment(n, f"o{n}", line(paid=80)) for n in (2, 3)),
+            ],
         },
         [
             ("r1", date(2023, 12, 1), 1, 1, 1, Decimal("0.00002"), 0, Decimal("0.00002"), Decimal("0.00002")),
@@ -403,7 +444,7 @@ EXAMPLES = {
         {
             "order_docs": [order(-5, "o1")],
             "bonus_outbox": [payment(-9, "o1", line("p1", 1)), payment(-3, "o1", line("p2", 2))],
-            "workflow_state": [{"workflow_key": "payments_to_dds", "workflow_settings": json.dumps({"last_loaded_event_id": -4})}],
+            "workflow_state": [{"workflow_key": "payments_to_dds", "workflow_settings": '{"last_loaded_event_id":-4}'}],
         },
         [("after_rerun", 2, 3, -3), ("after_restart", 2, 3, -3), ("after_stop", 1, 1, -9), ("first_batch", 1, 1, -9)],
     ),

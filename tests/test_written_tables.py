@@ -40,10 +40,8 @@ def test_draining_leaves_the_latest_versions_and_the_final_cursors(warehouse, ma
     placed = [order(1, "o1"), order(2, "o2"), order(3, "o1"), order(4, "o3", update_ts=None)]
     warehouse.transact(staging.drain_documents, make_sources(order_docs=placed, user_docs=[user(7)]), limit=1)
     snapshot = warehouse.snapshot()
-    assert {
-        each.name: (rows_of(snapshot.read(each.staged), "object_id", "seq"), staging.document_cursor(each).read(snapshot))
-        for each in COLLECTIONS
-    } == {
+    staged = {each: rows_of(snapshot.read(each.staged), "object_id", "seq") for each in COLLECTIONS}
+    assert {each.name: (rows, staging.document_cursor(each).read(snapshot)) for each, rows in staged.items()} == {
         "orders": ([("o1", 3), ("o2", 2)], NOON + timedelta(seconds=3)),
         "restaurants": ([], LOADING_STARTS),
         "users": ([("u1", 7)], NOON + timedelta(seconds=7)),
@@ -80,9 +78,10 @@ def test_every_load_quarantines_its_own_faulty_rows(warehouse, make_sources):
 
 
 def test_a_closed_date_is_not_paid_again(spark, warehouse):
-    def close(day: date, reward: int) -> int:
-        days = spark.sql(f"SELECT 'r1' restaurant_key, DATE '2024-01-05' settlement_date, {reward} restaurant_reward_sum")
-        return warehouse.transact(closing.close_books, days, warehouse.read(catalog.COURIER_LEDGER), day)
+    def close(month: int, reward: int) -> int:
+        schema = "restaurant_key string, settlement_date date, restaurant_reward_sum int"
+        marts = frame(spark, [("r1", date(2024, 1, 5), reward)], schema), warehouse.read(catalog.COURIER_LEDGER)
+        return warehouse.transact(closing.close_books, *marts, date(2024, month, 1))
 
-    assert [close(date(2024, month, 1), reward) for month, reward in [(3, 10), (3, 50), (2, 50), (4, 50)]] == [1, 0, 0, 1]
+    assert [close(3, 10), close(3, 50), close(2, 50), close(4, 50)] == [1, 0, 0, 1]
     assert rows_of(warehouse.read(catalog.PAYOUT_JOURNAL), "month(close_date)", "transfer_sum") == [(3, 10), (4, 40)]

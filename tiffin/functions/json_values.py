@@ -51,7 +51,8 @@ def read_plain_json(text: str, fields: Fields) -> Column:
     wrapped = f"""concat('{{"pair":', {_as_pair(text, text)}, '}}')"""
     element_type = _object_type({**fields, _END_MARK: integer("bigint")}, _plain_type)
     parsed = f"array(from_json({wrapped}, 'pair array<{element_type}>, misfit string', {_OPTIONS}))"
-    fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND get(parsed.pair, 1).{_END_MARK} = xxhash64({text}))"
+    marked = f"get(parsed.pair, 1).{_END_MARK} = xxhash64({text})"
+    fitting = f"filter({parsed}, parsed -> parsed.misfit IS NULL AND {marked})"
     result = _result(_each_value("parsed.pair[0]", fields, _plain_value), fault="NULL", absent_keys="array()")
     typed = f"transform({fitting}, parsed -> {result})"
     flawless = f"filter({typed}, typed -> NOT ({_any_value('typed.value', fields, _is_flawed)}))"

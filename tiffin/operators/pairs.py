@@ -1,6 +1,6 @@
 """Many-to-many joins in which one key can make most of the output.
 
-Adaptive execution splits a join by the size of its input, so it overlooks a small group that multiplies into a huge one.
+Adaptive execution splits a join by the size of its input, so it misses a small group that multiplies into a huge one.
 """
 
 from collections.abc import Sequence

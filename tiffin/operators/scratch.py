@@ -44,13 +44,13 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, _session_folder(spark, shared_root(spark)), label)
 
 
-def write_observed(rows: DataFrame, folder: str, partitioned_by: str | None = None, **metrics: Column) -> dict[str, Any]:
+def write_observed(rows: DataFrame, folder: str, partition_by: str | None = None, **metrics: Column) -> dict[str, Any]:
     """Write a new Parquet folder and return `metrics`, plus the number of `rows`, without a second pass."""
     observation = Observation()
     aggregates = (metric.alias(name) for name, metric in metrics.items())
     observed = rows.observe(observation, F.expr("count(*) AS rows"), *aggregates)
     writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(folder, partitionBy=partitioned_by)
+    writer.parquet(folder, partitionBy=partition_by)
     return observation.get
 
 

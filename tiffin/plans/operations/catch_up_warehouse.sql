@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT *, rank() OVER (PARTITION BY collection ORDER BY update_ts) <= 10000 AS in_first_batch
     FROM document_rows WHERE update_ts > TIMESTAMP '2022-01-01'),
 staged AS (
-    FROM (SELECT 'after_stop' AS stage, * FROM numbered WHERE in_first_batch UNION ALL SELECT 'caught_up', * FROM numbered)
+    FROM (SELECT 'after_stop' AS stage, * FROM numbered WHERE in_first_batch
+          UNION ALL SELECT 'caught_up', * FROM numbered)
     QUALIFY row_number() OVER (PARTITION BY stage, collection, object_id ORDER BY update_ts DESC, seq DESC) = 1),
 progress AS (
     SELECT stage, 'stg.ordersystem_' || collection AS table_name, count(seq) AS row_count,

@@ -47,8 +47,8 @@ def catch_up_warehouse(
 ) -> DataFrame:
     """Work off the whole backlog in separately committed batches, through a stop, and end as one unbounded run would.
 
-    Each document collection commits `batch_rows` rows and is killed in its second batch. A new run resumes in batches of
-    `resumed_batch_rows`, and all other jobs follow. One row per table, as readers see it after the stop and at the end.
+    Each document collection commits `batch_rows` rows and is killed in its second batch. A new run resumes in batches
+    of `resumed_batch_rows`, and all other jobs follow. One row per table, as seen after the stop and at the end.
     """
     warehouse, sources = Warehouse.scratch(spark), Sources(spark, source_dir)
     ingests = [f"ingest_{collection.name}" for collection in COLLECTIONS]
@@ -74,7 +74,7 @@ def catch_up_warehouse(
 def overlapping_job_runs(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Let loads with different inputs overlap, refresh the marts between their commits, and lose no update.
 
-    First two staging runs race freely, one as of `cutoff` and one on everything. Then a slow load writes both facts from
+    First two staging runs race, one as of `cutoff` and one on everything. Then a slow load writes both facts from
     the payments that landed, and the deliveries that were ordered, from `cutoff` on. Before it can commit, a quick load
     commits the earlier ones and the marts are refreshed. The slow load finds its tables changed, and runs again.
 

@@ -31,7 +31,12 @@ def two_runs(sources: Sources, cutoff: date, load: Callable[[Warehouse, Sources]
 
 
 def jobs_twice(
-    sources: Sources, cutoff: date, jobs: Iterable[str], staged: bool = False, from_zero: Cursor | None = None, **options
+    sources: Sources,
+    cutoff: date,
+    jobs: Iterable[str],
+    staged: bool = False,
+    from_zero: Cursor | None = None,
+    **options,
 ) -> Warehouse:
     """`two_runs` of named jobs, which by default read the landed tables directly. The options are those of `Run`.
 

@@ -15,7 +15,7 @@ _ROW = ["table_name", "row_key", "second_key"]
 
 
 def differences(stored: Snapshot, rebuilt: Snapshot) -> DataFrame:
-    """The dimension, fact and mart rows that only one side has or that differ, with each side's amount if it has one."""
+    """The dimension, fact and mart rows that only one side has or that differ, with their amounts."""
     left = _comparable(stored).toDF(*_ROW, "stored", "stored_amount")
     right = _comparable(rebuilt).toDF(*_ROW, "rebuilt", "rebuilt_amount")
     kind = "CASE WHEN rebuilt IS NULL THEN 'only_stored' WHEN stored IS NULL THEN 'only_rebuilt' ELSE 'differs' END"

@@ -1,4 +1,4 @@
-"""Reports on sale lines: best sellers, products that sell together, prices charged, and agreement between the three systems."""
+"""Reports on sale lines: best sellers, product pairs, prices charged, and agreement between the three systems."""
 
 from functools import reduce
 

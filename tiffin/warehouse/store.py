@@ -110,8 +110,8 @@ class Snapshot:
     ) -> DataFrame:
         """The live rows of a table, or only those written `after_revision`, now or as of `at_revision`.
 
-        `narrow` drops unwanted rows at the scan, before anything is shuffled. It may look only at the id, the key and the
-        partitioning day, which a row shares with whatever supersedes it: one that moves is deleted from its old day.
+        `narrow` drops unwanted rows at the scan, before anything is shuffled. It may look only at the id, the key and
+        the day, which a row shares with whatever supersedes it: one that moves is deleted from its old day.
         """
         in_force = "true" if at_revision is None else f"revision <= {at_revision}"
         rows = narrow(self.changes(table, after_revision).where(f"change != '{DELETE}' AND {in_force}"))

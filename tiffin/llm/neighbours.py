@@ -95,9 +95,10 @@ def _search(tile: pa.Table, count: int, recall: float, trees: int, leaf_size: in
     wanted = int(np.sort(np.unique(ids, return_counts=True)[1])[-count - 1 :].sum())
     probes = forest.probes_for(queries[:: len(queries) // _CALIBRATION_QUERIES + 1], wanted, recall)
 
-    results = []
+    # To miss an entry with many copies would be to miss most of an answer.
+    results, weighty = [], copies > max(count // 2, 1)
     for query_id, query in zip(query_ids, queries):
-        entries = forest.search(query, wanted, probes)
+        entries = forest.search(query, wanted, probes, weighty)
         taken = np.minimum(copies[entries], count + 1)
         found = listed_ids[ranges(listed_from[entries], taken)]
         scores = np.repeat((vectors[entries] * query).sum(axis=1), taken)

@@ -64,12 +64,13 @@ class ProjectionForest:
                 heapq.heappush(queue, (cost + margin * margin, far))
             yield self._leaves[~node]
 
-    def search(self, query: np.ndarray, count: int, probes: int) -> np.ndarray:
+    def search(self, query: np.ndarray, count: int, probes: int, always: np.ndarray) -> np.ndarray:
         """Rerank the members of the first `probes` leaves, and of further ones while there are fewer than `count`.
 
-        Returns the `count` with the largest exact products, and any that come within rounding of them.
+        The vectors that the mask `always` marks are reranked too. Returns the `count` with the largest exact products,
+        and any that come within rounding of them.
         """
-        leaves, seen = self.leaves_by_promise(query), np.zeros(len(self.vectors), bool)
+        leaves, seen = self.leaves_by_promise(query), always.copy()
         seen[np.concatenate(list(islice(leaves, probes)))] = True
         while np.count_nonzero(seen) < min(count, len(seen)):
             seen[next(leaves)] = True

@@ -39,7 +39,8 @@ def test_on_the_sample_counts_are_exact_and_classes_beat_unigrams_on_held_out_te
 
 
 def test_odd_rows_score_as_the_model_says_whether_words_are_broadcast_or_joined(cramped_spark):
-    training = [(1, None), (2, ""), (3, " The\tTHE\x0bÉté\xa0été "), *((10 + n, prose(n % 9, 60)) for n in range(12))]
+    training = [(1, None), (2, ""), (3, " The\tTHE\x0bÉté\xa0été ")]
+    training += [(10 + n, prose(n % 9, 60)) for n in range(12)]
     rows = [*training, (None, "never seen"), (30, prose(40, 20_000)), (30, "the"), (30, "the")]
     sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "listed_words": 12}
     model = fit_class_model(documents(cramped_spark, training), **sizes)

@@ -84,7 +84,8 @@ def fit_class_model(
     """Count all words and unit bigrams of `text`, and cluster the units. A null text is empty: only an end token.
 
     The clustering holds one square matrix of the units, whatever the corpus's size. `listed_words` are broadcast; their
-    number changes no result. Repeated rows count each time. Without rows, every token is unknown.
+    number changes no result. Repeated rows count each time, and words of equal count rank by spelling. Without rows,
+    every token is unknown.
     """
     if classes < 2 or ending_units < 1:
         raise ValueError("it takes a class for the end, one for words, and a unit for rare words")
@@ -114,7 +115,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of an add-one unigram model.
-    A null text scores as an empty one. Ids may be null or shared, and repeated rows are scored each time.
+    A null text scores as an empty one, and a long one in full. Ids may be null or shared, and repeated rows are scored
+    each time. Other columns are ignored. No rows give no rows.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model.lexicon)
     class_of, log_steps, ends = model.class_of, model.log_steps(), model.texts

@@ -32,7 +32,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 1
 
     Null and empty texts have no words and match nothing. Repeated document rows are repeated in the result, and their
     ids may be null or shared. Items that share an id are listed once; one with a null id hits words but is not listed.
-    An empty benchmark hits nothing.
+    An empty benchmark hits nothing, and no documents give no rows. Long texts count in full. Other columns are ignored.
     """
     measured = _measure(docs, benchmark, window, one_word_in)
     rows = measured.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     wrapper from all its pages; so a large host is spread over many tasks, and each page is parsed and shuffled once.
 
     A null or empty html, or one without an article, gives an empty text. A page without a host in its url, or alone on
-    its host, is judged by its structure only. Copies of a page, repeated rows included, all keep their text.
+    its host, is judged by its structure only. Copies of a page, repeated rows included, all keep their text. Of equally
+    weighty regions the first wins. Long pages are read in full. Other columns are ignored. No rows give no rows.
     """
     if cohort_pages < 1:
         raise ValueError("a cohort holds at least one page")

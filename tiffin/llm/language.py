@@ -64,6 +64,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     `score` is the share by which the best dictionary beats the next, or a lone one beats plain compression. Below
     `min_margin` the text is rejected, though `lang_pred` still names the best guess; a tie goes to the first language
     by name. Null texts, texts without a letter and, without dictionaries, all texts are rejected as `und` with score 0.
+    Long texts count in full, repeated rows are judged alike, other columns pass through, and no rows give no rows.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(dict(dictionaries))
 

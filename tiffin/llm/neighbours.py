@@ -35,7 +35,7 @@ def nearest_neighbours(
 
     A query never finds its own id, and meets only vectors of its own length. Ties go to the smaller id. Rows take no
     part if their id is null or their vector is null, empty, zero or has a null or non-finite component. Rows that share
-    an id count as one, with the best score among them. No queries or no vectors give no rows.
+    an id count as one, with the best score among them. Other columns are ignored. An empty input gives no rows.
     """
     if min(count, trees, leaf_size) < 1 or not 0 < recall <= 1:
         raise ValueError("count, trees and leaf_size must be positive, and recall a share")

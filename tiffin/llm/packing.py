@@ -23,7 +23,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add to each row, by its `length`, a `sequence_id` from 0 and its `offset` there, without gaps or overlaps.
 
     Repeated rows are pieces of their own, and pieces of equal length are seated in the order of a hash of their rows.
-    A length that is null or not between 1 and `capacity` is an error. No rows give no rows.
+    A length that is null or not between 1 and `capacity` is an error. Other columns pass through, whatever their
+    names. No rows give no rows.
     """
     spark = prepare(pieces.sparkSession)
     sized = boxed(pieces, F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"))

@@ -46,6 +46,8 @@ def mark_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 17,
     Windows never cross documents, but may repeat within one, also overlapping. Every occurrence is marked, the first
     included. Null and empty texts, and those shorter than `length`, have no spans. A repeated row is another
     occurrence of its text. Ids may be null or shared. A text longer than `shard_bytes` is spread over several shards.
+    Other columns pass through, whatever their names, and no rows give no rows.
+
     `shard_bytes` and `max_runs`, the most runs that are merged for one key, bound memory and change no result.
     """
     if length < 1 or shard_bytes < 1 or 2 * shard_bytes + length > MAX_SHARD_BYTES:

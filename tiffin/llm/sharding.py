@@ -43,7 +43,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float]) -> Da
     """Add each row's `shard` and its `slot` there, from 0 without gaps, in an order shuffled by the key's hash.
 
     Rows with equal or null keys share a shard and get slots of their own, also when whole rows repeat. Slots are
-    counted over sorted ranges, so neither a shard nor a hot key has to pass through one task. No rows give no rows.
+    counted over sorted ranges, so neither a shard nor a hot key has to pass through one task. Other columns pass
+    through, whatever their names and sizes. No rows give no rows.
     """
     shard, draw = rendezvous_shard(F.col(key), weights), F.xxhash64(F.col(key).cast("string"))
     with workspace(prepare(rows.sparkSession)) as save:

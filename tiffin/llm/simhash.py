@@ -39,7 +39,8 @@ def near_duplicate_groups(
 
     Fingerprints link when they differ in at most `max_distance` bits. Null and empty texts have the fingerprint zero
     and link like any other. Repeated rows are repeated in the result. A null id links too, but is a `component_id`
-    only in a group without any id. No rows give no rows. `tile_rows` bounds a task's memory and changes no result.
+    only in a group without any id. A bit on which the shingles tie is zero, and long texts count in full. Other columns
+    are ignored. No rows give no rows. `tile_rows` bounds a task's memory and changes no result.
     """
     members, leaders = _group(docs, shingle_words, max_distance, tile_rows)
     grouped = members.join(leaders, "fingerprint")

@@ -27,7 +27,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
 
     Returns `doc_id`, `piece` from 0, `start` (the document's ids before it), `length` and `ids`, as little-endian
     unsigned 32-bit integers. A null or empty text is one piece with the end alone. Every row gives its own pieces,
-    whether its id is null, shared or unique. Executors do not need the file at `tokenizer_path`.
+    whether its id is null, shared or unique. Other columns are ignored, and no rows give no rows. Executors do not
+    need the file at `tokenizer_path`.
     """
     if capacity < 1:
         raise ValueError("a piece holds at least one token")

@@ -51,7 +51,8 @@ def write_archives(
 
     Of equal payloads of at least `min_revisit_bytes`, the page with the least id is the response and the others are
     revisits of it. A null html is an empty payload, and a null url is `about:blank`. Null ids rank last, and rows that
-    share the least id are all responses. No rows give no archives.
+    share the least id are all responses. A long page is one record, even beyond `archive_bytes`. Other columns are
+    ignored. No rows give no archives.
 
     A file gets its final name, a digest of its content, only when it is whole. An attempt that was lost may have left
     files behind; the returned list holds exactly those of the attempts that counted.

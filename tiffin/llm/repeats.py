@@ -13,7 +13,7 @@ Hashes only decide where windows meet. Every match is made on the bytes themselv
 runs are counted before they are shuffled, and an anchor with too many different runs is split by more of their bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial, reduce
 from itertools import pairwise
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import equal_runs, offsets_of, ranges, slices_by_size
-from tiffin.llm.rows import ROW_KEY, boxed, row_key, unboxed, utf8
+from tiffin.llm.rows import ROW_KEY, boxed, let, row_key, unboxed, utf8
 from tiffin.llm.runtime import Save, checkpoint, join_side, prepare, workspace
 from tiffin.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 from tiffin.operators.dedup import repeated_keys
@@ -102,10 +102,15 @@ def _pieces(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Cut texts into overlapping pieces, so that each window lies in exactly one."""
     starts = F.sequence(F.lit(0), F.length("bytes") - length, F.lit(shard_bytes))
 
-    def piece(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.substring("bytes", start + 1, shard_bytes + length - 1).alias("bytes"))
+    def piece(text: Column, start: Column) -> Column:
+        return F.struct(start.alias("start"), F.substring(text, start + 1, shard_bytes + length - 1).alias("bytes"))
 
-    return texts.select(*ROW_KEY, F.inline(F.transform(starts, piece)))
+    return texts.select(*ROW_KEY, _excerpts(starts, piece))
+
+
+def _excerpts(places: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
+    """A row for each of `places` in `bytes`. Every mention of a binary column copies it, so it is read only once."""
+    return F.inline(let(F.col("bytes"), lambda text: F.transform(places, lambda place: excerpt(text, place))))
 
 
 class _Windows:
@@ -199,11 +204,11 @@ def _fetch(sent: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Give each run its bytes. A run of a repeated row comes once per row, which rightly makes it a repeat."""
     wanted = sent.groupBy(ROW_KEY).agg(F.collect_set(F.struct("key", "place", "start", "windows")).alias("runs"))
 
-    def with_bytes(run: Column) -> Column:
-        content = F.substring("bytes", run["start"] + 1, run["windows"] + length - 1)
+    def with_bytes(text: Column, run: Column) -> Column:
+        content = F.substring(text, run["start"] + 1, run["windows"] + length - 1)
         return run.withField("bytes", content).dropFields("windows")
 
-    fetched = texts.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(F.transform("runs", with_bytes)))
+    fetched = texts.join(wanted, ROW_KEY).select(*ROW_KEY, _excerpts(F.col("runs"), with_bytes))
     return fetched.withColumn("copies", F.lit(1))
 
 

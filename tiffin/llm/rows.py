@@ -1,4 +1,6 @@
-"""Identity of document rows, and keeping a caller's columns apart from an operator's own."""
+"""Column helpers: the identity of document rows, and keeping a caller's columns apart from an operator's own."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it inside its own lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def boxed(rows: DataFrame, *derived: Column | str) -> DataFrame:
     """The caller's columns inside one struct, `row`, beside `derived` ones, so that no names can clash."""
     return rows.select(F.struct("*").alias("row"), *derived)

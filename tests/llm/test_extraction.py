@@ -72,7 +72,8 @@ def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("just text", "just text"),
+        ("just text &amp", "just text &"),
+        ("<p>1 < 2, cut off <a href='" + "x<a " * 50_000, "1 < 2, cut off"),
         ("<p>a <b>b</b>c &amp; &#233;\n\t d&nbsp;e<br>f<p>g", "a bc & é d e\nf\ng"),
         ("<script>document.write('</p>x')</script><style>p{}</style><!-- <p>c --><![bad]><p>kept", "kept"),
         ("<article>a<p hidden>h</p><span style='display: none'>h</span><ul><li>b<li>c</ul>d</article>", "a\nb\nc\nd"),
@@ -82,7 +83,7 @@ def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
         ("<nav>menu</nav><form><label>Name</label></form><footer>end</footer>", ""),
         ("</div></p>" + "<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=lambda text: text[:12],
 )
 def test_a_lone_page_is_read_by_its_structure(markup, text):
     assert extract(markup) == [text]

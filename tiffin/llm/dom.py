@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_CLASS = re.compile(r"(?:author|category|tag|topic|(?:.*[-_])?(?:has|is|no|with|without))[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[a-zA-Z!/?]")
 _DIGITS = re.compile(r"\d+")
 
 # Deeper elements hand their text to the deepest kept one, as in browsers.
@@ -104,7 +105,9 @@ class _TreeBuilder(HTMLParser):
         self._parts, self._linked = [], 0
 
     def finish(self) -> Node:
-        self.close()
+        """A tag or comment that the page never closes is dropped, as in browsers, and not taken for text."""
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._close_from(0)
         self._end_block()
         return self._path[0]

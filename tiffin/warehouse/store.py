@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable
 from copy import copy
 from dataclasses import replace
 from datetime import date
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,7 +149,7 @@ class Snapshot:
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
         if not table.partitioned_by:
             return self.spark.read.schema(schema).parquet(*folders)
-        rows = self.spark.read.schema(schema).option("basePath", self.folder(table)).parquet(*folders)
+        rows = _read_day_folders(self.spark, schema, self.folder(table), *folders)
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
@@ -282,5 +283,11 @@ class Transaction(Snapshot):
         logger.debug("commit %d changed the tables %s and the cursors %s", head.version + 1, list(tables), workflows)
 
 
+@lru_cache(maxsize=32)
+def _read_day_folders(spark: SparkSession, schema: str, table_folder: str, *part_folders: str) -> DataFrame:
+    """A written part never changes, so its many folders need not be listed again for each job that reads it."""
+    return spark.read.schema(schema).option("basePath", table_folder).parquet(*part_folders)
+
+
 def _changed(before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
     return {name: value for name, value in after.items() if before.get(name) != value}

@@ -49,8 +49,10 @@ def _path(query: Query) -> Path:
 
 def _definitions() -> dict[str, str]:
     """Each paragraph of the terms file defines one name, from names defined above it."""
-    template = Template(_TERMS.read_text())
-    scopes = {"early_": f"landed_ts < '{CUTOFF}'", "": "true"}
-    variants = (template.safe_substitute(p=prefix, landed=landed) for prefix, landed in scopes.items())
-    paragraphs = (paragraph.strip() for variant in variants for paragraph in variant.split("\n\n"))
+    scopes = {"": "true", "early_": f"landed_ts < '{CUTOFF}'"}
+    paragraphs = (
+        Template(paragraph.strip()).safe_substitute(p=prefix, landed=landed)
+        for paragraph in _TERMS.read_text().split("\n\n")
+        for prefix, landed in scopes.items()
+    )
     return {re.search(r"^(\w+) AS ", paragraph, re.MULTILINE)[1]: paragraph for paragraph in paragraphs}

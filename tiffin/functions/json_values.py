@@ -124,16 +124,16 @@ def _inspected_value(raw: str, field: Field) -> str:
 
 def _convert(text: str, field: Field) -> str:
     """A number with an exponent beyond its own length vanishes or overflows. Expanding it could take hours."""
-    spelled = rf"regexp_extract({text}, r'\A{field.pattern}\z', 0)"
     if not field.is_decimal:
-        return f"try_cast({spelled} AS {field.sql_type})"
-    exponent, reach = "try_cast(regexp_extract(number, '[eE](.*)', 1) AS double)", f"(length(number) + {_MAX_DIGITS})"
+        return rf"try_cast(regexp_extract({text}, r'\A{field.pattern}\z', 0) AS {field.sql_type})"
+    exponent, reach = f"try_cast(regexp_extract({text}, '[eE](.*)', 1) AS double)", f"(length({text}) + {_MAX_DIGITS})"
     tamed = rf"""CASE
-        WHEN number RLIKE r'\A[-0.]++[eE]' OR {exponent} < -{reach} THEN '0'
+        WHEN {text} NOT RLIKE r'\A{field.pattern}\z' THEN NULL
+        WHEN {text} RLIKE r'\A[-0.]++[eE]' OR {exponent} < -{reach} THEN '0'
         WHEN {exponent} > {reach} THEN NULL
-        ELSE number
+        ELSE {text}
     END"""
-    return _let("number", spelled, f"try_cast({tamed} AS {field.sql_type})")
+    return f"try_cast({tamed} AS {field.sql_type})"
 
 
 def _is_null(value: str, _: Field) -> str:

@@ -37,6 +37,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",
+        # A small batch can touch many days. Its files are better written side by side, and listed without a job.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     }
     builder = SparkSession.builder.appName("tiffin").config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

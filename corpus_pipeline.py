@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Stages are parted by P
 folder, so a lost executor costs part of one stage at most. An empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tiffin.llm.repeats import remove_repeats
 from tiffin.llm.rows import boxed, unboxed
 from tiffin.llm.runtime import checkpoint, workspace
 from tiffin.llm.simhash import drop_near_duplicates
+from tiffin.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = save(stage(spark, docs, sf_dir)).rows
         return checkpoint(last(spark, docs, sf_dir)).rows
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and lay it out in training sequences.")
+    parser.add_argument("sources", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the layout, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.sources).write.parquet(arguments.output)

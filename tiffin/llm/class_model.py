@@ -27,7 +27,7 @@ from tiffin.llm.arrays import offsets_of, slices_by_size, split_words
 from tiffin.llm.exchange import class_bigrams, exchange_classes
 from tiffin.llm.runtime import checkpoint, prepare
 
-_STEP_BYTES = 6 << 20
+_STEP_BYTES = 3 << 20
 _LONGEST_LISTED_WORD = 48
 _ENDING_CHARACTERS = 3
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rest array<string>"

@@ -10,14 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.rows import ROW_KEY, boxed, row_key, unboxed
+from tiffin.llm.rows import ROW_KEY, boxed, let, row_key, unboxed
 from tiffin.llm.runtime import checkpoint, fits_broadcast, join_side, prepare
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Texts are winnowed in overlapping blocks of words, which bounds what each fingerprint's row carries along.
 _BLOCK_WORDS = 512
-_POSITION_MASK = (1 << 20) - 1
+_POSITION_MASK = (1 << 12) - 1
 _FINGERPRINT_ROW_BYTES = 128
 _SIDES = ("before", "onward")
 
@@ -47,7 +47,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, o
 
 def _measure(docs: DataFrame, benchmark: DataFrame, window: int, one_word_in: int) -> DataFrame:
     if not 1 <= window <= _POSITION_MASK - _BLOCK_WORDS:
-        raise ValueError("the window must hold at least one word, and fewer than a million")
+        raise ValueError(f"the window must hold from 1 to {_POSITION_MASK - _BLOCK_WORDS} words")
     spark = prepare(docs.sparkSession)
     marks = checkpoint(
         _item_fingerprints(benchmark, window),
@@ -58,11 +58,10 @@ def _measure(docs: DataFrame, benchmark: DataFrame, window: int, one_word_in: in
 
     blocks = _blocks(docs.select("doc_id", *row_key(), _words("text").alias("words")), window)
     # Each block also yields a mark that matches nothing, through which a document without hits stays in the result.
-    roll_call = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64(*ROW_KEY).alias("fingerprint")))
-    winnowed = F.concat(roll_call, *(_winnow(guarantee) for guarantee in sorted(marks.metrics["guarantees"])))
-    marked = blocks.withColumn("marks", winnowed).select("*", F.inline_outer("marks")).drop("marks")
-    meets = F.expr("fingerprint = item_fingerprint AND at >= 0")
-    answers_roll_call = (F.col("at") < 0) & (F.col("first_word") == 0)
+    roll_call, is_roll_call = F.array(F.xxhash64(*ROW_KEY).bitwiseOR(_POSITION_MASK)), F.col("at") == _POSITION_MASK
+    marked = _each_mark(blocks, F.concat(roll_call, *map(_winnow, sorted(marks.metrics["guarantees"]))))
+    meets = (F.col("fingerprint") == F.col("item_fingerprint")) & ~is_roll_call
+    answers_roll_call = is_roll_call & (F.col("first_word") == 0)
     of_interest = answers_roll_call | F.col("needed").isNotNull()
     if fits_broadcast(spark, marks.metrics["size"] or 0):
         hits = marked.join(F.broadcast(items), meets, "left").where(of_interest).withColumns(_context(window))
@@ -94,8 +93,8 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     def by_guarantee(value: Callable[[int], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("needed") >= guarantee, value(guarantee)) for guarantee in guarantees))
 
-    marked = blocks.withColumns({"guarantee": by_guarantee(F.lit), "marks": by_guarantee(_winnow)})
-    marked = marked.select("*", F.inline_outer("marks")).where("fingerprint IS NOT NULL").withColumns(_context(window))
+    marked = _each_mark(blocks.withColumn("guarantee", by_guarantee(F.lit)), by_guarantee(_winnow))
+    marked = marked.where("fingerprint IS NOT NULL").withColumns(_context(window))
     return marked.select("fingerprint", "item_id", "needed", "guarantee", *_SIDES).distinct()
 
 
@@ -108,50 +107,47 @@ def _blocks(texts: DataFrame, window: int) -> DataFrame:
     """Cut `words` into blocks so that each window lies within one. A text without words keeps one empty block."""
     n_words = F.size("words")
     firsts = F.sequence(F.lit(0), F.greatest(n_words - window, F.lit(0)), F.lit(_BLOCK_WORDS))
+    block = F.slice("words", F.col("first_word") + 1, _BLOCK_WORDS + window - 1)
+    cut = texts.withColumn("first_word", F.explode_outer(firsts))
+    return cut.withColumns({"n_words": n_words.cast("long"), "words": block})
 
-    def block(first: Column) -> Column:
-        words = F.slice("words", first + 1, _BLOCK_WORDS + window - 1)
-        return F.struct(first.alias("first_word"), words.alias("words"))
 
-    cut = texts.withColumns({"n_words": n_words.cast("long"), "blocks": F.transform(firsts, block)}).drop("words")
-    return cut.select("*", F.inline_outer("blocks")).drop("blocks")
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Fold every `width` consecutive values into one, in passes that each double the reach; the last may overlap."""
+    if width == 1:
+        return values
+    step = width // 2
 
+    def with_shifted(halves: Column) -> Column:
+        size = F.size(halves) - step
+        return F.zip_with(F.slice(halves, 1, size), F.slice(halves, 1 + step, size), combine)
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it inside its own lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _sliding(values: Column, width: int, combine: Callable[[Column, list[Column]], Column]) -> Column:
-    """`combine(position, neighbours)` for every `width` consecutive values, of which there must be that many."""
-
-    def over(bound: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(bound) - width)
-        return F.transform(positions, lambda at: combine(at, [F.get(bound, at + step) for step in range(width)]))
-
-    return _with(values, over)
+    return let(_sliding(values, width - step, combine), with_shifted)
 
 
 def _winnow(guarantee: int) -> Column:
-    """Marks (`at`, `fingerprint`) of `words`, such that any `guarantee` consecutive words hold a whole marked gram.
+    """Marks on grams of `words`, such that any `guarantee` consecutive words hold a whole marked gram.
 
-    A gram's position is kept in the low bits of its hash, so one minimum finds the leftmost least gram of a window.
+    A mark is a gram's hash with its position in the low bits, so one minimum finds the leftmost least gram of a window.
     """
     gram = guarantee // 2 + 1
-    hashes = _sliding(F.col("words"), gram, lambda at, words: F.xxhash64(*words).bitwiseAND(~_POSITION_MASK) + at)
-    chosen = F.array_distinct(_sliding(hashes, guarantee - gram + 1, lambda _, rivals: F.least(rivals[0], *rivals)))
+    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    gram_hashes = _sliding(word_hashes, gram, lambda one, other: F.xxhash64(one, other))
+    marks = F.transform(gram_hashes, lambda value, at: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+    chosen = F.array_distinct(_sliding(marks, guarantee - gram + 1, lambda one, other: F.least(one, other)))
+    return F.when(F.size("words") >= guarantee, chosen).otherwise(F.array())
 
-    def mark(least: Column) -> Column:
-        at = least.bitwiseAND(_POSITION_MASK).cast("int")
-        fingerprint = F.xxhash64(F.lit(guarantee), F.slice("words", at + 1, gram))
-        return F.struct(at.alias("at"), fingerprint.alias("fingerprint"))
 
-    return F.when(F.size("words") >= guarantee, F.transform(chosen, mark)).otherwise(F.array())
+def _each_mark(blocks: DataFrame, marks: Column) -> DataFrame:
+    """One row per mark, with its position `at` in the block and its `fingerprint`."""
+    rows = blocks.withColumn("marks", marks).withColumn("mark", F.explode_outer("marks"))
+    at, fingerprint = (F.col("mark").bitwiseAND(mask) for mask in (_POSITION_MASK, ~_POSITION_MASK))
+    return rows.withColumns({"at": at.cast("int"), "fingerprint": fingerprint}).drop("marks", "mark")
 
 
 def _context(window: int) -> dict[str, Column]:
     """The words before a mark, nearest first, and those from it on: as far as any window around the mark reaches."""
-    at = F.greatest("at", F.lit(0))
+    at = F.col("at")
     reach = F.least(at, F.lit(window - 1))
     return {"before": F.reverse(F.slice("words", at - reach + 1, reach)), "onward": F.slice("words", at + 1, window)}
 
@@ -170,4 +166,4 @@ def _joined(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return _with(F.struct(spans["start"].alias("starts"), F.sort_array(spans["end"]).alias("ends")), join)
+    return let(F.struct(spans["start"].alias("starts"), F.sort_array(spans["end"]).alias("ends")), join)

@@ -8,6 +8,8 @@ import numpy as np
 
 _SPLIT_SAMPLE = 256
 _SPLIT_ROUNDS = 3
+# Candidates are gathered in steps that stay in the processor's cache.
+_RERANK_STEP = 512
 
 
 class ProjectionForest:
@@ -75,7 +77,9 @@ class ProjectionForest:
         while np.count_nonzero(seen) < min(count, len(seen)):
             seen[next(leaves)] = True
         candidates = np.flatnonzero(seen)
-        return candidates[_best(self.vectors.take(candidates, axis=0) @ query, count)]
+        steps = (candidates[first : first + _RERANK_STEP] for first in range(0, len(candidates), _RERANK_STEP))
+        scores = np.concatenate([self.vectors.take(step, axis=0) @ query for step in steps])
+        return candidates[_best(scores, count)]
 
     def probes_for(self, queries: np.ndarray, count: int, recall: float) -> int:
         """How many leaves it takes to find the share `recall` of what brute force finds for these queries."""

@@ -2,10 +2,16 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Exchange clustering
-moves *units* between classes. A frequent word is a unit of its own. Rarer words, whose few neighbours would only be
-overfitted, move together with the words of the same ending, which also gives an unseen word a class. Every word keeps
-its own count for its emission, and all counts cover all training texts. Both factors are smoothed by adding one.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Classes are found
+by exchange clustering, in two steps.
+
+1. *Units* are exchanged one after another. A very frequent word is a unit of its own, and the other words form units
+   by their ending, which also gives an unseen word a class.
+2. Spark counts the classes of each further word's neighbours, and its tasks exchange these words side by side
+   (Uszkoreit and Brants, 2008). A rare word, whose few neighbours would only be overfitted, stays with its ending.
+
+Every word keeps its own count for its emission, and all counts cover all training texts. Both factors are smoothed by
+adding one.
 
 The vocabulary stays a table. Only its most frequent words are broadcast; the others are looked up by a join.
 """
@@ -13,9 +19,7 @@ The vocabulary stays a table. Only its most frequent words are broadcast; the ot
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,36 +28,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets_of, slices_by_size, split_words
-from tiffin.llm.exchange import class_bigrams, exchange_classes
+from tiffin.llm.exchange import best_class, class_bigrams, exchange_classes
 from tiffin.llm.runtime import checkpoint, prepare
+from tiffin.llm.tallies import collect_totals, map_totals, tally
 
 _STEP_BYTES = 3 << 20
 _LONGEST_LISTED_WORD = 48
 _ENDING_CHARACTERS = 3
+_FEWEST_USES_TO_MOVE = 2
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rest array<string>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words in falling order, with their counts, and how words map to units. Unit 0 is the end."""
+    """The most frequent words in falling order, with their counts, and the group of any word: its unit or its class.
+
+    `word_groups` are those of the first words, and the other words have one of `ending_groups`. Group 0 is the end.
+    """
 
     words: pa.Array
     counts: np.ndarray
-    word_units: int
-    ending_units: int
-
-    @property
-    def units(self) -> int:
-        return 1 + self.word_units + self.ending_units
+    word_groups: np.ndarray
+    ending_groups: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, or -1 if it is not listed, and its unit."""
+        """Each word's rank, or -1 if it is not listed, and its group."""
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        units, rare = ranks + 1, (ranks < 0) | (ranks >= self.word_units)
+        rare = (ranks < 0) | (ranks >= len(self.word_groups))
         endings = pc.utf8_slice_codeunits(words.filter(rare), -_ENDING_CHARACTERS).dictionary_encode()
-        groups = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
-        units[rare] = (1 + self.word_units + groups % self.ending_units)[endings.indices.to_numpy()]
-        return ranks, units
+        draws = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
+        groups = np.empty(len(ranks), np.int32)
+        groups[~rare] = self.word_groups[ranks[~rare]]
+        groups[rare] = self.ending_groups[draws % len(self.ending_groups)][endings.indices.to_numpy()]
+        return ranks, groups
+
+    def groups_only(self) -> "Lexicon":
+        """The smallest lexicon that gives the same groups."""
+        own = np.arange(len(self.word_groups))
+        return replace(self, words=self.words.take(own), counts=self.counts[own])
 
 
 @dataclass(frozen=True)
@@ -65,7 +77,6 @@ class ClassModel:
     tokens: int
     types: int
     lexicon: Lexicon
-    class_of: np.ndarray
     transitions: np.ndarray
     class_types: np.ndarray
 
@@ -79,13 +90,20 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 48, word_units: int = 1024, ending_units: int = 1023, listed_words: int = 200_000
+    docs: DataFrame,
+    classes: int = 48,
+    word_units: int = 1024,
+    ending_units: int = 1023,
+    exchanged_words: int = 40_000,
+    sweeps: int = 1,
+    listed_words: int = 200_000,
 ) -> ClassModel:
-    """Count all words and unit bigrams of `text`, and cluster the units. A null text is empty: only an end token.
+    """Count all words and bigrams of `text`, and cluster the words. A null text is empty: only an end token.
 
-    The clustering holds one square matrix of the units, whatever the corpus's size. `listed_words` are broadcast; their
-    number changes no result. Repeated rows count each time, and words of equal count rank by spelling. Without rows,
-    every token is unknown.
+    The `exchanged_words` most frequent words may leave the class of their ending, in `sweeps` that each read the texts
+    twice. Whatever the corpus's size, a task holds a square matrix of the units, or two counts for each such word and
+    class. `listed_words` are broadcast; their number changes no result. Repeated rows count each time, and words of
+    equal count rank by spelling. Without rows, every token is unknown.
     """
     if classes < 2 or ending_units < 1:
         raise ValueError("it takes a class for the end, one for words, and a unit for rare words")
@@ -93,21 +111,29 @@ def fit_class_model(
     texts = _texts(docs)
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary.rows, max(listed_words, word_units))
+    frequent = _most_frequent(vocabulary.rows, max(listed_words, exchanged_words, word_units))
     words, counts = frequent["word"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
-    lexicon = Lexicon(words, counts, word_units, ending_units)
-    bigrams, unit_types = _count_units(texts, vocabulary.rows, lexicon)
+
+    units = 1 + np.arange(min(word_units, len(words)) + ending_units)
+    by_unit = Lexicon(words, counts, units[:-ending_units], units[-ending_units:])
+    bigrams, unit_types = _count_groups(texts, vocabulary.rows, by_unit, 1 + len(units))
     class_of = exchange_classes(bigrams, classes)
-    ends = int(bigrams[:, 0].sum())
+    lexicon = Lexicon(words, counts, class_of[by_unit.word_groups], class_of[by_unit.ending_groups])
+    transitions, class_types = class_bigrams(bigrams, class_of, classes), np.bincount(class_of, unit_types, classes)
+
+    movable = range(word_units, np.count_nonzero(counts[:exchanged_words] >= _FEWEST_USES_TO_MOVE))
+    for _ in range(sweeps if movable else 0):
+        lexicon = _exchange_words(texts, lexicon, transitions, movable)
+        transitions, class_types = _count_groups(texts, vocabulary.rows, lexicon, classes)
+    ends = int(transitions[:, 0].sum())
     return ClassModel(
         vocabulary=vocabulary.rows,
         texts=ends,
-        tokens=int(bigrams.sum()),
+        tokens=int(transitions.sum()),
         types=vocabulary.count + (ends > 0),
         lexicon=lexicon,
-        class_of=class_of,
-        transitions=class_bigrams(bigrams, class_of, classes),
-        class_types=np.bincount(class_of, unit_types, classes),
+        transitions=transitions,
+        class_types=class_types,
     )
 
 
@@ -119,11 +145,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     each time. Other columns are ignored. No rows give no rows.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model.lexicon)
-    class_of, log_steps, ends = model.class_of, model.log_steps(), model.texts
+    log_steps, ends = model.log_steps(), model.texts
 
     def score_listed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_size(batches, "text", _STEP_BYTES):
-            yield _partial_scores(batch, shared.value, class_of, log_steps, ends)
+            yield _partial_scores(batch, shared.value, log_steps, ends)
 
     partial = _texts(docs, F.col("doc_id").cast("long")).mapInArrow(score_listed_words, _PARTIAL_SCORES)
     partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id())).rows
@@ -164,50 +190,54 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     return short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
 
 
-def _count_units(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix of unit bigrams, and the number of distinct words in each unit, which travels as one more row."""
-    own = np.arange(min(lexicon.word_units, len(lexicon.words)))
-    lexicon = Lexicon(lexicon.words.take(own), lexicon.counts[own], lexicon.word_units, lexicon.ending_units)
-    size, schema = lexicon.units, "row int, columns array<int>, counts array<long>"
+def _tokens(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ranks and groups of the tokens of some whole texts at a time."""
+    for batch in slices_by_size(batches, "text", _STEP_BYTES):
+        words, lengths = _words(batch)
+        ranks, groups = lexicon.look_up(words)
+        yield _with_ends(ranks, lengths, -1), _with_ends(groups, lengths, 0)
 
-    def count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for batch in slices_by_size(batches, "text", _STEP_BYTES):
-            words, lengths = _words(batch)
-            units = _with_ends(lexicon.look_up(words)[1], lengths, 0)
-            np.add.at(counts, np.roll(units, 1).astype(np.int64) * size + units, 1)
-        yield _sparse_rows(enumerate(counts.reshape(size, size)))
-
-    def count_types(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (np.bincount(lexicon.look_up(batch["word"])[1], minlength=size) for batch in batches)
-        yield _sparse_rows([(size, sum(counts, np.zeros(size, np.int64)))])
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in zip(batch["row"].to_pylist(), batch["columns"], batch["counts"]))
-        for row, of_row in groupby(parts, itemgetter(0)):
-            total = np.zeros(size, np.int64)
-            for _, columns, counts in of_row:
-                total[columns.values.to_numpy()] += counts.values.to_numpy()
-            yield _sparse_rows([(row, total)])
-
-    partial = texts.mapInArrow(count_bigrams, schema).union(vocabulary.select("word").mapInArrow(count_types, schema))
-    summed = partial.repartition("row").sortWithinPartitions("row").mapInArrow(add_up, schema).toArrow()
-    matrix = np.zeros((size + 1, size))
-    for row, columns, counts in zip(summed["row"].to_pylist(), summed["columns"], summed["counts"]):
-        matrix[row, columns.values.to_numpy()] = counts.values.to_numpy()
+
+def _count_groups(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, size: int) -> tuple[np.ndarray, ...]:
+    """The bigram counts of `size` groups, and the number of distinct words in each, which travels as one more row."""
+    shared, shape = texts.sparkSession.sparkContext.broadcast(lexicon.groups_only()), (size + 1, size)
+
+    def bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((np.roll(groups, 1), groups) for _, groups in _tokens(batches, shared.value))
+
+    def types(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((size, shared.value.look_up(batch["word"])[1]) for batch in batches)
+
+    tallies = tally(texts, bigrams, shape).union(tally(vocabulary.select("word"), types, shape))
+    matrix = collect_totals(tallies, shape).astype(float)
     return matrix[:size], matrix[size]
 
 
-def _sparse_rows(rows: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    filled = [(row, counts) for row, counts in rows if counts.any()]
-    columns = [np.flatnonzero(counts).astype(np.int32) for _, counts in filled]
-    return pa.record_batch(
-        {
-            "row": pa.array([row for row, _ in filled], pa.int32()),
-            "columns": pa.array(columns, pa.list_(pa.int32())),
-            "counts": pa.array([counts[counts > 0] for _, counts in filled], pa.list_(pa.int64())),
-        }
-    )
+def _exchange_words(texts: DataFrame, lexicon: Lexicon, transitions: np.ndarray, movable: range) -> Lexicon:
+    """Move each word whose rank is `movable` to the class that suits it best, given where all others are now."""
+    classes, class_of = len(transitions), lexicon.look_up(lexicon.words[: movable.stop])[1]
+    shared = texts.sparkSession.sparkContext.broadcast(replace(lexicon, word_groups=class_of).groups_only())
+    # A word's row counts the classes after it, then those before it, and last how often it follows itself.
+    shape = (movable.stop, 2 * classes + 1)
+
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for ranks, groups in _tokens(batches, shared.value):
+            at = np.flatnonzero(ranks >= movable.start)
+            yield ranks[at], np.where(ranks[at + 1] == ranks[at], 2 * classes, groups[at + 1])
+            at = at[ranks[at - 1] != ranks[at]]
+            yield ranks[at], classes + groups[at - 1]
+
+    def choose(totals: np.ndarray) -> pa.RecordBatch:
+        # A move has to gain more than it takes to name the new class.
+        ranks, toll = np.flatnonzero(totals.any(axis=1)), math.log(classes)
+        rows = ((class_of[rank], totals[rank]) for rank in ranks)
+        chosen = [best_class(transitions, old, row[:classes], row[classes:-1], row[-1], toll) for old, row in rows]
+        return pa.record_batch({"rank": ranks, "class": pa.array(chosen, pa.int32())})
+
+    moves = map_totals(tally(texts, neighbours, shape), shape, choose, "rank long, class int").toArrow()
+    moved = class_of.copy()
+    moved[moves["rank"].to_numpy()] = moves["class"].to_numpy()
+    return replace(lexicon, word_groups=moved)
 
 
 def _with_ends(values: np.ndarray, lengths: np.ndarray, end: float) -> np.ndarray:
@@ -215,13 +245,11 @@ def _with_ends(values: np.ndarray, lengths: np.ndarray, end: float) -> np.ndarra
     return np.insert(values, np.cumsum(lengths), end)
 
 
-def _partial_scores(
-    batch: pa.RecordBatch, lexicon: Lexicon, class_of: np.ndarray, log_steps: np.ndarray, ends: int
-) -> pa.RecordBatch:
+def _partial_scores(batch: pa.RecordBatch, lexicon: Lexicon, log_steps: np.ndarray, ends: int) -> pa.RecordBatch:
     """All of each text's score but the counts of its unlisted words, which are returned as `rest`."""
     words, lengths = _words(batch)
-    ranks, units = lexicon.look_up(words)
-    classes = class_of[_with_ends(units, lengths, 0)]
+    ranks, groups = lexicon.look_up(words)
+    classes = _with_ends(groups, lengths, 0)
     log_counts = _with_ends(np.log10(np.append(lexicon.counts, 0) + 1)[ranks], lengths, math.log10(ends + 1))
     firsts = offsets_of(lengths + 1)[:-1]
     rest_offsets = offsets_of(ranks < 0)[offsets_of(lengths)]

@@ -15,7 +15,6 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.
     class_of = np.zeros(len(bigrams), np.int64)
     class_of[movable] = 1 + np.arange(len(movable)) % (classes - 1)
     pairs = class_bigrams(bigrams, class_of, classes)
-    sizes = np.bincount(class_of, totals, classes)
 
     for _ in range(sweeps):
         before = class_of.copy()
@@ -25,18 +24,31 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.
             incoming = np.bincount(class_of, bigrams[:, unit], classes)
             outgoing[old] -= loops
             incoming[old] -= loops
+            class_of[unit] = new = best_class(pairs, old, outgoing, incoming, loops)
             _move(pairs, old, -outgoing, -incoming, -loops)
-            sizes[old] -= totals[unit]
-            dilution = _n_log_n(sizes + totals[unit]) - _n_log_n(sizes)
-            gains = _pair_gains(pairs, outgoing, incoming, loops) - 2 * dilution
-            class_of[unit] = new = 1 + np.argmax(gains[1:])
             _move(pairs, new, outgoing, incoming, loops)
-            sizes[new] += totals[unit]
         if np.array_equal(before, class_of):
             break
     return class_of
 
 
+def best_class(
+    pairs: np.ndarray, old: int, outgoing: np.ndarray, incoming: np.ndarray, loops: float, toll: float = 0.0
+) -> int:
+    """The class, other than 0, in which a unit of class `old` gives the class bigrams `pairs` most likelihood.
+
+    `outgoing` and `incoming` count the unit's neighbours by class, and `loops` how often it follows itself, which the
+    other two leave out. It stays unless a move raises the log likelihood by `toll`.
+    """
+    others = pairs.copy()
+    _move(others, old, -outgoing, -incoming, -loops)
+    sizes = others.sum(axis=0)
+    dilution = _n_log_n(sizes + incoming.sum() + loops) - _n_log_n(sizes)
+    gains = _pair_gains(others, outgoing, incoming, loops) - 2 * dilution
+    gains[old] += toll
+    return 1 + int(np.argmax(gains[1:]))
+
+
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     membership = np.eye(classes)[class_of]
     return membership.T @ bigrams @ membership

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tests.llm.support import documents, prose, sample_rows
 from tests.support import rows_of
 from tiffin.llm import queries
 from tiffin.llm.class_model import fit_class_model, score_texts
-from tiffin.llm.exchange import exchange_classes
+from tiffin.llm.exchange import best_class, class_bigrams, exchange_classes
 
 END = b""
 
@@ -42,13 +43,12 @@ def test_odd_rows_score_as_the_model_says_whether_words_are_broadcast_or_joined(
     training = [(1, None), (2, ""), (3, " The\tTHE\x0bÉté\xa0été ")]
     training += [(10 + n, prose(n % 9, 60)) for n in range(12)]
     rows = [*training, (None, "never seen"), (30, prose(40, 20_000)), (30, "the"), (30, "the")]
-    sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "listed_words": 12}
+    sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "exchanged_words": 11, "listed_words": 12}
     model = fit_class_model(documents(cramped_spark, training), **sizes)
     counts, steps = Counter(token for _, text in training for token in tokens_of(text)), model.log_steps()
 
     def classes_of(words: list[bytes]) -> list[int]:
-        _, units = model.lexicon.look_up(pa.array([word.decode() for word in words], pa.string()))
-        return model.class_of[units].tolist()
+        return model.lexicon.look_up(pa.array([word.decode() for word in words], pa.string()))[1].tolist()
 
     def score(text: str | None) -> float:
         classes = [0, *classes_of(tokens_of(text)[:-1]), 0]
@@ -71,6 +71,39 @@ def test_exchange_finds_the_classes_of_a_cyclic_grammar():
     assert len(set(zip(role, class_of))) == len(set(class_of)) == 4
 
 
+def test_the_best_class_is_the_one_that_brute_force_finds():
+    dice = np.random.default_rng(4)
+    stream = dice.zipf(1.3, 3000) % 20
+    bigrams, class_of = np.zeros((20, 20)), np.append(0, dice.integers(1, 5, 19))
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+
+    def likelihood(unit: int, target: int) -> float:
+        classes = np.where(np.arange(20) == unit, target, class_of)[stream]
+        steps, sizes = Counter(zip(np.roll(classes, 1), classes)), Counter(classes)
+        return sum(count * math.log(count / sizes[one] / sizes[other]) for (one, other), count in steps.items())
+
+    pairs, between = class_bigrams(bigrams, class_of, 5), bigrams * (1 - np.eye(20))
+    for unit in range(1, 20):
+        outgoing, incoming = (np.bincount(class_of, counts, 5) for counts in (between[unit], between[:, unit]))
+        chosen = best_class(pairs, class_of[unit], outgoing, incoming, bigrams[unit, unit])
+        assert likelihood(unit, chosen) == pytest.approx(max(likelihood(unit, target) for target in range(1, 5)))
+
+
+def test_words_leave_a_misleading_ending_and_their_bigrams_are_counted_anew(cramped_spark):
+    dice = random.Random(2)
+    roles = [[common] * 6 + [f"{common}{n}ing" for n in range(6)] for common in ("red", "cat", "ran")]
+    texts = [[dice.choice(words) for words in (roles[0], *roles)] for _ in range(400)]
+    docs = documents(cramped_spark, enumerate(map(" ".join, texts)))
+    model = fit_class_model(docs, classes=5, word_units=3, ending_units=1, sweeps=3)
+    vocabulary = sorted({word for words in roles for word in words})
+    class_of = dict(zip(vocabulary, model.lexicon.look_up(pa.array(vocabulary))[1]))
+    assert len({(word[:3], found) for word, found in class_of.items()}) == len(set(class_of.values()))
+
+    steps = Counter(step for text in texts for step in pairwise([0, *map(class_of.get, text), 0]))
+    assert {step: count for step, count in np.ndenumerate(model.transitions) if count} == steps
+    assert model.class_types.tolist() == np.bincount(list(class_of.values()), minlength=5).tolist()
+
+
 def test_word_order_matters(spark):
     dice, roles = random.Random(1), [["the", "a"], ["red", "old", "big"], ["cat", "dog", "hen"], ["ran", "sat"]]
     model = fit_class_model(documents(spark, [(n, " ".join(map(dice.choice, roles))) for n in range(300)]), 6, 16, 2)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets_of, slices_by_size, split_words
-from tiffin.llm.exchange import best_class, class_bigrams, exchange_classes
+from tiffin.llm.exchange import best_classes, class_bigrams, exchange_classes
 from tiffin.llm.runtime import checkpoint, prepare
 from tiffin.llm.tallies import collect_totals, map_totals, tally
 
@@ -228,13 +228,12 @@ def _exchange_words(texts: DataFrame, lexicon: Lexicon, transitions: np.ndarray,
             yield ranks[at], classes + groups[at - 1]
 
     def choose(totals: np.ndarray) -> pa.RecordBatch:
-        # A move has to gain more than it takes to name the new class.
-        ranks, toll = np.flatnonzero(totals.any(axis=1)), math.log(classes)
-        rows = ((class_of[rank], totals[rank]) for rank in ranks)
-        chosen = [best_class(transitions, old, row[:classes], row[classes:-1], row[-1], toll) for old, row in rows]
-        return pa.record_batch({"rank": ranks, "class": pa.array(chosen, pa.int32())})
+        ranks = np.flatnonzero(totals.any(axis=1))
+        after, before, loops = np.split(totals[ranks].astype(float), [classes, 2 * classes], axis=1)
+        chosen = best_classes(transitions, class_of[ranks], after, before, loops.ravel())
+        return pa.record_batch({"rank": ranks, "class": chosen})
 
-    moves = map_totals(tally(texts, neighbours, shape), shape, choose, "rank long, class int").toArrow()
+    moves = map_totals(tally(texts, neighbours, shape), shape, choose, "rank long, class long").toArrow()
     moved = class_of.copy()
     moved[moves["rank"].to_numpy()] = moves["class"].to_numpy()
     return replace(lexicon, word_groups=moved)

@@ -25,30 +25,41 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.
             outgoing[old] -= loops
             incoming[old] -= loops
             class_of[unit] = new = best_class(pairs, old, outgoing, incoming, loops)
-            _move(pairs, old, -outgoing, -incoming, -loops)
-            _move(pairs, new, outgoing, incoming, loops)
+            if new != old:
+                _move(pairs, old, -outgoing, -incoming, -loops)
+                _move(pairs, new, outgoing, incoming, loops)
         if np.array_equal(before, class_of):
             break
     return class_of
 
 
-def best_class(
-    pairs: np.ndarray, old: int, outgoing: np.ndarray, incoming: np.ndarray, loops: float, toll: float = 0.0
-) -> int:
+def best_class(pairs: np.ndarray, old: int, outgoing: np.ndarray, incoming: np.ndarray, loops: float) -> int:
     """The class, other than 0, in which a unit of class `old` gives the class bigrams `pairs` most likelihood.
 
     `outgoing` and `incoming` count the unit's neighbours by class, and `loops` how often it follows itself, which the
-    other two leave out. It stays unless a move raises the log likelihood by `toll`.
+    other two leave out.
     """
-    others = pairs.copy()
+    others, sizes, uses = pairs.copy(), pairs.sum(axis=0), incoming.sum() + loops
     _move(others, old, -outgoing, -incoming, -loops)
-    sizes = others.sum(axis=0)
-    dilution = _n_log_n(sizes + incoming.sum() + loops) - _n_log_n(sizes)
-    gains = _pair_gains(others, outgoing, incoming, loops) - 2 * dilution
-    gains[old] += toll
+    sizes[old] -= uses
+    gains = _pair_gains(others, outgoing, incoming, loops) - 2 * (_n_log_n(sizes + uses) - _n_log_n(sizes))
     return 1 + int(np.argmax(gains[1:]))
 
 
+def best_classes(
+    pairs: np.ndarray, old: np.ndarray, outgoing: np.ndarray, incoming: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """`best_class` for many words at once, a row each, that are too rare for one move to change `pairs` much.
+
+    The gain is then linear in a word's counts. A word stays unless it gains more than it takes to name its new class.
+    """
+    smoothed = pairs + 1
+    affinity = np.log(smoothed / np.outer(smoothed.sum(axis=1), smoothed.sum(axis=0)))
+    gains = outgoing @ affinity.T + incoming @ affinity + np.outer(loops, affinity.diagonal())
+    gains[np.arange(len(old)), old] += np.log(len(pairs))
+    return 1 + np.argmax(gains[:, 1:], axis=1)
+
+
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     membership = np.eye(classes)[class_of]
     return membership.T @ bigrams @ membership

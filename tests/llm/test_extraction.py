@@ -20,6 +20,10 @@ LAYOUTS = {
         <div class="qg">All rights reserved.</div>""",
     "no classes": """<div>Welcome to the site</div><div>{menu}</div><div><h1>{title}</h1><div>{body}</div>
         <div><h3>Readers say</h3>{comments}</div></div><div>{noise}</div>""",
+    "nested comments": """{menu}<article><h1>{title}</h1>{body}<section><article><p>{noise}</p>
+        <article><p>{noise}</p></article></article></section></article>""",
+    "announced comments": """{menu}<article><h1>{title}</h1>{body}<h2>Comments (3)</h2><h3>Newest</h3>{comments}
+        <p>{noise}</p></article>""",
     "table": """<table><tr><td colspan=2>The Site<tr><td>{menu}<p>{noise}<td><h2>{title}</h2>{body}{menu}
         <tr><td>Made by hand</table>""",
     "framed by a form": """<form><div class="page-with-sidebar"><div class="post tag-cookies"><h1>{title}</h1>{body}
@@ -80,6 +84,8 @@ def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
         ("<article><pre><span class=comment># why</span> code</pre><p><a href=x>a link</a>", "# why code\na link"),
         ("<article class='comments-open'><h1>short</h1></article><p>a longer remark beside it", "short"),
         ("<section><p>one two three</section><section><p>four</section>", "one two three\nfour"),
+        ("<article><h1>a</h1><h3>2 replies</h3><p>b<h2>Comments on c</h2><p>d", "a\nComments on c\nd"),
+        ("<article><h1>Comments</h1><article><p>the longer body", "Comments\nthe longer body"),
         ("<nav>menu</nav><form><label>Name</label></form><footer>end</footer>", ""),
         ("</div></p>" + "<div>" * 5000 + "deep", "deep"),
     ],

@@ -21,7 +21,7 @@ _UNREAD = frozenset(
     "video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An element whose end tag is optional ends at the start of these, unless a new list or table lies between.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 _SCOPES = frozenset("dl menu ol table ul".split())
@@ -130,7 +130,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS and not (muted or self._muted):
             self._end_block()
             if len(self._path) < _MAX_DEPTH:
-                name = attributes.get("class") or ("" if tag in _HEADINGS else attributes.get("id", ""))
+                name = attributes.get("class") or ("" if tag in HEADINGS else attributes.get("id", ""))
                 part = attributes["role"] if attributes.get("role") in ("main", "article") else tag
                 self._path.append(node := Node(part, f"{tag}.{_DIGITS.sub('', name)}", furniture))
         # Highlighted code has spans of the class "comment".
@@ -183,7 +183,7 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in _FURNITURE_TAGS:
         return tag in _FURNITURE_TAGS
     # A heading's id is made from its own words.
-    telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    telling = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = " ".join(attributes.get(attribute, "") for attribute in telling)
     parts = " ".join(name for name in names.split() if not _DESCRIPTIVE_CLASS.match(name))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(parts)))

@@ -5,10 +5,11 @@ Pages are aligned one by one with a growing template tree. Text that stands in t
 content is the region of slots that holds most of the varying prose, less whatever its own markup calls furniture.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
-from tiffin.llm.dom import Block, Match, Node, match_trees
+from tiffin.llm.dom import HEADINGS, Block, Match, Node, match_trees
 
 # A text is constant if it stands in this share of the pages that have its container, and of all pages.
 _CONSTANT_IN_CONTAINER, _CONSTANT_IN_COHORT = 0.9, 0.2
@@ -21,11 +22,18 @@ _LINK_LIST_SHARE = 0.8
 # Prose counts for less with each level between it and a region, so an article outweighs a longer thread of comments.
 _LEVEL_DISCOUNT = 0.5
 _LAYOUT_TAGS = frozenset("article body center div form main section table td tr".split())
+# Whole headings that announce reader comments, in English, French, German and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments|commentaires|kommentare|comentarios|leave a (?:comment|reply))[\W\d]*"
+    r"|\d+ (?:comment|commentaire|kommentar|comentario|reply|replies|responses?)",
+    re.IGNORECASE,
+)
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
     """The main text of each of several pages of one host. A page on its own is judged by its structure alone."""
     for page in pages:
+        _mark_comments(page)
         _remove_furniture(page, _prose(page), in_content=False)
     wrapper = Wrapper(pages, _voters(pages))
     return ["\n".join(block.text for block in wrapper.content(page)) for page in pages]
@@ -180,6 +188,35 @@ def _is_link_list(node: Node) -> bool:
     return linked >= _LINK_LIST_SHARE * size and not _contains(node, "h1")
 
 
+def _mark_comments(node: Node, story_prose: int = 0) -> None:
+    """Mark as furniture the reader comments that no class gives away.
+
+    They are the section under a heading that announces them, and articles inside a longer article, which is how the
+    HTML standard writes them.
+    """
+    if node.tag == "article":
+        story_prose = _own_prose(node)
+    announced_by = None
+    for child in node.children:
+        if announced_by and ((child.tag in HEADINGS and child.tag <= announced_by) or _contains(child, "h1")):
+            announced_by = None
+        if not announced_by and _announces_comments(child):
+            announced_by = child.tag
+        child.furniture |= bool(announced_by) or (child.tag == "article" and _own_prose(child) < story_prose)
+        _mark_comments(child, story_prose)
+
+
+def _announces_comments(node: Node) -> bool:
+    is_subheading = node.tag in HEADINGS and node.tag != "h1" and len(node.blocks) == 1
+    return is_subheading and bool(_COMMENTS_HEADING.fullmatch(node.blocks[0].text))
+
+
+def _own_prose(node: Node) -> int:
+    """The prose that lies in no further article."""
+    below = sum(_own_prose(child) for child in node.children if child.tag != "article")
+    return below + sum(block.prose for block in node.blocks)
+
+
 def _remove_furniture(node: Node, page_prose: int, in_content: bool) -> None:
     """Drop what is marked as furniture, and the page's header. The article and its frames are always spared."""
 

@@ -1,6 +1,7 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -92,6 +93,17 @@ def test_no_link_is_lost_between_the_tiles_of_crowded_blocks(cramped_spark, dist
     assert set(map(frozenset, neighbours.values())) == set(map(frozenset, components(prints, distance)))
 
 
+def test_strays_meet_everyone_once_and_the_core_never_meets_itself(spark):
+    roots = {value: 0 if value < 200 else value // 2 for value in range(215)}
+    rows = [(0xFF, 1, *member) for member in roots.items()] + [(0xFF, 2, value, 0) for value in range(300, 400)]
+    members = frame(spark, rows, "mask long, block long, fingerprint long, root long")
+    strips = defaultdict(list)
+    for row in simhash._tiles_with_strays(members, 10, checkpoint).collect():
+        strips[row.block, row.strip, row.partner].append(row.fingerprint)
+    met = [pair for (block, own, other), ones in strips.items() for pair in product(ones, strips[block, other, own])]
+    assert sorted(met) == [pair for pair in product(roots, roots) if max(pair) >= 200]
+
+
 def test_a_long_chain_and_a_hub_each_find_their_least_node(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(999, spoke) for spoke in range(100, 200)]

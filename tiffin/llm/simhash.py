@@ -5,8 +5,12 @@ index lists fingerprints under (position, byte); a pair scores one for each list
 reach the guaranteed score have their bits compared.
 
 One index over everything would have lists of n / 256 entries. So Spark first splits it into blocks by the first few
-positions that a pair has in common, and each task tallies the later positions of one block. A block that many near
-copies have crowded is cut into tiles of bounded size. Tasks return a spanning forest of their links, never all pairs.
+positions that a pair has in common, and each task tallies the later positions of one block. Tasks return a spanning
+forest of their links, never all pairs.
+
+A block that many near copies have crowded is dealt into strips of bounded size. Linking each strip by itself already
+connects most of such a family. Its members, the block's *core*, can gain nothing by meeting each other, so only the
+remaining *strays* are then compared with every strip.
 """
 
 import re
@@ -28,6 +32,7 @@ from tiffin.operators.scratch import Materialized
 
 _SEED = 42
 _POSITIONS = 8
+_BLOCK = ["mask", "block"]
 _TEXT_STEP = 1 << 18
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -102,12 +107,16 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
     with workspace(spark) as save:
         distinct = save(members.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
         roots = smallest_reachable(link_fingerprints(distinct, max_distance, tile_rows, save), save)
-        rooted = distinct.rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        rooted = save(rooted.withColumn("root", F.coalesce("root", "fingerprint"))).rows
+        rooted = save(_with_root(distinct.rows, roots)).rows
         leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
         return members, checkpoint(lookup(rooted.select("fingerprint", "root"), leaders, "root")).rows
 
 
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _block_masks(fingerprints: int, max_distance: int, tile_rows: int) -> list[int]:
     """A bit mask for each set of positions that can be a linked pair's first shared ones.
 
@@ -127,17 +136,40 @@ def link_fingerprints(distinct: Materialized, max_distance: int, tile_rows: int,
     masks = F.array(*(F.lit(mask).cast("long") for mask in _block_masks(distinct.count, max_distance, tile_rows)))
     blocked = distinct.rows.select("fingerprint", F.explode(masks).alias("mask"))
     blocked = blocked.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = blocked.groupBy("mask", "block").agg(F.round(F.count("*") / tile_rows).cast("int").alias("strips"))
-    crowded = join_side(save(sizes.where("strips > 1")), row_bytes=64)
-    strips = F.coalesce("strips", F.lit(1))
-    tiled = blocked.join(crowded, ["mask", "block"], "left").select(
-        "mask",
-        "block",
-        "fingerprint",
-        F.pmod(F.hash("fingerprint"), strips).alias("strip"),
-        F.explode(F.sequence(F.lit(0), strips - 1)).alias("partner"),
+    sizes = blocked.groupBy(_BLOCK).agg(F.round(F.count("*") / tile_rows).cast("int").alias("strips"))
+    crowded = save(sizes.where("strips > 1"))
+    blocked = blocked.join(join_side(crowded, row_bytes=64), _BLOCK, "left")
+    strip = _one_of(F.coalesce("strips", F.lit(1)))
+    links = _link_tiles(blocked.withColumns({"strip": strip, "partner": strip}), max_distance)
+    if not crowded.count:
+        return links
+    roots = smallest_reachable(links, save)
+    members = save(_with_root(blocked.where("strips > 1").drop("strips"), roots)).rows
+    return roots.toDF("high", "low").union(_link_tiles(_tiles_with_strays(members, tile_rows, save), max_distance))
+
+
+def _one_of(strips: Column) -> Column:
+    """Each mask deals differently, so a fingerprint meets new company in each of its blocks."""
+    return F.pmod(F.hash("fingerprint", "mask"), strips)
+
+
+def _tiles_with_strays(members: DataFrame, tile_rows: int, save: Save) -> DataFrame:
+    """Each member of a block in its `strip`, once for each `partner` strip. Two strips of the core never meet."""
+    core = F.max(F.struct("count", "root"))
+    layouts = members.groupBy(*_BLOCK, "root").count().groupBy(_BLOCK).agg(
+        core["root"].alias("core"),
+        F.ceil(core["count"] / tile_rows).alias("core_strips"),
+        F.ceil((F.sum("count") - core["count"]) / tile_rows).alias("stray_strips"),
     )
-    tiled = tiled.withColumns({"left": F.least("strip", "partner"), "right": F.greatest("strip", "partner")})
+    unsettled = members.join(join_side(save(layouts.where("stray_strips > 0")), row_bytes=96), _BLOCK)
+    in_core, core_strips, stray_strips = F.col("root") == F.col("core"), F.col("core_strips"), F.col("stray_strips")
+    strip = F.when(in_core, stray_strips + _one_of(core_strips)).otherwise(_one_of(stray_strips))
+    partners = F.when(in_core, stray_strips).otherwise(stray_strips + core_strips)
+    return unsettled.withColumns({"strip": strip, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
+
+
+def _link_tiles(placed: DataFrame, max_distance: int) -> DataFrame:
+    """A spanning forest of the close pairs between each `strip` of a block and its `partner`."""
 
     def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
         mask, _, left, right = (part.as_py() for part in key)
@@ -149,7 +181,8 @@ def link_fingerprints(distinct: Materialized, max_distance: int, tile_rows: int,
         linked = roots != np.arange(len(prints))
         return pa.table({"high": prints[linked], "low": prints[roots[linked]]})
 
-    tiles = tiled.drop("partner").groupBy("mask", "block", "left", "right")
+    sides = F.least("strip", "partner").alias("left"), F.greatest("strip", "partner").alias("right")
+    tiles = placed.select(*_BLOCK, *sides, "strip", "fingerprint").groupBy(*_BLOCK, "left", "right")
     return tiles.applyInArrow(link_tile, "high long, low long")
 
 

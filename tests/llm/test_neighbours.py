@@ -8,6 +8,8 @@ from tests.support import frame, rows_of
 from tiffin.llm import queries
 from tiffin.llm.neighbours import nearest_neighbours
 from tiffin.llm.projection_forest import ProjectionForest
+from tiffin.llm.regions import route
+from tiffin.llm.runtime import prepare, workspace
 
 
 def table(spark, rows):
@@ -44,6 +46,28 @@ def test_clustered_vectors_need_few_leaves():
     assert ProjectionForest(vectors, trees=8, leaf_size=64, seed=0).probes_for(vectors[::200], 10, 0.97) * 64 < 1000
 
 
+def test_clustered_queries_visit_few_regions_and_keep_their_recall(spark):
+    dice = np.random.default_rng(4)
+    vectors = np.repeat(dice.normal(size=(160, 32)), 50, axis=0) + 0.2 * dice.normal(size=(8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, enumerate(vectors.tolist())).selectExpr("vec_id", "embedding", "32 AS dimensions")
+    asking, sizes = rows.where("vec_id % 10 = 0"), {"segment_values": 250 * 32, "sample_values": 2048 * 32}
+    with workspace(prepare(spark)) as save:
+        placed, visits = route(rows, asking, 10, 0.99, *sizes.values(), 0, save)
+        assert rows_of(placed, "vec_id") == rows_of(rows, "vec_id")
+        assert placed.select("region").distinct().count() == 32
+        assert visits.count() <= 800 * 32 / 4
+    assert recall(rows_of(nearest_neighbours(rows, asking, 10, **sizes)), vectors, range(0, 8000, 10), 10) >= 0.9
+
+
+def test_small_regions_and_other_lengths_still_give_whole_answers(cramped_spark):
+    vectors = np.random.default_rng(5).normal(size=(100, 3))
+    rows = table(cramped_spark, [*enumerate(vectors.tolist()), (100, [1.0]), (101, [2.0])])
+    found = rows_of(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 30, region_recall=0.1, segment_values=48))
+    assert found.pop() == (100, 1, 101, 2.0)
+    assert recall(found, vectors, range(0, 100, 20), 30) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(cramped_spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (None, [9.0, 9.0]), (1, [9.0, 9.0, 9.0]), *enumerate(unusable, 10)]

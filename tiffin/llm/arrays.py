@@ -36,6 +36,11 @@ def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
             yield batch.slice(first, end - first)
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of the same length as the rows of a matrix, in double precision."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, in order, and how many each text has."""
     parts = pc.ascii_split_whitespace(texts)

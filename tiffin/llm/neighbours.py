@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
-The vectors are dealt by hash into segments of bounded size, and the queries into blocks. A task grows the forest of
-one segment, searches it for one block, and passes on only each query's best, which Spark merges over the segments.
+The trees share a trunk, which cuts space into regions and sends each query to the promising ones. A region's vectors
+are dealt into segments of bounded size, and its queries into blocks. A task grows the forest of one segment, searches
+it for one block, and passes on only each query's best, which Spark merges over the segments.
 """
 
 import numpy as np
@@ -9,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import offsets_of, ranges
+from tiffin.llm.arrays import as_matrix, offsets_of, ranges
 from tiffin.llm.projection_forest import ProjectionForest
-from tiffin.llm.runtime import prepare
+from tiffin.llm.regions import route
+from tiffin.llm.runtime import Save, checkpoint, join_side, prepare, workspace
+from tiffin.operators.dedup import repeated_keys
 
 _CALIBRATION_QUERIES = 48
+_REGION = ["dimensions", "region"]
 
 
 def nearest_neighbours(
@@ -21,38 +25,40 @@ def nearest_neighbours(
     queries: DataFrame,
     count: int = 20,
     recall: float = 0.97,
+    region_recall: float = 0.99,
     trees: int = 16,
     leaf_size: int = 64,
-    segment_values: int = 1 << 21,
-    block_queries: int = 2048,
+    segment_values: int = 1 << 20,
+    sample_values: int = 1 << 22,
+    block_queries: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's `count` best vectors found: `query_id`, `rank` from 1, `vec_id` and the exact product `score`.
 
-    Both inputs have the columns `vec_id` and `embedding`. Every vector is indexed. Each task measures by brute force,
-    on a few of its queries, how many leaves it has to visit for `recall`; so clustered data is searched quickly and
-    shapeless data still well. A segment holds about `segment_values` numbers and a block `block_queries` queries.
+    Both inputs have the columns `vec_id` and `embedding`. The trunk is grown on a sample of at most `sample_values`
+    numbers, and every vector is indexed. Brute force on a few queries measures how many regions have to be visited for
+    `region_recall`, and in each task how many leaves for `recall`; the whole search reaches about their product. So
+    clustered data is searched quickly and shapeless data still well. A segment holds about `segment_values` numbers and
+    a block `block_queries` queries.
 
     A query never finds its own id, and meets only vectors of its own length. Ties go to the smaller id. Rows take no
     part if their id is null or their vector is null, empty, zero or has a null or non-finite component. Rows that share
     an id count as one, with the best score among them. Other columns are ignored. An empty input gives no rows.
     """
-    if min(count, trees, leaf_size) < 1 or not 0 < recall <= 1:
-        raise ValueError("count, trees and leaf_size must be positive, and recall a share")
-    prepare(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    segments = (vectors.agg(F.sum("dimensions")).first()[0] or 0) // segment_values + 1
-    blocks = queries.count() // block_queries + 1
-    vectors, queries = vectors.distinct(), queries.distinct()
-    indexed = vectors.withColumns({"asks": F.lit(False), "segment": _one_of(segments), "block": _each_of(blocks)})
-    asking = queries.withColumns({"asks": F.lit(True), "segment": _each_of(segments), "block": _one_of(blocks)})
+    if min(count, trees, leaf_size) < 1 or not (0 < recall <= 1 and 0 < region_recall <= 1):
+        raise ValueError("count, trees and leaf_size must be positive, and both recalls shares")
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search(tile.sort_by("vec_id"), count, recall, trees, leaf_size, seed)
 
-    tiles = indexed.unionByName(asking).groupBy("dimensions", "segment", "block")
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id array<long>, score array<double>")
-    pairs = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+    with workspace(prepare(vectors.sparkSession)) as save:
+        vectors, queries = _findable(_usable(vectors), count, save), save(_usable(queries).distinct()).rows
+        vectors, visits = route(vectors, queries, count, region_recall, segment_values, sample_values, seed, save)
+        tiles = _tiled(vectors, save(visits).rows, segment_values, block_queries, save)
+        found = tiles.groupBy(*_REGION, "segment", "block").applyInArrow(
+            search_tile, "query_id long, vec_id array<long>, score array<double>"
+        )
+        pairs = checkpoint(found).rows.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
@@ -66,17 +72,43 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(sound).select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("dimensions"))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
+def _findable(vectors: DataFrame, count: int, save: Save) -> DataFrame:
+    """Equal vectors tie in every search, so an exact answer too holds only their least ids, less the query's own.
+
+    Only the vectors whose hash repeats are shuffled to find those ids.
+    """
+    hashed = vectors.withColumn("content", F.xxhash64("embedding"))
+    repeated = save(repeated_keys(hashed, ["content"]).select("content"))
+    if not repeated.count:
+        return vectors
+    contents = join_side(repeated, row_bytes=32)
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = hashed.join(contents, "content", "left_semi").distinct().withColumn("place", place)
+    least = save(copies.where(F.col("place") <= count + 1).drop("place")).rows
+    return hashed.join(contents, "content", "left_anti").unionByName(least).drop("content")
+
+
+def _tiled(vectors: DataFrame, visits: DataFrame, segment_values: int, block_queries: int, save: Save) -> DataFrame:
+    """Within each region, every `segment` of the vectors with every `block` of the queries, whose rows say `asks`."""
+    segments = vectors.groupBy(_REGION).agg(F.ceil(F.sum("dimensions") / segment_values).alias("segments"))
+    blocks = visits.groupBy(_REGION).agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    sizes = join_side(save(segments.join(blocks, _REGION)), row_bytes=64)
+    indexed = {"asks": F.lit(False), "segment": _one_of("segments"), "block": _each_of("blocks")}
+    asking = {"asks": F.lit(True), "segment": _each_of("segments"), "block": _one_of("blocks")}
+    vectors, visits = vectors.join(sizes, _REGION).withColumns(indexed), visits.join(sizes, _REGION).withColumns(asking)
+    return vectors.unionByName(visits).drop("segments", "blocks")
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.col(parts))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
 
 
 def _search(tile: pa.Table, count: int, recall: float, trees: int, leaf_size: int, seed: int) -> pa.Table:

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one segment of vectors, searched for the largest inner products."""
+"""A forest of random-projection trees over a bounded set of vectors, searched for the largest inner products."""
 
 import heapq
 from collections.abc import Iterator
@@ -22,20 +22,24 @@ class ProjectionForest:
         self.vectors = vectors
         self._random = np.random.default_rng(seed)
         self._leaf_size = leaf_size
-        self._planes, self._children, self._leaves = [], [], []
-        scaled = vectors / np.abs(vectors).max()
-        squares = (scaled**2).sum(axis=1)
-        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        points = points.astype(np.float32)
+        self._planes, self._children, self.leaves = [], [], []
+        self._scale = np.abs(vectors).max()
+        self._radius = np.linalg.norm(vectors / self._scale, axis=1).max()
+        points = self._on_sphere(vectors).astype(np.float32)
         self._roots = [self._grow(points, np.arange(len(points))) for _ in range(trees)]
-        planes = np.reshape(self._planes, (-1, points.shape[1] + 1))
-        self._normals, self._thresholds = planes[:, :-2].astype(np.float64), planes[:, -1]
+        self._planes = np.reshape(self._planes, (-1, points.shape[1] + 1))
+        self._normals, self._thresholds = self._planes[:, :-2].astype(np.float64), self._planes[:, -1]
+
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        """A vector that is longer than any the trees were grown on lies outside the sphere."""
+        scaled = vectors / self._scale / self._radius
+        return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
     def _grow(self, points: np.ndarray, members: np.ndarray) -> int:
         """Build a subtree and return its number; the numbers of leaves are inverted."""
         if len(members) <= self._leaf_size:
-            self._leaves.append(members)
-            return ~(len(self._leaves) - 1)
+            self.leaves.append(members)
+            return ~(len(self.leaves) - 1)
         normal = self._direction(points[self._random.choice(members, min(len(members), _SPLIT_SAMPLE), replace=False)])
         heights = points[members] @ normal
         half = len(members) // 2
@@ -53,7 +57,17 @@ class ProjectionForest:
             direction = ordered[-half:].sum(axis=0) - ordered[:half].sum(axis=0)
         return direction / (np.linalg.norm(direction) or 1)
 
-    def leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
+    def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree into which each of any vectors falls."""
+        points, children = self._on_sphere(vectors), np.array(self._children)
+        nodes = np.full(len(points), self._roots[0])
+        while len(inner := np.flatnonzero(nodes >= 0)):
+            planes = self._planes[nodes[inner]]
+            above = (points[inner] * planes[:, :-1]).sum(axis=1) >= planes[:, -1]
+            nodes[inner] = children[nodes[inner], above.astype(int)]
+        return ~nodes
+
+    def leaves_by_promise(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees from one priority queue, keyed by the squared distances to the planes crossed."""
         scaled = query / np.abs(query).max()
         margins = (self._normals @ (scaled / np.linalg.norm(scaled)) - self._thresholds).tolist()
@@ -64,7 +78,7 @@ class ProjectionForest:
                 margin, (below, above) = margins[node], self._children[node]
                 node, far = (above, below) if margin >= 0 else (below, above)
                 heapq.heappush(queue, (cost + margin * margin, far))
-            yield self._leaves[~node]
+            yield ~node
 
     def search(self, query: np.ndarray, count: int, probes: int, always: np.ndarray) -> np.ndarray:
         """Rerank the members of the first `probes` leaves, and of further ones while there are fewer than `count`.
@@ -72,7 +86,7 @@ class ProjectionForest:
         The vectors that the mask `always` marks are reranked too. Returns the `count` with the largest exact products,
         and any that come within rounding of them.
         """
-        leaves, seen = self.leaves_by_promise(query), always.copy()
+        leaves, seen = (self.leaves[leaf] for leaf in self.leaves_by_promise(query)), always.copy()
         seen[np.concatenate(list(islice(leaves, probes)))] = True
         while np.count_nonzero(seen) < min(count, len(seen)):
             seen[next(leaves)] = True
@@ -85,7 +99,7 @@ class ProjectionForest:
         """How many leaves it takes to find the share `recall` of what brute force finds for these queries."""
         needed = []
         for query in queries:
-            leaves = list(self.leaves_by_promise(query))
+            leaves = [self.leaves[leaf] for leaf in self.leaves_by_promise(query)]
             first_seen = np.full(len(self.vectors), len(leaves))
             turns = np.repeat(np.arange(1, len(leaves) + 1), [len(leaf) for leaf in leaves])
             np.minimum.at(first_seen, np.concatenate(leaves), turns)

@@ -4,7 +4,7 @@ import json
 from datetime import date, timedelta
 from decimal import Decimal
 
-from tests.support import NOON, courier, delivery, line, order, payment, rank, restaurant, rows_of, user
+from tests.support import NOON, courier, delivery, frame, line, order, payment, rank, restaurant, rows_of, user
 from tiffin.entities.documents import COLLECTIONS, LOADING_STARTS
 from tiffin.jobs import closing, staging
 from tiffin.jobs.registry import Run

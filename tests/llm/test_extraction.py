@@ -28,6 +28,13 @@ LAYOUTS = {
         <tr><td>Made by hand</table>""",
     "framed by a form": """<form><div class="page-with-sidebar"><div class="post tag-cookies"><h1>{title}</h1>{body}
         </div><div class="sideBar-2 widget">{noise}</div></div></form>""",
+    "numbered classes": """<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}</div>
+        <div class="c3">{comments}</div><div class="c4"><p>{noise}</p></div>""",
+    "varying rows": "<table><tr><td>{noise}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{noise}</table>",
+    "bare sections": "<section>{menu}</section><section><h1>{title}</h1>{body}</section><section>{comments}</section>",
+    "long thread": "{menu}<div><h1>{title}</h1>{body}</div><div>" + "{comments}" * 8 + "</div>",
+    "second-rank title": "<div><h1>The Site</h1>{menu}</div><div><h2>{title}</h2><div class=entry>{body}</div></div>",
+    "named header": "<div id=page><div id=header><p>{noise}</p></div><h1>{title}</h1>{body}</div>",
 }
 
 
@@ -64,6 +71,24 @@ def test_only_the_article_is_left_of_each_layout(layout):
     assert texts == ["\n".join(article(seed)) for seed in seeds]
 
 
+@pytest.mark.parametrize("cut", [2, 3, 5])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><div>{}</div><div class=ad>Buy now</div><div>{}</div></div>",
+        "<div><div class=intro><h1>{}</h1>{}</div><div class=rest><div>{}</div></div></div>",
+        "<section><h1>{}</h1>{}</section><section>{}</section>",
+    ],
+    ids=["advert", "introduction", "sections"],
+)
+def test_an_article_in_several_boxes_stays_whole(request, layout, cut):
+    if "intro" in layout and cut == 5:
+        request.applymarker(pytest.mark.xfail(reason="a short box of another class looks like a sidebar", strict=True))
+    articles = [[prose(seed, 5), *(prose(100 * seed + n, 30) for n in range(6))] for seed in range(1, 7)]
+    boxes = [(blocks[0], "<p>" + "<p>".join(blocks[1:cut]), "<p>" + "<p>".join(blocks[cut:])) for blocks in articles]
+    assert extract(*(layout.format(*parts) for parts in boxes)) == ["\n".join(blocks) for blocks in articles]
+
+
 def test_neither_copies_nor_a_line_that_many_articles_share_become_template():
     story = article(4)
     versions = [story] * 5 + [[*story[:-1], "a corrected ending"], ["a new headline", *story[1:]]]

@@ -2,12 +2,14 @@
 
 Pages are aligned one by one with a growing template tree. Text that stands in the same node of nearly all pages is
 *constant*, and belongs to the template. The other nodes are *slots*. Menus, adverts and comments vary too, so the
-content is the region of slots that holds most of the varying prose, less whatever its own markup calls furniture.
+content is the region in which a varying headline leads running text, or else the one with most varying prose, less
+whatever its own markup calls furniture.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import dropwhile
 
 from tiffin.llm.dom import HEADINGS, Block, Match, Node, match_trees
 
@@ -19,6 +21,9 @@ _FEWEST_PAGES, _FEWEST_PAGES_FOR_A_PARAGRAPH = 2, 4
 _SAME_STORY = 0.5
 _DOMINANT_SHARE = 0.5
 _LINK_LIST_SHARE = 0.8
+# A slot holds running text if some page fills it with several paragraphs that have this many characters together.
+_RUNNING_PROSE = 200
+_HEADER_LABEL = re.compile(r"div\.(?:(?:site|page|main|top)[-_]?)?header", re.IGNORECASE)
 # Prose counts for less with each level between it and a region, so an article outweighs a longer thread of comments.
 _LEVEL_DISCOUNT = 0.5
 _LAYOUT_TAGS = frozenset("article body center div form main section table td tr".split())
@@ -48,10 +53,12 @@ class Wrapper:
         for page in pages:
             self._absorb(match_trees(self._template, page))
         self._constant = self._find_constants(voters)
-        self._varying_prose = Counter()
-        for page in pages:
-            for node in page.walk():
-                self._varying_prose[self._slot[node]] += sum(block.prose for block in self._varying(node))
+        self._varying_prose, self._running = Counter(), set()
+        for node in (node for page in pages for node in page.walk() if node.blocks):
+            blocks = self._varying(node)
+            self._varying_prose[self._slot[node]] += (prose := sum(block.prose for block in blocks))
+            if len(blocks) > 1 and prose >= _RUNNING_PROSE:
+                self._running.add(self._slot[node])
         self._weight = {}
         for slot in reversed(list(self._template.walk())):
             own = sum(self._varying_prose[child] for child in slot.children)
@@ -104,11 +111,11 @@ class Wrapper:
         return [block for leaf in lead + body for block in self._varying(leaf)]
 
     def _path_to_region(self, page: Node) -> list[Node]:
-        """Descend while one container outweighs its siblings, and stop at an article or at a row of like sections."""
+        """Descend into a whole story or whatever outweighs its siblings; stop at an article or at like sections."""
         path = [page]
         while (node := path[-1]).tag != "article":
             filled = [child for child in node.children if self._has_content(child)]
-            declared = [child for child in filled if self._declares_content(child)]
+            declared = [child for child in filled if self._declares_content(child)] or self._whole_story(filled)
             best = max(declared or filled, key=self._weight_of, default=None)
             if best is None or not (declared or self._dominates(best, filled)):
                 break
@@ -121,12 +128,35 @@ class Wrapper:
     def _declares_content(self, node: Node) -> bool:
         return any(_is_declared_content(below) and self._has_content(below) for below in node.walk())
 
+    def _whole_story(self, siblings: list[Node]) -> list[Node]:
+        """The only sibling with a headline, if it has running text that no later one continues in the same markup.
+
+        However long a thread of comments beside it is, each comment has a box of its own, and so continues nothing.
+        """
+        headed = [node for node in siblings if any(map(self._is_headline, node.walk()))]
+        if len(headed) != 1:
+            return []
+        kinds = self._running_kinds(headed[0].walk())
+        later = siblings[siblings.index(headed[0]) + 1 :]
+        continued = any(kinds & self._running_kinds(_outside_records(node)) for node in later)
+        return headed if kinds and not continued else []
+
+    def _is_headline(self, node: Node) -> bool:
+        return node.tag == "h1" and bool(self._varying(node))
+
+    def _running_kinds(self, nodes: Iterable[Node]) -> set[str]:
+        return {node.label for node in nodes if self._slot[node] in self._running}
+
     def _dominates(self, best: Node, siblings: list[Node]) -> bool:
         if best.tag not in _LAYOUT_TAGS:
             return False
         others = [sibling for sibling in siblings if sibling is not best]
         named = best.tag in ("section", "tr") or not best.label.endswith(".")
-        if named and any(other.label == best.label for other in others):
+        alike = [other for other in others if other.label == best.label]
+        if named and alike:
+            return False
+        # Under one headline, like boxes of paragraphs are the parts of an article that adverts interrupt.
+        if any(map(self._is_headline, others)) and any(child.tag == "p" for box in alike for child in box.children):
             return False
         # Beside a headline and running text, a table or box is a part of the article and not its frame.
         if best.tag != "article" and {"h1", "p"} <= {other.tag for other in others} and not _contains(best, "p"):
@@ -141,16 +171,28 @@ class Wrapper:
                 yield from self._leaves(child)
 
     def _lead(self, path: list[Node]) -> list[Node]:
-        """The nearest varying headline before the region, and the paragraphs that stand directly between the two."""
+        """The nearest varying headline before the region, and the paragraphs in its box or directly between the two.
+
+        Where the site's name has taken the first rank, a heading of the second right before the region serves.
+        """
         between = []
         for parent, child in zip(path[-2::-1], path[::-1]):
             for sibling in reversed(parent.children[: parent.children.index(child)]):
-                headlines = [leaf for leaf in sibling.walk() if leaf.tag == "h1" and self._varying(leaf)]
-                if headlines:
-                    return headlines[-1:] + between[::-1]
+                below = list(sibling.walk())
+                if headlines := [at for at, node in enumerate(below) if self._is_headline(node)]:
+                    return [node for node in below[headlines[-1] :] if node.tag in ("h1", "h2", "p")] + between
                 if sibling.tag in ("p", "h2"):
-                    between.append(sibling)
-        return []
+                    between.insert(0, sibling)
+        return list(dropwhile(lambda node: node.tag != "h2" or not self._varying(node), between))
+
+
+def _outside_records(node: Node) -> Iterator[Node]:
+    """A node and all below it, but for containers that repeat among their siblings, like the entries of a list."""
+    yield node
+    boxes = Counter(child.label for child in node.children if child.children)
+    for child in node.children:
+        if boxes[child.label] < 2 or child.tag == "section":
+            yield from _outside_records(child)
 
 
 def _voters(pages: Sequence[Node]) -> list[Node]:
@@ -224,7 +266,10 @@ def _remove_furniture(node: Node, page_prose: int, in_content: bool) -> None:
         if child.furniture:
             declared = child.tag in _LAYOUT_TAGS and any(map(_is_declared_content, child.walk()))
             return declared or (_contains(child, "h1") and _prose(child) > _DOMINANT_SHARE * page_prose)
-        return child.tag != "header" or in_content or (node.tag != "body" and not _contains(child, "nav"))
+        if in_content or not (child.tag == "header" or _HEADER_LABEL.fullmatch(child.label)):
+            return True
+        heads_the_page = child.tag == "header" and (node.tag == "body" or _contains(child, "nav"))
+        return _contains(child, *HEADINGS) and not heads_the_page
 
     node.children = [child for child in node.children if stays(child)]
     for child in node.children:

@@ -11,8 +11,8 @@ import pytest
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import rows_of
 from tiffin.llm import queries
-from tiffin.llm.class_model import fit_class_model, score_texts
-from tiffin.llm.exchange import best_class, class_bigrams, exchange_classes
+from tiffin.llm.class_model import ClassModel, fit_class_model, score_texts
+from tiffin.llm.exchange import best_class, best_classes, class_bigrams, exchange_classes
 
 END = b""
 
@@ -27,6 +27,12 @@ def unigram_figures(text: str | None, counts: Counter, total: int) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), pytest.approx(base)
 
 
+def word_classes(model: ClassModel, words: list[str]) -> list[int]:
+    known = dict(model.vocabulary.select("word", "group").collect())
+    by_ending = model.lexicon.look_up(pa.array(words, pa.string()))[1].tolist()
+    return [known.get(word, guess) for word, guess in zip(words, by_ending)]
+
+
 def test_on_the_sample_counts_are_exact_and_classes_beat_unigrams_on_held_out_texts(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
@@ -43,12 +49,12 @@ def test_odd_rows_score_as_the_model_says_whether_words_are_broadcast_or_joined(
     training = [(1, None), (2, ""), (3, " The\tTHE\x0bÉté\xa0été ")]
     training += [(10 + n, prose(n % 9, 60)) for n in range(12)]
     rows = [*training, (None, "never seen"), (30, prose(40, 20_000)), (30, "the"), (30, "the")]
-    sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "exchanged_words": 11, "listed_words": 12}
+    sizes = {"classes": 5, "word_units": 8, "ending_units": 6, "listed_words": 12}
     model = fit_class_model(documents(cramped_spark, training), **sizes)
     counts, steps = Counter(token for _, text in training for token in tokens_of(text)), model.log_steps()
 
     def classes_of(words: list[bytes]) -> list[int]:
-        return model.lexicon.look_up(pa.array([word.decode() for word in words], pa.string()))[1].tolist()
+        return word_classes(model, [word.decode() for word in words])
 
     def score(text: str | None) -> float:
         classes = [0, *classes_of(tokens_of(text)[:-1]), 0]
@@ -104,6 +110,38 @@ def test_words_leave_a_misleading_ending_and_their_bigrams_are_counted_anew(cram
     assert model.class_types.tolist() == np.bincount(list(class_of.values()), minlength=5).tolist()
 
 
+def test_the_last_words_of_a_large_vocabulary_leave_a_misleading_ending(spark):
+    texts = [f"the n{n}ing ran v{n % 50}ly." for n in range(41_000)] * 3 + ["the n0ing ran zzzing"] * 2
+    model = fit_class_model(documents(spark, enumerate(texts)), classes=5, word_units=2, listed_words=10)
+    scored = score_texts(documents(spark, [(1, "the n1ing ran zzzing"), (2, "the zzzing ran n1ing")]), model)
+    as_trained, swapped = rows_of(scored, "doc_id", "score")
+    assert as_trained[1] > swapped[1] + 1
+
+
+@pytest.mark.parametrize("listed_words", [0, 1000])
+def test_each_sweep_moves_all_words_used_twice_as_plain_counting_does(cramped_spark, listed_words):
+    dice = random.Random(3)
+    roles = [[stem] * 40 + [f"{stem * (1 + n % 20)}{n}" for n in range(60)] for stem in ("red", "cat", "ran")]
+    texts = [[dice.choice(words) for words in roles] for _ in range(200)] + [[], ["echo"] * 3]
+    docs, counts = documents(cramped_spark, enumerate(map(" ".join, texts))), Counter(sum(texts, []))
+    sizes = {"classes": 5, "word_units": 3, "ending_units": 2, "listed_words": listed_words}
+    first = dict(zip(counts, word_classes(fit_class_model(docs, sweeps=0, **sizes), list(counts))))
+    stream = np.array([list(counts).index(word) + 1 if word else 0 for text in texts for word in (*text, None)])
+    class_of, bigrams = np.array([0, *first.values()]), np.zeros((len(counts) + 1,) * 2)
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+    between = bigrams - np.diag(bigrams.diagonal())
+    movable = [False, *(count >= 2 and word not in ("red", "cat", "ran") for word, count in counts.items())]
+    for _ in range(2):
+        member, pairs = np.eye(5)[class_of], class_bigrams(bigrams, class_of, 5)
+        best = best_classes(pairs, class_of, between @ member, between.T @ member, bigrams.diagonal())
+        class_of = np.where(movable, best, class_of)
+
+    model = fit_class_model(docs, sweeps=2, **sizes)
+    assert word_classes(model, list(counts)) == class_of[1:].tolist() != list(first.values())
+    assert model.transitions.tolist() == class_bigrams(bigrams, class_of, 5).tolist()
+    assert sorted(model.vocabulary.select("word", "count").collect()) == sorted(counts.items())
+
+
 def test_word_order_matters(spark):
     dice, roles = random.Random(1), [["the", "a"], ["red", "old", "big"], ["cat", "dog", "hen"], ["ran", "sat"]]
     model = fit_class_model(documents(spark, [(n, " ".join(map(dice.choice, roles))) for n in range(300)]), 6, 16, 2)

@@ -7,19 +7,19 @@ by exchange clustering, in two steps.
 
 1. *Units* are exchanged one after another. A very frequent word is a unit of its own, and the other words form units
    by their ending, which also gives an unseen word a class.
-2. Spark counts the classes of each further word's neighbours, and its tasks exchange these words side by side
-   (Uszkoreit and Brants, 2008). A rare word, whose few neighbours would only be overfitted, stays with its ending.
+2. Spark counts the classes of every further word's neighbours, and its tasks exchange these words side by side
+   (Uszkoreit and Brants, 2008). A word used only once, whose neighbours would be overfitted, stays with its ending.
 
 Every word keeps its own count for its emission, and all counts cover all training texts. Both factors are smoothed by
 adding one.
 
-The vocabulary stays a table. Only its most frequent words are broadcast; the others are looked up by a join.
+The vocabulary stays a table of counts and classes. Its most frequent words are broadcast, and the others are joined.
 """
 
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +29,23 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets_of, slices_by_size, split_words
 from tiffin.llm.exchange import best_classes, class_bigrams, exchange_classes
-from tiffin.llm.runtime import checkpoint, prepare
-from tiffin.llm.tallies import collect_totals, map_totals, tally
+from tiffin.llm.runtime import Save, checkpoint, prepare, workspace
+from tiffin.llm.tallies import SPARSE_COUNTS, collect_totals, map_keyed_totals, sparse_counts, tally
 
 _STEP_BYTES = 3 << 20
 _LONGEST_LISTED_WORD = 48
 _ENDING_CHARACTERS = 3
 _FEWEST_USES_TO_MOVE = 2
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rest array<string>"
+_VOCABULARY = "word string, count long, group int"
+_LISTED = "groups array<int>, n_known long, log_counts double, rest array<struct<at: int, word: string, guess: int>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """The most frequent words in falling order, with their counts, and the group of any word: its unit or its class.
 
-    `word_groups` are those of the first words, and the other words have one of `ending_groups`. Group 0 is the end.
+    `word_groups` are those of the listed words. Any other word gets one of `ending_groups`, which holds unless the
+    vocabulary table names another. Group 0 is the end.
     """
 
     words: pa.Array
@@ -54,7 +56,7 @@ class Lexicon:
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's rank, or -1 if it is not listed, and its group."""
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        rare = (ranks < 0) | (ranks >= len(self.word_groups))
+        rare = ranks < 0
         endings = pc.utf8_slice_codeunits(words.filter(rare), -_ENDING_CHARACTERS).dictionary_encode()
         draws = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
         groups = np.empty(len(ranks), np.int32)
@@ -62,15 +64,10 @@ class Lexicon:
         groups[rare] = self.ending_groups[draws % len(self.ending_groups)][endings.indices.to_numpy()]
         return ranks, groups
 
-    def groups_only(self) -> "Lexicon":
-        """The smallest lexicon that gives the same groups."""
-        own = np.arange(len(self.word_groups))
-        return replace(self, words=self.words.take(own), counts=self.counts[own])
-
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has each training `word` with its `count`. `tokens` and `types` include the end token."""
+    """`vocabulary` has each training `word`, its `count` and class (`group`). `tokens` and `types` count the end."""
 
     vocabulary: DataFrame
     texts: int
@@ -94,44 +91,51 @@ def fit_class_model(
     classes: int = 48,
     word_units: int = 1024,
     ending_units: int = 1023,
-    exchanged_words: int = 40_000,
     sweeps: int = 1,
     listed_words: int = 200_000,
 ) -> ClassModel:
     """Count all words and bigrams of `text`, and cluster the words. A null text is empty: only an end token.
 
-    The `exchanged_words` most frequent words may leave the class of their ending, in `sweeps` that each read the texts
-    twice. Whatever the corpus's size, a task holds a square matrix of the units, or two counts for each such word and
-    class. `listed_words` are broadcast; their number changes no result. Repeated rows count each time, and words of
-    equal count rank by spelling. Without rows, every token is unknown.
+    Every word that is used at least twice may leave the class of its ending, in `sweeps` that each read the texts
+    twice. Whatever the corpus's size, a task holds a square matrix of the units, or two counts for each class and word
+    of one batch. `listed_words` are broadcast; their number changes no result. Repeated rows count each time, and words
+    of equal count rank by spelling. Without rows, every token is unknown.
     """
     if classes < 2 or ending_units < 1:
         raise ValueError("it takes a class for the end, one for words, and a unit for rare words")
     prepare(docs.sparkSession)
     texts = _texts(docs)
     counted = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary.rows, max(listed_words, exchanged_words, word_units))
-    words, counts = frequent["word"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy()
+    distinct = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    words, counts = _most_frequent(distinct.rows, word_units)
 
-    units = 1 + np.arange(min(word_units, len(words)) + ending_units)
+    units = 1 + np.arange(len(words) + ending_units)
     by_unit = Lexicon(words, counts, units[:-ending_units], units[-ending_units:])
-    bigrams, unit_types = _count_groups(texts, vocabulary.rows, by_unit, 1 + len(units))
+    bigrams = _count_units(texts, by_unit, 1 + len(units))
     class_of = exchange_classes(bigrams, classes)
     lexicon = Lexicon(words, counts, class_of[by_unit.word_groups], class_of[by_unit.ending_groups])
-    transitions, class_types = class_bigrams(bigrams, class_of, classes), np.bincount(class_of, unit_types, classes)
-
-    movable = range(word_units, np.count_nonzero(counts[:exchanged_words] >= _FEWEST_USES_TO_MOVE))
-    for _ in range(sweeps if movable else 0):
-        lexicon = _exchange_words(texts, lexicon, transitions, movable)
-        transitions, class_types = _count_groups(texts, vocabulary.rows, lexicon, classes)
+    transitions, vocabulary = class_bigrams(bigrams, class_of, classes), _with_groups(distinct.rows, lexicon)
+
+    def listed(vocabulary: DataFrame) -> Lexicon:
+        return Lexicon(*_most_frequent(vocabulary, max(listed_words, word_units)), class_of[by_unit.ending_groups])
+
+    for sweep in range(sweeps):
+        with workspace(docs.sparkSession) as save:
+            # Until a word has moved, the lexicon alone gives every class.
+            placed = _look_up_texts(texts, lexicon, vocabulary, save, "text") if sweep else texts
+            vocabulary = checkpoint(_exchange_words(placed, lexicon, transitions, word_units)).rows
+        lexicon = listed(vocabulary)
+        transitions = _count_classes(texts, lexicon, vocabulary, classes)
+    class_types = np.zeros(classes)
+    for group, types in vocabulary.groupBy("group").count().collect():
+        class_types[group] = types
     ends = int(transitions[:, 0].sum())
     return ClassModel(
-        vocabulary=vocabulary.rows,
+        vocabulary=vocabulary,
         texts=ends,
         tokens=int(transitions.sum()),
-        types=vocabulary.count + (ends > 0),
-        lexicon=lexicon,
+        types=distinct.count + (ends > 0),
+        lexicon=lexicon if sweeps else listed(vocabulary),
         transitions=transitions,
         class_types=class_types,
     )
@@ -144,25 +148,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     A null text scores as an empty one, and a long one in full. Ids may be null or shared, and repeated rows are scored
     each time. Other columns are ignored. No rows give no rows.
     """
-    shared = prepare(docs.sparkSession).sparkContext.broadcast(model.lexicon)
-    log_steps, ends = model.log_steps(), model.texts
+    prepare(docs.sparkSession)
+    log_steps, ends, log_total = model.log_steps(), model.texts, math.log10(model.tokens + model.types + 1)
 
-    def score_listed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_size(batches, "text", _STEP_BYTES):
-            yield _partial_scores(batch, shared.value, log_steps, ends)
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_scores(batch, log_steps, ends, log_total) for batch in batches)
 
-    partial = _texts(docs, F.col("doc_id").cast("long")).mapInArrow(score_listed_words, _PARTIAL_SCORES)
-    partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id())).rows
-    found = partial.select("row", F.explode("rest").alias("word")).join(model.vocabulary, "word")
-    rest = found.groupBy("row").agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("count") + 1)).alias("log_rest"))
-    log_counts = F.col("log_counts") + F.coalesce("log_rest", F.lit(0.0))
-    scored = partial.join(rest, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * math.log10(model.tokens + model.types + 1)).alias("base_score"),
-        (log_counts + F.col("log_classes")).alias("score"),
-    )
+    texts = _texts(docs, F.col("doc_id").cast("long"))
+    looked_up = _look_up_texts(texts, model.lexicon, model.vocabulary, checkpoint, "doc_id")
+    scored = looked_up.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -179,64 +173,146 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(_words(batch)[0]).flatten(), names=["word", "count"])
 
 
-def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
-    """A histogram of the counts' magnitudes first rules out the long tail, so that only contenders are sorted."""
+def _most_frequent(vocabulary: DataFrame, size: int) -> tuple:
+    """The `size` most frequent words, followed by an array for each of their other columns.
+
+    A histogram of the counts' magnitudes first rules out the long tail, so that only contenders are sorted.
+    """
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
     least, contenders = 1, 0
     for digits, words in sorted(short.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
         least, contenders = 1 << digits - 1, contenders + words
         if contenders >= size:
             break
-    return short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    frequent = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    numbers = (column.to_numpy() for column in frequent.drop_columns("word").columns)
+    return frequent["word"].combine_chunks().cast(pa.string()), *numbers
 
 
-def _tokens(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ranks and groups of the tokens of some whole texts at a time."""
-    for batch in slices_by_size(batches, "text", _STEP_BYTES):
-        words, lengths = _words(batch)
-        ranks, groups = lexicon.look_up(words)
-        yield _with_ends(ranks, lengths, -1), _with_ends(groups, lengths, 0)
+def _with_groups(counted: DataFrame, lexicon: Lexicon) -> DataFrame:
+    shared = counted.sparkSession.sparkContext.broadcast(lexicon)
 
+    def add_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("group", pa.array(shared.value.look_up(batch["word"])[1])) for batch in batches)
 
-def _count_groups(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, size: int) -> tuple[np.ndarray, ...]:
-    """The bigram counts of `size` groups, and the number of distinct words in each, which travels as one more row."""
-    shared, shape = texts.sparkSession.sparkContext.broadcast(lexicon.groups_only()), (size + 1, size)
+    return counted.mapInArrow(add_groups, _VOCABULARY)
+
+
+def _count_units(texts: DataFrame, lexicon: Lexicon, size: int) -> np.ndarray:
+    """The bigram counts of `size` units."""
+    shared, shape = texts.sparkSession.sparkContext.broadcast(lexicon), (size, size)
 
     def bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((np.roll(groups, 1), groups) for _, groups in _tokens(batches, shared.value))
+        for batch in slices_by_size(batches, "text", _STEP_BYTES):
+            words, lengths = _words(batch)
+            units = _with_ends(shared.value.look_up(words)[1], lengths, 0)
+            yield np.roll(units, 1), units
 
-    def types(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((size, shared.value.look_up(batch["word"])[1]) for batch in batches)
+    return collect_totals(tally(texts, bigrams, shape), shape).astype(float)
 
-    tallies = tally(texts, bigrams, shape).union(tally(vocabulary.select("word"), types, shape))
-    matrix = collect_totals(tallies, shape).astype(float)
-    return matrix[:size], matrix[size]
 
+def _count_classes(texts: DataFrame, lexicon: Lexicon, vocabulary: DataFrame, size: int) -> np.ndarray:
+    """The bigram counts of `size` classes."""
 
-def _exchange_words(texts: DataFrame, lexicon: Lexicon, transitions: np.ndarray, movable: range) -> Lexicon:
-    """Move each word whose rank is `movable` to the class that suits it best, given where all others are now."""
-    classes, class_of = len(transitions), lexicon.look_up(lexicon.words[: movable.stop])[1]
-    shared = texts.sparkSession.sparkContext.broadcast(replace(lexicon, word_groups=class_of).groups_only())
-    # A word's row counts the classes after it, then those before it, and last how often it follows itself.
-    shape = (movable.stop, 2 * classes + 1)
+    def bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((np.roll(classes, 1), classes) for classes, _ in map(_token_classes, batches))
 
-    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for ranks, groups in _tokens(batches, shared.value):
-            at = np.flatnonzero(ranks >= movable.start)
-            yield ranks[at], np.where(ranks[at + 1] == ranks[at], 2 * classes, groups[at + 1])
-            at = at[ranks[at - 1] != ranks[at]]
-            yield ranks[at], classes + groups[at - 1]
+    with workspace(texts.sparkSession) as save:
+        looked_up = _look_up_texts(texts, lexicon, vocabulary, save).select("groups", "moved")
+        tallies = save(tally(looked_up, bigrams, (size, size)))
+        return collect_totals(tallies.rows, (size, size)).astype(float)
 
-    def choose(totals: np.ndarray) -> pa.RecordBatch:
-        ranks = np.flatnonzero(totals.any(axis=1))
-        after, before, loops = np.split(totals[ranks].astype(float), [classes, 2 * classes], axis=1)
-        chosen = best_classes(transitions, class_of[ranks], after, before, loops.ravel())
-        return pa.record_batch({"rank": ranks, "class": chosen})
 
-    moves = map_totals(tally(texts, neighbours, shape), shape, choose, "rank long, class long").toArrow()
-    moved = class_of.copy()
-    moved[moves["rank"].to_numpy()] = moves["class"].to_numpy()
-    return replace(lexicon, word_groups=moved)
+def _exchange_words(texts: DataFrame, lexicon: Lexicon, transitions: np.ndarray, word_units: int) -> DataFrame:
+    """The vocabulary after each word has moved to the class that suits it best, given where all others are now."""
+    shared, classes = texts.sparkSession.sparkContext.broadcast(lexicon), len(transitions)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_by_size(batches, "text", _STEP_BYTES):
+            yield _neighbours(batch, shared.value, classes, word_units)
+
+    def choose(words: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
+        groups, uses = words["group"].to_numpy().copy(), totals[:, classes:].sum(axis=1)
+        movable = (uses >= _FEWEST_USES_TO_MOVE) & ~words["is_unit"].to_numpy(zero_copy_only=False)
+        after, before, loops = np.split(totals[movable].astype(float), [classes, 2 * classes], axis=1)
+        groups[movable] = best_classes(transitions, groups[movable], after, before, loops.ravel())
+        return pa.record_batch({"word": words["word"], "count": uses, "group": groups})
+
+    counted = texts.mapInArrow(count, f"word string, group int, is_unit boolean, {SPARSE_COUNTS}")
+    return map_keyed_totals(counted, "word", 2 * classes + 1, choose, _VOCABULARY)
+
+
+def _neighbours(batch: pa.RecordBatch, lexicon: Lexicon, classes: int, word_units: int) -> pa.RecordBatch:
+    """A row per distinct word: it counts the classes after it, then those before, and how often it follows itself."""
+    words, lengths = _words(batch)
+    encoded = words.dictionary_encode()
+    ids, (ranks, groups) = encoded.indices.to_numpy(), lexicon.look_up(encoded.dictionary)
+    if "moved" in batch.schema.names:
+        places, moved_to = _moves(batch, lengths)
+        groups[ids[places]] = moved_to
+    tokens, around = _with_ends(ids, lengths, -1), _with_ends(groups[ids], lengths, 0)
+    at = np.flatnonzero(tokens >= 0)
+    after = np.where(tokens[at + 1] == ids, 2 * classes, around[at + 1])
+    at = at[tokens[at - 1] != ids]
+    counts = sparse_counts(np.append(ids, tokens[at]), np.append(after, classes + around[at - 1]), 2 * classes + 1)
+    is_unit = (ranks >= 0) & (ranks < word_units)
+    return pa.record_batch({"word": encoded.dictionary, "group": groups, "is_unit": is_unit, **counts})
+
+
+def _look_up_texts(texts: DataFrame, lexicon: Lexicon, vocabulary: DataFrame, save: Save, *kept: str) -> DataFrame:
+    """Each text's `kept` columns, and `n_known`, `log_counts`, `groups` and `moved` of its words.
+
+    `groups` are the classes that the lexicon gives, and `moved` lists the places where the vocabulary has another.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_by_size(batches, "text", _STEP_BYTES):
+            yield pa.record_batch({name: batch[name] for name in kept} | _listed_figures(batch, shared.value))
+
+    schema = ", ".join([*(f"{name} {dict(texts.dtypes)[name]}" for name in kept), _LISTED])
+    partial = save(texts.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id())).rows
+    found = partial.select("row", F.inline("rest")).join(vocabulary, "word")
+    rest = found.groupBy("row").agg(
+        F.count("*").alias("n_rest"),
+        F.sum(F.log10(F.col("count") + 1)).alias("log_rest"),
+        F.collect_list(F.when(F.col("group") != F.col("guess"), F.struct("at", "group"))).alias("moved"),
+    )
+    n_known = F.col("n_known") + F.coalesce("n_rest", F.lit(0))
+    log_counts = F.col("log_counts") + F.coalesce("log_rest", F.lit(0.0))
+    figures = n_known.alias("n_known"), log_counts.alias("log_counts")
+    return partial.join(rest, "row", "left").select(*kept, *figures, "groups", "moved")
+
+
+def _listed_figures(batch: pa.RecordBatch, lexicon: Lexicon) -> dict:
+    """What the lexicon knows of each text. Unlisted words are its `rest`, with their endings' classes as guesses."""
+    words, lengths = _words(batch)
+    ranks, groups = lexicon.look_up(words)
+    offsets, unlisted = offsets_of(lengths), ranks < 0
+    rest_offsets = offsets_of(unlisted)[offsets]
+    places = (np.flatnonzero(unlisted) - np.repeat(offsets[:-1], np.diff(rest_offsets))).astype(np.int32)
+    rest = pa.StructArray.from_arrays([places, words.filter(unlisted), groups[unlisted]], ["at", "word", "guess"])
+    log_counts = _with_ends(np.log10(np.append(lexicon.counts, 0) + 1)[ranks], lengths, 0)
+    return {
+        "groups": pa.ListArray.from_arrays(offsets.astype(np.int32), groups),
+        "n_known": lengths - np.diff(rest_offsets),
+        "log_counts": np.add.reduceat(log_counts, offsets_of(lengths + 1)[:-1]),
+        "rest": pa.ListArray.from_arrays(rest_offsets.astype(np.int32), rest),
+    }
+
+
+def _moves(batch: pa.RecordBatch, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the `moved` words among all words of a batch, and their classes."""
+    moved, sizes = batch["moved"].flatten(), batch["moved"].value_lengths().fill_null(0).to_numpy()
+    return np.repeat(offsets_of(lengths)[:-1], sizes) + moved.field("at").to_numpy(), moved.field("group").to_numpy()
+
+
+def _token_classes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each token of some texts that were looked up, and the number of tokens in each text."""
+    groups, lengths = batch["groups"].flatten().to_numpy().copy(), batch["groups"].value_lengths().to_numpy()
+    places, moved_to = _moves(batch, lengths)
+    groups[places] = moved_to
+    return _with_ends(groups, lengths, 0), lengths.astype(np.int64) + 1
 
 
 def _with_ends(values: np.ndarray, lengths: np.ndarray, end: float) -> np.ndarray:
@@ -244,21 +320,15 @@ def _with_ends(values: np.ndarray, lengths: np.ndarray, end: float) -> np.ndarra
     return np.insert(values, np.cumsum(lengths), end)
 
 
-def _partial_scores(batch: pa.RecordBatch, lexicon: Lexicon, log_steps: np.ndarray, ends: int) -> pa.RecordBatch:
-    """All of each text's score but the counts of its unlisted words, which are returned as `rest`."""
-    words, lengths = _words(batch)
-    ranks, groups = lexicon.look_up(words)
-    classes = _with_ends(groups, lengths, 0)
-    log_counts = _with_ends(np.log10(np.append(lexicon.counts, 0) + 1)[ranks], lengths, math.log10(ends + 1))
-    firsts = offsets_of(lengths + 1)[:-1]
-    rest_offsets = offsets_of(ranks < 0)[offsets_of(lengths)]
+def _scores(batch: pa.RecordBatch, log_steps: np.ndarray, ends: int, log_total: float) -> pa.RecordBatch:
+    classes, tokens = _token_classes(batch)
+    log_counts = batch["log_counts"].to_numpy() + math.log10(ends + 1)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": lengths + 1,
-            "n_known": lengths - np.diff(rest_offsets) + (ends > 0),
-            "log_counts": np.add.reduceat(log_counts, firsts),
-            "log_classes": np.add.reduceat(log_steps[np.roll(classes, 1), classes], firsts),
-            "rest": pa.ListArray.from_arrays(rest_offsets.astype(np.int32), words.filter(ranks < 0)),
+            "n_tokens": tokens,
+            "n_known": batch["n_known"].to_numpy() + (ends > 0),
+            "base_score": log_counts - tokens * log_total,
+            "score": log_counts + np.add.reduceat(log_steps[np.roll(classes, 1), classes], offsets_of(tokens)[:-1]),
         }
     )

@@ -1,4 +1,4 @@
-"""Count matrices of a fixed shape that many tasks fill, and Spark adds up row by row."""
+"""Count matrices that many tasks fill, and Spark adds up row by row: of a fixed shape, or with a row per key."""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -11,7 +11,8 @@ from tiffin.llm.arrays import equal_runs
 Shape = tuple[int, int]
 Cells = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray | int, np.ndarray | int]]]
 
-_SPARSE_ROWS = "row int, columns array<int>, counts array<long>"
+SPARSE_COUNTS = "columns array<int>, counts array<long>"
+_SPARSE_ROWS = f"row int, {SPARSE_COUNTS}"
 
 
 def tally(rows: DataFrame, cells: Cells, shape: Shape) -> DataFrame:
@@ -42,6 +43,44 @@ def collect_totals(tallies: DataFrame, shape: Shape) -> np.ndarray:
     return _dense(map_totals(tallies, shape, _sparse, _SPARSE_ROWS).toArrow().to_batches(), shape)
 
 
+def sparse_counts(rows: np.ndarray, columns: np.ndarray, width: int) -> dict[str, pa.Array]:
+    """The `SPARSE_COUNTS` of some cells, for each of their distinct `rows` in rising order."""
+    cells, counts = np.unique(np.int64(width) * rows + columns, return_counts=True)
+    borders = np.append(equal_runs(cells // width)[0], len(cells)).astype(np.int32)
+    lists = {"columns": (cells % width).astype(np.int32), "counts": counts}
+    return {name: pa.ListArray.from_arrays(borders, values) for name, values in lists.items()}
+
+
+def map_keyed_totals(
+    tallies: DataFrame,
+    key: str,
+    width: int,
+    function: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Add up `SPARSE_COUNTS` by `key`. `function` gets some keys, with their other columns, and a row of totals each.
+
+    Every key is given once. Spark sorts them, so a task holds two batches however many keys there are.
+    """
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = totals = None
+        for batch in filter(len, batches):
+            rows = batch[key].dictionary_encode().indices
+            firsts, _ = equal_runs(rows.to_numpy())
+            matrix = _dense([batch.append_column("row", rows)], (len(firsts), width))
+            if keys is not None:
+                if keys[key][-1] == batch[key][0]:
+                    matrix[0] += totals[-1]
+                    keys, totals = keys[:-1], totals[:-1]
+                yield function(keys, totals)
+            keys, totals = batch.drop_columns(["columns", "counts"]).take(firsts), matrix
+        if keys is not None:
+            yield function(keys, totals)
+
+    return tallies.repartition(key).sortWithinPartitions(key).mapInArrow(add_up, schema)
+
+
 def _sparse(matrix: np.ndarray) -> pa.RecordBatch:
     rows, columns = (index.astype(np.int32) for index in np.nonzero(matrix))
     firsts, _ = equal_runs(rows)

@@ -48,6 +48,20 @@ def test_the_whole_text_decides_and_a_foreign_one_is_rejected(spark):
     assert unknown[1] in SYLLABLES and unknown[2]
 
 
+def test_among_many_languages_a_short_text_is_judged_alike_whatever_their_names(spark):
+    contents = [f" {prose(seed, 400)} ".encode() for seed in range(40)]
+    docs = documents(spark, [(n, prose(100 + n, 3)) for n in range(60)])
+
+    def verdicts(names: list[str]) -> list[tuple]:
+        judged = rows_of(identify_languages(docs, dict(zip(names, contents))), "doc_id", "lang_pred", "score")
+        return [(score, names.index(language) if score else None) for _, language, score in judged]
+
+    names = [f"l{n:02}" for n in range(40)]
+    found = verdicts(names)
+    assert any(score for score, _ in found)
+    assert found == verdicts(names[::-1])
+
+
 def test_ties_a_lone_language_and_no_language(spark):
     docs, content = documents(spark, [(1, prose(77, 40, SYLLABLES["kalo"]))]), fit(spark, LABELLED)["kalo"]
 

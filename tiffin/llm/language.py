@@ -8,7 +8,7 @@ the text's distinct words are measured again, against each dictionary and each o
 """
 
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ _CHUNK_BYTES = 1024
 # A chunk that hardly shrinks is stored as it is, at the same size for every dictionary. Trailing zeros prevent that.
 _PADDING = bytes(64)
 _QUICK_LEVEL, _CLEAR_MARGIN, _CLEAR_BYTES = 3, 0.08, 24
-_THOROUGH_LEVEL, _DICTIONARY_PARTS, _FINALISTS = 6, 16, 8
+_THOROUGH_LEVEL, _DICTIONARY_PARTS, _CACHED_LANGUAGES = 6, 16, 32
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NOISE = (string.punctuation + string.digits).encode()
 _VERDICT = pa.struct([("language", pa.string()), ("margin", pa.float64())])
@@ -72,7 +72,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classifier = _Classifier(shared.value)
         for texts in batches:
-            yield pa.array([classifier.classify(text.as_py()) for text in texts], _VERDICT)
+            yield pa.array(classifier.classify(text.as_py() for text in texts), _VERDICT)
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     # Declared so only to keep a filter on the result from compressing everything a second time.
@@ -108,7 +108,7 @@ class _Classifier:
         # A lone language has only plain compression to beat.
         self._contents = [dictionaries[language] for language in self._languages] + [b""] * (len(dictionaries) == 1)
         self._quick = [[_compressor(content, _QUICK_LEVEL)] for content in self._contents]
-        self._thorough = lru_cache(4 * _FINALISTS)(self._whole_and_parts)
+        self._thorough = lru_cache(_CACHED_LANGUAGES)(self._whole_and_parts)
 
     def _whole_and_parts(self, rival: int) -> list[zstandard.ZstdCompressor]:
         content = self._contents[rival]
@@ -116,16 +116,29 @@ class _Classifier:
         parts = (content[start:end] for start, end in zip(borders, borders[1:]))
         return [_compressor(part, _THOROUGH_LEVEL) for part in (content, *parts)]
 
-    def classify(self, text: bytes | None) -> tuple[str, float]:
-        if text is None or not self._languages:
+    def classify(self, texts: Iterable[bytes | None]) -> list[tuple[str, float]]:
+        leaders, unclear = [], {}
+        for at, text in enumerate(texts):
+            leaders.append([])
+            if text is None or not self._languages:
+                continue
+            letters = _letters(text.decode(errors="ignore"))
+            ranking = sorted((_size(letters, compressors), rival) for rival, compressors in enumerate(self._quick))
+            (best, _), (second, _) = ranking[:2]
+            if second - best < max(_CLEAR_MARGIN * second, _CLEAR_BYTES):
+                unclear[at] = b" ".join([b"", *dict.fromkeys(letters.split()), b""])
+            else:
+                leaders[at] = ranking[:2]
+        # Language by language, so that compressors that do not fit the cache are built once a batch, not once a text.
+        for rival in range(len(self._contents)):
+            for at, words in unclear.items():
+                leaders[at] = sorted([*leaders[at], (_size(words, self._thorough(rival)), rival)])[:2]
+        return [self._verdict(pair) for pair in leaders]
+
+    def _verdict(self, leaders: Sequence[tuple[int, int]]) -> tuple[str, float]:
+        if not leaders:
             return UNDETERMINED, 0.0
-        letters = _letters(text.decode(errors="ignore"))
-        ranking = sorted((_size(letters, compressors), rival) for rival, compressors in enumerate(self._quick))
-        (best, winner), (second, _) = ranking[:2]
-        if second - best < max(_CLEAR_MARGIN * second, _CLEAR_BYTES):
-            words = b" ".join([b"", *dict.fromkeys(letters.split()), b""])
-            ranking = sorted((_size(words, self._thorough(rival)), rival) for _, rival in ranking[:_FINALISTS])
-            (best, winner), (second, _) = ranking[:2]
+        (best, winner), (second, _) = leaders
         if winner == len(self._languages):
             return self._languages[0], 0.0
         return self._languages[winner], 1 - best / second

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -126,6 +127,30 @@ def test_tree_matching_keeps_order_and_skips_optional_parts():
     assert pairs == [("a", "f"), ("c", "g"), ("d", "h")]
 
 
+def test_long_rows_of_unequal_length_lose_no_match():
+    def row(numbers: range):
+        return parse("".join(f"<h{2 + n % 2}>part {n}</h{2 + n % 2}>" for n in numbers))
+
+    matches = match_trees(row(range(300)), row(range(-200, 300))).below
+    pairs = [(below.ours.blocks[0].text, below.theirs.blocks[0].text) for below in matches]
+    assert pairs == [(f"part {n}",) * 2 for n in range(300)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_cut_rows_match_as_heavily_as_whole_ones(monkeypatch, seed):
+    dice = random.Random(seed)
+
+    def element(depth: int) -> str:
+        tag, nested = dice.choice(["div", "section", "aside"]), depth and dice.random() < 0.5
+        inner = "".join(element(depth - 1) for _ in range(dice.randint(1, 3))) if nested else dice.randrange(60)
+        return f"<{tag} class={dice.choice('xy')}>{inner}</{tag}>"
+
+    ours, theirs = (parse("".join(element(2) for _ in range(dice.randint(1, 60)))) for _ in range(2))
+    whole = match_trees(ours, theirs).weight
+    monkeypatch.setattr("tiffin.llm.dom._MAX_TABLE_CELLS", 6)
+    assert match_trees(ours, theirs).weight == whole
+
+
 def test_odd_rows_and_a_large_host(cramped_spark):
     long_article = [f"part {n}" for n in range(3000)]
     long_page = "<article>" + "".join(f"<h{2 + n % 2}>{block}</h{2 + n % 2}>" for n, block in enumerate(long_article))

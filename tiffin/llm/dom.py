@@ -8,9 +8,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
+
 # Element names of the HTML standard, by how they are treated.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -44,6 +47,8 @@ _DIGITS = re.compile(r"\d+")
 # Deeper elements hand their text to the deepest kept one, as in browsers.
 _MAX_DEPTH = 120
 _MAX_TABLE_CELLS = 40_000
+_SAME_LABEL, _SAME_TEXT = 4, 4
+_CACHED_SHAPES = 64
 
 
 class Block(NamedTuple):
@@ -66,6 +71,11 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    @property
+    def kind(self) -> tuple[str, bool, bool]:
+        """What two nodes must share to match."""
+        return self.tag, self.furniture, not self.blocks
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
         pending = [self]
@@ -204,19 +214,23 @@ def match_trees(ours: Node, theirs: Node) -> Match | None:
     Nodes can match if they have the same tag and are both leaves or both containers. A pair weighs more if its labels
     agree, and more again if it has the same text, which pins down the constant parts of a layout without classes.
     """
-    if (ours.tag, ours.furniture, not ours.blocks) != (theirs.tag, theirs.furniture, not theirs.blocks):
+    if ours.kind != theirs.kind:
         return None
     below = _match_children(ours.children, theirs.children) if ours.children else []
-    own = 1 + 4 * (ours.label == theirs.label) + 4 * (bool(ours.blocks) and ours.blocks[0] == theirs.blocks[0])
+    same_text = bool(ours.blocks) and ours.blocks[0] == theirs.blocks[0]
+    own = 1 + _SAME_LABEL * (ours.label == theirs.label) + _SAME_TEXT * same_text
     return Match(own + sum(match.weight for match in below), ours, theirs, below)
 
 
 def _match_children(ours: list[Node], theirs: list[Node]) -> list[Match]:
-    """Dynamic programming over two rows of siblings. Very long rows are halved, to bound the table."""
-    if len(ours) * len(theirs) > _MAX_TABLE_CELLS:
-        our_half, their_half = len(ours) // 2, len(theirs) // 2
-        first = _match_children(ours[:our_half], theirs[:their_half])
-        return first + _match_children(ours[our_half:], theirs[their_half:])
+    """Dynamic programming over two rows of siblings.
+
+    Very long rows are cut where a best alignment crosses the middle of ours (Hirschberg, 1975), which loses no weight.
+    """
+    if len(ours) > 1 and len(ours) * len(theirs) > _MAX_TABLE_CELLS:
+        first, second = ours[: len(ours) // 2], ours[len(ours) // 2 :]
+        cut = int(np.argmax(_best_weights(first, theirs) + _best_weights(second[::-1], theirs[::-1])[::-1]))
+        return _match_children(first, theirs[:cut]) + _match_children(second, theirs[cut:])
     # A cell holds the best weight so far and its matches as a linked list, last first.
     above = [(0, None)] * (len(theirs) + 1)
     for our in ours:
@@ -232,3 +246,46 @@ def _match_children(ours: list[Node], theirs: list[Node]) -> list[Match]:
         match, link = link
         matches.append(match)
     return matches[::-1]
+
+
+def _best_weights(ours: list[Node], theirs: list[Node]) -> np.ndarray:
+    """The weight of the best alignment of `ours` with each prefix of `theirs`, the empty one first."""
+    best = np.zeros(len(theirs) + 1)
+    for weights in _pair_weights(ours, theirs):
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + weights))
+    return best
+
+
+def _pair_weights(ours: list[Node], theirs: list[Node]) -> Iterator[np.ndarray]:
+    """For each of `ours`, the weight of its match with each of `theirs`, or 0.
+
+    Text that only one side has adds no weight, so containers that differ in nothing else are matched only once.
+    """
+    shared, codes = _first_blocks(ours) & _first_blocks(theirs), {}
+
+    def code(*values: object) -> int:
+        return codes.setdefault(values, len(codes))
+
+    def shape(node: Node) -> int:
+        return code(node.kind, node.label, *shared.intersection(node.blocks[:1]), *map(shape, node.children))
+
+    features = [(code(node.kind), code(node.label), code(*node.blocks[:1]), shape(node)) for node in theirs]
+    kinds, labels, texts, shapes = map(np.array, zip(*features))
+    _, firsts, shape_of = np.unique(shapes, return_index=True, return_inverse=True)
+    their_examples, our_examples = [theirs[at] for at in firsts], {}
+
+    @lru_cache(_CACHED_SHAPES)
+    def container_weights(our: Node) -> np.ndarray:
+        matches = (match_trees(our, their) for their in their_examples)
+        return np.array([match.weight if match else 0 for match in matches])[shape_of]
+
+    for our in ours:
+        if our.blocks:
+            own = 1 + _SAME_LABEL * (labels == code(our.label)) + _SAME_TEXT * (texts == code(our.blocks[0]))
+            yield own * (kinds == code(our.kind))
+        else:
+            yield container_weights(our_examples.setdefault(shape(our), our))
+
+
+def _first_blocks(row: list[Node]) -> set[Block]:
+    return {node.blocks[0] for top in row for node in top.walk() if node.blocks}

@@ -28,8 +28,8 @@ from tiffin.warehouse.catalog import (
 )
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import replace_where, synchronize, upsert
-from tiffin.warehouse.probes import only_keys
-from tiffin.warehouse.store import Snapshot, Transaction, Warehouse
+from tiffin.warehouse.probes import is_broadcast, only_keys
+from tiffin.warehouse.store import INSERT, Snapshot, Transaction, Warehouse
 
 DIMENSION_CURSOR = Cursor("courier_fact", "last_revision", 0)
 _OWN_WRITE_CURSOR = Cursor("courier_fact", "own_revision", 0)
@@ -47,15 +47,23 @@ def follow_dimension(tx: Transaction) -> int:
 
     A delivery that is reassigned or withdrawn leaves its former courier, so the fact never pays it twice or in vain.
     While this job alone keeps the fact, a row lies on the same day as in the dimension, and only those days are read.
+    A delivery that is new to the dimension then has no row yet, and none is looked for.
     """
     seen, dimension = DIMENSION_CURSOR.read(tx), tx.state(DM_DELIVERIES)
     if seen == dimension.revision:
         return 0
     mirrored = _OWN_WRITE_CURSOR.read(tx) == tx.state(FCT_COURIER_DELIVERIES).revision
-    address = ["delivery_key", "order_day"] if mirrored and dimension.rewritten_at <= seen else ["delivery_key"]
-    changed = tx.changes(DM_DELIVERIES, seen).select(address).distinct()
-    scope = tx.read(FCT_COURIER_DELIVERIES, only_keys(tx, FCT_COURIER_DELIVERIES, changed))
-    written = synchronize(tx, FCT_COURIER_DELIVERIES, _fact_rows(views.payable_deliveries(tx, seen)), scope)
+    changes = tx.changes(DM_DELIVERIES, seen)
+    if mirrored and dimension.rewritten_at <= seen:
+        changed = changes.where(F.col("change") != INSERT).select("delivery_key", "order_day").distinct()
+    else:
+        changed = changes.select("delivery_key").distinct()
+    scope = None
+    if tx.state(FCT_COURIER_DELIVERIES).parts:
+        narrow = only_keys(tx, FCT_COURIER_DELIVERIES, changed, few=True)
+        scope = tx.materialize(tx.read(FCT_COURIER_DELIVERIES, narrow)).rows
+    rows = _fact_rows(views.payable_deliveries(tx, seen))
+    written = synchronize(tx, FCT_COURIER_DELIVERIES, rows, scope, by_day=is_broadcast(tx, DM_COURIERS))
     DIMENSION_CURSOR.save(tx, dimension.revision)
     if mirrored:
         _OWN_WRITE_CURSOR.save(tx, tx.state(FCT_COURIER_DELIVERIES).revision)

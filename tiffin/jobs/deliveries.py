@@ -13,13 +13,14 @@ from tiffin.jobs.common import changes_for
 from tiffin.jobs.waiting import load_or_wait, wake
 from tiffin.operators.dedup import keep_last, repeated_keys
 from tiffin.operators.lookup import flag_found, lookup
+from tiffin.operators.prefilter import prefilter
 from tiffin.operators.timeline import Timeline
 from tiffin.session import concurrently
 from tiffin.warehouse import catalog
 from tiffin.warehouse.catalog import DM_DELIVERIES, STRICT_BATCHES, STRICT_DELIVERIES
 from tiffin.warehouse.cursors import landing_cursor
 from tiffin.warehouse.policies import append, synchronize, upsert
-from tiffin.warehouse.probes import read_matching, ready_to_probe
+from tiffin.warehouse.probes import for_lookup, read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 STRICT_CURSOR = landing_cursor("strict_deliveries")
@@ -55,9 +56,10 @@ def _store_current(tx: Transaction, records: DataFrame) -> int:
     rows = DM_DELIVERIES.conform(_loadable(records))
     if tx.state(DM_DELIVERIES).parts:
         failed = records.where("fault IS NOT NULL OR NOT resolved").selectExpr("delivery_key", "seq AS failed_seq")
-        ousted = read_matching(tx, DM_DELIVERIES, failed).join(failed, "delivery_key").where("seq < failed_seq")
+        stored = tx.read(DM_DELIVERIES, prefilter(failed.select("delivery_key")))
+        ousted = stored.join(failed, "delivery_key").where("seq < failed_seq")
         rows = rows.union(DM_DELIVERIES.conform(ousted.withColumn("withdrawn", F.lit(True))))
-    return upsert(tx, DM_DELIVERIES, rows, newer_by=["seq", "withdrawn"])
+    return upsert(tx, DM_DELIVERIES, rows, newer_by=["seq", "withdrawn"], mostly_new=True)
 
 
 def _match(
@@ -72,6 +74,7 @@ def _match(
     def resolve(rows: DataFrame) -> DataFrame:
         rows = ready_to_probe(tx, rows, catalog.DM_COURIERS, catalog.DM_ORDERS)
         couriers = read_matching(tx, catalog.DM_COURIERS, rows).selectExpr("courier_key", "id AS courier_id")
+        couriers = for_lookup(tx, catalog.DM_COURIERS, couriers)
         if orders is None:
             order_keys = read_matching(tx, catalog.DM_ORDERS, rows).selectExpr("order_key", "id AS order_id")
         else:

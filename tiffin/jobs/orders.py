@@ -16,7 +16,7 @@ from tiffin.operators.lookup import lookup
 from tiffin.warehouse.catalog import DM_ORDERS, DM_RESTAURANTS, DM_USERS, ORDER_KEYS, WAITING_ORDERS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import insert_new, upsert
-from tiffin.warehouse.probes import read_matching, ready_to_probe
+from tiffin.warehouse.probes import for_lookup, read_matching, ready_to_probe
 from tiffin.warehouse.store import Transaction
 
 ARRIVAL_CURSOR = Cursor("orders_to_dds", "last_loaded_id", start=None)
@@ -73,7 +73,8 @@ def _find_parties(tx: Transaction, orders: DataFrame, known: Current | None = No
     if known:
         restaurants = restaurants.join(known.known_restaurants(), "restaurant_key", "left_semi")
         users = users.join(known.known_users(), "user_key", "left_semi")
-    linked = lookup(lookup(orders, restaurants, "restaurant_key", "left"), users, "user_key", "left")
+    placed = lookup(orders, for_lookup(tx, DM_RESTAURANTS, restaurants), "restaurant_key", "left")
+    linked = lookup(placed, users, "user_key", "left")
     lacking = F.expr("CASE WHEN restaurant_id IS NULL THEN restaurant_key WHEN user_id IS NULL THEN user_key END")
     return linked.withColumns({"resolved": ~any_null("restaurant_id", "user_id"), "waits_for": lacking})
 

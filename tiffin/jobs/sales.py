@@ -5,27 +5,39 @@ from pyspark.sql import functions as F
 
 from tiffin.entities.current import Current
 from tiffin.entities.faults import sound
-from tiffin.entities.payments import LINE_ORDER, match_products, once_per_id, payment_lines, payments
+from tiffin.entities.payments import (
+    LINE_ORDER,
+    count_unknown_lines,
+    is_payment,
+    match_products,
+    once_per_id,
+    payment_lines,
+    payments,
+    typed_payments,
+)
 from tiffin.jobs.common import changes_for, write_batch
 from tiffin.jobs.waiting import wake
 from tiffin.operators.lookup import flag_found
 from tiffin.operators.prefilter import prefilter
 from tiffin.operators.scratch import Materialized
+from tiffin.sources.landed import spread
 from tiffin.warehouse.catalog import DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_EVENTS
 from tiffin.warehouse.cursors import Cursor
 from tiffin.warehouse.policies import synchronize, upsert
-from tiffin.warehouse.probes import only_keys, read_matching, ready_to_probe
+from tiffin.warehouse.probes import only_keys, read_matching, ready_to_probe, split_by_repeats
 from tiffin.warehouse.store import Transaction
 
 PAYMENT_CURSOR = Cursor("payments_to_dds", "last_loaded_event_id", start=None)
 
+_ONE_LINE_EACH = "line_position IS NULL OR line_position = 1"
+
 
 def load_sales(tx: Transaction, events: DataFrame) -> int:
     """Load the payments above the id cursor and move it to the last one that loaded.
 
     Skipped payments below the cursor are never read again; `replay_dead_letters` recovers them.
     """
-    written, last_loaded = apply_payments(tx, PAYMENT_CURSOR.next_rows(tx, events, "event_id"))
+    written, last_loaded = apply_payments(tx, spread(PAYMENT_CURSOR.next_rows(tx, events, "event_id")))
     PAYMENT_CURSOR.save(tx, last_loaded)
     return written
 
@@ -43,7 +55,9 @@ def follow_payments(tx: Transaction, current: Current) -> int:
 def apply_with_retries(tx: Transaction, events: DataFrame) -> int:
     """`apply_payments` to `events` and to the dead letters whose missing order or product has arrived."""
     retries = wake(tx, DEAD_LETTERS, DM_ORDERS, DM_PRODUCTS)
-    return apply_payments(tx, STG_EVENTS.conform(events).unionByName(STG_EVENTS.conform(retries)))[0]
+    if tx.state(DEAD_LETTERS).parts:
+        retries = tx.materialize(STG_EVENTS.conform(retries)).rows
+    return apply_payments(tx, spread(STG_EVENTS.conform(events)).unionByName(STG_EVENTS.conform(retries)))[0]
 
 
 def replay_dead_letters(tx: Transaction, known: Current | None = None) -> int:
@@ -59,7 +73,7 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
     A stored line yields only to a later event, so batches may come in any order and any number of times. Returns the
     number of fact rows written and the greatest id of a payment that loaded, with or without lines.
     """
-    typed = ready_to_probe(tx, payments(events, "content"), DM_ORDERS, DM_PRODUCTS)
+    typed = ready_to_probe(tx, _read_payments(tx, events), DM_ORDERS, DM_PRODUCTS)
     orders = read_matching(tx, DM_ORDERS, typed).selectExpr("order_key", "id AS order_id", "first_day")
     products = read_matching(tx, DM_PRODUCTS, payment_lines(typed))
     products = products.groupBy("product_key").agg(F.max("id").alias("product_id"))
@@ -69,7 +83,7 @@ def apply_payments(tx: Transaction, events: DataFrame, known: Current | None = N
 
     batch = _resolve(tx, typed, orders, products)
     lines = FCT_PRODUCT_SALES.conform(batch.rows.where("resolved AND line_position IS NOT NULL"))
-    writes = [lambda: upsert(tx, FCT_PRODUCT_SALES, lines, last_by=LINE_ORDER, newer_by=LINE_ORDER)]
+    writes = [lambda: upsert(tx, FCT_PRODUCT_SALES, lines, last_by=LINE_ORDER, newer_by=LINE_ORDER, mostly_new=True)]
     if batch.metrics["skipped"] or tx.state(DEAD_LETTERS).parts:
         writes.append(lambda: _update_dead_letters(tx, batch.rows, events))
     return write_batch(tx, "payments", batch, *writes, row_id="event_id"), batch.metrics["last_loaded"]
@@ -83,16 +97,24 @@ def record_dead_letters(tx: Transaction, current: Current) -> int | None:
     return batch.metrics["last_loaded"]
 
 
+def _read_payments(tx: Transaction, events: DataFrame) -> DataFrame:
+    """The typed payments, each once, without what is not stored. Only events that have copies are shuffled as text."""
+    paid = events.where(is_payment())
+    alone, others = split_by_repeats(tx, paid.select("event_id"))
+    typed = typed_payments(alone(paid).unionByName(once_per_id(others(paid))), "content")
+    nameless = F.transform("lines", lambda line: line.withField("product_name", F.lit("")))
+    return typed.withColumn("lines", nameless).drop("bonus_user_id", "order_ts")
+
+
 def _resolve(tx: Transaction, typed: DataFrame, orders: DataFrame, products: DataFrame) -> Materialized:
     """One row per line of a sound payment and one per other payment, saying whether the payment is `resolved`.
 
-    The order is looked up once per payment. Product names are not stored, so they are blanked before that shuffle.
+    Orders are looked up last, because that shuffle also brings the lines of each payment together again.
     """
     is_sound = F.col("fault").isNull()
-    sound_lines = F.when(is_sound, F.transform("lines", lambda line: line.withField("product_name", F.lit(""))))
-    ordered = flag_found(typed.withColumn("lines", sound_lines), orders, "order_key", "order_found")
-    lines = payment_lines(ordered, keep_empty=True)
-    looked_up = match_products(lines.drop("product_name", "bonus_user_id", "order_ts"), products)
+    lines = payment_lines(typed.withColumn("lines", F.when(is_sound, F.col("lines"))), keep_empty=True)
+    matched = match_products(lines, products).drop("product_key", "product_name", "bonus_user_id", "order_ts")
+    looked_up = count_unknown_lines(flag_found(matched, orders, "order_key", "order_found"))
     return tx.materialize(
         looked_up.withColumn("resolved", is_sound & F.col("order_found") & (F.col("unknown_lines") == 0)),
         faulty=F.count("fault"),
@@ -111,6 +133,6 @@ def _update_dead_letters(tx: Transaction, looked_up: DataFrame, events: DataFram
         # An amount too large to store is left open, since a payment that is skipped must not fail the load.
         F.zeroifnull(F.sum("total_sum")).try_cast(DEAD_LETTERS.columns["amount"]).alias("amount"),
     )
-    letters = once_per_id(prefilter(skipped.select("event_id"))(events)).join(summary, "event_id")
-    retried = tx.read(DEAD_LETTERS, only_keys(tx, DEAD_LETTERS, looked_up.select("event_id").distinct()))
+    letters = once_per_id(prefilter(skipped.where(_ONE_LINE_EACH).select("event_id"))(events)).join(summary, "event_id")
+    retried = tx.read(DEAD_LETTERS, only_keys(tx, DEAD_LETTERS, looked_up.where(_ONE_LINE_EACH).select("event_id")))
     return synchronize(tx, DEAD_LETTERS, letters, scope=retried)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiffin.entities.documents import COLLECTIONS, LOADING_STARTS, VERSION_ORDER, Collection, versions
 from tiffin.entities.faults import any_null, first_fault, sound
 from tiffin.entities.feeds import Feed
-from tiffin.entities.payments import once_per_id, outbox_events
+from tiffin.entities.payments import outbox_events
 from tiffin.functions.times import local_time
 from tiffin.jobs.common import take_batch, write_batch
 from tiffin.operators.batches import assign_batches
@@ -63,8 +63,8 @@ def ingest_bonus_users(tx: Transaction, users: DataFrame) -> int:
 
 
 def stage_events(tx: Transaction, outbox: DataFrame) -> None:
-    """Insert the events that are not staged yet."""
-    insert_new(tx, STG_EVENTS, once_per_id(outbox_events(outbox)))
+    """Insert the events that are not staged yet, each once."""
+    insert_new(tx, STG_EVENTS, outbox_events(outbox), first_by=["landed_ts"], mostly_new=True)
 
 
 def ingest_outbox(tx: Transaction, outbox: DataFrame, limit: int | None = None) -> int:
@@ -93,8 +93,9 @@ def ingest_feed(tx: Transaction, feed: Feed, responses: DataFrame) -> int:
     """Stage the last response per key, character for character. Responses without a readable key are quarantined."""
     keyed = feed.key_only.typed(responses, "landed_ts", "payload", "content")
     batch = take_batch(tx, keyed.withColumnRenamed("payload", "object_value"), "seq")
-    latest = keep_last(sound(batch.rows).drop("fault", "content"), ["object_id"], ["seq"], arrival=F.min("seq"))
-    write_batch(tx, feed.source, batch, lambda: upsert(tx, feed.staged, latest, newer_by=["seq"], keep=["arrival"]))
+    records = sound(batch.rows).drop("fault", "content").withColumn("arrival", F.col("seq"))
+    rules = {"last_by": ["seq"], "newer_by": ["seq"], "keep": ["arrival"], "least": ["arrival"]}
+    write_batch(tx, feed.source, batch, lambda: upsert(tx, feed.staged, records, **rules, mostly_new=True))
     return batch.count
 
 

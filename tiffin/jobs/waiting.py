@@ -63,7 +63,8 @@ def load_or_wait(
     pending = batch.rows
     if batch.metrics["retries"]:
         arrived = pending.where("NOT is_retry")
-        pending = arrived.unionByName(pending.where("is_retry").join(arrived, list(evict_by), "left_anti"))
+        retried = tx.materialize(pending.where("is_retry").join(arrived, list(evict_by), "left_anti"))
+        pending = arrived.unionByName(retried.rows)
 
     def keep_waiting() -> int:
         settled = tx.read(waiting, only_keys(tx, waiting, batch.rows.select(*evict_by)))

@@ -4,20 +4,27 @@ Dimensions keep what loaded first, and a row that loaded once stays when its sou
 grew run by run can differ from one that is rebuilt today, and with it what is paid out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tiffin.functions.payouts import MONEY
+from tiffin.operators.lookup import flag_found, lookup
+from tiffin.operators.scratch import materialize
 from tiffin.operators.unions import labelled_union
 from tiffin.warehouse import catalog, views
+from tiffin.warehouse.probes import for_lookup, only_keys
 from tiffin.warehouse.store import Snapshot
+from tiffin.warehouse.table import Table
 
 _ROW = ["table_name", "row_key", "second_key"]
 
 
 def differences(stored: Snapshot, rebuilt: Snapshot) -> DataFrame:
     """The dimension, fact and mart rows that only one side has or that differ, with their amounts."""
-    left = _comparable(stored).toDF(*_ROW, "stored", "stored_amount")
-    right = _comparable(rebuilt).toDF(*_ROW, "rebuilt", "rebuilt_amount")
+    unequal = _unequal_orders(stored, rebuilt)
+    left = _comparable(stored, unequal.select("stored_id").dropna()).toDF(*_ROW, "stored", "stored_amount")
+    right = _comparable(rebuilt, unequal.select("rebuilt_id").dropna()).toDF(*_ROW, "rebuilt", "rebuilt_amount")
     kind = "CASE WHEN rebuilt IS NULL THEN 'only_stored' WHEN stored IS NULL THEN 'only_rebuilt' ELSE 'differs' END"
     return (
         left.join(right, _ROW, "full")
@@ -26,9 +33,47 @@ def differences(stored: Snapshot, rebuilt: Snapshot) -> DataFrame:
     )
 
 
-def _comparable(snapshot: Snapshot) -> DataFrame:
-    """All compared tables in one shape, so that they share a single join."""
+def _unequal_orders(stored: Snapshot, rebuilt: Snapshot) -> DataFrame:
+    """The `stored_id` and `rebuilt_id` of each order that one side lacks, or that differs in a value or a sale line.
+
+    Orders and their lines are most of a warehouse, and carrying source keys through their joins would double their
+    size. So the ids of the two sides are paired by source key, and stored rows are compared under the rebuilt ids.
+    """
+
+    def paired_ids(dimension: Table, how: str = "inner") -> DataFrame:
+        left = stored.read(dimension).selectExpr(*dimension.key, "id AS stored_id")
+        right = rebuilt.read(dimension).selectExpr(*dimension.key, "id AS rebuilt_id")
+        return left.join(right, list(dimension.key), how).drop(*dimension.key)
+
+    def differing(table: Table, keys: Sequence[str], *values: str) -> DataFrame:
+        order, *others = columns = [*keys, *values]
+        rows = stored.read(table).select(columns)
+        for column in filter(table.foreign_keys.get, others):
+            dimension, _ = table.foreign_keys[column]
+            rows = _renumbered(rows, column, for_lookup(stored, dimension, paired_ids(dimension)), "left")
+        compared = f"struct({', '.join(values)})"
+        left = _renumbered(rows, order, orders.dropna(), "inner").selectExpr(*keys, f"{compared} AS stored")
+        both = left.join(rebuilt.read(table).selectExpr(*keys, f"{compared} AS rebuilt"), list(keys), "full")
+        return both.where("stored IS DISTINCT FROM rebuilt").selectExpr(f"{order} AS rebuilt_id")
+
+    orders = materialize(paired_ids(catalog.DM_ORDERS, "full")).rows
+    heads = differing(catalog.DM_ORDERS, ["id"], "order_status", "restaurant_id", "timestamp_id", "user_id")
+    lines = differing(catalog.FCT_PRODUCT_SALES, ["order_id", "product_id"], "total_sum")
+    flagged = flag_found(orders, heads.union(lines).distinct(), "rebuilt_id", "differs")
+    return materialize(flagged.where("differs OR stored_id IS NULL OR rebuilt_id IS NULL").drop("differs")).rows
+
+
+def _renumbered(rows: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    paired = lookup(rows.withColumnRenamed(column, "stored_id"), ids, "stored_id", how)
+    return paired.drop("stored_id").withColumnRenamed("rebuilt_id", column)
+
+
+def _comparable(snapshot: Snapshot, order_ids: DataFrame) -> DataFrame:
+    """All compared tables in one shape, so that they share a single join; of orders and sales, only `order_ids`."""
     read = snapshot.read
+    these_orders = only_keys(snapshot, catalog.DM_ORDERS, order_ids.toDF("id"), few=True)
+    their_lines = only_keys(snapshot, catalog.FCT_PRODUCT_SALES, order_ids.toDF("order_id"), few=True)
+    orders, sales = views.orders(snapshot, these_orders), views.sales(snapshot, their_lines, these_orders)
     month = "format_string('%04d-%02d', settlement_year, settlement_month)"
     order_values = ("order_status", "user_key", "restaurant_key", "order_ts")
     product_values = ("restaurant_key", "product_name", "product_price")
@@ -37,8 +82,8 @@ def _comparable(snapshot: Snapshot) -> DataFrame:
         catalog.DM_COURIERS: _described(read(catalog.DM_COURIERS), "courier_key", "courier_name"),
         catalog.DM_USERS: _described(read(catalog.DM_USERS), "user_key", "user_name", "user_login"),
         catalog.DM_PRODUCTS: _described(views.products(snapshot), "product_key", *product_values),
-        catalog.DM_ORDERS: _described(views.orders(snapshot), "order_key", *order_values),
-        catalog.FCT_PRODUCT_SALES: _measured(views.sales(snapshot), "order_key", "product_key", "total_sum"),
+        catalog.DM_ORDERS: _described(orders, "order_key", *order_values),
+        catalog.FCT_PRODUCT_SALES: _measured(sales, "order_key", "product_key", "total_sum"),
     }
     for table, columns in {
         catalog.FCT_COURIER_DELIVERIES: ("delivery_key", "''", "delivery_price"),

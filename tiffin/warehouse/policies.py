@@ -1,4 +1,8 @@
-"""What happens when incoming rows meet stored ones. Every policy returns the number of changes it wrote."""
+"""What happens when incoming rows meet stored ones. Every policy returns the number of changes it wrote.
+
+`mostly_new` never changes a result. It is for rows that are cheap to read again and whose keys seldom repeat or are
+stored already: only those that do are shuffled to be compared, and the others are simply inserted.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedup import keep_first, keep_last
 from tiffin.operators.numbering import number_rows
-from tiffin.warehouse.probes import read_matching, ready_to_probe
+from tiffin.warehouse.probes import read_matching, ready_to_probe, split_new
 from tiffin.warehouse.store import DELETE, INSERT, UPDATE, Transaction
 from tiffin.warehouse.table import Table
 
@@ -23,17 +27,25 @@ def append(tx: Transaction, table: Table, rows: DataFrame, id_order: Sequence[st
 
 
 def insert_new(
-    tx: Transaction, table: Table, rows: DataFrame, first_by: Sequence[str] = (), id_order: Sequence[str] = ()
+    tx: Transaction,
+    table: Table,
+    rows: DataFrame,
+    first_by: Sequence[str] = (),
+    id_order: Sequence[str] = (),
+    mostly_new: bool = False,
 ) -> int:
     """Add the keys that the table lacks and leave stored rows alone.
 
     Keys must be distinct in `rows` unless `first_by` says which row of a key comes first.
     """
+    new, rows, stored = _set_new_apart(tx, table, rows) if mostly_new else (None, rows, None)
     if first_by:
         rows = keep_first(rows, table.key, first_by)
-    rows = ready_to_probe(tx, rows, table)
-    stored = read_matching(tx, table, rows).select(*table.key)
-    return append(tx, table, rows.join(stored, list(table.key), "left_anti"), id_order)
+    if stored is None:
+        rows = ready_to_probe(tx, rows, table)
+        stored = read_matching(tx, table, rows)
+    lacking = rows.join(stored.select(*table.key), list(table.key), "left_anti")
+    return append(tx, table, lacking if new is None else new.unionByName(lacking), id_order)
 
 
 def upsert(
@@ -47,35 +59,51 @@ def upsert(
     keep: Sequence[str] = (),
     least: Sequence[str] = (),
     touch: bool = False,
+    mostly_new: bool = False,
 ) -> int:
     """Insert new keys and replace the values of stored ones, which keep their ids and their columns in `keep`.
 
     Keys must be distinct in `rows` unless `last_by` says which row of a key comes last. With `newer_by`, a stored row
     yields only to a greater one, and with `older_by` only to a lesser one, so the order of batches does not matter.
     Rows that would not change are not written again, unless `touch` asks to record that this run saw them. The
-    columns in `least` keep the lesser of the two values when a row is replaced.
+    columns in `least` keep the lesser of the two values when a row is replaced, unless `keep` holds the stored one.
     """
+    new, rows, stored = _set_new_apart(tx, table, rows) if mostly_new else (None, rows, None)
     if last_by:
-        rows = keep_last(rows, table.key, last_by)
-    rows = ready_to_probe(tx, table.conform(rows), table)
-    paired = rows.join(_as_stored(table, read_matching(tx, table, rows)), list(table.key), "left")
+        lows = {f"_least_{name}": F.min(name) for name in least}
+        rows = keep_last(rows, table.key, last_by, **lows).withColumns(dict(zip(least, map(F.col, lows))))
+    rows = table.conform(rows)
+    if stored is None:
+        rows = ready_to_probe(tx, rows, table)
+        stored = read_matching(tx, table, rows)
+    paired = rows.join(_as_stored(table, stored), list(table.key), "left")
     if newer_by:
         paired = paired.where(f"{_IS_NEW} OR {_row(newer_by)} > {_row(newer_by, '_stored_')}")
     elif older_by:
         paired = paired.where(f"{_IS_NEW} OR {_row(older_by)} < {_row(older_by, '_stored_')}")
     elif not touch:
         paired = paired.where(f"{_IS_NEW} OR {_differs([name for name in table.values if name not in keep])}")
-    kept = {name: F.expr(f"IF({_IS_NEW}, `{name}`, `_stored_{name}`)") for name in keep}
-    kept |= {name: F.least(name, f"_stored_{name}") for name in least}
+    if new is not None:
+        paired = paired.unionByName(table.conform(new), allowMissingColumns=True)
+    kept = {name: F.least(name, f"_stored_{name}") for name in least}
+    kept |= {name: F.expr(f"IF({_IS_NEW}, `{name}`, `_stored_{name}`)") for name in keep}
     return _write_paired(tx, table, paired.withColumns(kept), _INSERT_OR_UPDATE)
 
 
-def synchronize(tx: Transaction, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> int:
-    """Make the stored rows in `scope`, by default all, equal to `rows`, writing only the differences."""
-    stored = _as_stored(table, tx.read(table) if scope is None else scope)
-    paired = table.conform(rows, "true AS _wanted").join(stored, list(table.key), "full")
+def synchronize(
+    tx: Transaction, table: Table, rows: DataFrame, scope: DataFrame | None = None, by_day: bool = False
+) -> int:
+    """Make the stored rows in `scope`, by default all, equal to `rows`, writing only the differences.
+
+    `by_day` says that `rows` come straight from day folders. New ones are then written by the task that reads them.
+    """
+    stored, new = tx.read(table) if scope is None else scope, None
+    if by_day:
+        alone, others = split_new(tx, table, rows, stored)
+        new, rows = _insertions(table, alone(rows)), others(rows)
+    paired = table.conform(rows, "true AS _wanted").join(_as_stored(table, stored), list(table.key), "full")
     different = paired.where(f"{_IS_NEW} OR _wanted IS NULL OR {_differs(table.values)}")
-    return _write_paired(tx, table, different, f"IF(_wanted, {_INSERT_OR_UPDATE}, '{DELETE}')")
+    return _write_paired(tx, table, different, f"IF(_wanted, {_INSERT_OR_UPDATE}, '{DELETE}')", new)
 
 
 def replace_where(tx: Transaction, table: Table, condition: Column, rows: DataFrame) -> int:
@@ -112,6 +140,13 @@ def add_to_totals(
     return _write_paired(tx, table, derive(totals), f"IF({count} = 0, '{DELETE}', {_INSERT_OR_UPDATE})")
 
 
+def _set_new_apart(tx: Transaction, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that have their key to themselves, the other rows, and the stored rows that those may meet."""
+    stored = read_matching(tx, table, rows)
+    alone, others = split_new(tx, table, rows, stored)
+    return alone(rows), others(rows), others(stored)
+
+
 def _insertions(table: Table, rows: DataFrame, ids: str = "NULL") -> DataFrame:
     return table.conform(rows, f"bigint({ids}) AS id", "int(NULL) AS first_run", f"'{INSERT}' AS change")
 
@@ -121,14 +156,16 @@ def _as_stored(table: Table, stored: DataFrame) -> DataFrame:
     return stored.selectExpr(*table.key, *renamed)
 
 
-def _write_paired(tx: Transaction, table: Table, paired: DataFrame, change: str) -> int:
+def _write_paired(
+    tx: Transaction, table: Table, paired: DataFrame, change: str, by_day: DataFrame | None = None
+) -> int:
     if day := table.partitioned_by:
         # A row that is deleted, or that moves to another day, is struck out in the folder of its old day.
         places = F.expr(f"explode(array_distinct(array_compact(array({day}, _stored_{day}))))")
         paired = paired.withColumn("_wanted_day", F.col(day)).withColumn(day, places)
         change = f"IF({day} = _wanted_day, {change}, '{DELETE}')"
     bookkeeping = ["_stored_id AS id", "_stored_first_run AS first_run", f"{change} AS change"]
-    return tx.write(table, table.conform(paired, *bookkeeping))
+    return tx.write(table, table.conform(paired, *bookkeeping), by_day)
 
 
 def _row(columns: Sequence[str], prefix: str = "") -> str:

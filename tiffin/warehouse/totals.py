@@ -5,11 +5,12 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.warehouse.cursors import saved_settings
 from tiffin.warehouse.policies import add_to_totals, synchronize
 from tiffin.warehouse.probes import only_keys
-from tiffin.warehouse.store import Transaction
+from tiffin.warehouse.store import INSERT, Transaction
 from tiffin.warehouse.table import Table
 
 TableReader = Callable[[Table], DataFrame]
@@ -56,13 +57,24 @@ def refresh_totals(
 def _changed_units(
     tx: Transaction, inputs: Mapping[Table, str], seen: Mapping[Table, int]
 ) -> tuple[TableReader, TableReader]:
-    """Readers of the units that changed after the revisions `seen`: as they were then, and as they are now."""
+    """Readers of the units that changed after the revisions `seen`: as they were then, and as they are now.
+
+    Every row written since belongs to such a unit, so only older rows have to be searched. A unit that is an `id` has
+    none if that id was drawn since, and new ids lie above all earlier ones.
+    """
     by_day = all(table.partitioned_by for table in inputs)
     address = {table: [column, table.partitioned_by] if by_day else [column] for table, column in inputs.items()}
     touched = (tx.changes(table, seen[table]).select(columns) for table, columns in address.items())
-    units = tx.materialize(reduce(DataFrame.union, touched).distinct()).rows
+    units = reduce(DataFrame.union, touched)
+    for table in (table for table, column in inputs.items() if column == "id"):
+        (first_new,) = tx.changes(table, seen[table]).where(F.col("change") == INSERT).agg(F.min("id")).first()
+        if first_new is not None:
+            units = units.where(F.col(units.columns[0]) < first_new)
+    units = tx.materialize(units.distinct()).rows
     narrow = {table: only_keys(tx, table, units.toDF(*columns)) for table, columns in address.items()}
-    return (
-        lambda table: tx.read(table, narrow[table], at_revision=seen[table]),
-        lambda table: tx.read(table, narrow[table]),
-    )
+
+    def read_now(table: Table) -> DataFrame:
+        older = tx.read(table, narrow[table]).where(F.col("revision") <= seen[table])
+        return older.unionByName(tx.read(table, after_revision=seen[table]))
+
+    return lambda table: tx.read(table, narrow[table], at_revision=seen[table]), read_now

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payouts import MONEY
 from tiffin.operators.lookup import lookup
+from tiffin.operators.prefilter import RowFilter, keep_all
 from tiffin.operators.unions import labelled_union
 from tiffin.session import local_rows
 from tiffin.warehouse import catalog
 from tiffin.warehouse.cursors import state_table
+from tiffin.warehouse.probes import for_lookup
 from tiffin.warehouse.store import Snapshot
 from tiffin.warehouse.table import Table
 
@@ -19,7 +21,8 @@ _PAYOUTS = {catalog.SETTLEMENT_REPORT: "restaurant_reward_sum", catalog.COURIER_
 
 def follow(snapshot: Snapshot, rows: DataFrame, id_column: str, dimension: Table, *columns: str) -> DataFrame:
     """Add `columns` of the dimension row that `id_column` points at."""
-    return lookup(rows, snapshot.read(dimension).selectExpr(f"id AS {id_column}", *columns), id_column)
+    described = snapshot.read(dimension).selectExpr(f"id AS {id_column}", *columns)
+    return lookup(rows, for_lookup(snapshot, dimension, described), id_column)
 
 
 def products(snapshot: Snapshot) -> DataFrame:
@@ -28,18 +31,20 @@ def products(snapshot: Snapshot) -> DataFrame:
     return follow(snapshot, rows, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")
 
 
-def orders(snapshot: Snapshot) -> DataFrame:
+def orders(snapshot: Snapshot, narrow: RowFilter = keep_all) -> DataFrame:
     """The order dimension with `restaurant_key`, `user_key` and `order_ts`."""
-    rows = snapshot.read(catalog.DM_ORDERS)
+    rows = snapshot.read(catalog.DM_ORDERS, narrow)
     rows = follow(snapshot, rows, "restaurant_id", catalog.DM_RESTAURANTS, "restaurant_key")
     rows = follow(snapshot, rows, "user_id", catalog.DM_USERS, "user_key")
     return follow(snapshot, rows, "timestamp_id", catalog.DM_TIMESTAMPS, "ts AS order_ts")
 
 
-def sales(snapshot: Snapshot) -> DataFrame:
+def sales(snapshot: Snapshot, narrow: RowFilter = keep_all, narrow_orders: RowFilter = keep_all) -> DataFrame:
     """The sales fact with `product_key` and `order_key`."""
-    rows = follow(snapshot, snapshot.read(catalog.FCT_PRODUCT_SALES), "product_id", catalog.DM_PRODUCTS, "product_key")
-    return follow(snapshot, rows, "order_id", catalog.DM_ORDERS, "order_key")
+    rows = snapshot.read(catalog.FCT_PRODUCT_SALES, narrow)
+    rows = follow(snapshot, rows, "product_id", catalog.DM_PRODUCTS, "product_key")
+    order_keys = snapshot.read(catalog.DM_ORDERS, narrow_orders).selectExpr("id AS order_id", "order_key")
+    return lookup(rows, order_keys, "order_id")
 
 
 def sales_with_orders(snapshot: Snapshot) -> DataFrame:

@@ -116,3 +116,15 @@ def test_the_sales_load_shuffles_only_the_text_of_copies_and_writes_dense_files(
     assert rows_of(warehouse.read(catalog.FCT_PRODUCT_SALES), "count(*)", "sum(total_sum)") == [(200, 19_907)]
     files = Path(warehouse.root).glob("dds/fct_product_sales/*/*/*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("job", ["courier_fact", "courier_fact_upsert"])
+def test_new_deliveries_reach_a_filled_courier_fact_without_a_shuffle(warehouse, make_sources, job):
+    first, orders = [delivery(0, "d0")], [order(1, "o1")]
+    load(warehouse, make_sources(order_docs=orders, delivery_feed=first), "dimensions", "couriers", "deliveries", job)
+    later = [*(delivery(n, text(n)) for n in ROWS), delivery(300, "d0", rate=1)]
+    sources = make_sources(order_docs=orders, delivery_feed=first + later)
+    load(warehouse, sources, "deliveries")
+    assert load(warehouse, sources, job) < ALL_TEXTS / 2
+    fact = warehouse.read(catalog.FCT_COURIER_DELIVERIES)
+    assert rows_of(fact, "count(*)", "count(DISTINCT id)", "sum(rate)") == [(201, 201, 1_001)]

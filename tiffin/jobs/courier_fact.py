@@ -37,9 +37,13 @@ _REPORT_CURSOR = Cursor("deliveries_held_twice", "last_revision", 0)
 _DAY = timedelta(days=1)
 
 
-def upsert_deliveries(tx: Transaction, deliveries: DataFrame, touch: bool = False) -> int:
-    """Upsert by delivery, courier and order, so a reassigned delivery gains a second row."""
-    return upsert(tx, FCT_COURIER_DELIVERIES, _fact_rows(deliveries), touch=touch)
+def upsert_deliveries(tx: Transaction, deliveries: DataFrame, touch: bool = False, from_dimension: bool = False) -> int:
+    """Upsert by delivery, courier and order, so a reassigned delivery gains a second row.
+
+    Deliveries that are read `from_dimension` already lie by day, and the new ones among them need no shuffle.
+    """
+    by_day = from_dimension and is_broadcast(tx, DM_COURIERS)
+    return upsert(tx, FCT_COURIER_DELIVERIES, _fact_rows(deliveries), touch=touch, by_day=by_day)
 
 
 def follow_dimension(tx: Transaction) -> int:

@@ -106,7 +106,7 @@ def _load_courier_fact(tx: Transaction, run: Run) -> int:
 
 
 def _upsert_courier_fact(tx: Transaction, run: Run) -> int:
-    return courier_fact.upsert_deliveries(tx, views.payable_deliveries(tx))
+    return courier_fact.upsert_deliveries(tx, views.payable_deliveries(tx), from_dimension=True)
 
 
 def _extend_courier_fact(tx: Transaction, run: Run) -> int:

@@ -89,9 +89,8 @@ def overlapping_job_runs(spark: SparkSession, source_dir: str, cutoff: date = CU
     def load_facts(tx: Transaction, early: bool) -> None:
         events = Staged(tx).events().where((F.col("landed_ts") < local_time(cutoff)) == early)
         deliveries = views.payable_deliveries(tx).where((F.col("order_day") < cutoff) == early)
-        concurrently(
-            spark, partial(sales.apply_payments, tx, events), partial(courier_fact.upsert_deliveries, tx, deliveries)
-        )
+        load_deliveries = partial(courier_fact.upsert_deliveries, tx, deliveries, from_dimension=True)
+        concurrently(spark, partial(sales.apply_payments, tx, events), load_deliveries)
 
     def refresh_marts(stage: str) -> None:
         run_jobs(warehouse.reopened(), Run(sources), ["marts"])

@@ -1,7 +1,8 @@
 """What happens when incoming rows meet stored ones. Every policy returns the number of changes it wrote.
 
 `mostly_new` never changes a result. It is for rows that are cheap to read again and whose keys seldom repeat or are
-stored already: only those that do are shuffled to be compared, and the others are simply inserted.
+stored already: only those that do are shuffled to be compared, and the others are simply inserted. `by_day` says the
+same of rows that come straight from day folders, so that new ones are even written by the task that reads them.
 """
 
 from collections.abc import Callable, Sequence
@@ -60,6 +61,7 @@ def upsert(
     least: Sequence[str] = (),
     touch: bool = False,
     mostly_new: bool = False,
+    by_day: bool = False,
 ) -> int:
     """Insert new keys and replace the values of stored ones, which keep their ids and their columns in `keep`.
 
@@ -68,7 +70,7 @@ def upsert(
     Rows that would not change are not written again, unless `touch` asks to record that this run saw them. The
     columns in `least` keep the lesser of the two values when a row is replaced, unless `keep` holds the stored one.
     """
-    new, rows, stored = _set_new_apart(tx, table, rows) if mostly_new else (None, rows, None)
+    new, rows, stored = _set_new_apart(tx, table, rows) if mostly_new or by_day else (None, rows, None)
     if last_by:
         lows = {f"_least_{name}": F.min(name) for name in least}
         rows = keep_last(rows, table.key, last_by, **lows).withColumns(dict(zip(least, map(F.col, lows))))
@@ -83,20 +85,18 @@ def upsert(
         paired = paired.where(f"{_IS_NEW} OR {_row(older_by)} < {_row(older_by, '_stored_')}")
     elif not touch:
         paired = paired.where(f"{_IS_NEW} OR {_differs([name for name in table.values if name not in keep])}")
-    if new is not None:
+    if mostly_new and not by_day:
         paired = paired.unionByName(table.conform(new), allowMissingColumns=True)
     kept = {name: F.least(name, f"_stored_{name}") for name in least}
     kept |= {name: F.expr(f"IF({_IS_NEW}, `{name}`, `_stored_{name}`)") for name in keep}
-    return _write_paired(tx, table, paired.withColumns(kept), _INSERT_OR_UPDATE)
+    in_place = _insertions(table, new) if by_day else None
+    return _write_paired(tx, table, paired.withColumns(kept), _INSERT_OR_UPDATE, in_place)
 
 
 def synchronize(
     tx: Transaction, table: Table, rows: DataFrame, scope: DataFrame | None = None, by_day: bool = False
 ) -> int:
-    """Make the stored rows in `scope`, by default all, equal to `rows`, writing only the differences.
-
-    `by_day` says that `rows` come straight from day folders. New ones are then written by the task that reads them.
-    """
+    """Make the stored rows in `scope`, by default all, equal to `rows`, writing only the differences."""
     stored, new = tx.read(table) if scope is None else scope, None
     if by_day:
         alone, others = split_new(tx, table, rows, stored)

@@ -128,3 +128,20 @@ def test_new_deliveries_reach_a_filled_courier_fact_without_a_shuffle(warehouse,
     assert load(warehouse, sources, job) < ALL_TEXTS / 2
     fact = warehouse.read(catalog.FCT_COURIER_DELIVERIES)
     assert rows_of(fact, "count(*)", "count(DISTINCT id)", "sum(rate)") == [(201, 201, 1_001)]
+
+
+def test_the_audit_shuffles_a_foreign_key_once_and_counts_the_orphans_of_each_rule(warehouse, make_sources):
+    trips = [*(delivery(n, f"d{n}", text(n)) for n in ROWS), delivery(300, "again", text(1))]
+    sources = make_sources(order_docs=[order(n, text(n)) for n in ROWS], delivery_feed=trips)
+    load(warehouse, sources, "dimensions", "couriers", "deliveries")
+    warehouse.transact(lambda tx: tx.truncate(catalog.DM_ORDERS))
+
+    def broken() -> list[tuple]:
+        audit = constraints.violations(warehouse.snapshot(), [catalog.FCT_PRODUCT_SALES, catalog.DM_DELIVERIES])
+        return rows_of(audit.where("violations > 0"))
+
+    load(warehouse, make_sources(order_docs=[order(400, text(2))]), "orders")
+    moved, found = shuffled(warehouse, broken)
+    name = catalog.DM_DELIVERIES.name
+    assert found == [(name, "FOREIGN KEY (order_id)", 201), (name, "FOREIGN KEY (order_key)", 200)]
+    assert moved < 1.5 * ALL_TEXTS

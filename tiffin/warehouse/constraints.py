@@ -1,5 +1,6 @@
 """Audit stored tables against their declared required columns, ranges, unique keys and foreign keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -67,19 +68,28 @@ def _surplus_rows(rows: dict[Table, DataFrame], tables: Sequence[Table]) -> list
 
 
 def _orphans(rows: dict[Table, DataFrame], children: Sequence[Table]) -> DataFrame:
-    """Uses are counted per value before they are looked up, which leaves a join in which no key is hot."""
+    """One aggregation counts, for each value of a parent's column, its rows there and its uses by each foreign key.
 
-    def address(parent: Table, column: str, value: str) -> str:
-        return f"concat('{parent.name}.{column}=', {value})"
-
-    def uses(table: Table) -> DataFrame:
-        links = {_link_rule(name): address(*target, name) for name, target in table.foreign_keys.items()}
-        return _labelled(rows[table], table, links)
-
-    targets = dict.fromkeys(target for table in children for target in table.foreign_keys.values())
-    present = union_all(rows[parent].selectExpr(f"{address(parent, key, key)} AS value") for parent, key in targets)
-    used = union_all(map(uses, children)).where("value IS NOT NULL").groupBy("value", "table_name", "rule").count()
-    return used.join(present, "value", "left_anti").selectExpr("table_name", "rule", "count AS violations")
+    That takes a single shuffle, in which no key is hot, ids stay numbers and no row spells out a table or a rule.
+    """
+    referrers = defaultdict(list)
+    for table in children:
+        for name, target in table.foreign_keys.items():
+            referrers[target].append((table, name))
+
+    mentions, findings = [], []
+    for number, (target, links) in enumerate(referrers.items()):
+        ids = all(dict(rows[table].dtypes)[name] == "bigint" for table, name in (target, *links))
+        for place, (table, name) in enumerate((target, *links)):
+            value = (name, "string(NULL)") if ids else ("bigint(NULL)", f"string({name})")
+            mentions.append(rows[table].where(f"{name} IS NOT NULL").selectExpr(str(number), str(place), *value))
+            if place:
+                findings.append(f"'{table.name}', '{_link_rule(name)}', IF(target = {number}, in_{place}, 0L)")
+
+    places = range(1 + max(map(len, referrers.values())))
+    values = union_all(part.toDF("target", "place", "id", "text") for part in mentions).groupBy("target", "id", "text")
+    absent = values.agg(*(F.expr(f"count_if(place = {place}) AS in_{place}") for place in places)).where("in_0 = 0")
+    return absent.selectExpr(f"stack({len(findings)}, {', '.join(findings)}) AS (table_name, rule, violations)")
 
 
 def _labelled(rows: DataFrame, table: Table, values: dict[str, str]) -> DataFrame:

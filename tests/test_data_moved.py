@@ -145,3 +145,21 @@ def test_the_audit_shuffles_a_foreign_key_once_and_counts_the_orphans_of_each_ru
     name = catalog.DM_DELIVERIES.name
     assert found == [(name, "FOREIGN KEY (order_id)", 201), (name, "FOREIGN KEY (order_key)", 200)]
     assert moved < 1.5 * ALL_TEXTS
+
+
+@pytest.mark.parametrize("repeats_fit", [True, False])
+def test_staging_shuffles_only_the_events_and_responses_that_repeat(warehouse, make_sources, monkeypatch, repeats_fit):
+    if not repeats_fit:
+        monkeypatch.setattr(probes, "MAX_BROADCAST_IDS", 0)
+    events = [payment(n, text(n)) for n in ROWS]
+    responses = [delivery(n, f"d{n}", address=text(n)) for n in ROWS]
+    jobs = "ingest_outbox", "ingest_deliveries"
+    load(warehouse, make_sources(bonus_outbox=events[:1], delivery_feed=responses[:1]), *jobs)
+
+    copies = [event | {"landed_ts": NOON + timedelta(days=1)} for event in events[:2]]
+    resent = [delivery(301, "d1"), delivery(302, "d2")]
+    moved = load(warehouse, make_sources(bonus_outbox=events + copies, delivery_feed=responses + resent), *jobs)
+    assert rows_of(warehouse.read(catalog.STG_EVENTS), "event_id") == [(n,) for n in ROWS]
+    staged = rows_of(warehouse.read(catalog.STG_DELIVERIES), "arrival", "seq")
+    assert staged == [(1, 301), (2, 302), *((n, n) for n in ROWS[2:])]
+    assert moved < (0.5 if repeats_fit else 2.5) * ALL_TEXTS

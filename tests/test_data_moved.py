@@ -9,10 +9,12 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOON, courier, delivery, line, order, payment, restaurant, rows_of, user, write_sources
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import rebuild, run_jobs
+from tiffin.operators.dedup import keep_last, thin_out
 from tiffin.quality.drift import differences
 from tiffin.session import configure
 from tiffin.sources.landed import Sources
@@ -163,3 +165,22 @@ def test_staging_shuffles_only_the_events_and_responses_that_repeat(warehouse, m
     staged = rows_of(warehouse.read(catalog.STG_DELIVERIES), "arrival", "seq")
     assert staged == [(1, 301), (2, 302), *((n, n) for n in ROWS[2:])]
     assert moved < (0.5 if repeats_fit else 2.5) * ALL_TEXTS
+
+
+def test_a_resumed_batch_shuffles_only_the_documents_that_are_already_staged(warehouse, make_sources):
+    drafts = [order(n, f"o{n}", "OPEN") for n in ROWS]
+    finals = [order(1_000 + n, f"o{n}", note=text(n)) for n in ROWS]
+    outdated = order(2_000, "o2", "OPEN", update_ts=NOON)
+    load(warehouse, make_sources(order_docs=drafts[:1]), "ingest_orders")
+    assert load(warehouse, make_sources(order_docs=[*drafts, *finals, outdated]), "ingest_orders") < ALL_TEXTS / 2
+    assert rows_of(warehouse.read(catalog.STG_ORDERS), "arrival", "seq") == [(n, 1_000 + n) for n in ROWS]
+
+
+def test_thinning_out_leaves_each_keys_last_row_and_least_value_across_tasks_and_batches(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = session.range(0, 200, numPartitions=3).selectExpr("nullif(id % 5, 0) AS key", "id * 37 % 200 AS rank", "id")
+    thinned = thin_out(rows, ["key"], ["rank"], least="id")
+    assert thinned.count() < 50
+    results = [rows_of(keep_last(part, ["key"], ["rank"], low=F.min("id")).drop("id")) for part in (rows, thinned)]
+    assert results[0] == results[1]

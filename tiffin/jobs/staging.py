@@ -13,7 +13,7 @@ from tiffin.entities.payments import outbox_events
 from tiffin.functions.times import local_time
 from tiffin.jobs.common import take_batch, write_batch
 from tiffin.operators.batches import assign_batches
-from tiffin.operators.dedup import keep_last
+from tiffin.operators.dedup import thin_out
 from tiffin.operators.lookup import lookup
 from tiffin.operators.scratch import materialize
 from tiffin.operators.unions import labelled_union
@@ -73,10 +73,16 @@ def ingest_outbox(tx: Transaction, outbox: DataFrame, limit: int | None = None)
 
 
 def stage_documents(tx: Transaction, collection: Collection, documents: DataFrame) -> None:
-    """Upsert the latest version of each document, sound or not, as canonical JSON text."""
-    latest = keep_last(versions(documents), ["object_id"], VERSION_ORDER, arrival=F.min("seq"))
-    staged = latest.withColumn("object_value", collection.to_json())
-    upsert(tx, collection.staged, staged, newer_by=VERSION_ORDER, least=["arrival"])
+    """Upsert the latest version of each document, sound or not, as canonical JSON text.
+
+    Each task first settles the versions that it reads itself. Only a document that another task or the table holds as
+    well is then shuffled.
+    """
+    arrived = versions(documents).withColumn("arrival", F.col("seq"))
+    candidates = tx.materialize(thin_out(arrived, ["object_id"], VERSION_ORDER, least="arrival")).rows
+    staged = collection.staged.conform(candidates.withColumn("object_value", collection.to_json()))
+    rules = {"last_by": VERSION_ORDER, "newer_by": VERSION_ORDER, "least": ["arrival"]}
+    upsert(tx, collection.staged, staged, **rules, mostly_new=True)
 
 
 def ingest_documents(tx: Transaction, collection: Collection, documents: DataFrame, limit: int | None = None) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, courier, delivery, line, order, payment, restaurant, rows_of, user, write_sources
 from tiffin.jobs.registry import Run
 from tiffin.jobs.runner import rebuild, run_jobs
+from tiffin.operators import dedup
 from tiffin.operators.dedup import keep_last, thin_out
 from tiffin.quality.drift import differences
 from tiffin.session import configure
@@ -32,8 +33,8 @@ def text(seed: int) -> str:
     return random.Random(seed).randbytes(TEXT_BYTES // 2).hex()
 
 
-def shuffled(warehouse: Warehouse, action: Callable[[], Any]) -> tuple[int, Any]:
-    """The bytes that the jobs of `action` shuffle, and its result."""
+def stages_of(warehouse: Warehouse, action: Callable[[], Any]) -> tuple[list, Any]:
+    """The figures of the stages that the jobs of `action` run, and its result."""
     context, group = warehouse.spark.sparkContext, str(uuid4())
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -45,6 +46,12 @@ def shuffled(warehouse: Warehouse, action: Callable[[], Any]) -> tuple[int, Any]
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     ran = [figures.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
     assert ran
+    return ran, result
+
+
+def shuffled(warehouse: Warehouse, action: Callable[[], Any]) -> tuple[int, Any]:
+    """The bytes that the jobs of `action` shuffle, and its result."""
+    ran, result = stages_of(warehouse, action)
     return sum(stage.shuffleWriteBytes() for stage in ran), result
 
 
@@ -184,3 +191,35 @@ def test_thinning_out_leaves_each_keys_last_row_and_least_value_across_tasks_and
     assert thinned.count() < 50
     results = [rows_of(keep_last(part, ["key"], ["rank"], low=F.min("id")).drop("id")) for part in (rows, thinned)]
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 30 * TEXT_BYTES])
+def test_thinning_out_holds_no_whole_partition_and_loses_no_distant_version(warehouse, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(dedup, "STRETCH_BYTES", stretch_bytes, raising=False)
+    session = configure(warehouse.spark.newSession())
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    versions = [(n // 4 % 40 or None, None if n % 9 == 0 else n * 37 % 11, n, 500 - n, text(n)) for n in ROWS]
+    rows = session.createDataFrame(versions, "key int, rank int, seq int, low int, note string").coalesce(1)
+    thinned = thin_out(rows, ["key"], ["rank", "seq"], least="low")
+
+    ran, kept = stages_of(warehouse, thinned.collect)
+    assert max(stage.peakExecutionMemory() for stage in ran) < ALL_TEXTS / 2
+    assert len(kept) <= len({n // 4 for n in ROWS})
+    last = [keep_last(part, ["key"], ["rank", "seq"], lowest=F.min("low")).drop("low") for part in (rows, thinned)]
+    assert rows_of(last[0]) == rows_of(last[1])
+
+
+def test_more_repeats_than_fit_a_broadcast_leave_most_other_rows_unshuffled(warehouse, make_sources, monkeypatch):
+    monkeypatch.setattr(probes, "MAX_BROADCAST_IDS", 8)
+    events = [payment(n, text(n)) for n in ROWS]
+    responses = [delivery(n, f"d{n}", address=text(n)) for n in ROWS]
+    jobs = "ingest_outbox", "ingest_deliveries"
+    load(warehouse, make_sources(bonus_outbox=events[:6], delivery_feed=responses[:6]), *jobs)
+
+    copies = [event | {"landed_ts": NOON + timedelta(days=1)} for event in events[:12]]
+    resent = [delivery(300 + n, f"d{n}") for n in ROWS[:12]]
+    moved = load(warehouse, make_sources(bonus_outbox=events + copies, delivery_feed=responses + resent), *jobs)
+    assert rows_of(warehouse.read(catalog.STG_EVENTS), "event_id") == [(n,) for n in ROWS]
+    staged = rows_of(warehouse.read(catalog.STG_DELIVERIES), "arrival", "seq")
+    assert staged == [*((n, 300 + n) for n in ROWS[:12]), *((n, n) for n in ROWS[12:])]
+    assert moved < ALL_TEXTS / 2

@@ -75,8 +75,8 @@ def ingest_outbox(tx: Transaction, outbox: DataFrame, limit: int | None = None)
 def stage_documents(tx: Transaction, collection: Collection, documents: DataFrame) -> None:
     """Upsert the latest version of each document, sound or not, as canonical JSON text.
 
-    Each task first settles the versions that it reads itself. Only a document that another task or the table holds as
-    well is then shuffled.
+    Each task first settles the versions that it reads close together. Only a document with a further version
+    elsewhere, or one that the table holds as well, is then shuffled.
     """
     arrived = versions(documents).withColumn("arrival", F.col("seq"))
     candidates = tx.materialize(thin_out(arrived, ["object_id"], VERSION_ORDER, least="arrival")).rows
